@@ -38,6 +38,20 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest.selectExpr(*keys, "greatest.*")
 
 
+def repeat_rows(rows: DataFrame, times: str, copy_no: str, chunk: int = 10_000) -> DataFrame:
+    """Give each row ``times`` copies, at least one, numbered from 0.
+
+    The numbers are generated in chunks, so a huge count never becomes a huge array.
+    """
+    starts = f"IF({times} > 1, sequence(0L, {times} - 1, {chunk}), NULL)"
+    numbers = f"sequence(_start, least(_start + {chunk}, {times}) - 1)"
+    return (
+        rows.selectExpr("*", f"explode_outer({starts}) AS _start")
+        .selectExpr("*", f"explode_outer({numbers}) AS _number")
+        .selectExpr("* EXCEPT (_start, _number)", f"coalesce(_number, 0) AS {copy_no}")
+    )
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow lookup table and mark it for broadcast if a count shows that it is small.
 

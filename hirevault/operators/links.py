@@ -10,24 +10,11 @@ from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import literal, literals, named
 from hirevault.operators.batches import Batches
-from hirevault.operators.numbering import with_new_ids
+from hirevault.operators.frames import repeat_rows
+from hirevault.operators.numbering import ID_STEP, with_new_ids
 from hirevault.schema import VACANCY, Entity
 
 
-def merge_link(
-    batches: Batches,
-    entity: Entity,
-    vacancy_hub: DataFrame,
-    target_hub: DataFrame,
-    stored: DataFrame,
-    highest_id: int,
-) -> DataFrame:
-    """The whole link table after the batches, with change marks."""
-    pairs = staged_pairs(batches, entity, vacancy_hub, target_hub)
-    kept = close_absent_links(batches, entity, pairs, stored, vacancy_hub)
-    return kept.unionByName(new_links(batches, entity, pairs, stored, highest_id))
-
-
 def staged_pairs(
     batches: Batches, entity: Entity, vacancy_hub: DataFrame, target_hub: DataFrame
 ) -> DataFrame:
@@ -57,49 +44,39 @@ def staged_pairs(
     return pairs.join(vacancies, "vacancy_key").join(targets, "target_key")
 
 
-def new_links(
-    batches: Batches, entity: Entity, pairs: DataFrame, stored: DataFrame, highest_id: int
+def merge_link(
+    batches: Batches,
+    entity: Entity,
+    vacancy_hub: DataFrame,
+    target_hub: DataFrame,
+    stored: DataFrame,
+    highest_id: int,
 ) -> DataFrame:
-    """Links for the pairs that have none, open or closed: one per stage row of their first run."""
-    pair = ["vacancy_id", entity.surrogate]
-    links = repeat_rows(pairs.join(stored, pair, "left_anti"), "copies", "copy_no")
-    return with_new_ids(links, "link_id", [*pair, "copy_no"], highest_id).selectExpr(
-        "link_id",
-        *pair,
-        "first_run AS date_from",
-        "IF(last_absent > first_run, last_absent, NULL) AS date_to",
-        "true AS _inserted",
-        "false AS _updated",
-        f"last_absent <=> {literal(batches.last_run)} AS _ended",
-    )
-
+    """The whole link table after the batches, with change marks.
 
-def close_absent_links(
-    batches: Batches, entity: Entity, pairs: DataFrame, stored: DataFrame, vacancy_hub: DataFrame
-) -> DataFrame:
-    """The stored links, with ``date_to`` set to the last run that lacked their pair."""
+    A pair without a link, open or closed, gets one per stage row of its first run. Every link's
+    ``date_to`` becomes the last run that lacked its pair. Ids are reserved for all staged pairs
+    beforehand, so that one join both inserts and closes, and the stored links are shuffled once.
+    """
     rules, last_run = batches.rules, literal(batches.last_run)
     pair = ["vacancy_id", entity.surrogate]
-    links = stored.join(pairs, pair, "left")
-    closed_at = f"IF(copies IS NULL, {last_run}, last_absent)"
-    if not rules.restamp:
-        closed_at = f"IF(date_to IS NULL, {closed_at}, NULL)"
+    pairs = staged_pairs(batches, entity, vacancy_hub, target_hub)
+    reserved = with_new_ids(pairs, "first_id", pair, highest_id, count="copies")
+    links = stored.join(reserved, pair, "full_outer")
+    closable = "true" if rules.restamp else "date_to IS NULL"
     if rules.match_source:
         own = rules.own_rows(vacancy_hub).selectExpr("vacancy_id", "true AS is_own")
-        links, closed_at = links.join(own, "vacancy_id", "left"), f"IF(is_own, {closed_at}, NULL)"
-    return links.selectExpr(
-        "link_id",
+        links, closable = links.join(own, "vacancy_id", "left"), f"{closable} AND is_own"
+    closed_at = f"""CASE
+        WHEN link_id IS NULL THEN IF(last_absent > first_run, last_absent, NULL)
+        WHEN {closable} THEN IF(first_run IS NULL, {last_run}, last_absent)
+    END"""
+    return repeat_rows(links, "IF(link_id IS NULL, copies, 1)", "copy_no").selectExpr(
+        f"coalesce(link_id, first_id + copy_no * {ID_STEP}) AS link_id",
         *pair,
-        "date_from",
+        "IF(link_id IS NULL, first_run, date_from) AS date_from",
         f"coalesce({closed_at}, date_to) AS date_to",
-        "false AS _inserted",
+        "link_id IS NULL AS _inserted",
         "false AS _updated",
         f"{closed_at} <=> {last_run} AS _ended",
     )
-
-
-def repeat_rows(rows: DataFrame, times: str, copy_no: str, chunk: int = 10_000) -> DataFrame:
-    """Repeat each row ``times`` times, numbered from 0. Chunks keep a huge count out of memory."""
-    starts = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk})) AS _start")
-    numbers = f"sequence(_start, least(_start + {chunk}, {times}) - 1)"
-    return starts.selectExpr("* EXCEPT (_start)", f"explode({numbers}) AS {copy_no}")

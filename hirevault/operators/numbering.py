@@ -9,19 +9,23 @@ from pyspark.sql import Column, DataFrame
 from hirevault.functions.expressions import literal, literals, named
 from hirevault.session import checkpoint
 
-STRIPES = 65_536
+# The number of stripes that new ids are drawn from, and so the distance between a stripe's ids.
+ID_STEP = 65_536
 
 
-def with_new_ids(rows: DataFrame, column: str, identity: Sequence[str], above: int) -> DataFrame:
+def with_new_ids(
+    rows: DataFrame, column: str, identity: Sequence[str], above: int, count: str = "1"
+) -> DataFrame:
     """Give each row an id greater than ``above``, in one shuffle. The ids may have gaps.
 
     Rows are hashed into stripes, and each stripe counts through its own residue class. An id thus
-    depends only on the set of ``identity`` values, and a retried task assigns the same ones.
+    depends only on the set of ``identity`` values, and a retried task assigns the same ones. A row
+    reserves ``count`` ids, which follow its first at intervals of ``ID_STEP``.
     """
     order = ", ".join(identity)
-    earlier = f"row_number() OVER (PARTITION BY _stripe ORDER BY {order}) - 1"
-    new_id = f"{literal(above + 1)} + _stripe + {literal(STRIPES)} * ({earlier})"
-    striped = rows.selectExpr("*", f"pmod(xxhash64({order}), {STRIPES}) AS _stripe")
+    used = f"sum({count}) OVER (PARTITION BY _stripe ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    new_id = f"{literal(above + 1)} + _stripe + {ID_STEP} * ({used} - {count})"
+    striped = rows.selectExpr("*", f"pmod(xxhash64({order}), {ID_STEP}) AS _stripe")
     return striped.selectExpr(f"{new_id} AS {column}", "* EXCEPT (_stripe)")
 
 

@@ -1,7 +1,7 @@
 """Load staged batches into the core tables: hubs first, then satellites and links.
 
-In each of the two steps the tables are written side by side as drafts, validated, and only then
-published. A published version is labelled with the last run that it holds, so a load that is
+The tables of a step are written side by side. They stay drafts until all are written and have
+been validated. A published version is labelled with the last run that it holds, so a load that is
 started again gives each table just the runs that it lacks.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -46,6 +46,12 @@ class TableCounts(NamedTuple):
     ended: int = 0
 
 
+class _Draft(NamedTuple):
+    version: Version
+    rows: DataFrame
+    to_check: DataFrame
+
+
 class ConstraintError(RuntimeError):
     """A load would have published a null in a required column or a repeated surrogate."""
 
@@ -54,16 +60,11 @@ def load_vault(
     warehouse: Warehouse, batches: Batches, tables: Collection[str] = schema.CORE_TABLES
 ) -> list[TableCounts]:
     """Load the batches into these core tables, and report on each table written."""
-    hubs = [name for name in tables if name in HUBS]
-    dependents = [name for name in tables if name not in HUBS]
     counts = []
     for part in batches.passes():
-        lacking = {name: runs for name in tables if (runs := _lacking_runs(warehouse, name, part))}
-        highest = highest_ids(warehouse, [name for name in lacking if name not in SATELLITES])
-        for step in (hubs, dependents):
-            work = {name: part.only(lacking[name]) for name in step if name in lacking}
-            if work:
-                counts += _load_step(warehouse, work, highest)
+        lacking = {name: _lacking_runs(warehouse, name, part) for name in tables}
+        if work := {name: part.only(runs) for name, runs in lacking.items() if runs}:
+            counts += _load_pass(warehouse, work)
     return counts
 
 
@@ -80,18 +81,17 @@ def highest_ids(warehouse: Warehouse, tables: Collection[str]) -> dict[str, int]
         holds = owner == holder or (owner in HUBS and key in schema.CORE_SCHEMAS[holder].names)
         return key if holds else None
 
-    uses = [
-        warehouse.read(holder).selectExpr(
-            *(f"bigint({id_column(owner, holder) or 'NULL'}) AS {owner}" for owner in tables)
-        )
-        for holder in schema.CORE_TABLES
-        if any(id_column(owner, holder) for owner in tables)
-    ]
+    def ids_in(holder: str) -> DataFrame:
+        ids = ", ".join(id_column(owner, holder) or "NULL" for owner in tables)
+        return warehouse.read(holder).selectExpr(f"array({ids}) AS ids")
+
+    holders = [h for h in schema.CORE_TABLES if any(id_column(owner, h) for owner in tables)]
+    uses = run_concurrently(warehouse.spark, [partial(ids_in, holder) for holder in holders])
     if warehouse.surrogate_map.exists():
-        retired = (f"IF('hub_' || kind = '{name}', removed_id, NULL) AS {name}" for name in tables)
-        uses.append(warehouse.surrogate_map.read().selectExpr(*retired))
-    highest = union_all(uses).agg(*named(**{name: f"greatest(max({name}), 0)" for name in tables}))
-    return highest.collect()[0].asDict()
+        retired = ", ".join(f"IF('hub_' || kind = '{name}', removed_id, NULL)" for name in tables)
+        uses.append(warehouse.surrogate_map.read().selectExpr(f"array({retired}) AS ids"))
+    maxima = {name: f"greatest(max(ids[{at}]), 0)" for at, name in enumerate(tables)}
+    return union_all(uses).agg(*named(**maxima)).collect()[0].asDict()
 
 
 def _label(batches: Batches, run_at: datetime) -> str:
@@ -104,27 +104,34 @@ def _lacking_runs(warehouse: Warehouse, table: str, batches: Batches) -> list[da
     return [run_at for run_at in batches.runs if not held or run_at > held[-1]]
 
 
-def _load_step(
-    warehouse: Warehouse, work: Mapping[str, Batches], highest: Mapping[str, int]
-) -> list[TableCounts]:
-    read = cache(warehouse.read)
+def _load_pass(warehouse: Warehouse, work: Mapping[str, Batches]) -> list[TableCounts]:
+    highest = highest_ids(warehouse, [name for name in work if name not in SATELLITES])
+    drafts: dict[str, _Draft] = {}
+
+    def read(name: str) -> DataFrame:
+        return drafts[name].rows if name in drafts else warehouse.read(name)
 
-    def write(name: str) -> tuple[Version, DataFrame]:
+    def write(name: str) -> _Draft:
         table, batches = warehouse.core(name), work[name]
         mode, rows = _next_version(name, batches, read, highest)
-        draft = table.draft(rows, mode, _label(batches, batches.last_run), CHANGE_MARKS)
-        return draft, table.preview(draft, CHANGE_MARKS).selectExpr(
+        version = table.draft(rows, mode, _label(batches, batches.last_run), CHANGE_MARKS)
+        written, marks = table.preview(version, CHANGE_MARKS), [m.name for m in CHANGE_MARKS]
+        to_check = written.selectExpr(
             f"'{name}' AS table_name",
             f"{schema.primary_key(name)} AS row_id",
             f"{schema.lacks_required_value(name)} AS incomplete",
-            *(mark.name for mark in CHANGE_MARKS),
+            *marks,
         )
-
-    written = run_concurrently(warehouse.spark, [partial(write, name) for name in work])
-    found = _validate_and_count(union_all(rows for _, rows in written))
-    counts = [found.get(name, TableCounts(name)) for name in work]
-    for table_counts, (draft, _) in zip(counts, written, strict=True):
-        warehouse.core(table_counts.table_name).publish(draft)
+        return _Draft(version, written.drop(*marks), to_check)
+
+    for step in (HUBS, SATELLITES | LINKS):
+        names = [name for name in step if name in work]
+        results = run_concurrently(warehouse.spark, [partial(write, name) for name in names])
+        drafts.update(zip(names, results, strict=True))
+    found = _validate_and_count(union_all(draft.to_check for draft in drafts.values()))
+    counts = [found.get(name, TableCounts(name)) for name in drafts]
+    for table_counts in counts:
+        warehouse.core(table_counts.table_name).publish(drafts[table_counts.table_name].version)
         logger.info("Published %s", table_counts)
     return counts
 

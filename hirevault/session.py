@@ -18,7 +18,6 @@ MAX_CONCURRENT_JOBS = 9
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then has to shuffle again.
