@@ -34,11 +34,13 @@ Command = Callable[[Warehouse, argparse.Namespace], int | None]
 
 def init(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create the missing tables, empty or from an export."""
-    if not options.export:
-        warehouse.create_tables()
-        return
-    Warehouse.taking_over(Export(warehouse.spark, options.export), warehouse.root).create_tables()
-    mark_first_load_done(warehouse)
+    spark, root = warehouse.spark, warehouse.root
+    if options.export:
+        export = Export(spark, options.export)
+        Warehouse.taking_over(export, root, buckets=options.buckets).create_tables()
+        mark_first_load_done(warehouse)
+    else:
+        Warehouse(spark, root, buckets=options.buckets).create_tables()
 
 
 def daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -123,7 +125,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("init", init).add_argument("--export", help="folder of exported tables to take over")
+    init_parser = add("init", init)
+    init_parser.add_argument("--export", help="folder of exported tables to take over")
+    init_parser.add_argument("--buckets", type=int, default=0, help="bucket the big tables")
     daily_parser = add("daily", daily, loading)
     daily_parser.add_argument("--landing", required=True, help="the landing folder")
     daily_parser.add_argument("--run-at", type=datetime.fromisoformat, help="the run to load")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+_BOUNDS = ("salary_from", "salary_to")
 _CURRENCY = "coalesce(salary_currency, '')"
 _TAX_FLAG = "IF(is_gross, 't', 'f')"
 
@@ -13,7 +14,7 @@ def id_key(column: str) -> str:
 
 def salary_key() -> str:
     """A pay offer's key, like ``90000.00|0.00|RUB|f``. Absent pay has a key too."""
-    bounds = [f"coalesce(CAST({bound} AS STRING), '0.00')" for bound in ("salary_from", "salary_to")]
+    bounds = [f"coalesce(CAST({bound} AS STRING), '0.00')" for bound in _BOUNDS]
     return f"concat_ws('|', {', '.join(bounds)}, {_CURRENCY}, {_TAX_FLAG})"
 
 
@@ -21,6 +22,6 @@ def legacy_salary_key() -> str:
     """The key of older vaults, like ``900000.0RUBf``. It cannot tell 1 to 23 from 12 to 3."""
     bounds = [
         f"coalesce(trim(TRAILING '.' FROM trim(TRAILING '0' FROM CAST({bound} AS STRING))), '0.0')"
-        for bound in ("salary_from", "salary_to")
+        for bound in _BOUNDS
     ]
     return f"concat({', '.join(bounds)}, {_CURRENCY}, {_TAX_FLAG})"

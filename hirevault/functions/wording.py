@@ -56,20 +56,22 @@ def _plain(word: str) -> str:
 
 def concepts(text: str) -> str:
     """The sorted set of the text's meaningful words, translated. For matching, not for display."""
-    plain = rf"translate(regexp_replace(lower({text}), r'\p{{M}}', ''), '{_CONFUSABLE}', '{_READ_AS}')"
+    unaccented = rf"regexp_replace(lower({text}), r'\p{{M}}', '')"
+    plain = f"translate({unaccented}, '{_CONFUSABLE}', '{_READ_AS}')"
     glossary = f"map({literals(map(_plain, chain.from_iterable(GLOSSARY.items())))})"
     translated = f"transform({words(plain)}, word -> coalesce({glossary}[word], word))"
     return f"sort_array(array_except({translated}, array({literals(map(_plain, FILLER_WORDS))})))"
 
 
-def headline(title: str) -> str:
-    """The title up to its first bracket, comma, dash or "in", after which details follow."""
-    return rf"regexp_replace({title}, r'(?isu)([(,\t]| [-–—] | (в|in) ).*', '')"
+def profession(text: str) -> str:
+    """The text's concepts without seniority."""
+    return f"array_except({concepts(text)}, array({literals(SENIORITY_WORDS)}))"
 
 
-def profession(title: str) -> str:
-    """The concepts of the title's headline, without seniority."""
-    return f"array_except({concepts(headline(title))}, array({literals(SENIORITY_WORDS)}))"
+def headline(title: str) -> str:
+    """The first part of a title that names a profession. Punctuation or "in" ends a part."""
+    parts = rf"split({title}, r'(?iu)[(),;:\t]|\. | [-–—] | (в|in) ')"
+    return f"trim(coalesce(get(filter({parts}, part -> size({profession('part')}) > 0), 0), ''))"
 
 
 def specialties(title: str) -> str:

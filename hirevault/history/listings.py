@@ -58,7 +58,9 @@ def reposts(snapshots: DataFrame, max_gap: timedelta = MAX_REPOST_GAP) -> DataFr
         .groupBy("employer_id", "area_id", *named(title=folded("vacancy_name", BLANKS)), "id")
         .agg(*named(start="min(start)"))
     )
-    slots = session_slots(starts, job, "start", max_gap, ids="count(*)", opener="min(struct(start, id))")
+    slots = session_slots(
+        starts, job, "start", max_gap, ids="count(*)", opener="min(struct(start, id))"
+    )
     chains = slots.groupBy(*job, "session_start").agg(
         *named(
             first_id="min(opener).id",
@@ -67,11 +69,12 @@ def reposts(snapshots: DataFrame, max_gap: timedelta = MAX_REPOST_GAP) -> DataFr
             last_start="max(last_time)",
         )
     )
+    # As a condition of its own, the title's would be pushed to the scan and fold every row again.
     return chains.where("IF(vacancies > 1, title <> '', false)").drop("session_start")
 
 
 def cohort_survival(snapshots: DataFrame) -> DataFrame:
-    """Per first week and experience band, how many vacancies were re-published for so many weeks."""
+    """Per first week and experience band, for how many weeks vacancies were re-published."""
     first_band = "min(struct(first, experience_id IS NULL, experience_id)).experience_id"
     lifetimes = (
         snapshots.where("published_at IS NOT NULL")

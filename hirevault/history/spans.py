@@ -26,13 +26,14 @@ def link_spans(snapshots: DataFrame) -> DataFrame:
     """True validity periods of links: a pair ends once when it vanishes, and reopens on return."""
     calendar = run_calendar(snapshots)
     targets = ", ".join(f"'{entity.name}', {entity.business_key}" for entity in LINKED_ENTITIES)
+    each_target = f"stack({len(LINKED_ENTITIES)}, {targets}) AS (kind, target_key)"
     pairs = (
         snapshots.join(calendar, "run_at")
-        .selectExpr("id", "run_no", f"stack({len(LINKED_ENTITIES)}, {targets}) AS (kind, target_key)")
+        .selectExpr("id", "run_no", each_target)
         .where("target_key IS NOT NULL")
     )
     return (
-        run_stretches(pairs, ["kind", "id", "target_key"])
+        run_stretches(pairs, ["id", "kind", "target_key"])
         .join(calendar.selectExpr("run_no AS first", "run_at AS date_from"), "first")
         .join(calendar.selectExpr("run_no - 1 AS last", "run_at AS date_to"), "last", "left")
         .selectExpr("kind", "id", "target_key", "date_from", "date_to", "last - first + 1 AS runs")

@@ -10,7 +10,8 @@ WITH runs AS (
     ) AS targets(kind, target_key)
     WHERE target_key IS NOT NULL
 ), islands AS (
-    SELECT *, run_no - row_number() OVER (PARTITION BY kind, id, target_key ORDER BY run_no) AS island
+    SELECT *,
+           run_no - row_number() OVER (PARTITION BY kind, id, target_key ORDER BY run_no) AS island
     FROM shown JOIN runs USING (run_at)
 )
 SELECT kind, id, target_key, min(run_at) AS date_from,

@@ -11,5 +11,6 @@ WITH lives AS (
 SELECT a.*, (sum(b.vacancies) FILTER (b.age_weeks >= a.age_weeks))::BIGINT AS lasting,
        lasting / sum(b.vacancies) AS lasting_share
 FROM ages a
-JOIN ages b ON a.cohort_week = b.cohort_week AND a.experience_id IS NOT DISTINCT FROM b.experience_id
+JOIN ages b ON a.cohort_week = b.cohort_week
+    AND a.experience_id IS NOT DISTINCT FROM b.experience_id
 GROUP BY 1, 2, 3, 4

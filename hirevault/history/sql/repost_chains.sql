@@ -3,7 +3,8 @@ WITH starts AS (
            trim(regexp_replace(lower(vacancy_name), '[ \t\n\r\x{A0}]+', ' ', 'g'), ' ') AS title,
            id, min(published_at) AS start
     FROM stage_history
-    WHERE employer_id IS NOT NULL AND area_id IS NOT NULL AND published_at IS NOT NULL AND title <> ''
+    WHERE employer_id IS NOT NULL AND area_id IS NOT NULL AND published_at IS NOT NULL
+        AND title <> ''
     GROUP BY ALL
 ), gaps AS (
     SELECT *, start > lag(start) OVER (

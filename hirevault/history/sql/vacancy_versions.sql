@@ -8,7 +8,8 @@ WITH standing AS (
                  salary_from DESC, salary_to DESC, salary_currency DESC
     ) = 1
 ), starts AS (
-    FROM standing QUALIFY version IS DISTINCT FROM lag(version) OVER (PARTITION BY id ORDER BY run_at)
+    FROM standing
+    QUALIFY version IS DISTINCT FROM lag(version) OVER (PARTITION BY id ORDER BY run_at)
 )
 SELECT id, (row_number() OVER runs)::INTEGER AS version_no, vacancy_name, is_open, employer_id,
        area_id, salary_from, salary_to, salary_currency,

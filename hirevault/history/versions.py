@@ -56,5 +56,7 @@ def name_changes(snapshots: DataFrame) -> DataFrame:
             "new_name",
         )
         .where("old_name <> new_name")
-        .selectExpr("*", "replace(lower(old_name), ' ') = replace(lower(new_name), ' ') AS cosmetic")
+        .selectExpr(
+            "*", "replace(lower(old_name), ' ') = replace(lower(new_name), ' ') AS cosmetic"
+        )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirevault.ingest.drift import field_census
+from hirevault.ingest.funnel import item_funnel
 from hirevault.ingest.pages import examine_pages, rejected_rows
 from hirevault.ingest.searches import audit_paging, match_searches, overlap_of_searches
 from hirevault.ingest.staging import stage_runs
@@ -29,6 +30,11 @@ def ingest_rejects(spark: SparkSession, export_folder: str) -> DataFrame:
     return quarantine.read().drop("content")
 
 
+def ingest_funnel(spark: SparkSession, export_folder: str) -> DataFrame:
+    """How many of each run's items are rejected, repeated, too old for a daily load, or loaded."""
+    return item_funnel(Export(spark, export_folder).pages())
+
+
 def search_paging_audit(spark: SparkSession, export_folder: str) -> DataFrame:
     """Which searches came in incomplete, and why."""
     return audit_paging(Export(spark, export_folder).pages())

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirevault.functions.expressions import named
 from hirevault.functions.titles import TYPE_KEYWORDS, contains_any
@@ -17,6 +19,7 @@ from hirevault.ingest.pages import (
     parse_responses,
 )
 from hirevault.operators.ranking import top_per_group
+from hirevault.operators.sessions import slot_of
 
 # One search per vacancy type, for any of that type's phrases.
 STANDING_SEARCHES = tuple(TYPE_KEYWORDS.values())
@@ -42,13 +45,9 @@ def match_searches(
         .groupBy("run_at", "search_no", "id")
         .agg(*named(published_at="max(published_at)"))
     )
-    listed = top_per_group(
-        hits,
-        group=["run_at", "search_no"],
-        order="published_at DESC NULLS LAST, id",
-        limit=max_pages * page_size,
-        totals={"found": "1"},
-    )
+    search, limit = ["run_at", "search_no"], max_pages * page_size
+    contenders = _newest_hours(hits, search, limit)
+    listed = top_per_group(contenders, search, "published_at DESC NULLS LAST, id", limit)
     return listed.selectExpr(
         "run_at",
         "search_no",
@@ -60,6 +59,21 @@ def match_searches(
     )
 
 
+def _newest_hours(hits: DataFrame, search: list[str], limit: int) -> DataFrame:
+    """The hits of as many whole hours as it takes to fill the limit, so only they need sorting."""
+    newest_first = f"OVER (PARTITION BY {', '.join(search)} ORDER BY hour DESC)"
+    hits = hits.selectExpr("*", f"coalesce({slot_of('published_at', timedelta(hours=1))}, -1) hour")
+    cutoffs = (
+        hits.groupBy(*search, "hour")
+        .agg(*named(hits="count(*)"))
+        .selectExpr("*", f"sum(hits) {newest_first} - hits < {limit} AS needed")
+        .groupBy(*search)
+        .agg(*named(found="sum(hits)", last_hour="min(IF(needed, hour, NULL))"))
+    )
+    # One row per daily run and search, whatever the number of vacancies.
+    return hits.join(F.broadcast(cutoffs), search).where("hour >= last_hour")
+
+
 def overlap_of_searches(pages: DataFrame) -> DataFrame:
     """Per run and exact combination of searches, the vacancies found and the items delivered."""
     found_by = (
@@ -77,7 +91,9 @@ def audit_paging(pages: DataFrame) -> DataFrame:
     per_page = (
         parse_responses(pages)
         .groupBy("run_at", "search_id", "page_no")
-        .agg(*named(fetches="count(*)", readable="count(declared_pages)", said="max(declared_pages)"))
+        .agg(
+            *named(fetches="count(*)", readable="count(declared_pages)", said="max(declared_pages)")
+        )
     )
     # Only page numbers under the limit are listed; later ones are surplus whatever was declared.
     listed = f"readable > 0 AND page_no BETWEEN 0 AND {MAX_PAGES - 1}"

@@ -12,25 +12,24 @@ FULL_WINDOW_DAYS = 30
 DAILY_WINDOW_DAYS = 1
 
 
-def _inside(days: int) -> str:
+def published_within(days: int) -> str:
+    """SQL for a row being inside a window that reaches so many days back from its run."""
     return f"published_at > run_at - INTERVAL {days} DAYS"
 
 
 def within_load_window(snapshots: DataFrame, full_run: datetime | None = None) -> DataFrame:
     """The rows that their run loads. ``full_run`` gets the long window; undated rows get none."""
-    is_full = f"run_at = {literal(full_run)}"
-    return snapshots.where(
-        f"IF({is_full}, {_inside(FULL_WINDOW_DAYS)}, {_inside(DAILY_WINDOW_DAYS)})"
-    )
+    full, daily = published_within(FULL_WINDOW_DAYS), published_within(DAILY_WINDOW_DAYS)
+    return snapshots.where(f"IF(run_at = {literal(full_run)}, {full}, {daily})")
 
 
 def window_counts(snapshots: DataFrame) -> DataFrame:
     """Per run, the rows that each window keeps, and the vacancies that no daily window ever has."""
     counts = {
         "staged": "count(*)",
-        "in_daily": f"count_if({_inside(DAILY_WINDOW_DAYS)})",
-        "in_full": f"count_if({_inside(FULL_WINDOW_DAYS)})",
-        "too_old": f"count_if(NOT {_inside(FULL_WINDOW_DAYS)})",
+        "in_daily": f"count_if({published_within(DAILY_WINDOW_DAYS)})",
+        "in_full": f"count_if({published_within(FULL_WINDOW_DAYS)})",
+        "too_old": f"count_if(NOT {published_within(FULL_WINDOW_DAYS)})",
         "undated": "count_if(published_at IS NULL)",
         "future": "count_if(published_at > run_at)",
     }

@@ -9,6 +9,7 @@ from hirevault.functions.periods import week_start
 from hirevault.functions.text import word_pairs, words
 from hirevault.operators.ranking import top_per_group
 from hirevault.schema import AREA, EMPLOYER, VACANCY
+from hirevault.session import checkpoint
 from hirevault.sources.vault import Vault
 
 
@@ -44,7 +45,7 @@ def biggest_hirers(vault: Vault, places: int = 5) -> DataFrame:
         vault.link(entity).select("vacancy_id", entity.surrogate).distinct()
         for entity in (AREA, EMPLOYER)
     )
-    hirers = (
+    hirers = checkpoint(
         vault.satellite(VACANCY)
         .where("type IS NOT NULL")
         .join(areas, "vacancy_id")
@@ -52,15 +53,14 @@ def biggest_hirers(vault: Vault, places: int = 5) -> DataFrame:
         .groupBy("area_id", "type", "employer_id")
         .agg(*named(vacancies="count(*)"))
     )
-    leaders = top_per_group(
-        hirers,
-        group=["area_id", "type"],
-        order="vacancies DESC, employer_id",
-        limit=places,
-        totals={"market": "vacancies", "squares": "power(vacancies, 2)"},
+    market = ["area_id", "type"]
+    totals = hirers.groupBy(*market).agg(
+        *named(market="sum(vacancies)", squares="sum(power(vacancies, 2))")
     )
     return (
-        leaders.join(vault.attributes(AREA), "area_id", "left")
+        top_per_group(hirers, market, "vacancies DESC, employer_id", places)
+        .join(totals, market)
+        .join(vault.attributes(AREA), "area_id", "left")
         .join(vault.attributes(EMPLOYER), "employer_id", "left")
         .selectExpr(
             "area_id",

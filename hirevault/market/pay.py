@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
 from hirevault.functions.pay import offer_amount, states_pay
-from hirevault.operators.frames import broadcast_if_small
+from hirevault.operators.joins import lookup
 from hirevault.operators.quantiles import exact_percentiles
 from hirevault.schema import EMPLOYER, EXPERIENCE, SALARY, VACANCY
 from hirevault.session import checkpoint
@@ -88,14 +88,13 @@ def disclosure_cube(vault: Vault) -> DataFrame:
     counts = (
         vacancies.join(bands, "vacancy_id", "left")
         .selectExpr("*", "explode(IF(band_no > 1, array(0), array(0, 1))) AS all_bands")
-        .groupBy("type", "grade", "all_bands", *named(band="IF(all_bands = 1, NULL, experience_name)"))
+        .selectExpr("*", "IF(all_bands = 1, NULL, experience_name) AS band")
+        .groupBy("type", "grade", "all_bands", "band")
         .agg(*named(vacancies="count(*)", disclosed="count(discloses)"))
     )
-    subsets = [["type", "grade"], ["type"], ["grade"], []]
+    levels = [[*kept, "all_bands", "band"] for kept in (["type", "grade"], ["type"], ["grade"], [])]
     return (
-        counts.groupingSets(
-            [[*subset, "all_bands", "band"] for subset in subsets], "type", "grade", "all_bands", "band"
-        )
+        counts.groupingSets(levels, *levels[0])
         .agg(
             *named(
                 outside="4 * grouping(type) + 2 * grouping(grade)",
@@ -121,14 +120,11 @@ def implausible_offers(snapshots: DataFrame, factor: int = OUTLIER_FACTOR) -> Da
     offers = checkpoint(snapshots.where(states_pay()).select(*columns).distinct()).selectExpr(
         "*", f"{offer_amount()} AS amount", "struct(experience_id, salary_currency) AS peers"
     )
-    medians = broadcast_if_small(exact_percentiles(offers, ["peers"], "amount", {"median": 0.5}))
+    medians = exact_percentiles(offers, ["peers"], "amount", {"median": 0.5})
     reason = f"""CASE
         WHEN salary_to > 0 AND salary_from > salary_to THEN 'reversed'
         WHEN {factor} * amount < median THEN 'too_low'
         WHEN amount > {factor} * median THEN 'too_high'
     END"""
-    return (
-        offers.join(medians, "peers")
-        .select(*columns, *named(amount="double(amount)", peer_median="double(median)", reason=reason))
-        .where("reason IS NOT NULL")
-    )
+    verdict = named(amount="double(amount)", peer_median="double(median)", reason=reason)
+    return lookup(offers, medians, ["peers"]).select(*columns, *verdict).where("reason IS NOT NULL")

@@ -82,7 +82,5 @@ def frequent_titles(snapshots: DataFrame, min_share: float = 0.002) -> DataFrame
     summary = titles.where("title <> ''").agg(
         *named(top=f"approx_top_k(title, {math.ceil(2 / min_share)}, {counters})", total="count(*)")
     )
-    return (
-        summary.selectExpr("inline(top) AS (title, estimate)", "total AS total_rows")
-        .where(f"estimate >= {cut} * total_rows")
-    )
+    estimates = summary.selectExpr("inline(top) AS (title, estimate)", "total AS total_rows")
+    return estimates.where(f"estimate >= {cut} * total_rows")

@@ -1,6 +1,9 @@
 WITH tokens AS (
     SELECT vacancy_id, type, unnest(found) AS word, generate_subscripts(found, 1) AS word_no
-    FROM (SELECT *, regexp_extract_all(lower(vacancy_name), '[\pL\p{Nd}]+') AS found FROM sat_vacancy)
+    FROM (
+        SELECT *, regexp_extract_all(lower(vacancy_name), '[\pL\p{Nd}]+') AS found
+        FROM sat_vacancy
+    )
 ), terms AS (
     SELECT vacancy_id, type, 1 AS words, word AS term FROM tokens
     UNION

@@ -1,24 +1,25 @@
-"""Explain the marts' counts: which vacancies weigh more than one case, and why."""
+"""Explain the marts' counts: which vacancies weigh more than one case, and which have none."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
+from hirevault.marts.pay_marts import KNOWN_TYPES
 from hirevault.operators.frames import union_all
 from hirevault.schema import LINKED_ENTITIES, VACANCY
 from hirevault.sources.vault import Vault
 
 
-def fanned_out_vacancies(vault: Vault) -> DataFrame:
-    """The link counts and cases of each vacancy with several cases in a region or employer mart."""
+def link_counts(vault: Vault) -> DataFrame:
+    """Per linked vacancy, its links whose target has a satellite row, and all its salary links."""
     links = union_all(
         vault.link(entity)
         .join(vault.satellite(entity), entity.surrogate, "left")
         .selectExpr("vacancy_id", f"'{entity.name}' AS kind", "load_date IS NOT NULL AS described")
         for entity in LINKED_ENTITIES
     )
-    counts = links.groupBy("vacancy_id").agg(
+    return links.groupBy("vacancy_id").agg(
         *named(
             area_links="count_if(kind = 'area' AND described)",
             employer_links="count_if(kind = 'employer' AND described)",
@@ -27,10 +28,36 @@ def fanned_out_vacancies(vault: Vault) -> DataFrame:
             pays="count_if(kind = 'salary' AND described)",
         )
     )
+
+
+def fanned_out_vacancies(vault: Vault) -> DataFrame:
+    """The link counts and cases of each vacancy that a mart counts more than once."""
     cases_per_place = "experience_links * greatest(salary_links, 1) * greatest(pays, 1)"
-    fanned_out = counts.selectExpr(
+    cases = link_counts(vault).selectExpr(
         "*",
         f"area_links * {cases_per_place} AS region_cases",
         f"employer_links * {cases_per_place} AS employer_cases",
-    ).where("region_cases > 1 OR employer_cases > 1")
+    )
+    fanned_out = cases.where("region_cases > 1 OR employer_cases > 1")
     return vault.satellite(VACANCY).select("vacancy_id", "type").join(fanned_out, "vacancy_id")
+
+
+def coverage_of_marts(vault: Vault) -> DataFrame:
+    """Per mart and type, the vacancies that are counted, and the first reason for the others."""
+
+    def outcome(place: str) -> str:
+        return f"""CASE
+            WHEN NOT coalesce({KNOWN_TYPES}, false) THEN 'no_type'
+            WHEN coalesce({place}_links, 0) = 0 THEN 'no_{place}'
+            WHEN experience_links = 0 THEN 'no_experience'
+            ELSE 'counted'
+        END"""
+
+    both_marts = f"2, 'region', {outcome('area')}, 'employer', {outcome('employer')}"
+    return (
+        vault.satellite(VACANCY)
+        .join(link_counts(vault), "vacancy_id", "left")
+        .selectExpr("type", f"stack({both_marts}) AS (mart, outcome)")
+        .groupBy("mart", "type", "outcome")
+        .agg(*named(vacancies="count(*)"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirevault.marts import pay_marts
 from hirevault.marts.cells import BY_REGION, MartRules, mart_cells
-from hirevault.marts.fanout import fanned_out_vacancies
+from hirevault.marts.fanout import coverage_of_marts, fanned_out_vacancies
 from hirevault.marts.flat import current_market, point_in_time, wide_vacancies
 from hirevault.marts.sql_functions import register_mart_functions, standard_reports
 from hirevault.marts.stored import StoredEmployerMart
@@ -95,6 +95,11 @@ def mart_fanout_report(spark: SparkSession, export_folder: str) -> DataFrame:
     return fanned_out_vacancies(Export(spark, export_folder))
 
 
+def mart_coverage(spark: SparkSession, export_folder: str) -> DataFrame:
+    """How many stored vacancies the marts leave out, and why."""
+    return coverage_of_marts(Export(spark, export_folder))
+
+
 def employer_mart_refresh(
     spark: SparkSession, export_folder: str, types: Sequence[str] = ("Data Analyst",)
 ) -> DataFrame:

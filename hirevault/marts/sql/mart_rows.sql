@@ -10,7 +10,8 @@ WITH places AS (
     SELECT vacancy_id, salary_from
     FROM link_vacancy LEFT JOIN sat_salary ON salary_id = target_id WHERE kind = 'salary'
 ), pays AS (
-    SELECT vacancy_id, pay FROM link_vacancy JOIN pay_of ON kind = 'salary' AND salary_id = target_id
+    SELECT vacancy_id, pay
+    FROM link_vacancy JOIN pay_of ON kind = 'salary' AND salary_id = target_id
 ), cases AS (
     SELECT report, label, if(report = 'type', type, place) AS name,
            vacancy_id, is_open, salary_from, pay,

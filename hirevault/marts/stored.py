@@ -59,14 +59,15 @@ class StoredEmployerMart:
 
     def refresh(self, since: datetime) -> None:
         """Recompute only the names that the loads from ``since`` on may have changed."""
-        stale, is_stale = checkpoint(self.stale_names(since)), F.expr("employer_name <=> stale_name")
+        stale = checkpoint(self.stale_names(since))
+        is_stale = F.expr("employer_name <=> stale_name")
         employers = self._warehouse.attributes(EMPLOYER)
         fresh = self._rows_for(employers.join(stale, is_stale, "left_semi"))
         self._rows.replace(self.read().join(stale, is_stale, "left_anti").unionByName(fresh))
         self._names.replace(employers)
 
     def stale_names(self, since: datetime) -> DataFrame:
-        """Each ``stale_name``: old and new names of renamed employers, and those of touched ones."""
+        """Each old and new ``stale_name`` of employers that were renamed or otherwise touched."""
         before = self._names.read().selectExpr("employer_id", "array(employer_name) AS old")
         now = self._warehouse.satellite(EMPLOYER).selectExpr(
             "employer_id", "array(employer_name) AS new"

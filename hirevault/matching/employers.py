@@ -17,12 +17,12 @@ def identity_groups(snapshots: DataFrame) -> DataFrame:
         .select("employer_id", "employer_name", "id")
         .distinct()
     )
-    names = (
-        sightings.selectExpr("employer_id", f"{folded('employer_name')} AS name")
-        .where("name <> ''")
+    names = checkpoint(
+        sightings.select("employer_id", "employer_name")
         .distinct()
+        .selectExpr("employer_id", f"{folded('employer_name')} AS name")
     )
-    edges = edges_through(names, "employer_id", "name").unionByName(
+    edges = edges_through(names.where("name <> ''"), "employer_id", "name").unionByName(
         edges_through(sightings, "employer_id", "id")
     )
     return with_groups(sightings.select("employer_id").distinct(), "employer_id", edges)

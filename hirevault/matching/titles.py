@@ -14,16 +14,20 @@ from hirevault.functions.expressions import named
 from hirevault.functions.text import BLANKS, folded
 from hirevault.functions.wording import headline, profession, specialties
 from hirevault.operators.components import with_groups
-from hirevault.operators.frames import broadcast_if_small
+from hirevault.operators.joins import lookup
 from hirevault.session import checkpoint
 
 # Words are compared by their beginnings, so that "science" meets "scientist".
 STEM_LENGTH = 5
 # The words' part of the similarity; the specialties have the rest.
 WORD_WEIGHT = 0.7
+# Just reached, on words alone, by a two-word profession with a third word added.
+MIN_SIMILARITY = 0.56
 
 
-def find_families(vacancies: DataFrame, anchors: int = 1000, min_similarity: float = 0.56) -> DataFrame:
+def find_families(
+    vacancies: DataFrame, anchors: int = 1000, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """One row per title with its family, named after its commonest headline.
 
     The ``anchors`` commonest professions can attract others; one that none attracts is a family of
@@ -33,14 +37,15 @@ def find_families(vacancies: DataFrame, anchors: int = 1000, min_similarity: flo
         vacancies.groupBy(*named(title=folded("vacancy_name", BLANKS)))
         .agg(*named(vacancies="count(*)", untyped="count_if(type IS NULL)"))
         .where("title <> ''")
-        .select("*", *named(words=profession("title"), specialties=specialties("title")))
+        .select("*", *named(headline=headline("title"), specialties=specialties("title")))
+        .selectExpr("*", f"{profession('headline')} AS words")
         .selectExpr("*", "xxhash64(words) AS profession")
     )
     professions = titles.groupBy("profession").agg(*named(size="sum(vacancies)"))
     edges = _closest_anchors(_profiles(titles), professions, anchors, min_similarity)
-    members = titles.join(with_groups(professions, "profession", edges), "profession")
+    members = lookup(titles, with_groups(professions, "profession", edges), ["profession"])
     families = (
-        members.groupBy("group_id", *named(headline=f"trim({headline('title')})"))
+        members.groupBy("group_id", "headline")
         .agg(*named(vacancies="sum(vacancies)", untyped="sum(untyped)"))
         .groupBy("group_id")
         .agg(
@@ -51,7 +56,7 @@ def find_families(vacancies: DataFrame, anchors: int = 1000, min_similarity: flo
             )
         )
     )
-    return members.join(families, "group_id").selectExpr(
+    return lookup(members, families, ["group_id"]).selectExpr(
         "title",
         "vacancies",
         "group_id AS family_id",
@@ -65,8 +70,9 @@ def _profiles(titles: DataFrame) -> DataFrame:
     """Sparse vectors, a row per feature, whose dot product is the similarity of two professions."""
     stems = f"array_distinct(transform(words, word -> left(word, {STEM_LENGTH})))"
     share = "uses / sum(uses) OVER (PARTITION BY profession, is_word)"
+    both_kinds = f"stack(2, true, {stems}, false, specialties) AS (is_word, features)"
     return checkpoint(
-        titles.selectExpr("*", f"stack(2, true, {stems}, false, specialties) AS (is_word, features)")
+        titles.selectExpr("*", both_kinds)
         .selectExpr("*", "explode(features) AS feature")
         # Hashing the specialties bounds the rows of a profession, however many it has.
         .groupBy(
@@ -91,7 +97,7 @@ def _closest_anchors(
         "feature", "struct(size, profession) AS anchor", "weight AS anchor_weight"
     )
     return (
-        profiles.join(broadcast_if_small(anchor_profiles), "feature")
+        lookup(profiles, anchor_profiles, ["feature"])
         .groupBy("profession", "anchor")
         .agg(*named(similarity="CAST(sum(weight * anchor_weight) AS DECIMAL(9, 6))"))
         .where(f"similarity >= {min_similarity}")

@@ -6,11 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from hirevault.functions.expressions import literals, named
+from hirevault.functions.expressions import literals, named, struct_of
 from hirevault.functions.pay import states_pay
 from hirevault.functions.wording import SENIORITY_WORDS, concepts
 from hirevault.operators.components import with_groups
-from hirevault.operators.frames import greatest_row
+from hirevault.operators.joins import lookup
 from hirevault.operators.sessions import session_slots, slot_of
 from hirevault.session import checkpoint
 
@@ -23,55 +23,63 @@ def same_job_groups(snapshots: DataFrame, max_gap: timedelta = MAX_GAP) -> DataF
     """One row per vacancy id with its group; count ``is_first`` rows to count each job once.
 
     Two vacancies match if their titles say the same, they share region and experience band, and
-    they appeared within ``max_gap`` of each other. That suffices within one employer. Across
+    they first appeared within ``max_gap`` of each other. That suffices within one employer. Across
     employers, as with agencies and hidden employers, they must also state the very same pay, and
     the advert must be distinctive: more than a bare profession, and seen in no other region.
     """
-    adverts = checkpoint(_adverts(snapshots))
+    adverts = checkpoint(_latest_adverts(snapshots))
     usable = adverts.where("size(wording) > 0 AND start IS NOT NULL")
-    by_employer = usable.where("employer_id IS NOT NULL").selectExpr(
-        "id", "start", f"{_fingerprint('employer_id')} AS fingerprint"
-    )
-    detail = f"size(array_except(wording, array({literals(SENIORITY_WORDS)})))"
-    detailed = usable.where(
-        f"pay IS NOT NULL AND area_id IS NOT NULL AND {detail} > {GENERIC_TITLE_CONCEPTS}"
-    )
-    in_one_region = (
-        detailed.groupBy("wording", "pay")
-        .agg(*named(is_local="min(area_id) = max(area_id)"))
-        .where("is_local")
-    )
-    by_pay = detailed.join(in_one_region, ["wording", "pay"], "left_semi").selectExpr(
-        "id", "start", f"{_fingerprint('pay')} AS fingerprint"
-    )
-    edges = _close_in_time(by_employer.unionByName(by_pay), max_gap)
-    vacancies = greatest_row(adverts, ["id"], ["start", "vacancy_name", "employer_id"]).drop("start")
-    return with_groups(vacancies, "id", edges).selectExpr("*", "id = group_id AS is_first")
+    by_employer = _fingerprints(usable.where("employer_id IS NOT NULL"), "employer_id")
+    by_pay = _fingerprints(_distinctive(usable), "pay")
+    edges = _close_in_time(checkpoint(by_employer.unionByName(by_pay)), max_gap)
+    groups = with_groups(adverts.select("id", "vacancy_name", "employer_id"), "id", edges)
+    return groups.selectExpr("*", "id = group_id AS is_first")
 
 
-def _adverts(snapshots: DataFrame) -> DataFrame:
-    """Each form in which a vacancy was advertised, and when it first appeared so."""
+def _latest_adverts(snapshots: DataFrame) -> DataFrame:
+    """Only the latest form counts, or a retitled vacancy would tie two different jobs together."""
+    form = ["vacancy_name", "employer_id", "area_id", "experience_id"]
+    latest = struct_of(["published_at", *form, "salary_from", "salary_to", "salary_currency"])
     pay = "concat_ws('|', greatest(salary_from, 0), greatest(salary_to, 0), upper(salary_currency))"
-    form = ["id", "vacancy_name", "employer_id", "area_id", "experience_id"]
     return (
-        snapshots.groupBy(*form, "salary_from", "salary_to", "salary_currency")
-        .agg(*named(start="min(published_at)"))
-        .select(
-            *form,
+        snapshots.groupBy("id")
+        .agg(*named(start="min(published_at)", latest=f"max({latest})"))
+        .selectExpr("id", "start", "latest.*")
+        .selectExpr(
+            "id",
             "start",
-            *named(wording=concepts("vacancy_name"), pay=f"IF({states_pay()}, {pay}, NULL)"),
+            *form,
+            f"{concepts('vacancy_name')} AS wording",
+            f"IF({states_pay()}, {pay}, NULL) AS pay",
         )
     )
 
 
-def _fingerprint(evidence: str) -> str:
-    return f"unhex(sha2(to_json(struct(wording, area_id, experience_id, {evidence})), 256))"
+def _distinctive(adverts: DataFrame) -> DataFrame:
+    detail = f"size(array_except(wording, array({literals(SENIORITY_WORDS)})))"
+    detailed = adverts.where(
+        f"pay IS NOT NULL AND area_id IS NOT NULL AND {detail} > {GENERIC_TITLE_CONCEPTS}"
+    )
+    going_rates = (
+        detailed.groupBy("wording", "pay")
+        .agg(*named(widespread="min(area_id) < max(area_id)"))
+        .where("widespread")
+    )
+    return lookup(detailed, going_rates, ["wording", "pay"], "left").where("widespread IS NULL")
+
+
+def _fingerprints(adverts: DataFrame, evidence: str) -> DataFrame:
+    digest = f"unhex(sha2(to_json(struct(wording, area_id, experience_id, {evidence})), 256))"
+    return adverts.selectExpr("id", "start", f"{digest} AS fingerprint")
 
 
-def _close_in_time(adverts: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Edges from each advert to the smallest id of its fingerprint's session."""
-    slots = session_slots(adverts, ["fingerprint"], "start", max_gap, smallest="min(id)").selectExpr(
-        "fingerprint", "slot", "min(smallest) OVER (PARTITION BY fingerprint, session_start) AS b"
+def _close_in_time(prints: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Edges from each vacancy to the smallest id in its fingerprint's session."""
+    session = "OVER (PARTITION BY fingerprint, session_start)"
+    shared_slots = (
+        session_slots(prints, ["fingerprint"], "start", max_gap, low="min(id)", high="max(id)")
+        .selectExpr("fingerprint", "slot", "high", f"min(low) {session} AS b")
+        .where("b < high")
     )
-    slotted = adverts.selectExpr("id AS a", "fingerprint", f"{slot_of('start', max_gap)} AS slot")
-    return slotted.join(slots, ["fingerprint", "slot"]).where("a <> b")
+    slotted = prints.selectExpr("id AS a", "fingerprint", f"{slot_of('start', max_gap)} AS slot")
+    return lookup(slotted, shared_slots, ["fingerprint", "slot"])

@@ -12,6 +12,7 @@ from hirevault.functions.pay import offer_amount
 from hirevault.functions.text import BLANKS, folded, trigrams, words
 from hirevault.marts.flat import with_newest_attributes
 from hirevault.models.features import HELD_OUT, category_tokens, fit_vectorizer
+from hirevault.operators.joins import lookup
 from hirevault.schema import VACANCY
 from hirevault.session import checkpoint
 from hirevault.sources.vault import Vault
@@ -27,19 +28,18 @@ def suggest_types(vacancies: DataFrame) -> DataFrame:
     Trigrams carry over to hyphenated, misspelt and mixed-alphabet variants. Each distinct title is
     learned from, and scored, only once.
     """
-    titled = vacancies.where("vacancy_name <> ''").select(
-        "vacancy_id", *named(held_out=HELD_OUT, type="type", title=folded("vacancy_name", BLANKS))
+    titled = vacancies.where("vacancy_name <> ''").selectExpr(
+        "vacancy_id", f"{HELD_OUT} AS held_out", "type", "vacancy_name"
     )
-    tokens = f"concat({words('title')}, {trigrams('title')}) AS tokens"
-    training = (
+    labelled = (
         titled.where("NOT held_out AND type IS NOT NULL")
-        .groupBy("title", *named(label="type"))
+        .groupBy("vacancy_name", *named(label="type"))
         .agg(*named(weight="count(*)"))
-        .selectExpr(tokens, "label", "weight")
     )
-    titles = titled.select("title").distinct().selectExpr("title", tokens)
     model = LogisticRegression(maxIter=15, regParam=0.001, standardization=False)
-    return titled.join(classify(titles, training, model), "title").selectExpr(
+    titles = titled.select("vacancy_name").distinct()
+    judged = classify(_with_title_tokens(titles), _with_title_tokens(labelled), model)
+    return lookup(titled, judged.drop("tokens"), ["vacancy_name"]).selectExpr(
         "vacancy_id", "held_out", "type", "predicted AS predicted_type", "confidence"
     )
 
@@ -92,3 +92,9 @@ def classify(
         *examples.columns,
         *named(predicted=f"{listed}[int(prediction)]", confidence="array_max(probability)"),
     )
+
+
+def _with_title_tokens(titles: DataFrame) -> DataFrame:
+    return titles.selectExpr("*", f"{folded('vacancy_name', BLANKS)} AS title").selectExpr(
+        "* EXCEPT (title)", f"concat({words('title')}, {trigrams('title')}) AS tokens"
+    )

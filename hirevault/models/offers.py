@@ -10,6 +10,7 @@ from hirevault.functions.text import words
 from hirevault.market.pay import stated_offers
 from hirevault.marts.flat import with_newest_attributes
 from hirevault.models.features import HELD_OUT, category_tokens, fit_vectorizer
+from hirevault.operators.joins import lookup
 from hirevault.schema import AREA, EMPLOYER, EXPERIENCE, VACANCY
 from hirevault.session import checkpoint
 from hirevault.sources.vault import Vault
@@ -42,14 +43,15 @@ def estimate_offers(vault: Vault, currency: str = "RUB") -> DataFrame:
     regression = LinearRegression(
         solver="normal", regParam=FEATURE_PRIOR / size, standardization=False, weightCol="weight"
     )
-    scored = regression.fit(vectorizer.transform(weighted)).transform(vectorizer.transform(examples))
+    fitted = regression.fit(vectorizer.transform(weighted))
+    scored = fitted.transform(vectorizer.transform(examples)).drop("tokens", "features")
     residual = f"greatest(-{MAX_RESIDUAL}D, least({MAX_RESIDUAL}D, label - prediction))"
     employers = (
         scored.where("label IS NOT NULL")
         .groupBy("employer_id")
         .agg(*named(premium=f"sum({residual}) / (count(*) + {EMPLOYER_PRIOR})"))
     )
-    return scored.join(employers, "employer_id", "left").selectExpr(
+    return lookup(scored, employers, ["employer_id"], "left").selectExpr(
         "vacancy_id", "held_out", "actual", "exp(prediction + coalesce(premium, 0)) AS predicted"
     )
 
@@ -69,7 +71,8 @@ def _examples(vault: Vault, currency: str) -> DataFrame:
         area="area_id",
         accredited="is_accredited_it_employer",
     )
-    described = with_newest_attributes(vault.satellite(VACANCY), vault, (EMPLOYER, EXPERIENCE, AREA))
+    known_besides_pay = (EMPLOYER, EXPERIENCE, AREA)
+    described = with_newest_attributes(vault.satellite(VACANCY), vault, known_besides_pay)
     return described.join(actuals, "vacancy_id", "left").select(
         "vacancy_id",
         "employer_id",

@@ -98,9 +98,8 @@ def _cells(snapshots: DataFrame, currency: str) -> DataFrame:
 
 def _employer_factors(employers: DataFrame, effects: np.ndarray) -> DataFrame:
     effect = f"array({', '.join(f'{value}D' for value in effects)})"
-    explained = f"""aggregate(
-        cells, 0D, (total, cell) -> total + cell.n * ({effect}[cell.area_no] + {effect}[cell.band_no])
-    )"""
+    of_cell = f"cell.n * ({effect}[cell.area_no] + {effect}[cell.band_no])"
+    explained = f"aggregate(cells, 0D, (total, cell) -> total + {of_cell})"
     return employers.selectExpr(
         "'employer' AS kind",
         "string(employer_id) AS member",
@@ -120,7 +119,7 @@ def _absorbed_by_employers(employers: DataFrame, vectors: np.ndarray) -> np.ndar
             for start in range(0, batch.num_rows, block_rows):
                 block = batch.slice(start, block_rows)
                 rows = np.repeat(np.arange(len(block)), block["cells"].value_lengths().to_numpy())
-                areas, bands, sizes = (part.to_numpy() for part in block["cells"].flatten().flatten())
+                areas, bands, sizes = map(np.asarray, block["cells"].flatten().flatten())
                 counts = np.zeros((len(block), shape[0]))
                 np.add.at(counts, (rows, areas), sizes)
                 np.add.at(counts, (rows, bands), sizes)

@@ -2,7 +2,7 @@
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). It shortens long chains geometrically, and each step is
-an aggregate and a join, so no node's neighbours are ever gathered in one place.
+an aggregate and a lookup, so no node's neighbours are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
+from hirevault.operators.joins import lookup
 from hirevault.session import checkpoint
 
-# The number of edges that a task contracts at a time, which bounds its memory.
+# The number of edges that a task joins up at a time, which bounds its memory.
 CONTRACTION_CHUNK = 2_000_000
 
 
@@ -27,7 +28,7 @@ def edges_through(members: DataFrame, node: str, shared: str) -> DataFrame:
         .agg(*named(b=f"min({node})", largest=f"max({node})"))
         .where("b < largest")
     )
-    return members.join(smallest, shared).selectExpr(f"{node} AS a", "b").where("a <> b")
+    return lookup(members, smallest, [shared]).selectExpr(f"{node} AS a", "b").where("a <> b")
 
 
 def connected_components(edges: DataFrame, chunk: int = CONTRACTION_CHUNK) -> DataFrame:
@@ -45,11 +46,11 @@ def with_groups(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add each node's ``group_id``, the smallest node connected to it, and its ``group_size``."""
     members = connected_components(edges)
     sizes = members.groupBy(*named(group_id="component")).agg(*named(others="count(*)"))
-    return (
-        nodes.join(members.withColumnRenamed("node", node), node, "left")
-        .selectExpr("*", f"coalesce(component, {node}) AS group_id")
-        .join(sizes, "group_id", "left")
-        .selectExpr(*nodes.columns, "group_id", "coalesce(others, 0) + 1 AS group_size")
+    grouped = nodes.join(members.withColumnRenamed("node", node), node, "left").selectExpr(
+        "*", f"coalesce(component, {node}) AS group_id"
+    )
+    return lookup(grouped, sizes, ["group_id"], "left").selectExpr(
+        *nodes.columns, "group_id", "coalesce(others, 0) + 1 AS group_size"
     )
 
 
@@ -63,13 +64,13 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour."""
     smallest = edges.groupBy("a").agg(*named(low="min(b)")).selectExpr("a AS b", "low")
-    return edges.join(smallest, "b", "left").selectExpr("a", "coalesce(low, b) AS b")
+    return lookup(edges, smallest, ["b"], "left").selectExpr("a", "coalesce(low, b) AS b")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("a").agg(*named(low="min(b)"))
-    return edges.join(smallest, "a").selectExpr("IF(b = low, a, b) AS a", "low AS b")
+    return lookup(edges, smallest, ["a"]).selectExpr("IF(b = low, a, b) AS a", "low AS b")
 
 
 def _contract(edges: DataFrame, chunk: int) -> DataFrame:

@@ -8,14 +8,10 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hirevault.functions.expressions import named, struct_of
-from hirevault.session import checkpoint
-
-MAX_BROADCAST_ROWS = 500_000
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -38,30 +34,24 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest.selectExpr(*keys, "greatest.*")
 
 
-def repeat_rows(rows: DataFrame, times: str, copy_no: str, chunk: int = 10_000) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: str, copy_no: str, spread: bool = False, chunk: int = 10_000
+) -> DataFrame:
     """Give each row ``times`` copies, at least one, numbered from 0.
 
-    The numbers are generated in chunks, so a huge count never becomes a huge array.
+    The copies are made in chunks, so a huge count never becomes a huge array. ``spread`` costs a
+    shuffle, and deals the chunks out so that no single task makes all copies of a row.
     """
     starts = f"IF({times} > 1, sequence(0L, {times} - 1, {chunk}), NULL)"
+    chunks = rows.selectExpr("*", f"explode_outer({starts}) AS _start")
+    if spread:
+        chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     numbers = f"sequence(_start, least(_start + {chunk}, {times}) - 1)"
-    return (
-        rows.selectExpr("*", f"explode_outer({starts}) AS _start")
-        .selectExpr("*", f"explode_outer({numbers}) AS _number")
-        .selectExpr("* EXCEPT (_start, _number)", f"coalesce(_number, 0) AS {copy_no}")
+    return chunks.selectExpr("*", f"explode_outer({numbers}) AS _number").selectExpr(
+        "* EXCEPT (_start, _number)", f"coalesce(_number, 0) AS {copy_no}"
     )
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table and mark it for broadcast if a count shows that it is small.
-
-    Spark cannot estimate the size of an aggregate, and would shuffle the other side of the join
-    before finding out. Beyond the limit the join stays an ordinary one.
-    """
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for several actions. Partitions of a lost executor are recomputed."""

@@ -14,6 +14,15 @@ from hirevault.operators.frames import repeat_rows
 from hirevault.operators.numbering import ID_STEP, with_new_ids
 from hirevault.schema import VACANCY, Entity
 
+# The number of new links for one pair that a single task may be left to write.
+MAX_COPIES_PER_TASK = 1_000_000
+
+
+def is_flooded(batches: Batches, max_copies: int = MAX_COPIES_PER_TASK) -> bool:
+    """Whether one vacancy fills so much of the stage that its links need several tasks."""
+    commonest = batches.rows.where("id IS NOT NULL").selectExpr("approx_top_k(id, 1)").first()[0]
+    return any(copies > max_copies for _, copies in commonest)
+
 
 def staged_pairs(
     batches: Batches, entity: Entity, vacancy_hub: DataFrame, target_hub: DataFrame
@@ -51,6 +60,7 @@ def merge_link(
     target_hub: DataFrame,
     stored: DataFrame,
     highest_id: int,
+    flooded: bool = False,
 ) -> DataFrame:
     """The whole link table after the batches, with change marks.
 
@@ -71,7 +81,8 @@ def merge_link(
         WHEN link_id IS NULL THEN IF(last_absent > first_run, last_absent, NULL)
         WHEN {closable} THEN IF(first_run IS NULL, {last_run}, last_absent)
     END"""
-    return repeat_rows(links, "IF(link_id IS NULL, copies, 1)", "copy_no").selectExpr(
+    copies = repeat_rows(links, "IF(link_id IS NULL, copies, 1)", "copy_no", spread=flooded)
+    return copies.selectExpr(
         f"coalesce(link_id, first_id + copy_no * {ID_STEP}) AS link_id",
         *pair,
         "IF(link_id IS NULL, first_run, date_from) AS date_from",

@@ -2,41 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-SALTS = 1024
+SALTS = 256
 
 
-def top_per_group(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: str,
-    limit: int,
-    totals: Mapping[str, str] | None = None,
-) -> DataFrame:
+def top_per_group(rows: DataFrame, group: Sequence[str], order: str, limit: int) -> DataFrame:
     """Each group's first ``limit`` rows by the SQL ``order``, with their ``place`` from 1.
 
-    ``totals`` names SQL expressions to be summed over the whole group, not only its first rows.
-    Groups are ranked in salted parts first, so the final ranking sees at most ``SALTS * limit``
-    rows of a group, however large it is.
+    For small limits Spark keeps only each input partition's first rows before it shuffles. For
+    larger ones it would sort a whole group in one task, so groups are first cut in salted parts.
     """
-    totals = totals or {}
-    whole = f"PARTITION BY {', '.join(group)}"
-    part = f"{whole}, _salt"
-    finalists = (
-        rows.selectExpr("*", f"pmod(xxhash64(*), {SALTS}) AS _salt")
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({part} ORDER BY {order}) AS _place",
-            *(f"sum({sql}) OVER ({part}) AS _{name}" for name, sql in totals.items()),
-        )
-        .where(f"_place <= {limit}")
-    )
-    ranked = finalists.selectExpr(
-        *rows.columns,
-        f"row_number() OVER ({whole} ORDER BY {order}) AS place",
-        *(f"sum(IF(_place = 1, _{name}, NULL)) OVER ({whole}) AS {name}" for name in totals),
-    )
-    return ranked.where(f"place <= {limit}")
+
+    def ranked(candidates: DataFrame, parts: Sequence[str]) -> DataFrame:
+        place = f"row_number() OVER (PARTITION BY {', '.join(parts)} ORDER BY {order})"
+        return candidates.selectExpr("*", f"{place} AS place").where(f"place <= {limit}")
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salted = rows.selectExpr("*", f"pmod(xxhash64(*), {SALTS}) AS _salt")
+        rows = ranked(salted, [*group, "_salt"]).drop("_salt", "place")
+    return ranked(rows, group)

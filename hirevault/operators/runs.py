@@ -7,8 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from hirevault.functions.expressions import literal, literals
-from hirevault.operators.frames import broadcast_if_small
+from hirevault.functions.expressions import literals
+from hirevault.operators.joins import broadcast_if_small
 from hirevault.operators.numbering import number_rows
 
 
@@ -21,9 +21,8 @@ def run_times(rows: DataFrame) -> list[datetime]:
 
 
 def of_runs(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """The rows of these runs. The added range lets Parquet skip other runs' row groups."""
-    span = f"run_at BETWEEN {literal(min(runs))} AND {literal(max(runs))}"
-    return rows.where(f"{span} AND run_at IN ({literals(runs)})")
+    """The rows of these runs."""
+    return rows.where(f"run_at IN ({literals(runs)})")
 
 
 def run_calendar(rows: DataFrame) -> DataFrame:

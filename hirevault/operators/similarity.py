@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
-from hirevault.operators.frames import broadcast_if_small
+from hirevault.operators.joins import lookup
 from hirevault.session import checkpoint
 
 SIGNATURE_TOKENS = 4
@@ -50,9 +50,9 @@ def similar_pairs(
 
 def _rarest_first(sets: DataFrame, tokens: str) -> DataFrame:
     held = sets.selectExpr("set_id", f"explode({tokens}) AS token")
-    frequencies = broadcast_if_small(held.groupBy("token").agg(*named(sets="count(*)")))
+    frequencies = held.groupBy("token").agg(*named(sets="count(*)"))
     ordered = "sort_array(collect_list(struct(sets, xxhash64(token) AS code))).code"
-    return held.join(frequencies, "token").groupBy("set_id").agg(*named(codes=ordered))
+    return lookup(held, frequencies, ["token"]).groupBy("set_id").agg(*named(codes=ordered))
 
 
 def _signatures(ordered: DataFrame, share: str) -> DataFrame:
@@ -96,14 +96,19 @@ def _candidates(signatures: DataFrame, share: str, tile_size: int) -> DataFrame:
         .where("holders > 1")
         .selectExpr("signature", f"ceil(holders / {tile_size}) AS tiles")
     )
-    holders = signatures.join(shared, "signature").selectExpr(
-        "*", "pmod(xxhash64(set_id), tiles) AS own", "explode(sequence(0L, tiles - 1)) AS other"
+    holders = lookup(signatures, shared, ["signature"]).selectExpr(
+        "signature",
+        "pmod(xxhash64(set_id), tiles) AS own_tile",
+        "explode(sequence(0L, tiles - 1)) AS other_tile",
+        "set_id",
+        "size",
     )
-    left = holders.selectExpr("signature", "own AS x", "other AS y", "set_id AS set_id_a", "size AS a")
-    right = holders.selectExpr("signature", "other AS x", "own AS y", "set_id AS set_id_b", "size AS b")
+    left = holders.toDF("signature", "tile_a", "tile_b", "set_id_a", "size_a")
+    right = holders.toDF("signature", "tile_b", "tile_a", "set_id_b", "size_b")
     return (
-        left.join(right, ["signature", "x", "y"])
-        .where(f"set_id_a < set_id_b AND least(a, b) >= {share} * greatest(a, b)")
+        left.join(right, ["signature", "tile_a", "tile_b"])
+        .where("set_id_a < set_id_b")
+        .where(f"least(size_a, size_b) >= {share} * greatest(size_a, size_b)")
         .select("set_id_a", "set_id_b")
         .distinct()
     )

@@ -67,7 +67,7 @@ def first_load(spark: SparkSession, export_folder: str) -> DataFrame:
 
 
 def daily_load(spark: SparkSession, export_folder: str) -> DataFrame:
-    """Run the daily job for each landed run on the exported vault, and report every run's counts."""
+    """Run the daily job for each landed run on the exported vault, and report the counts."""
     landing, warehouse = _going_concern(Export(spark, export_folder))
     report = [
         (run_at, *counts)

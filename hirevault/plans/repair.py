@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
-from hirevault.operators.frames import broadcast_if_small, greatest_row
+from hirevault.operators.frames import greatest_row
+from hirevault.operators.joins import broadcast_if_small, lookup
 from hirevault.schema import ENTITIES, LINKED_ENTITIES, VACANCY, Entity
 from hirevault.session import run_concurrently
 from hirevault.sources.vault import Vault, links_of_kind
@@ -22,7 +23,7 @@ def surrogate_map(hubs: DataFrame) -> DataFrame:
         .agg(*named(survivor_id="min(struct(load_date, hub_id)).hub_id", hub_rows="count(*)"))
         .where("hub_rows > 1")
     )
-    removed = hubs.join(survivors, entity).where("hub_id <> survivor_id")
+    removed = lookup(hubs, survivors, entity).where("hub_id <> survivor_id")
     return removed.selectExpr("kind", "hub_id AS removed_id", "survivor_id")
 
 
@@ -59,7 +60,7 @@ def merge_satellite_rows(satellite: DataFrame, entity: Entity, replaced: DataFra
     candidates = satellite.join(removed, key).drop(key).withColumnRenamed("survivor_id", key)
     others = [column for column in satellite.columns if column not in (key, "load_date")]
     inherited = greatest_row(candidates, [key], ["load_date", *others])
-    kept = satellite.join(removed, key, "left_anti")
+    kept = _surviving(satellite, entity, replaced)
     return kept.unionByName(inherited.join(satellite, key, "left_anti"))
 
 
@@ -76,16 +77,17 @@ def repair_duplicates(vault: Vault, warehouse: Warehouse) -> DataFrame:
         entity.satellite: merge_satellite_rows(vault.satellite(entity), entity, replaced)
         for entity in ENTITIES
     }
-    hubs = {
-        entity.hub: vault.hub(entity).join(_removed(replaced, entity), entity.surrogate, "left_anti")
-        for entity in ENTITIES
-    }
+    hubs = {entity.hub: _surviving(vault.hub(entity), entity, replaced) for entity in ENTITIES}
     for step in (dependents, hubs):
         writes = [partial(warehouse.core(name).replace, rows) for name, rows in step.items()]
         run_concurrently(warehouse.spark, writes)
     return links
 
 
+def _surviving(rows: DataFrame, entity: Entity, replaced: DataFrame) -> DataFrame:
+    return rows.join(_removed(replaced, entity), entity.surrogate, "left_anti")
+
+
 def _removed(replaced: DataFrame, entity: Entity) -> DataFrame:
     of_entity = replaced.where(f"kind = '{entity.name}'")
     return of_entity.selectExpr(f"removed_id AS {entity.surrogate}", "survivor_id")

@@ -34,7 +34,8 @@ def row_stamps(vault: Vault) -> DataFrame:
 def stamps_of_run(vault: Vault, run_at: datetime) -> DataFrame:
     """Per core table, empty ones too, its rows and how many bear each stamp of this run."""
     moment = literal(run_at)
-    counts = row_stamps(vault).groupBy("table_name").agg(
+    per_table = row_stamps(vault).groupBy("table_name")
+    counts = per_table.agg(
         *named(
             row_count="count(*)",
             added=f"count_if(added_at = {moment})",

@@ -8,7 +8,7 @@ started again gives each table just the runs that it lacks.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from hirevault.functions.expressions import named
 from hirevault.operators.batches import CHANGE_MARKS, Batches
 from hirevault.operators.frames import union_all
 from hirevault.operators.hubs import new_hub_rows
-from hirevault.operators.links import merge_link
+from hirevault.operators.links import is_flooded, merge_link
 from hirevault.operators.satellites import merge_satellite, new_salary_rows
 from hirevault.schema import BIGINT, HUBS, LINKS, SALARY, SATELLITES, TEXT, VACANCY, required
 from hirevault.session import run_concurrently
@@ -64,7 +64,7 @@ def load_vault(
     for part in batches.passes():
         lacking = {name: _lacking_runs(warehouse, name, part) for name in tables}
         if work := {name: part.only(runs) for name, runs in lacking.items() if runs}:
-            counts += _load_pass(warehouse, work)
+            counts += _Pass(warehouse, work, part).run()
     return counts
 
 
@@ -104,17 +104,39 @@ def _lacking_runs(warehouse: Warehouse, table: str, batches: Batches) -> list[da
     return [run_at for run_at in batches.runs if not held or run_at > held[-1]]
 
 
-def _load_pass(warehouse: Warehouse, work: Mapping[str, Batches]) -> list[TableCounts]:
-    highest = highest_ids(warehouse, [name for name in work if name not in SATELLITES])
-    drafts: dict[str, _Draft] = {}
+class _Pass:
+    """One pass over the vault, which gives each table in ``work`` its batches."""
 
-    def read(name: str) -> DataFrame:
-        return drafts[name].rows if name in drafts else warehouse.read(name)
+    def __init__(self, warehouse: Warehouse, work: Mapping[str, Batches], batches: Batches):
+        self.warehouse, self.work = warehouse, work
+        self.drafts: dict[str, _Draft] = {}
+        numbered = [name for name in work if name not in SATELLITES]
+        has_links = any(name in LINKS for name in work)
+        self.highest, self.flooded = run_concurrently(
+            warehouse.spark,
+            [partial(highest_ids, warehouse, numbered), lambda: has_links and is_flooded(batches)],
+        )
 
-    def write(name: str) -> _Draft:
-        table, batches = warehouse.core(name), work[name]
-        mode, rows = _next_version(name, batches, read, highest)
-        version = table.draft(rows, mode, _label(batches, batches.last_run), CHANGE_MARKS)
+    def run(self) -> list[TableCounts]:
+        for step in (HUBS, SATELLITES | LINKS):
+            names = [name for name in step if name in self.work]
+            writes = [partial(self._write_draft, name) for name in names]
+            self.drafts.update(zip(names, run_concurrently(self.warehouse.spark, writes)))
+        found = _validate_and_count(union_all(draft.to_check for draft in self.drafts.values()))
+        counts = {name: found.get(name, TableCounts(name)) for name in self.drafts}
+        for name, draft in self.drafts.items():
+            self.warehouse.core(name).publish(draft.version)
+            logger.info("Published %s", counts[name])
+        return list(counts.values())
+
+    def _read(self, name: str) -> DataFrame:
+        return self.drafts[name].rows if name in self.drafts else self.warehouse.read(name)
+
+    def _write_draft(self, name: str) -> _Draft:
+        table, batches = self.warehouse.core(name), self.work[name]
+        mode, rows = self._next_version(name, batches)
+        label = _label(batches, batches.last_run)
+        version = table.draft(rows, mode, label, CHANGE_MARKS, merged=not self.flooded)
         written, marks = table.preview(version, CHANGE_MARKS), [m.name for m in CHANGE_MARKS]
         to_check = written.selectExpr(
             f"'{name}' AS table_name",
@@ -124,30 +146,18 @@ def _load_pass(warehouse: Warehouse, work: Mapping[str, Batches]) -> list[TableC
         )
         return _Draft(version, written.drop(*marks), to_check)
 
-    for step in (HUBS, SATELLITES | LINKS):
-        names = [name for name in step if name in work]
-        results = run_concurrently(warehouse.spark, [partial(write, name) for name in names])
-        drafts.update(zip(names, results, strict=True))
-    found = _validate_and_count(union_all(draft.to_check for draft in drafts.values()))
-    counts = [found.get(name, TableCounts(name)) for name in drafts]
-    for table_counts in counts:
-        warehouse.core(table_counts.table_name).publish(drafts[table_counts.table_name].version)
-        logger.info("Published %s", table_counts)
-    return counts
-
-
-def _next_version(
-    name: str, batches: Batches, read: Callable[[str], DataFrame], highest: Mapping[str, int]
-) -> tuple[str, DataFrame]:
-    if name in HUBS:
-        return APPEND, new_hub_rows(batches, HUBS[name], read(name), highest[name])
-    if name in LINKS:
-        hubs = read(VACANCY.hub), read(LINKS[name].hub)
-        return REPLACE, merge_link(batches, LINKS[name], *hubs, read(name), highest[name])
-    entity = SATELLITES[name]
-    if entity is SALARY:
-        return APPEND, new_salary_rows(batches, read(entity.hub), read(name))
-    return REPLACE, merge_satellite(batches, entity, read(entity.hub), read(name))
+    def _next_version(self, name: str, batches: Batches) -> tuple[str, DataFrame]:
+        stored = self._read(name)
+        if name in HUBS:
+            return APPEND, new_hub_rows(batches, HUBS[name], stored, self.highest[name])
+        if name in LINKS:
+            entity, highest = LINKS[name], self.highest[name]
+            hubs = self._read(VACANCY.hub), self._read(entity.hub)
+            return REPLACE, merge_link(batches, entity, *hubs, stored, highest, self.flooded)
+        entity = SATELLITES[name]
+        if entity is SALARY:
+            return APPEND, new_salary_rows(batches, self._read(entity.hub), stored)
+        return REPLACE, merge_satellite(batches, entity, self._read(entity.hub), stored)
 
 
 def _validate_and_count(rows: DataFrame) -> dict[str, TableCounts]:

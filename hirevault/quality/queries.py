@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirevault.quality.salary_keys import salary_key_map
 from hirevault.quality.stage import column_profile, key_conflicts, vacancy_changes
+from hirevault.quality.stale import deleted_but_republished, outdated_labels
 from hirevault.quality.vault import audit_constraints, orphans
 from hirevault.sources.export import Export
 
@@ -39,3 +40,13 @@ def vault_orphans(spark: SparkSession, export_folder: str) -> DataFrame:
 def salary_key_migration(spark: SparkSession, export_folder: str) -> DataFrame:
     """How old undelimited salary keys map to the delimited ones."""
     return salary_key_map(Export(spark, export_folder).snapshots())
+
+
+def label_drift(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Stored types and grades that differ from what the keyword rules give today."""
+    return outdated_labels(Export(spark, export_folder))
+
+
+def revived_vacancies(spark: SparkSession, export_folder: str) -> DataFrame:
+    """The vacancies that are still marked deleted although they were published again."""
+    return deleted_but_republished(Export(spark, export_folder))

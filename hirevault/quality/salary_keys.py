@@ -19,8 +19,8 @@ def salary_key_map(snapshots: DataFrame) -> DataFrame:
         "salary_to",
         *named(salary_currency="coalesce(salary_currency, '')", is_gross="is_gross <=> true"),
     ).agg(*named(vacancies="count(DISTINCT id)"))
-    keys = offers.select(*named(legacy_key=legacy_salary_key(), salary_key=salary_key()), "vacancies")
-    return keys.selectExpr(
+    keys = named(legacy_key=legacy_salary_key(), salary_key=salary_key())
+    return offers.select(*keys, "vacancies").selectExpr(
         "*",
         "count(*) OVER (PARTITION BY legacy_key) > 1 AS collides",
         "count(*) OVER (PARTITION BY salary_key) > 1 AS splits",

@@ -12,7 +12,8 @@ SELECT s.vacancy_id, h.external_id,
         if(s.is_open IS DISTINCT FROM n.is_open, ['is_open'], [])
     ) AS changed,
     concat(s.vacancy_name) <> concat(n.vacancy_name)
-        OR nullif(s.published_at, '1900-01-01') IS DISTINCT FROM nullif(n.published_at, '1900-01-01')
+        OR nullif(s.published_at, '1900-01-01')
+            IS DISTINCT FROM nullif(n.published_at, '1900-01-01')
         OR (s.is_archive IS TRUE) <> (n.is_archive IS TRUE)
         OR (s.is_open IS TRUE) <> (n.is_open IS TRUE) AS detected,
     (n.published_at < s.published_at) IS TRUE AS goes_back

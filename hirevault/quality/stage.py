@@ -24,6 +24,7 @@ def column_profile(snapshots: DataFrame) -> DataFrame:
         for field in STAGE_SCHEMA
     )
     slots = [f"as_{name}" for name in types]
+    in_run_order = "OVER (PARTITION BY column_name ORDER BY run_at)"
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
     return (
         snapshots.selectExpr(
@@ -41,10 +42,7 @@ def column_profile(snapshots: DataFrame) -> DataFrame:
             )
         )
         .selectExpr("*", "null_count / row_count AS null_share")
-        .selectExpr(
-            "*",
-            "lag(null_share) OVER (PARTITION BY column_name ORDER BY run_at) AS previous_null_share",
-        )
+        .selectExpr("*", f"lag(null_share) {in_run_order} AS previous_null_share")
     )
 
 

@@ -63,9 +63,8 @@ def audit_constraints(vault: Vault) -> DataFrame:
     own_keys = _own_key_counts(vault)
     others = _repeated_business_keys(vault).unionByName(_dangling_keys(vault))
     rules = local_rows(vault.spark, RULES, StructType(schema.required(table_name=TEXT, rule=TEXT)))
-    violations = """coalesce(
-        CASE rule WHEN 'not_null' THEN incomplete WHEN 'primary_key' THEN repeated ELSE broken END, 0
-    )"""
+    found = "CASE rule WHEN 'not_null' THEN incomplete WHEN 'primary_key' THEN repeated END"
+    violations = f"coalesce({found}, broken, 0)"
     return (
         rules.join(own_keys, "table_name", "left")
         .join(others, ["table_name", "rule"], "left")

@@ -4,7 +4,7 @@ Spark cannot overwrite a folder that the same job reads, and a failed append lea
 behind. So each write goes to a new subfolder and counts only once an empty marker file names it::
 
     sat_area/version=5f0c.../part-....parquet
-    sat_area/_versions/00000002,replace,5f0c...,board-2025-04-08T000000
+    sat_area/_versions/00000002,replace,5f0c...,0,board-2025-04-08T000000
 
 Only appends may run side by side. Nothing is deleted here: see ``Table.obsolete_folders``.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from hirevault.operators.frames import local_rows
+from hirevault.sources.buckets import joins_stay_in_buckets, read_bucketed, write_bucketed
 from hirevault.sources.folders import create_marker, list_names
 
 APPEND = "append"
@@ -33,16 +34,18 @@ class Version:
     number: int
     mode: str
     name: str
+    buckets: int
     label: str
 
     @classmethod
     def from_marker(cls, marker: str) -> Version:
-        number, mode, name, label = marker.split(",")
-        return cls(int(number), mode, name, unquote(label))
+        number, mode, name, buckets, label = marker.split(",")
+        return cls(int(number), mode, name, int(buckets), unquote(label))
 
     @property
     def marker(self) -> str:
-        return f"{self.number:08d},{self.mode},{self.name},{quote(self.label, safe='')}"
+        label = quote(self.label, safe="")
+        return f"{self.number:08d},{self.mode},{self.name},{self.buckets},{label}"
 
     @property
     def folder(self) -> str:
@@ -55,6 +58,8 @@ class Table:
 
     ``initial`` gives the rows that the table holds before its first write. It lets a warehouse
     take over an export without first copying tables that the next load rewrites anyway.
+
+    With ``buckets``, replacements are bucketed by ``bucket_by``, and later ones stay so.
     """
 
     spark: SparkSession
@@ -62,6 +67,8 @@ class Table:
     schema: StructType
     partition_by: Sequence[str] = ()
     initial: Callable[[], DataFrame] | None = None
+    bucket_by: str | None = None
+    buckets: int = 0
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -96,16 +103,29 @@ class Table:
         self._mark(self.draft(rows, APPEND, label))
 
     def draft(
-        self, rows: DataFrame, mode: str, label: str = "", extra: Sequence[StructField] = ()
+        self,
+        rows: DataFrame,
+        mode: str,
+        label: str = "",
+        extra: Sequence[StructField] = (),
+        merged: bool = False,
     ) -> Version:
-        """Write a version that readers do not see yet. Only ``preview`` shows ``extra`` columns."""
+        """Write a version that readers do not see yet. Only ``preview`` shows ``extra`` columns.
+
+        ``merged`` says that the rows come from a join of this table that includes its bucket key.
+        """
         published = self._versions()
         if mode == APPEND and not published and self.initial:
             rows, mode = rows.unionByName(self.initial(), allowMissingColumns=True), REPLACE
-        version = Version(len(published) + 1, mode, uuid.uuid4().hex, label)
-        rows.to(self._columns(extra)).write.parquet(
-            f"{self.path}/{version.folder}", partitionBy=list(self.partition_by) or None
-        )
+        current = [version.buckets for version in _live(published)] or [0]
+        buckets = (self.buckets or current[0]) if mode == REPLACE and self.bucket_by else 0
+        version = Version(len(published) + 1, mode, uuid.uuid4().hex, buckets, label)
+        rows, folder = rows.to(self._columns(extra)), f"{self.path}/{version.folder}"
+        if buckets:
+            in_place = merged and current == [buckets] and joins_stay_in_buckets(self.spark)
+            write_bucketed(rows, folder, self.bucket_by, buckets, shuffle=not in_place)
+        else:
+            rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
         return version
 
     def preview(self, draft: Version, extra: Sequence[StructField] = ()) -> DataFrame:
@@ -148,6 +168,9 @@ class Table:
         if not versions:
             return local_rows(self.spark, [], columns)
         folders = [f"{self.path}/{version.folder}" for version in versions]
+        if len(versions) == 1 and versions[0].buckets and self.bucket_by:
+            layout = self.bucket_by, versions[0].buckets
+            return read_bucketed(self.spark, folders[0], columns, *layout)
         reader = self.spark.read.schema(columns)
         if not self.partition_by:
             return reader.option("recursiveFileLookup", True).parquet(*folders)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +23,28 @@ DECLARED_TABLES = {
     ("stage", "vacancy"): schema.STAGE_SCHEMA,
     **{("core", name): columns for name, columns in schema.CORE_SCHEMAS.items()},
 }
+# The tables that grow with the vacancies and that every load rewrites.
+TABLES_BY_VACANCY = (schema.VACANCY.satellite, *schema.LINKS)
 
 
 class Warehouse(Vault):
-    """The tables under ``root``. ``initial`` gives a table's rows until it is first written."""
+    """The tables under ``root``. ``initial`` gives a table's rows until it is first written.
+
+    ``buckets`` lays the big tables out by vacancy from their next write on. Loads and marts then
+    leave their stored rows where they are, at the price that no task can share a bucket's work.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         initial: Mapping[tuple[str, str], Callable[[], DataFrame]] | None = None,
+        buckets: int = 0,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._initial = initial or {}
+        self._buckets = buckets
         self.settings = self.table("proc", "settings", schema.SETTINGS_SCHEMA)
         self.loaded_runs = self.table("proc", "loaded_runs", schema.LOADED_RUNS_SCHEMA)
         self.surrogate_map = self.table("proc", "surrogate_map", schema.SURROGATE_MAP_SCHEMA)
@@ -46,14 +54,18 @@ class Warehouse(Vault):
 
     @classmethod
     def taking_over(
-        cls, export: Export, root: str, core_tables: Collection[str] = schema.CORE_TABLES
+        cls,
+        export: Export,
+        root: str,
+        core_tables: Collection[str] = schema.CORE_TABLES,
+        buckets: int = 0,
     ) -> Warehouse:
         """A warehouse whose missing tables start with the export's stage and core tables.
 
         A table is copied by its first write or by ``create_tables``, whichever comes first.
         """
         initial = {("core", name): partial(export.read, name) for name in core_tables}
-        return cls(export.spark, root, {("stage", "vacancy"): export.stage, **initial})
+        return cls(export.spark, root, {("stage", "vacancy"): export.stage, **initial}, buckets)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -67,10 +79,13 @@ class Warehouse(Vault):
         """A warehouse in the shared folder that takes over an export."""
         return cls.taking_over(export, scratch_folder(export.spark, "warehouse"), core_tables)
 
-    def table(self, layer: str, name: str, columns: StructType) -> Table:
+    def table(
+        self, layer: str, name: str, columns: StructType, partition_by: Sequence[str] = ()
+    ) -> Table:
         """Any table of a layer."""
-        initial = self._initial.get((layer, name))
-        return Table(self.spark, f"{self.root}/{layer}/{name}", columns, initial=initial)
+        path, initial = f"{self.root}/{layer}/{name}", self._initial.get((layer, name))
+        key = schema.VACANCY.surrogate if layer == "core" and name in TABLES_BY_VACANCY else None
+        return Table(self.spark, path, columns, partition_by, initial, key, self._buckets)
 
     def core(self, name: str) -> Table:
         """A hub, satellite or link table."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hirevault.functions.expressions import literal, named
+from hirevault.operators.joins import lookup
 from hirevault.operators.sessions import session_slots, slot_of
 from hirevault.schema import BIGINT, EMPLOYER, TEXT, TIME, optional, required
 from hirevault.session import checkpoint
@@ -19,6 +20,7 @@ class NewEmployers(StreamJob):
     """The hiring employers that a hub does not know, with their first name and vacancy count."""
 
     name = "new_employers"
+    reads = ("employer_id", "employer_name", "id", "run_at")
 
     def __init__(self, warehouse: Warehouse, hub: DataFrame):
         super().__init__(warehouse)
@@ -76,6 +78,7 @@ class HiringBursts(StreamJob):
     """
 
     name = "hiring_bursts"
+    reads = ("employer_id", "id", "published_at")
 
     def __init__(
         self, warehouse: Warehouse, pause: timedelta = timedelta(hours=2), min_vacancies: int = 3
@@ -91,15 +94,17 @@ class HiringBursts(StreamJob):
         self.publications = warehouse.table("proc", "publications", StructType(publications))
 
     def process(self, batch: MicroBatch) -> None:
-        columns = self.publications.schema.names
-        arrived = batch.rows.select(*columns).dropna().distinct()
-        unseen = arrived.join(self.publications.read(), columns, "left_anti")
-        stored = self.bursts.read()
-        horizons = checkpoint(self._horizons(batch.append(self.publications, unseen), stored))
+        arrived = batch.rows.dropna()
+        earliest = arrived.selectExpr("min(published_at)").first()[0]
+        seen = self.publications.read().where(f"published_at >= {literal(earliest)}")
+        added, stored = batch.append(self.publications, arrived.subtract(seen)), self.bursts.read()
+        horizons = checkpoint(self._horizons(added, stored))
         kept = stored.join(horizons, "employer_id", "left").where(
             "horizon IS NULL OR last_published < horizon"
         )
-        recent = self.publications.read().join(horizons, "employer_id").where("published_at >= horizon")
+        recent = lookup(self.publications.read(), horizons, ["employer_id"]).where(
+            "published_at >= horizon"
+        )
         batch.replace(self.bursts, kept.drop("horizon").unionByName(self._bursts(recent)))
 
     def result(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,9 +36,13 @@ class MicroBatch:
 
 
 class StreamJob(ABC):
-    """A job whose tables and progress both live in the warehouse, so they cannot drift apart."""
+    """A job whose tables and progress both live in the warehouse, so they cannot drift apart.
+
+    ``reads`` names its input columns, because Spark cannot prune them through ``foreachBatch``.
+    """
 
     name: str
+    reads: Sequence[str]
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -52,6 +57,11 @@ class StreamJob(ABC):
         def handle(rows: DataFrame, batch_id: int) -> None:
             self.process(MicroBatch(rows, f"{self.name}-{batch_id}"))
 
-        writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-        progress = f"{self.warehouse.root}/_progress/{self.name}"
-        writer.option("checkpointLocation", progress).start().awaitTermination()
+        query = (
+            stream.select(*self.reads)
+            .writeStream.foreachBatch(handle)
+            .trigger(availableNow=True)
+            .option("checkpointLocation", f"{self.warehouse.root}/_progress/{self.name}")
+            .start()
+        )
+        query.awaitTermination()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from hirevault.ingest.pages import examine_pages, rejected_rows, staged_rows
@@ -12,7 +10,7 @@ from hirevault.operators.frames import cached
 from hirevault.operators.runs import of_runs, run_times
 from hirevault.plans.control import unloaded_runs
 from hirevault.plans.daily import load_pages
-from hirevault.schema import QUARANTINE_SCHEMA, SNAPSHOT_SCHEMA
+from hirevault.schema import PAGE_SCHEMA, QUARANTINE_SCHEMA, SNAPSHOT_SCHEMA
 from hirevault.sources.warehouse import Warehouse
 from hirevault.streaming.job import MicroBatch, StreamJob
 
@@ -24,6 +22,7 @@ class VaultLoader(StreamJob):
     """
 
     name = "vault_loader"
+    reads = PAGE_SCHEMA.names
 
     def __init__(self, warehouse: Warehouse, rules: LoadRules = LoadRules()):
         super().__init__(warehouse)
@@ -39,11 +38,11 @@ class StageAppender(StreamJob):
     """Stages pages as they land, in any order, writing each version of a vacancy once per run."""
 
     name = "stage_appender"
+    reads = PAGE_SCHEMA.names
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        stage = warehouse.table("stage", "streamed", SNAPSHOT_SCHEMA)
-        self.stage = replace(stage, partition_by=["run_at"])
+        self.stage = warehouse.table("stage", "streamed", SNAPSHOT_SCHEMA, partition_by=["run_at"])
         self.quarantine = warehouse.table("stage", "streamed_quarantine", QUARANTINE_SCHEMA)
 
     def process(self, batch: MicroBatch) -> None:

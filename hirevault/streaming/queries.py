@@ -15,7 +15,7 @@ from hirevault.sources.warehouse import Warehouse
 from hirevault.streaming.employers import HiringBursts, NewEmployers
 from hirevault.streaming.job import StreamJob
 from hirevault.streaming.pages import StageAppender, VaultLoader
-from hirevault.streaming.replay import replay_pages, replay_snapshots
+from hirevault.streaming.replay import DELIVERIES, replay_pages, replay_snapshots
 from hirevault.streaming.vacancies import DailyDemand, LatestVacancies, PayChanges
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -23,7 +23,8 @@ Job = TypeVar("Job", bound=StreamJob)
 
 def stream_vault_load(spark: SparkSession, export_folder: str) -> DataFrame:
     """Build a vault from pages as they land, and list all its links by business key."""
-    warehouse = _fed_with_pages(VaultLoader(Warehouse.scratch(spark)), export_folder).warehouse
+    warehouse = Warehouse.scratch(spark)
+    _fed_with_pages(VaultLoader(warehouse), export_folder, deliveries=2)
     return union_all(
         warehouse.keyed_link(entity).selectExpr(
             f"'{entity.name}' AS kind",
@@ -67,10 +68,10 @@ def stream_hiring_bursts(spark: SparkSession, export_folder: str) -> DataFrame:
     return _fed_with_snapshots(HiringBursts(Warehouse.scratch(spark)), export_folder).result()
 
 
-def _fed_with_pages(job: Job, export_folder: str) -> Job:
+def _fed_with_pages(job: Job, export_folder: str, deliveries: int = DELIVERIES) -> Job:
     spark = job.warehouse.spark
     landing = Landing(spark, scratch_folder(spark, "landing"))
-    replay_pages(job, Export(spark, export_folder).pages(), landing, deliveries=2)
+    replay_pages(job, Export(spark, export_folder).pages(), landing, deliveries)
     return job
 
 

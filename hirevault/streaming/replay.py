@@ -11,7 +11,6 @@ import math
 from pyspark.sql import DataFrame
 
 from hirevault.operators.runs import of_runs, run_times
-from hirevault.schema import SNAPSHOT_SCHEMA
 from hirevault.sources.landing import Landing
 from hirevault.streaming.job import StreamJob
 
@@ -39,5 +38,6 @@ def replay_snapshots(
 ) -> None:
     """Copy the snapshots to an inbox folder delivery by delivery, running the job after each."""
     for delivery in split_into_deliveries(snapshots, deliveries):
-        delivery.write.parquet(inbox, mode="append")
-        job.run_available(snapshots.sparkSession.readStream.schema(SNAPSHOT_SCHEMA).parquet(inbox))
+        needed = delivery.select(*job.reads)
+        needed.write.parquet(inbox, mode="append")
+        job.run_available(needed.sparkSession.readStream.schema(needed.schema).parquet(inbox))

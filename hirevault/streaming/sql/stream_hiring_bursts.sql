@@ -5,7 +5,8 @@ WITH gaps AS (
     FROM stage_history
     WHERE employer_id IS NOT NULL AND published_at IS NOT NULL
 ), bursts AS (
-    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY employer_id ORDER BY published_at) AS burst
+    SELECT *,
+           count(*) FILTER (breaks) OVER (PARTITION BY employer_id ORDER BY published_at) AS burst
     FROM gaps
 )
 SELECT employer_id, min(published_at) AS first_published, max(published_at) AS last_published,

@@ -31,6 +31,7 @@ class LatestVacancies(StreamJob):
         "salary_to",
         "salary_currency",
     )
+    reads = ("id", *precedence)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -58,6 +59,8 @@ class PayChanges(StreamJob):
     """An event whenever a vacancy returns with other pay. Whole runs must arrive, in order."""
 
     name = "pay_changes"
+    precedence = ("published_at", "salary_from", "salary_to", "salary_currency")
+    reads = ("id", "run_at", *precedence)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -69,14 +72,14 @@ class PayChanges(StreamJob):
         self.last_pay = warehouse.table("proc", "last_pay", StructType(pay))
 
     def process(self, batch: MicroBatch) -> None:
-        precedence = ["published_at", "salary_from", "salary_to", "salary_currency"]
-        arrived = greatest_row(batch.rows, ["id", "run_at"], precedence).select(
+        arrived = greatest_row(batch.rows, ["id", "run_at"], self.precedence).select(
             "id",
             "run_at",
             *named(amount=offer_amount(), currency=f"IF({states_pay()}, salary_currency, NULL)"),
         )
         in_run_order = "OVER (PARTITION BY id ORDER BY run_at)"
-        steps = self.last_pay.read().unionByName(arrived).selectExpr(
+        timeline = self.last_pay.read().unionByName(arrived)
+        steps = timeline.selectExpr(
             "*",
             f"lag(struct(run_at, amount, currency)) {in_run_order} AS old",
             f"lead(run_at) {in_run_order} IS NULL AS is_last",
@@ -120,14 +123,16 @@ class DailyDemand(StreamJob):
     """
 
     name = "daily_demand"
+    reads = SNAPSHOT_SCHEMA.names
 
     def __init__(self, warehouse: Warehouse, max_delay: timedelta = timedelta(days=7)):
         super().__init__(warehouse)
         self.max_delay = max_delay
         group = required(day=DAY) + optional(type=TEXT)
         counts = group + required(vacancies=BIGINT, late_rows=BIGINT)
+        members = group + required(id=BIGINT)
         self.counts = warehouse.table("mart", self.name, StructType(counts))
-        self.counted = warehouse.table("proc", "counted_demand", StructType(group + required(id=BIGINT)))
+        self.counted = warehouse.table("proc", "counted_demand", StructType(members))
         self.late_rows = warehouse.table("stage", "late_rows", SNAPSHOT_SCHEMA)
 
     def process(self, batch: MicroBatch) -> None:

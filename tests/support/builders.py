@@ -49,7 +49,7 @@ def item(vacancy: int, published_at: datetime, **fields) -> dict:
 
 def page_rows(fetches: Iterable[str | dict | None], first_id: int = 1) -> list[dict]:
     """Fetches given as bodies, or as dicts of the columns that differ from a first page's."""
-    usual = {"run_at": day(0), "search_id": 1, "search_text": "a", "page_no": 0, "landed_at": day(0)}
+    usual = dict(run_at=day(0), search_id=1, search_text="a", page_no=0, landed_at=day(0))
     return [
         {"page_id": page_id, **usual, **(fetch if isinstance(fetch, dict) else {"body": fetch})}
         for page_id, fetch in enumerate(fetches, first_id)

@@ -29,7 +29,8 @@ TITLES = [
 ]
 NAMES = [None, "", "Ёлка", "ёлка", " Ёлка", "Яшма", "Acme", "ACME  Labs", "acme labs", "O'Hara\\"]
 BANDS = [None, "", "Нет опыта", "От 1 года до 3 лет", "От 3 до 6 лет", "Более 6 лет"]
-TYPES = [None, "", "Another", "data engineer", *["Data Engineer", "Data Analyst"] * 3, "Data Scientist"]
+ODD_TYPES = [None, "", "Another", "data engineer"]
+TYPES = ODD_TYPES + ["Data Engineer", "Data Analyst"] * 3 + ["Data Scientist"]
 GRADES = [None, "Intern", "Junior", "Middle", "Senior", "Team Lead"]
 AMOUNTS = [Decimal(text) for text in ("0", "-5", "1", "3", "12", "23", "12.5", "100", "90000.01")]
 CURRENCIES = [None, "", "RUB", "RUB", "RUB", "rub"]

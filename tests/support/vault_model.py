@@ -151,15 +151,12 @@ class VaultModel:
     def _comparable(self, tables: dict[str, list[dict]], name: str) -> list[tuple]:
         """Rows with stored ids kept, new surrogates shown by key and new link ids left out."""
         columns = CORE_SCHEMAS[name].names
-        shown = {
-            f"{kind}_id": {
-                surrogate: f"new {key}"
-                for surrogate, key in _keys(tables, kind).items() - _keys(self._original, kind).items()
-            }
-            for kind in KINDS
-        }
-        stored_links = {row.get("link_id") for row in self._original[name]}
-        shown["link_id"] = dict.fromkeys({r.get("link_id") for r in tables[name]} - stored_links, "new")
+        shown = {}
+        for kind in KINDS:
+            added = _keys(tables, kind).items() - _keys(self._original, kind).items()
+            shown[f"{kind}_id"] = {surrogate: f"new {key}" for surrogate, key in added}
+        now, before = ({row.get("link_id") for row in of[name]} for of in (tables, self._original))
+        shown["link_id"] = dict.fromkeys(now - before, "new")
         return [
             tuple(shown[c].get(row[c], str(row[c])) if c in shown else row[c] for c in columns)
             for row in tables[name]

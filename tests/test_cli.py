@@ -32,7 +32,8 @@ def test_from_landed_pages_to_a_sql_report(spark, tmp_path, capsys):
 def test_taking_over_an_export(spark, hostile_export, tmp_path, capsys):
     warehouse, report = ["--warehouse", str(tmp_path / "warehouse")], str(tmp_path / "report")
     assert main(["init", "--export", hostile_export, *warehouse]) == 0
-    assert main(["mart", "employer", "--types", "Data Analyst", "--output", report, *warehouse]) == 0
+    analysts_by_employer = ["mart", "employer", "--types", "Data Analyst"]
+    assert main([*analysts_by_employer, "--output", report, *warehouse]) == 0
     assert_matches_sql(spark.read.parquet(report), "mart_by_employer", hostile_export)
     assert main(["audit", *warehouse]) == 1
     assert "rows break business_key" in capsys.readouterr().out

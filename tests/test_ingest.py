@@ -47,8 +47,8 @@ def test_times_must_be_real_and_keep_their_wall_clock(spark):
 
 
 def test_a_mistyped_field_costs_neither_its_item_nor_the_other_fields(spark):
-    odd = {"salary": {"from": "much", "to": 5}, "employer": "Acme", "type": [1], "id": 7, "name": "X"}
-    staged = staged_rows(examine_pages(pages(spark, response(odd))))
+    odd = {"salary": {"from": "much", "to": 5}, "employer": "Acme", "type": [1]}
+    staged = staged_rows(examine_pages(pages(spark, response({**odd, "id": 7, "name": "X"}))))
     assert rows_of(staged, "id", "vacancy_name", "salary_from", "salary_to") == [(7, "X", None, 5)]
 
 

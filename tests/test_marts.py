@@ -94,7 +94,8 @@ def test_the_legacy_layout_trades_the_names_of_min_and_max(spark):
     [(None, ["B", "a", "Ёлка", "Арка", None]), ("UNICODE", ["a", "B", "Арка", "Ёлка", None])],
 )
 def test_rows_come_sorted_and_numbered_from_python_and_sql(spark, collation, names):
-    vault, rules = vault_of(spark, {"places": range(1, 6)}, names=names[::-1]), MartRules(collation=collation)
+    vault = vault_of(spark, {"places": range(1, 6)}, names=names[::-1])
+    rules = MartRules(collation=collation)
     register_mart_functions(vault, rules)
     for by, function in (("region", vacancies_by_region), ("employer", vacancies_by_employer)):
         rows = function(vault, ENGINEERS, rules).collect()

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+from hirevault.functions.titles import TYPE_KEYWORDS
 from hirevault.matching import queries
 from hirevault.matching.titles import find_families
 from hirevault.matching.vacancies import same_job_groups
@@ -47,8 +48,13 @@ def test_every_vacancy_is_in_exactly_one_group(spark, hostile_export):
 
 def test_families_span_languages_and_keep_professions_apart(spark):
     expected = [
-        {"data engineer (etl)", "инженер данных (etl)", "sr. дата-инженер", "big data engineer (etl)"},
-        {"data analyst (bi)", "младший аналитик данных в отдел рисков"},
+        {
+            "data engineer (etl)",
+            "инженер данных (etl)",
+            "sr. дата-инженер",
+            "big data engineer (etl)",
+        },
+        {"data analyst (bi)", "team lead, аналитик данных в отдел рисков"},
         {"system analyst (crm)", "системный аналитик (crm)"},
         {"тестировщик (crm)"},
     ]
@@ -64,5 +70,5 @@ def test_families_recover_the_known_types_and_reveal_others(spark, medium_export
     families = queries.title_families(spark, medium_export)
     distinct = families.select("family_vacancies", "family", "family_untyped_share").distinct()
     biggest = sorted(distinct.collect(), reverse=True)[:4]
-    assert {row.family for row in biggest[:3]} == {"data engineer", "data analyst", "data scientist"}
+    assert {row.family for row in biggest[:3]} == set(map(str.lower, TYPE_KEYWORDS))
     assert biggest[3].family_untyped_share > 0.95

@@ -127,7 +127,10 @@ def test_hiring_profiles_count_each_vacancy_once(spark, hostile_export):
                 vacancy["grade"] in ("Senior", "Team Lead"),
                 link["vacancy_id"] in paid,
             ]
-    expected = [(n, len(own), *np.mean([*own.values()], axis=0).tolist()) for n, own in hired.items()]
+    expected = [
+        (employer, len(own), *np.mean(list(own.values()), axis=0).tolist())
+        for employer, own in hired.items()
+    ]
     profiles = queries.employer_segments(spark, hostile_export).drop("segment")
     assert_same_rows(profiles.collect(), expected)
 
@@ -139,7 +142,7 @@ def test_the_forecast_beats_last_weeks_demand(spark, medium_export):
             demand[row["area_id"], row["published_at"].date()].add(row["id"])
     start = max(row["run_at"] for row in history).date() - timedelta(7)
     expected = [
-        (area, date, len(demand.get((area, date), ())), len(demand.get((area, date - timedelta(7)), ())))
+        (area, date, len(demand[area, date]), len(demand[area, date - timedelta(7)]))
         for area in {area for area, date in demand if date < start}
         for date in (start + timedelta(n) for n in range(7))
     ]
@@ -164,7 +167,8 @@ def test_the_forecast_learns_the_weekly_rhythm_from_earlier_days_only(spark):
     ("export", "max_direct_members"), [("small_export", 600), ("hostile_export", 0)]
 )
 def test_pay_factors_equal_a_dense_ridge_regression(spark, request, export, max_direct_members):
-    folder, kinds, observed = request.getfixturevalue(export), ("area", "employer", "experience"), set()
+    folder, kinds = request.getfixturevalue(export), ("area", "employer", "experience")
+    observed = set()
     for row in read_rows(folder, "stage_history"):
         bounds = [b for b in (row["salary_from"], row["salary_to"]) if b and b > 0]
         ids = [row[f"{kind}_id"] for kind in kinds]

@@ -1,5 +1,6 @@
 """The general operators against brute force, with their data spread over several partitions."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
 from random import Random
@@ -10,7 +11,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from hirevault.functions.expressions import literal
 from hirevault.operators.components import connected_components
-from hirevault.operators.frames import broadcast_if_small, local_rows, repeat_rows
+from hirevault.operators.frames import local_rows, repeat_rows
+from hirevault.operators.joins import broadcast_if_small, lookup
 from hirevault.operators.numbering import ID_STEP, number_rows, with_new_ids
 from hirevault.operators.quantiles import exact_percentiles
 from hirevault.operators.ranking import top_per_group
@@ -49,22 +51,33 @@ def test_new_ids_are_unique_and_do_not_depend_on_partitioning(spark):
     assert len(set(reserved)) == len(reserved) and min(reserved) > 40
 
 
-def test_rows_are_repeated_across_chunks(spark):
-    repeated = repeat_rows(spark.range(1, 8), "id", "copy_no", chunk=3)
+@pytest.mark.parametrize("spread", [False, True])
+def test_rows_are_repeated_across_chunks(spark, spread):
+    repeated = repeat_rows(spark.range(1, 8), "id", "copy_no", spread, chunk=3)
     assert rows_of(repeated) == [(times, n) for times in range(1, 8) for n in range(times)]
 
 
 @pytest.mark.parametrize(("size", "is_broadcast"), [(5, True), (6, False)])
 def test_only_a_small_table_is_broadcast(spark, capsys, size, is_broadcast):
-    spark.range(9).join(broadcast_if_small(spark.range(size), max_rows=5), "id").explain()
+    spark.range(9).join(broadcast_if_small(spark.range(size), max_bytes=40), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
-def test_top_rows_and_totals_of_a_hot_group(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_big_to_broadcast_spreads_its_hot_key(spark, how):
+    rows = spark.range(3000).selectExpr("IF(id < 2000, 7, IF(id < 2900, id, NULL)) AS k", "id")
+    known = spark.range(2500).selectExpr("id AS k", "-id AS value")
+    joined = lookup(rows, known, ["k"], how, max_bytes=0, rows_per_salt=50)
+    assert rows_of(joined) == rows_of(rows.join(known, "k", how))
+    placed = Counter(rows_of(joined, "k", "spark_partition_id()"))
+    assert max(placed.values()) < 1000
+
+
+@pytest.mark.parametrize("limit", [2, 1500])
+def test_top_rows_of_a_hot_group(spark, limit):
     rows = spark.range(9000).selectExpr("IF(id = 4, 1, NULL) AS g", "id")
-    top = top_per_group(rows, ["g"], "id DESC", 2, totals={"total": "id"})
-    rest = sum(range(9000)) - 4
-    assert_same_rows(top.collect(), [(1, 4, 1, 4), (None, 8999, 1, rest), (None, 8998, 2, rest)])
+    expected = [(1, 4, 1), *((None, 9000 - place, place) for place in range(1, limit + 1))]
+    assert_same_rows(top_per_group(rows, ["g"], "id DESC", limit).collect(), expected)
 
 
 def test_percentiles_equal_numpys(spark):
@@ -72,10 +85,12 @@ def test_percentiles_equal_numpys(spark):
     groups = {None: [random.randrange(200) for _ in range(900)], 1: [5], 2: [1, 1, 8, 9]}
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     found = exact_percentiles(table(spark, rows, g=BIGINT, v=BIGINT), ["g"], "v", fractions)
-    assert_same_rows(
-        rows_of(found, "g", "size", *(f"double({name})" for name in fractions)),
-        [(g, len(v), *np.quantile(v, list(fractions.values())).tolist()) for g, v in groups.items()],
-    )
+    expected = [
+        (group, len(values), *np.quantile(values, list(fractions.values())).tolist())
+        for group, values in groups.items()
+    ]
+    as_doubles = (f"double({name})" for name in fractions)
+    assert_same_rows(rows_of(found, "g", "size", *as_doubles), expected)
 
 
 def test_sessions_break_only_at_gaps_over_the_limit(spark):
@@ -110,4 +125,5 @@ def test_similar_pairs_equal_a_comparison_of_all_pairs(spark, threshold):
     ]
     rows = table(spark, enumerate(map(list, sets)), key=BIGINT, tokens=ArrayType(BIGINT))
     assert len(expected) > 20
-    assert_same_rows(similar_pairs(rows, "key", "tokens", threshold, tile_size=2).collect(), expected)
+    found = similar_pairs(rows, "key", "tokens", threshold, tile_size=2)
+    assert_same_rows(found.collect(), expected)

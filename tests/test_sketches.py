@@ -57,7 +57,7 @@ def test_frequent_titles(spark, folder):
 
 
 def test_frequent_titles_among_far_more_titles_than_counters(spark):
-    title = "CASE WHEN id % 500 = 0 THEN 'Frequent' WHEN id % 1100 = 1 THEN 'Rare' ELSE 't' || id END"
+    title = "IF(id % 500 = 0, 'Frequent', IF(id % 1100 = 1, 'Rare', 'Title ' || id))"
     feed = spark.range(100_000).selectExpr(f"{title} AS vacancy_name")
     [(found, estimate, _)] = frequent_titles(feed).collect()
     assert found == "frequent"

@@ -69,7 +69,8 @@ def test_tables_are_created_once_with_their_schemas(spark, warehouse):
     assert sorted(Path(warehouse.root).rglob("*")) == files
     assert len(warehouse.declared_tables()) == 16
     for created in warehouse.declared_tables().values():
-        assert spark.read.parquet(created.path).drop("version").schema == created.schema.toNullable()
+        stored = spark.read.parquet(created.path).drop("version")
+        assert stored.schema == created.schema.toNullable()
 
 
 def test_pages_come_back_from_the_landing_folder_unchanged(spark, tmp_path):

@@ -2,7 +2,9 @@
 
 import pytest
 
+from hirevault.marts.pay_marts import vacancies_by_type
 from hirevault.operators.batches import Batches, LoadRules
+from hirevault.operators.links import MAX_COPIES_PER_TASK
 from hirevault.plans import queries
 from hirevault.plans.backfill import backfill
 from hirevault.plans.control import RunOrderError
@@ -10,9 +12,9 @@ from hirevault.plans.repair import repair_duplicates
 from hirevault.plans.vault_load import ConstraintError, highest_ids, load_vault
 from hirevault.schema import CORE_SCHEMAS, CORE_TABLES, EMPLOYER, HUBS, VACANCY
 from hirevault.sources.export import STAGED_AT, Export
-from hirevault.sources.warehouse import Warehouse
+from hirevault.sources.warehouse import TABLES_BY_VACANCY, Warehouse
 from tests.support.builders import day, frame, read_rows, snapshots, stage
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.vault_model import KINDS, LINK_KINDS, VaultModel
 
 EMPLOYER_TABLES = ["hub_vacancy", "hub_employer", "sat_employer", "link_vacancy_employer"]
@@ -51,13 +53,16 @@ def test_counts_of_a_load(spark, small_export):
 
 @pytest.mark.usefixtures("several_partitions")
 def test_every_row_and_count_on_hostile_tables(spark, hostile_export):
-    warehouse, model = Warehouse.scratch_copy(Export(spark, hostile_export)), VaultModel(hostile_export)
+    warehouse = Warehouse.scratch_copy(Export(spark, hostile_export))
+    model = VaultModel(hostile_export)
     counts = load_vault(warehouse, Batches.single(warehouse.stage.read(), STAGED_AT))
     assert_same_rows(counts, model.load(read_rows(hostile_export, "stage_vacancy"), STAGED_AT))
     model.assert_matches(warehouse)
 
 
-def test_a_batch_changes_nothing_in_a_vault_that_holds_it(spark, hostile_export, loaded_model, tmp_path):
+def test_a_batch_changes_nothing_in_a_vault_that_holds_it(
+    spark, hostile_export, loaded_model, tmp_path
+):
     holding = loaded_model.write_export(tmp_path)
     warehouse = Warehouse.scratch_copy(Export(spark, holding))
     counts = load_vault(warehouse, Batches.single(Export(spark, hostile_export).stage(), STAGED_AT))
@@ -65,6 +70,22 @@ def test_a_batch_changes_nothing_in_a_vault_that_holds_it(spark, hostile_export,
     VaultModel(holding).assert_matches(warehouse)
 
 
+@pytest.mark.usefixtures("several_partitions")
+def test_a_bucketed_vault_is_loaded_and_read_in_place(
+    spark, hostile_export, loaded_model, tmp_path, capsys
+):
+    root = tmp_path / "bucketed vault"
+    Warehouse.taking_over(Export(spark, hostile_export), root, buckets=3).create_tables()
+    warehouse = Warehouse(spark, root)
+    load_vault(warehouse, Batches.single(warehouse.stage.read(), STAGED_AT))
+    loaded_model.assert_matches(warehouse)
+    assert {len(warehouse.read(name).inputFiles()) for name in TABLES_BY_VACANCY} == {3}
+    warehouse.satellite(VACANCY).join(warehouse.link(EMPLOYER), "vacancy_id").explain()
+    assert "Exchange" not in capsys.readouterr().out
+    loaded = loaded_model.write_export(tmp_path)
+    assert_matches_sql(vacancies_by_type(warehouse), "mart_by_type", loaded)
+
+
 @pytest.mark.parametrize("kind", KINDS)
 def test_single_hub(spark, hostile_export, loaded_model, kind):
     rows = getattr(queries, f"hub_{kind}_load")(spark, hostile_export).collect()
@@ -100,8 +121,11 @@ def test_single_link(spark, hostile_export, loaded_model, kind):
 
 
 def test_restart_gives_the_figures_of_an_uninterrupted_load(spark, hostile_export, loaded_model):
+    def stamped(rows):
+        return [sum(stamps(row)[stamp] == STAGED_AT for row in rows) for stamp in range(3)]
+
     expected = [
-        (attempt, name, len(rows), *(sum(stamps(r)[i] == STAGED_AT for r in rows) for i in range(3)))
+        (attempt, name, len(rows), *stamped(rows))
         for attempt in (2, 3)
         for name, rows in loaded_model.tables.items()
     ]
@@ -138,6 +162,16 @@ def test_backfill_equals_daily_loads_after_an_attempt_that_left_tables_apart(spa
         backfill(warehouse, snapshots(spark, {"id": 1, "run_at": day(7)}))
 
 
+def test_the_links_of_a_flood_of_copies_are_written_by_several_tasks(spark, warehouse):
+    copies = MAX_COPIES_PER_TASK + 1
+    flood = spark.range(copies).selectExpr("1L AS id", "5L AS employer_id")
+    tables = ["hub_vacancy", "hub_employer", EMPLOYER.link]
+    counts = load_vault(warehouse, Batches.single(flood, day(0)), tables)
+    assert [table.inserted for table in counts] == [1, 1, copies]
+    per_file = warehouse.link(EMPLOYER).groupBy("_metadata.file_name").count().collect()
+    assert max(links for _, links in per_file) < copies / 3
+
+
 def test_a_vacancy_without_id_stops_the_load_before_anything_is_published(spark, warehouse):
     with pytest.raises(ConstraintError, match="hub_vacancy"):
         load_vault(warehouse, Batches.single(stage(spark, {"employer_id": 1}), day(0)))
