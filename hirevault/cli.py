@@ -20,7 +20,7 @@ from hirevault.operators.batches import LoadRules
 from hirevault.plans.backfill import backfill
 from hirevault.plans.control import mark_first_load_done
 from hirevault.plans.daily import catch_up, run_daily
-from hirevault.plans.repair import repair_duplicates
+from hirevault.plans.repair import rekey_salary_hub, repair_duplicates
 from hirevault.quality.vault import audit_constraints
 from hirevault.schema import CORE_TABLES, SNAPSHOT_SCHEMA
 from hirevault.session import build_session
@@ -96,6 +96,8 @@ def audit(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 def repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge hub rows that share a business key, and collapse repeated links."""
+    if options.rekey_salaries:
+        rekey_salary_hub(warehouse)
     repair_duplicates(warehouse, warehouse)
 
 
@@ -141,7 +143,9 @@ def build_parser() -> argparse.ArgumentParser:
         mart_parser.add_argument(flag, action="store_true")
     add("sql", sql, reporting).add_argument("query")
     add("audit", audit)
-    add("repair", repair)
+    add("repair", repair).add_argument(
+        "--rekey-salaries", action="store_true", help="first replace undelimited salary keys"
+    )
     add("obsolete", obsolete)
     return parser
 

@@ -68,6 +68,7 @@ def _register(
             FROM (SELECT _block, count(*) AS names FROM per_name GROUP BY _block)
         ) USING (_block)"""
     else:
+        # A closed list of names fits into a single block.
         cells = checkpoint(cells.selectExpr("*", "0 AS _block"))
         position, offsets = f"bigint(row_number() OVER (PARTITION BY _block ORDER BY {order}))", ""
     cells.createOrReplaceTempView(view)

@@ -19,6 +19,8 @@ SIGNATURE_TOKENS = 4
 # A signature held by more sets than this is compared in tiles, by several tasks.
 TILE_SIZE = 500
 
+_HOLDER = ("set_id", "size", "larger")
+
 
 def similar_pairs(
     sets: DataFrame, key: str, tokens: str, threshold: float, tile_size: int = TILE_SIZE
@@ -56,33 +58,34 @@ def _rarest_first(sets: DataFrame, tokens: str) -> DataFrame:
 
 
 def _signatures(ordered: DataFrame, share: str) -> DataFrame:
-    def slack(size: str) -> str:
-        return f"int({size} - ceil({share} * {size}))"
+    """Each set's signatures as the ``larger`` of a pair and as the smaller.
+
+    The smaller set must share more of its tokens, so fewer and rarer ones sign for it. The larger
+    one decides the number of classes, so the smaller signs for each number that it may meet.
+    """
 
     def class_bits(size: str) -> str:
-        return f"length(bin({slack(size)} DIV 4)) - 1"
+        return f"length(bin(({size} - ceil({share} * {size})) DIV 4)) - 1"
 
-    # The larger set of a pair sets the number of classes, so each set signs for larger ones too.
-    possible_bits = f"sequence({class_bits('size')}, {class_bits(f'floor(size / {share})')})"
-    prefix_size = f"{slack('size')} + shiftleft({SIGNATURE_TOKENS - 1}, bits) + 1"
+    largest_partner = f"IF(larger, size, floor(size / {share}))"
+    overlap = f"IF(larger, ceil({share} * size), ceil(2 * {share} * size / (1 + {share})))"
+    prefix_size = f"int(size - {overlap}) + shiftleft({SIGNATURE_TOKENS - 1}, bits) + 1"
     # Fillers that all sets share let even the smallest have a signature.
-    filled = f"concat(codes, sequence(1L, {SIGNATURE_TOKENS - 1}L))"
+    prefix = f"slice(concat(codes, sequence(1L, {SIGNATURE_TOKENS - 1}L)), 1, {prefix_size})"
+    possible_bits = f"sequence({class_bits('size')}, {class_bits(largest_partner)})"
     partial = (
-        ordered.selectExpr("*", "size(codes) AS size")
+        ordered.selectExpr("*", "size(codes) AS size", "explode(array(false, true)) AS larger")
         .selectExpr("*", f"explode({possible_bits}) AS bits")
         .selectExpr("*", "explode(sequence(0, shiftleft(1, bits) - 1)) AS class")
         .selectExpr(
-            "set_id",
-            "size",
+            *_HOLDER,
             "bigint(bits) AS signature",
-            f"filter(slice({filled}, 1, {prefix_size}),"
-            " code -> pmod(code, shiftleft(1, bits)) = class) AS rest",
+            f"filter({prefix}, code -> pmod(code, shiftleft(1, bits)) = class) AS rest",
         )
     )
     for _ in range(SIGNATURE_TOKENS):
         partial = partial.selectExpr("*", "posexplode_outer(rest) AS (position, code)").selectExpr(
-            "set_id",
-            "size",
+            *_HOLDER,
             "IF(code IS NULL, NULL, xxhash64(signature, code)) AS signature",
             "slice(rest, position + 2, size(rest)) AS rest",
         )
@@ -90,25 +93,34 @@ def _signatures(ordered: DataFrame, share: str) -> DataFrame:
 
 
 def _candidates(signatures: DataFrame, share: str, tile_size: int) -> DataFrame:
+    """Pairs of a smaller set ``a`` and a larger set ``b`` with a signature in common."""
     shared = (
         signatures.groupBy("signature")
-        .agg(*named(holders="count(*)"))
-        .where("holders > 1")
-        .selectExpr("signature", f"ceil(holders / {tile_size}) AS tiles")
-    )
-    holders = lookup(signatures, shared, ["signature"]).selectExpr(
-        "signature",
-        "pmod(xxhash64(set_id), tiles) AS own_tile",
-        "explode(sequence(0L, tiles - 1)) AS other_tile",
-        "set_id",
-        "size",
+        .agg(
+            *named(
+                tiles_a=f"ceil(count_if(NOT larger) / {tile_size})",
+                tiles_b=f"ceil(count_if(larger) / {tile_size})",
+                several="min(set_id) < max(set_id)",
+            )
+        )
+        .where("several AND tiles_a > 0 AND tiles_b > 0")
     )
-    left = holders.toDF("signature", "tile_a", "tile_b", "set_id_a", "size_a")
-    right = holders.toDF("signature", "tile_b", "tile_a", "set_id_b", "size_b")
+    holders = lookup(signatures, shared, ["signature"])
+
+    def tiled(role: str, own: str, other: str) -> DataFrame:
+        return holders.where(role).selectExpr(
+            "signature",
+            f"pmod(xxhash64(set_id), tiles_{own}) AS tile_{own}",
+            f"explode(sequence(0L, tiles_{other} - 1)) AS tile_{other}",
+            f"set_id AS set_id_{own}",
+            f"size AS size_{own}",
+        )
+
     return (
-        left.join(right, ["signature", "tile_a", "tile_b"])
-        .where("set_id_a < set_id_b")
-        .where(f"least(size_a, size_b) >= {share} * greatest(size_a, size_b)")
+        tiled("NOT larger", "a", "b")
+        .join(tiled("larger", "b", "a"), ["signature", "tile_a", "tile_b"])
+        .where("size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)")
+        .where(f"size_a >= {share} * size_b")
         .select("set_id_a", "set_id_b")
         .distinct()
     )

@@ -1,4 +1,4 @@
-"""Merge hub rows that stand for the same business key."""
+"""Merge hub rows that stand for the same business key, and update old salary keys."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from hirevault.functions.expressions import named
 from hirevault.operators.frames import greatest_row
 from hirevault.operators.joins import broadcast_if_small, lookup
-from hirevault.schema import ENTITIES, LINKED_ENTITIES, VACANCY, Entity
+from hirevault.schema import ENTITIES, LINKED_ENTITIES, SALARY, VACANCY, Entity
 from hirevault.session import run_concurrently
 from hirevault.sources.vault import Vault, links_of_kind
 from hirevault.sources.warehouse import Warehouse
@@ -84,6 +84,19 @@ def repair_duplicates(vault: Vault, warehouse: Warehouse) -> DataFrame:
     return links
 
 
+def rekey_salary_hub(warehouse: Warehouse) -> None:
+    """Give an older vault's pay offers delimited keys, built from their satellite rows.
+
+    Without this, loads would not recognise them. Offers that were apart only as null against 0 end
+    up with one key, which ``repair_duplicates`` then merges.
+    """
+    keys = warehouse.satellite(SALARY).selectExpr("salary_id", f"{SALARY.business_key} AS new_key")
+    hub = warehouse.hub(SALARY).join(keys, "salary_id", "left")
+    warehouse.core(SALARY.hub).replace(
+        hub.selectExpr("* EXCEPT (external_id)", "coalesce(new_key, external_id) AS external_id")
+    )
+
+
 def _surviving(rows: DataFrame, entity: Entity, replaced: DataFrame) -> DataFrame:
     return rows.join(_removed(replaced, entity), entity.surrogate, "left_anti")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirevault.quality.salary_keys import salary_key_map
 from hirevault.quality.stage import column_profile, key_conflicts, vacancy_changes
-from hirevault.quality.stale import deleted_but_republished, outdated_labels
+from hirevault.quality.stale import compare_labels, deleted_but_republished
 from hirevault.quality.vault import audit_constraints, orphans
 from hirevault.sources.export import Export
 
@@ -43,8 +43,8 @@ def salary_key_migration(spark: SparkSession, export_folder: str) -> DataFrame:
 
 
 def label_drift(spark: SparkSession, export_folder: str) -> DataFrame:
-    """Stored types and grades that differ from what the keyword rules give today."""
-    return outdated_labels(Export(spark, export_folder))
+    """Stored types and grades against those that the keyword rules give today."""
+    return compare_labels(Export(spark, export_folder))
 
 
 def revived_vacancies(spark: SparkSession, export_folder: str) -> DataFrame:

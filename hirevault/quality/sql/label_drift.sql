@@ -6,7 +6,7 @@ WITH relabelled AS (
     SELECT 'type', stored_type, type, vacancy_name FROM relabelled
     UNION ALL SELECT 'grade', stored_grade, grade, vacancy_name FROM relabelled
 )
-SELECT label, stored, derived, count(*) AS vacancies, min(title) AS example
+SELECT label, stored, derived, count(*) AS vacancies, min(title) AS example,
+       stored IS DISTINCT FROM derived AS outdated
 FROM compared
-WHERE stored IS DISTINCT FROM derived
 GROUP BY ALL

@@ -11,8 +11,8 @@ from hirevault.schema import VACANCY
 from hirevault.sources.vault import Vault
 
 
-def outdated_labels(vault: Vault) -> DataFrame:
-    """How many vacancies today's keyword rules would move from each stored label to another.
+def compare_labels(vault: Vault) -> DataFrame:
+    """Vacancies per stored label and the one that today's keyword rules give their title.
 
     A vacancy is labelled anew only when it is staged again, so a change of rules never reaches
     the others.
@@ -21,9 +21,9 @@ def outdated_labels(vault: Vault) -> DataFrame:
     return (
         vault.satellite(VACANCY)
         .selectExpr("*", f"stack({both_labels}) AS (label, stored, derived)")
-        .where("NOT stored <=> derived")
         .groupBy("label", "stored", "derived")
         .agg(*named(vacancies="count(*)", example="min(vacancy_name)"))
+        .selectExpr("*", "NOT stored <=> derived AS outdated")
     )
 
 

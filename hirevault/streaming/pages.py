@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from hirevault.ingest.pages import examine_pages, rejected_rows, staged_rows
@@ -14,6 +16,8 @@ from hirevault.schema import PAGE_SCHEMA, QUARANTINE_SCHEMA, SNAPSHOT_SCHEMA
 from hirevault.sources.warehouse import Warehouse
 from hirevault.streaming.job import MicroBatch, StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 class VaultLoader(StreamJob):
     """The daily load, driven by new files. Whole runs must arrive, in order.
@@ -30,7 +34,10 @@ class VaultLoader(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         with cached(batch.rows) as pages:
-            due = unloaded_runs(self.warehouse, run_times(pages), self.rules.source)
+            arrived = run_times(pages)
+            due = unloaded_runs(self.warehouse, arrived, self.rules.source)
+            for run_at in sorted(set(arrived) - set(due)):
+                logger.warning("Run %s is loaded already; its newly seen pages are not", run_at)
             load_pages(self.warehouse, {run: of_runs(pages, [run]) for run in due}, self.rules)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql.types import DecimalType, StructType
 from hirevault.functions.expressions import literal, named, struct_of
 from hirevault.functions.pay import offer_amount, states_pay
 from hirevault.functions.titles import vacancy_type
-from hirevault.operators.frames import cached, greatest_row, union_all
+from hirevault.operators.frames import greatest_row, union_all
 from hirevault.schema import BIGINT, DAY, DOUBLE, SNAPSHOT_SCHEMA, TEXT, TIME, optional, required
+from hirevault.session import checkpoint
 from hirevault.sources.warehouse import Warehouse
 from hirevault.streaming.job import MicroBatch, StreamJob
 
@@ -78,15 +79,17 @@ class PayChanges(StreamJob):
             *named(amount=offer_amount(), currency=f"IF({states_pay()}, salary_currency, NULL)"),
         )
         in_run_order = "OVER (PARTITION BY id ORDER BY run_at)"
-        timeline = self.last_pay.read().unionByName(arrived)
-        steps = timeline.selectExpr(
-            "*",
-            f"lag(struct(run_at, amount, currency)) {in_run_order} AS old",
-            f"lead(run_at) {in_run_order} IS NULL AS is_last",
+        steps = checkpoint(
+            self.last_pay.read()
+            .unionByName(arrived)
+            .selectExpr(
+                "*",
+                f"lag(struct(run_at, amount, currency)) {in_run_order} AS old",
+                f"lead(run_at) {in_run_order} IS NULL AS is_last",
+            )
         )
-        with cached(steps):
-            batch.append(self.events, self._events(steps))
-            batch.replace(self.last_pay, steps.where("is_last"))
+        batch.append(self.events, self._events(steps))
+        batch.replace(self.last_pay, steps.where("is_last"))
 
     def result(self) -> DataFrame:
         """All events so far."""

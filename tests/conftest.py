@@ -7,6 +7,7 @@ import pytest
 
 from hirevault.session import build_session
 from hirevault.sources.warehouse import Warehouse
+from tests.support.background import LIKE_A_CLUSTER
 from tests.support.builders import write_export
 from tests.support.hostile import hostile_tables
 
@@ -33,15 +34,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def several_partitions(spark):
-    """Keep tiny shuffles split and joins shuffled, as they would be on a cluster."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+    for name, value in LIKE_A_CLUSTER.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in LIKE_A_CLUSTER:
         spark.conf.unset(name)
 
 

@@ -6,15 +6,28 @@ import pytest
 
 from hirevault.definitions import sql_definition
 from hirevault.marts.queries import employer_mart_refresh
-from hirevault.plans import control, daily, queries
+from hirevault.plans import queries
 from hirevault.sources.export import STAGED_AT
-from hirevault.sources.landing import Landing
 from hirevault.streaming.queries import stream_vault_load
-from tests.support.builders import day, item, pages, read_rows, response
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support.background import collecting, started
+from tests.support.builders import read_rows
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.vault_model import LINK_KINDS, VaultModel, staged_runs
 
 
+@pytest.fixture(scope="module")
+def results(spark, small_export, hostile_export):
+    folders = {
+        queries.first_load: hostile_export,
+        stream_vault_load: hostile_export,
+        queries.daily_load: small_export,
+        queries.pages_to_type_mart: hostile_export,
+        employer_mart_refresh: small_export,
+    }
+    with started({job: collecting(job, spark, folder) for job, folder in folders.items()}) as rows:
+        yield lambda job: rows[job].result()
+
+
 @pytest.fixture(scope="module")
 def built_from_nothing(hostile_export):
     model = VaultModel()
@@ -23,19 +36,7 @@ def built_from_nothing(hostile_export):
     return model
 
 
-@pytest.fixture
-def landing(spark, tmp_path):
-    """Two runs that each found a fresh vacancy and a ten-day-old one."""
-    landing = Landing(spark, tmp_path / "landing")
-    fetches = [
-        {"run_at": day(n), "body": response(item(n + 10, day(n - 0.5)), item(n + 20, day(n - 10)))}
-        for n in (1, 2)
-    ]
-    landing.land(pages(spark, *fetches))
-    return landing
-
-
-def test_first_load(spark, hostile_export, built_from_nothing):
+def test_first_load(results, built_from_nothing):
     tables, keys = built_from_nothing.tables, built_from_nothing.keys("vacancy")
     links = [link for kind in LINK_KINDS for link in tables[f"link_vacancy_{kind}"]]
     counted = Counter(link["vacancy_id"] for link in links)
@@ -46,10 +47,10 @@ def test_first_load(spark, hostile_export, built_from_nothing):
         for row in tables["sat_vacancy"]
         for n in [row["vacancy_id"]]
     ]
-    assert_same_rows(queries.first_load(spark, hostile_export).collect(), expected)
+    assert_same_rows(results(queries.first_load), expected)
 
 
-def test_streamed_load_builds_the_same_links(spark, hostile_export, built_from_nothing):
+def test_streamed_load_builds_the_same_links(results, built_from_nothing):
     keys = {kind: built_from_nothing.keys(kind) for kind in ("vacancy", *LINK_KINDS)}
     expected = [
         (
@@ -62,63 +63,29 @@ def test_streamed_load_builds_the_same_links(spark, hostile_export, built_from_n
         for kind in LINK_KINDS
         for link in built_from_nothing.tables[f"link_vacancy_{kind}"]
     ]
-    assert_same_rows(stream_vault_load(spark, hostile_export).collect(), expected)
+    assert_same_rows(results(stream_vault_load), expected)
 
 
-def test_daily_load_counts(spark, small_export):
+def test_daily_load_counts(results, small_export):
     model = VaultModel(small_export)
     expected = [
         (run_at, *counts)
         for run_at, rows in staged_runs(small_export).items()
         for counts in model.load(rows, run_at)
     ]
-    assert_same_rows(queries.daily_load(spark, small_export).collect(), expected)
+    assert_same_rows(results(queries.daily_load), expected)
 
 
-def test_pages_to_type_mart(spark, hostile_export, tmp_path):
+def test_pages_to_type_mart(results, hostile_export, tmp_path):
     model = VaultModel(hostile_export)
     for run_at, rows in staged_runs(hostile_export).items():
         model.load(rows, run_at)
-    mart = queries.pages_to_type_mart(spark, hostile_export)
-    assert_matches_sql(mart, "mart_by_type", model.write_export(tmp_path))
+    _, expected = run_sql(model.write_export(tmp_path), sql_definition("mart_by_type"))
+    assert_same_rows(results(queries.pages_to_type_mart), expected)
 
 
-def test_refreshed_employer_mart_equals_a_rebuilt_one(spark, small_export, tmp_path):
+def test_refreshed_employer_mart_equals_a_rebuilt_one(results, small_export, tmp_path):
     model = VaultModel(small_export)
     model.load(read_rows(small_export, "stage_vacancy"), STAGED_AT)
     _, rebuilt = run_sql(model.write_export(tmp_path), sql_definition("mart_by_employer"))
-    refreshed = employer_mart_refresh(spark, small_export).collect()
-    assert_same_rows(refreshed, [row[1:] for row in rebuilt])
-
-
-def test_a_run_waits_for_the_one_before(landing, warehouse):
-    with pytest.raises(control.RunOrderError, match="must be loaded before"):
-        daily.run_daily(landing, warehouse, day(2))
-
-
-def test_a_failed_first_load_is_redone_with_the_full_window(landing, warehouse, monkeypatch):
-    def fail(*_):
-        raise OSError("storage is down")
-
-    monkeypatch.setattr(daily, "load_vault", fail)
-    with pytest.raises(OSError):
-        daily.run_daily(landing, warehouse, day(1))
-    assert control.read_settings(warehouse) == {}
-
-    monkeypatch.setattr(daily, "load_vault", lambda *_: ["loaded"])
-    assert daily.run_daily(landing, warehouse, day(1)) == ["loaded"]
-    assert rows_of(warehouse.stage.read(), "id") == [(11,), (21,)]
-    assert rows_of(warehouse.settings.read()) == [(1, "is_init", "False")]
-    assert daily.run_daily(landing, warehouse, day(1)) == []
-
-    daily.run_daily(landing, warehouse, day(2))
-    assert rows_of(warehouse.stage.read(), "id") == [(12,)]
-    assert rows_of(warehouse.snapshots.read(), "id") == [(11,), (12,), (21,), (22,)]
-
-
-def test_settings_keep_their_ids(warehouse):
-    for name, value in (("a", "1"), ("b", "2"), ("a", "3")):
-        control.set_setting(warehouse, name, value)
-    assert rows_of(warehouse.settings.read()) == [(1, "a", "3"), (2, "b", "2")]
-    assert control.get_setting(warehouse, "a") == "3"
-    assert control.get_setting(warehouse, "c") is None
+    assert_same_rows(results(employer_mart_refresh), [row[1:] for row in rebuilt])

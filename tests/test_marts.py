@@ -4,9 +4,10 @@ from itertools import count
 
 import pytest
 
-from hirevault.marts.cells import MartRules
+from hirevault.marts.cells import BY_EMPLOYER, MartRules, mart_cells
 from hirevault.marts.pay_marts import (
     legacy_layout,
+    unnumbered_mart,
     vacancies_by_employer,
     vacancies_by_region,
     vacancies_by_type,
@@ -117,6 +118,12 @@ def test_the_type_filter_and_column_pruning_reach_the_scan(spark, small_export,
     assert "vacancy_name" not in plan
 
 
+def test_a_name_filter_on_an_unnumbered_mart_reaches_the_scan(spark, small_export, capsys):
+    cells = mart_cells(Export(spark, small_export), BY_EMPLOYER)
+    unnumbered_mart(cells, BY_EMPLOYER).where("employer_name = 'Acme'").explain("formatted")
+    assert "EqualTo(employer_name,Acme)" in capsys.readouterr().out
+
+
 def test_a_refresh_recomputes_just_the_affected_names(spark, tmp_path):
     names = ("kept", "renamed", "retitled", "described", None)
     vacancies = [{"places": [n], "pay": [9 if n == 4 else 1]} for n in range(1, 6)]

@@ -2,10 +2,12 @@
 
 import importlib
 import inspect
+from functools import partial
 
 import pytest
 
 from hirevault.definitions import has_sql_definition
+from tests.support.background import LIKE_A_CLUSTER, started
 from tests.support.compare import assert_matches_sql
 
 PACKAGES = ("ingest", "plans", "marts", "quality", "history", "market", "matching", "streaming")
@@ -19,12 +21,23 @@ REPORTS = {
 }
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_on_sample_tables(spark, small_export, name):
-    assert_matches_sql(REPORTS[name](spark, small_export), name, small_export)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_export, hostile_export):
+    spread_out = spark.newSession()
+    for setting, value in LIKE_A_CLUSTER.items():
+        spread_out.conf.set(setting, value)
+    places = {"sample": (spark, small_export), "hostile": (spread_out, hostile_export)}
+
+    def compare(name, tables):
+        session, folder = places[tables]
+        assert_matches_sql(REPORTS[name](session, folder), name, folder)
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with started({(p["name"], p["tables"]): partial(compare, **p) for p in selected}) as futures:
+        yield futures
 
 
-@pytest.mark.usefixtures("several_partitions")
+@pytest.mark.parametrize("tables", ["sample", "hostile"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_on_hostile_tables(spark, hostile_export, name):
-    assert_matches_sql(REPORTS[name](spark, hostile_export), name, hostile_export)
+def test_report_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -1,5 +1,7 @@
 """Loading batches into the vault, against the row-by-row model and hand-made cases."""
 
+import re
+
 import pytest
 
 from hirevault.marts.pay_marts import vacancies_by_type
@@ -8,11 +10,12 @@ from hirevault.operators.links import MAX_COPIES_PER_TASK
 from hirevault.plans import queries
 from hirevault.plans.backfill import backfill
 from hirevault.plans.control import RunOrderError
-from hirevault.plans.repair import repair_duplicates
+from hirevault.plans.repair import rekey_salary_hub, repair_duplicates
 from hirevault.plans.vault_load import ConstraintError, highest_ids, load_vault
 from hirevault.schema import CORE_SCHEMAS, CORE_TABLES, EMPLOYER, HUBS, VACANCY
 from hirevault.sources.export import STAGED_AT, Export
 from hirevault.sources.warehouse import TABLES_BY_VACANCY, Warehouse
+from tests.support.background import collecting, started
 from tests.support.builders import day, frame, read_rows, snapshots, stage
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.vault_model import KINDS, LINK_KINDS, VaultModel
@@ -27,6 +30,18 @@ def loaded_model(hostile_export):
     return model
 
 
+@pytest.fixture(scope="module")
+def single_tables(spark, hostile_export):
+    """The rows that each job for a single table returns, by ``hub_area`` and the like."""
+    jobs = {
+        name.rsplit("_", 1)[0]: collecting(job, spark, hostile_export)
+        for name, job in vars(queries).items()
+        if re.fullmatch(r"(hub|sat|link)_[a-z]+_(load|merge|insert)", name)
+    }
+    with started(jobs) as futures:
+        return {name: future.result() for name, future in futures.items()}
+
+
 def backfilled_model(folder):
     model, history = VaultModel(folder), read_rows(folder, "stage_history")
     runs = sorted({row["run_at"] for row in history})
@@ -87,8 +102,8 @@ def test_a_bucketed_vault_is_loaded_and_read_in_place(
 
 
 @pytest.mark.parametrize("kind", KINDS)
-def test_single_hub(spark, hostile_export, loaded_model, kind):
-    rows = getattr(queries, f"hub_{kind}_load")(spark, hostile_export).collect()
+def test_single_hub(single_tables, hostile_export, loaded_model, kind):
+    rows = single_tables[f"hub_{kind}"]
     columns = ("record_source", "load_date", "external_id")
     expected = [[row[column] for column in columns] for row in loaded_model.tables[f"hub_{kind}"]]
     assert_same_rows([row[1:] for row in rows], expected)
@@ -98,19 +113,18 @@ def test_single_hub(spark, hostile_export, loaded_model, kind):
 
 
 @pytest.mark.parametrize("kind", KINDS)
-def test_single_satellite(spark, hostile_export, loaded_model, kind):
-    job = getattr(queries, "sat_salary_insert" if kind == "salary" else f"sat_{kind}_merge")
+def test_single_satellite(single_tables, loaded_model, kind):
     key, *columns = CORE_SCHEMAS[f"sat_{kind}"].names
     expected = [
         [loaded_model.keys(kind).get(row[key]), *(row[column] for column in columns)]
         for row in loaded_model.tables[f"sat_{kind}"]
     ]
-    assert_same_rows([row[1:] for row in job(spark, hostile_export).collect()], expected)
+    assert_same_rows([row[1:] for row in single_tables[f"sat_{kind}"]], expected)
 
 
 @pytest.mark.parametrize("kind", LINK_KINDS)
-def test_single_link(spark, hostile_export, loaded_model, kind):
-    rows = getattr(queries, f"link_{kind}_load")(spark, hostile_export).collect()
+def test_single_link(single_tables, loaded_model, kind):
+    rows = single_tables[f"link_{kind}"]
     vacancies, targets = loaded_model.keys("vacancy"), loaded_model.keys(kind)
     expected = [
         (vacancies.get(r["vacancy_id"]), targets.get(r[f"{kind}_id"]), r["date_from"], r["date_to"])
@@ -248,3 +262,15 @@ def test_repair_in_place_keeps_one_satellite_row_and_retires_surrogates(warehous
     assert rows_of(warehouse.link(EMPLOYER)) == [(1, 7, 1, day(-2), None)]
     assert rows_of(warehouse.surrogate_map.read()) == [("employer", 2, 1), ("employer", 9, 3)]
     assert highest_ids(warehouse, ["hub_employer"]) == {"hub_employer": 9}
+
+
+def test_old_salary_keys_are_rebuilt_from_the_satellite(warehouse):
+    old_keys = {1: "9000.0RUBf", 2: "x"}
+    store(
+        warehouse,
+        hub_salary=[{"salary_id": n, "external_id": key} for n, key in old_keys.items()],
+        sat_salary=[{"salary_id": 1, "salary_from": 900, "salary_to": 0, "salary_currency": "RUB"}],
+    )
+    rekey_salary_hub(warehouse)
+    keys = rows_of(warehouse.read("hub_salary"), "salary_id", "external_id")
+    assert keys == [(1, "900.00|0.00|RUB|f"), (2, "x")]
