@@ -1,8 +1,9 @@
 """Connected components of a graph of any size and diameter.
 
-The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). It shortens long chains geometrically, and each step is
-an aggregate and a lookup, so no node's neighbours are ever gathered in one place.
+The graph is shrunk by randomised contraction (Bögeholz et al., "In-database connected component
+analysis", 2018): each node joins the neighbour that comes first in a random order. A step removes a
+fixed share of the nodes, even from a long chain, so all steps together cost a few times the first.
+Each is an aggregate and two lookups, so no node's neighbours are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from hirevault.functions.expressions import named
 from hirevault.operators.joins import lookup
 from hirevault.session import checkpoint
 
-# The number of edges that a task joins up at a time, which bounds its memory.
-CONTRACTION_CHUNK = 2_000_000
+# Shrinking stops at this many edges, which one task resolves in seconds and about 200 MB.
+MAX_FINAL_EDGES = 1_000_000
 
 
 def edges_through(members: DataFrame, node: str, shared: str) -> DataFrame:
@@ -31,15 +32,25 @@ def edges_through(members: DataFrame, node: str, shared: str) -> DataFrame:
     return lookup(members, smallest, [shared]).selectExpr(f"{node} AS a", "b").where("a <> b")
 
 
-def connected_components(edges: DataFrame, chunk: int = CONTRACTION_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGES) -> DataFrame:
     """For edges ``(a, b)`` of bigints, each ``node`` with the smallest of its ``component``.
 
     The smallest nodes themselves are left out: a node without a row is its own component.
     """
-    edges = checkpoint(_contract(edges.selectExpr("a", "b").hint("rebalance", "b"), chunk))
-    while not _is_forest_of_stars(edges):
-        edges = checkpoint(_contract(_small_star(_large_star(edges)).distinct(), chunk))
-    return edges.selectExpr("a AS node", "b AS component")
+    edges, steps = _distinct_edges(edges), []
+    while edges.count() > max_final_edges:
+        steps.append(_leaders(edges, seed=len(steps)))
+        for end in "ab":
+            edges = lookup(edges, steps[-1].toDF(end, f"{end}_leader"), [end])
+        edges = _distinct_edges(edges.selectExpr("a_leader AS a", "b_leader AS b"))
+    members = checkpoint(_resolve_remainder(edges))
+    if not steps:
+        return members
+    for leaders in reversed(steps):
+        traced = lookup(leaders, members.toDF("leader", "component"), ["leader"], "left")
+        members = traced.selectExpr("node", "coalesce(component, leader) AS component")
+    stars = edges_through(checkpoint(members), "node", "component")
+    return checkpoint(stars.toDF("node", "component"))
 
 
 def with_groups(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -54,50 +65,35 @@ def with_groups(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     )
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Edges point from larger to smaller; done when each node that points has no other edge."""
-    ends = edges.selectExpr("stack(2, a, true, b, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(*named(points="bool_or(points)", degree="count(*)"))
-    return degrees.where("points AND degree > 1").isEmpty()
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return checkpoint(ordered.distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at its smallest neighbour."""
-    smallest = edges.groupBy("a").agg(*named(low="min(b)")).selectExpr("a AS b", "low")
-    return lookup(edges, smallest, ["b"], "left").selectExpr("a", "coalesce(low, b) AS b")
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: the first by hash among its neighbours and itself."""
 
+    def rank(node: str) -> str:
+        return f"xxhash64({node}, {seed})"
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them."""
-    smallest = edges.groupBy("a").agg(*named(low="min(b)"))
-    return lookup(edges, smallest, ["a"]).selectExpr("IF(b = low, a, b) AS a", "low AS b")
+    first = f"IF({rank('a')} < {rank('b')}, a, b) AS first"
+    ends = edges.selectExpr("explode(array(a, b)) AS node", first)
+    return checkpoint(ends.groupBy("node").agg(*named(leader=f"min_by(first, {rank('first')})")))
 
 
-def _contract(edges: DataFrame, chunk: int) -> DataFrame:
-    """Replace the edges that a task sees together by stars, which saves most of the steps."""
-
-    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
-        nodes, positions = np.unique(ends, return_inverse=True)
-        positions, parent = positions.reshape(ends.shape), np.arange(len(nodes))
+def _resolve_remainder(edges: DataFrame) -> DataFrame:
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+        if not parts:
+            return
+        nodes, positions = np.unique(np.hstack(parts), return_inverse=True)
+        positions, parent = positions.reshape(2, -1), np.arange(len(nodes))
         while (parent[positions[0]] != parent[positions[1]]).any():
             roots = parent[positions]
             np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
             while (parent != parent[parent]).any():
                 parent = parent[parent]
-        leaves = nodes != nodes[parent]
-        return pa.record_batch({"a": nodes[leaves], "b": nodes[parent][leaves]})
-
-    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, chunk):
-                pending.append(batch.slice(start, chunk))
-                size += pending[-1].num_rows
-                if size >= chunk:
-                    yield stars(pending)
-                    pending, size = [], 0
-        if pending:
-            yield stars(pending)
-
-    return edges.mapInArrow(contract_partition, "a BIGINT, b BIGINT")
+        others = nodes != nodes[parent]
+        yield pa.record_batch({"node": nodes[others], "component": nodes[parent][others]})
+
+    return edges.coalesce(1).mapInArrow(resolve, "node BIGINT, component BIGINT")

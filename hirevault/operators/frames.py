@@ -34,22 +34,15 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest.selectExpr(*keys, "greatest.*")
 
 
-def repeat_rows(
-    rows: DataFrame, times: str, copy_no: str, spread: bool = False, chunk: int = 10_000
-) -> DataFrame:
-    """Give each row ``times`` copies, at least one, numbered from 0.
+def repeat_rows(rows: DataFrame, times: str, copy_no: str, chunk: int = 10_000) -> DataFrame:
+    """Give each row its positive number of copies, numbered from 0.
 
-    The copies are made in chunks, so a huge count never becomes a huge array. ``spread`` costs a
-    shuffle, and deals the chunks out so that no single task makes all copies of a row.
+    Rows are first cut into chunks, which are dealt out, so no task makes all copies of a row.
     """
-    starts = f"IF({times} > 1, sequence(0L, {times} - 1, {chunk}), NULL)"
-    chunks = rows.selectExpr("*", f"explode_outer({starts}) AS _start")
-    if spread:
-        chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk})) AS _start")
+    dealt = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     numbers = f"sequence(_start, least(_start + {chunk}, {times}) - 1)"
-    return chunks.selectExpr("*", f"explode_outer({numbers}) AS _number").selectExpr(
-        "* EXCEPT (_start, _number)", f"coalesce(_number, 0) AS {copy_no}"
-    )
+    return dealt.selectExpr("* EXCEPT (_start)", f"explode({numbers}) AS {copy_no}")
 
 
 @contextmanager

@@ -11,17 +11,9 @@ from pyspark.sql import DataFrame
 from hirevault.functions.expressions import literal, literals, named
 from hirevault.operators.batches import Batches
 from hirevault.operators.frames import repeat_rows
-from hirevault.operators.numbering import ID_STEP, with_new_ids
+from hirevault.operators.numbering import with_new_ids
 from hirevault.schema import VACANCY, Entity
-
-# The number of new links for one pair that a single task may be left to write.
-MAX_COPIES_PER_TASK = 1_000_000
-
-
-def is_flooded(batches: Batches, max_copies: int = MAX_COPIES_PER_TASK) -> bool:
-    """Whether one vacancy fills so much of the stage that its links need several tasks."""
-    commonest = batches.rows.where("id IS NOT NULL").selectExpr("approx_top_k(id, 1)").first()[0]
-    return any(copies > max_copies for _, copies in commonest)
+from hirevault.session import checkpoint
 
 
 def staged_pairs(
@@ -50,7 +42,8 @@ def staged_pairs(
     own_rows = batches.rules.own_rows
     vacancies = own_rows(vacancy_hub).selectExpr("vacancy_id", "external_id AS vacancy_key")
     targets = own_rows(target_hub).selectExpr(entity.surrogate, "external_id AS target_key")
-    return pairs.join(vacancies, "vacancy_key").join(targets, "target_key")
+    resolved = pairs.join(vacancies, "vacancy_key").join(targets, "target_key")
+    return resolved.drop("vacancy_key", "target_key", "run_at")
 
 
 def merge_link(
@@ -60,34 +53,53 @@ def merge_link(
     target_hub: DataFrame,
     stored: DataFrame,
     highest_id: int,
-    flooded: bool = False,
-) -> DataFrame:
-    """The whole link table after the batches, with change marks.
+) -> tuple[DataFrame, DataFrame]:
+    """The stored links and the new ones after the batches, with change marks.
 
-    A pair without a link, open or closed, gets one per stage row of its first run. Every link's
-    ``date_to`` becomes the last run that lacked its pair. Ids are reserved for all staged pairs
-    beforehand, so that one join both inserts and closes, and the stored links are shuffled once.
+    One full outer join could give both, but Spark can neither split a hot key in such a join nor
+    spill its rows, and a pair may have any number of links.
     """
+    pairs = checkpoint(staged_pairs(batches, entity, vacancy_hub, target_hub))
+    kept = close_absent_links(batches, entity, pairs, stored, vacancy_hub)
+    return kept, new_links(batches, entity, pairs, stored, highest_id)
+
+
+def new_links(
+    batches: Batches, entity: Entity, pairs: DataFrame, stored: DataFrame, highest_id: int
+) -> DataFrame:
+    """Links for the pairs that have none, open or closed: one per stage row of their first run."""
+    pair = ["vacancy_id", entity.surrogate]
+    unlinked = pairs.join(stored.selectExpr(*pair).distinct(), pair, "left_anti")
+    links = repeat_rows(unlinked, "copies", "copy_no")
+    return with_new_ids(links, "link_id", [*pair, "copy_no"], highest_id).selectExpr(
+        "link_id",
+        *pair,
+        "first_run AS date_from",
+        "IF(last_absent > first_run, last_absent, NULL) AS date_to",
+        "true AS _inserted",
+        "false AS _updated",
+        f"last_absent <=> {literal(batches.last_run)} AS _ended",
+    )
+
+
+def close_absent_links(
+    batches: Batches, entity: Entity, pairs: DataFrame, stored: DataFrame, vacancy_hub: DataFrame
+) -> DataFrame:
+    """The stored links, with ``date_to`` set to the last run that lacked their pair."""
     rules, last_run = batches.rules, literal(batches.last_run)
     pair = ["vacancy_id", entity.surrogate]
-    pairs = staged_pairs(batches, entity, vacancy_hub, target_hub)
-    reserved = with_new_ids(pairs, "first_id", pair, highest_id, count="copies")
-    links = stored.join(reserved, pair, "full_outer")
+    links = stored.join(pairs, pair, "left")
     closable = "true" if rules.restamp else "date_to IS NULL"
     if rules.match_source:
         own = rules.own_rows(vacancy_hub).selectExpr("vacancy_id", "true AS is_own")
         links, closable = links.join(own, "vacancy_id", "left"), f"{closable} AND is_own"
-    closed_at = f"""CASE
-        WHEN link_id IS NULL THEN IF(last_absent > first_run, last_absent, NULL)
-        WHEN {closable} THEN IF(first_run IS NULL, {last_run}, last_absent)
-    END"""
-    copies = repeat_rows(links, "IF(link_id IS NULL, copies, 1)", "copy_no", spread=flooded)
-    return copies.selectExpr(
-        f"coalesce(link_id, first_id + copy_no * {ID_STEP}) AS link_id",
+    closed_at = f"IF({closable}, IF(first_run IS NULL, {last_run}, last_absent), NULL)"
+    return links.selectExpr(
+        "link_id",
         *pair,
-        "IF(link_id IS NULL, first_run, date_from) AS date_from",
+        "date_from",
         f"coalesce({closed_at}, date_to) AS date_to",
-        "link_id IS NULL AS _inserted",
+        "false AS _inserted",
         "false AS _updated",
         f"{closed_at} <=> {last_run} AS _ended",
     )

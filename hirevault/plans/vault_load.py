@@ -21,7 +21,7 @@ from hirevault.functions.expressions import named
 from hirevault.operators.batches import CHANGE_MARKS, Batches
 from hirevault.operators.frames import union_all
 from hirevault.operators.hubs import new_hub_rows
-from hirevault.operators.links import is_flooded, merge_link
+from hirevault.operators.links import merge_link
 from hirevault.operators.satellites import merge_satellite, new_salary_rows
 from hirevault.schema import BIGINT, HUBS, LINKS, SALARY, SATELLITES, TEXT, VACANCY, required
 from hirevault.session import run_concurrently
@@ -64,7 +64,7 @@ def load_vault(
     for part in batches.passes():
         lacking = {name: _lacking_runs(warehouse, name, part) for name in tables}
         if work := {name: part.only(runs) for name, runs in lacking.items() if runs}:
-            counts += _Pass(warehouse, work, part).run()
+            counts += _Pass(warehouse, work).run()
     return counts
 
 
@@ -107,15 +107,10 @@ def _lacking_runs(warehouse: Warehouse, table: str, batches: Batches) -> list[da
 class _Pass:
     """One pass over the vault, which gives each table in ``work`` its batches."""
 
-    def __init__(self, warehouse: Warehouse, work: Mapping[str, Batches], batches: Batches):
+    def __init__(self, warehouse: Warehouse, work: Mapping[str, Batches]):
         self.warehouse, self.work = warehouse, work
+        self.highest = highest_ids(warehouse, [name for name in work if name not in SATELLITES])
         self.drafts: dict[str, _Draft] = {}
-        numbered = [name for name in work if name not in SATELLITES]
-        has_links = any(name in LINKS for name in work)
-        self.highest, self.flooded = run_concurrently(
-            warehouse.spark,
-            [partial(highest_ids, warehouse, numbered), lambda: has_links and is_flooded(batches)],
-        )
 
     def run(self) -> list[TableCounts]:
         for step in (HUBS, SATELLITES | LINKS):
@@ -136,7 +131,7 @@ class _Pass:
         table, batches = self.warehouse.core(name), self.work[name]
         mode, rows = self._next_version(name, batches)
         label = _label(batches, batches.last_run)
-        version = table.draft(rows, mode, label, CHANGE_MARKS, merged=not self.flooded)
+        version = table.draft(rows, mode, label, CHANGE_MARKS, in_buckets=True)
         written, marks = table.preview(version, CHANGE_MARKS), [m.name for m in CHANGE_MARKS]
         to_check = written.selectExpr(
             f"'{name}' AS table_name",
@@ -153,7 +148,8 @@ class _Pass:
         if name in LINKS:
             entity, highest = LINKS[name], self.highest[name]
             hubs = self._read(VACANCY.hub), self._read(entity.hub)
-            return REPLACE, merge_link(batches, entity, *hubs, stored, highest, self.flooded)
+            kept, added = merge_link(batches, entity, *hubs, stored, highest)
+            return REPLACE, kept.unionByName(self.warehouse.core(name).into_buckets(added))
         entity = SATELLITES[name]
         if entity is SALARY:
             return APPEND, new_salary_rows(batches, self._read(entity.hub), stored)

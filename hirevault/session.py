@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join bucketed links on both their surrogates without shuffling them.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Read them bucket by bucket in broadcast joins too, so that a rewrite keeps its few files.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording Python call sites makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

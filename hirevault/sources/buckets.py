@@ -19,14 +19,13 @@ from hirevault.sources.folders import qualified
 
 
 def joins_stay_in_buckets(spark: SparkSession) -> bool:
-    """Whether the session also uses buckets for joins that have further keys."""
-    return spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "false"
+    """Whether every join that includes the bucket key leaves the rows in their buckets."""
+    settings = ("requireAllClusterKeysForCoPartition", "sources.bucketing.autoBucketedScan.enabled")
+    return all(spark.conf.get(f"spark.sql.{setting}") == "false" for setting in settings)
 
 
-def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int, shuffle: bool) -> None:
-    """Write a new folder. Without ``shuffle``, each task should hold just one bucket's rows."""
-    if shuffle:
-        rows = rows.repartition(buckets, key)
+def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
+    """Write a new folder. Each task writes a file for every bucket of which it holds rows."""
     location = qualified(rows.sparkSession, folder)
     with _passing_name(rows.sparkSession) as name:
         rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=location)

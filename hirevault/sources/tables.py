@@ -108,26 +108,33 @@ class Table:
         mode: str,
         label: str = "",
         extra: Sequence[StructField] = (),
-        merged: bool = False,
+        in_buckets: bool = False,
     ) -> Version:
         """Write a version that readers do not see yet. Only ``preview`` shows ``extra`` columns.
 
-        ``merged`` says that the rows come from a join of this table that includes its bucket key.
+        ``in_buckets`` says that the rows come from joins of this table on its bucket key, or from
+        ``into_buckets``, so that they need no further shuffle.
         """
         published = self._versions()
         if mode == APPEND and not published and self.initial:
             rows, mode = rows.unionByName(self.initial(), allowMissingColumns=True), REPLACE
-        current = [version.buckets for version in _live(published)] or [0]
-        buckets = (self.buckets or current[0]) if mode == REPLACE and self.bucket_by else 0
+        buckets = self._next_buckets() if mode == REPLACE else 0
         version = Version(len(published) + 1, mode, uuid.uuid4().hex, buckets, label)
         rows, folder = rows.to(self._columns(extra)), f"{self.path}/{version.folder}"
         if buckets:
-            in_place = merged and current == [buckets] and joins_stay_in_buckets(self.spark)
-            write_bucketed(rows, folder, self.bucket_by, buckets, shuffle=not in_place)
+            same_layout = [version.buckets for version in _live(published)] == [buckets]
+            if not (in_buckets and same_layout and joins_stay_in_buckets(self.spark)):
+                rows = self.into_buckets(rows)
+            write_bucketed(rows, folder, self.bucket_by, buckets)
         else:
             rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
         return version
 
+    def into_buckets(self, rows: DataFrame) -> DataFrame:
+        """The rows with one partition per bucket, if the table has buckets."""
+        buckets = self._next_buckets()
+        return rows.repartition(buckets, self.bucket_by) if buckets else rows
+
     def preview(self, draft: Version, extra: Sequence[StructField] = ()) -> DataFrame:
         """The rows that the table will hold once the draft is published."""
         kept = _live([*self._versions(), draft])
@@ -150,6 +157,11 @@ class Table:
             if name.startswith("version=") and name not in live
         ]
 
+    def _next_buckets(self) -> int:
+        if not self.bucket_by:
+            return 0
+        return self.buckets or max((old.buckets for old in self._live_versions()), default=0)
+
     def _mark(self, version: Version) -> None:
         create_marker(self.spark, f"{self.path}/_versions/{version.marker}")
 

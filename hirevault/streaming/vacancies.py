@@ -141,7 +141,7 @@ class DailyDemand(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         is_late = f"run_at > published_at + {literal(self.max_delay)}"
         group = named(day="to_date(published_at)", type=vacancy_type())
-        on_time = batch.rows.where(f"NOT {is_late}").select(*group, "id")
+        on_time = checkpoint(batch.rows.where(f"NOT {is_late}").select(*group, "id").distinct())
         # Comparing with recent days only lets Parquet skip the files of all earlier batches.
         earliest = on_time.selectExpr("min(day)").first()[0]
         uncounted = on_time.subtract(self.counted.read().where(f"day >= {literal(earliest)}"))

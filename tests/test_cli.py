@@ -19,7 +19,7 @@ def test_from_landed_pages_to_a_sql_report(spark, tmp_path, capsys):
         salary={"from": 100, "to": 200},
     )
     Landing(spark, tmp_path / "landing").land(pages(spark, response(vacancy)))
-    assert run("init") == 0
+    assert run("init", "--buckets", 2) == 0
     assert run("daily", "--landing", tmp_path / "landing", "--run-at", "2025-04-07") == 0
     query = "SELECT area_name, junior_avg FROM get_vacancies_by_region(array('Data Analyst'))"
     assert run("sql", query, "--output", tmp_path / "report") == 0

@@ -13,7 +13,7 @@ from hirevault.functions.expressions import literal
 from hirevault.operators.components import connected_components
 from hirevault.operators.frames import local_rows, repeat_rows
 from hirevault.operators.joins import broadcast_if_small, lookup
-from hirevault.operators.numbering import ID_STEP, number_rows, with_new_ids
+from hirevault.operators.numbering import number_rows, with_new_ids
 from hirevault.operators.quantiles import exact_percentiles
 from hirevault.operators.ranking import top_per_group
 from hirevault.operators.sessions import session_slots
@@ -41,20 +41,18 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
 
 
 def test_new_ids_are_unique_and_do_not_depend_on_partitioning(spark):
-    rows = spark.range(3000).selectExpr("id", "1 + id % 3 AS copies")
     first, second = (
-        rows_of(with_new_ids(rows.repartition(parts), "new", ["id"], above=40, count="copies"))
+        rows_of(with_new_ids(spark.range(3000).repartition(parts), "new", ["id"], above=40))
         for parts in (2, 7)
     )
-    reserved = [new + n * ID_STEP for new, _, copies in first for n in range(copies)]
     assert first == second
-    assert len(set(reserved)) == len(reserved) and min(reserved) > 40
+    assert len({new for new, _ in first}) == 3000 and min(first)[0] > 40
 
 
-@pytest.mark.parametrize("spread", [False, True])
-def test_rows_are_repeated_across_chunks(spark, spread):
-    repeated = repeat_rows(spark.range(1, 8), "id", "copy_no", spread, chunk=3)
-    assert rows_of(repeated) == [(times, n) for times in range(1, 8) for n in range(times)]
+def test_the_copies_of_a_row_are_made_by_several_tasks(spark):
+    repeated = repeat_rows(spark.range(1, 61, 29), "id", "copy_no", chunk=3)
+    assert rows_of(repeated) == [(times, n) for times in (1, 30, 59) for n in range(times)]
+    assert len(set(rows_of(repeated.where("id = 59"), "spark_partition_id()"))) > 1
 
 
 @pytest.mark.parametrize(("size", "is_broadcast"), [(5, True), (6, False)])
@@ -101,11 +99,11 @@ def test_sessions_break_only_at_gaps_over_the_limit(spark):
     assert {row.session_start for row in slots.collect()} == starts
 
 
-@pytest.mark.parametrize("chunk", [1, 1000])
-def test_components_of_a_long_chain_and_a_big_star(spark, chunk):
+@pytest.mark.parametrize("max_final_edges", [20, 1000])
+def test_components_of_a_long_chain_and_a_big_star(spark, max_final_edges):
     chain = Random(3).sample(range(-20, 40), 60)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(100, 140)), (900, 900)]
-    found = connected_components(table(spark, edges, a=BIGINT, b=BIGINT), chunk)
+    found = connected_components(table(spark, edges, a=BIGINT, b=BIGINT), max_final_edges)
     expected = [(n, -20) for n in range(-19, 40)] + [(n, 100) for n in [*range(101, 140), 500]]
     assert rows_of(found) == expected
 

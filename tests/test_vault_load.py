@@ -6,7 +6,6 @@ import pytest
 
 from hirevault.marts.pay_marts import vacancies_by_type
 from hirevault.operators.batches import Batches, LoadRules
-from hirevault.operators.links import MAX_COPIES_PER_TASK
 from hirevault.plans import queries
 from hirevault.plans.backfill import backfill
 from hirevault.plans.control import RunOrderError
@@ -94,7 +93,8 @@ def test_a_bucketed_vault_is_loaded_and_read_in_place(
     warehouse = Warehouse(spark, root)
     load_vault(warehouse, Batches.single(warehouse.stage.read(), STAGED_AT))
     loaded_model.assert_matches(warehouse)
-    assert {len(warehouse.read(name).inputFiles()) for name in TABLES_BY_VACANCY} == {3}
+    # A bucket has one file for its stored rows and at most one more for its new links.
+    assert all(len(warehouse.read(name).inputFiles()) <= 2 * 3 for name in TABLES_BY_VACANCY)
     warehouse.satellite(VACANCY).join(warehouse.link(EMPLOYER), "vacancy_id").explain()
     assert "Exchange" not in capsys.readouterr().out
     loaded = loaded_model.write_export(tmp_path)
@@ -177,7 +177,7 @@ def test_backfill_equals_daily_loads_after_an_attempt_that_left_tables_apart(spa
 
 
 def test_the_links_of_a_flood_of_copies_are_written_by_several_tasks(spark, warehouse):
-    copies = MAX_COPIES_PER_TASK + 1
+    copies = 1_000_001
     flood = spark.range(copies).selectExpr("1L AS id", "5L AS employer_id")
     tables = ["hub_vacancy", "hub_employer", EMPLOYER.link]
     counts = load_vault(warehouse, Batches.single(flood, day(0)), tables)
