@@ -22,7 +22,7 @@ from hirevault.plans.control import mark_first_load_done
 from hirevault.plans.daily import catch_up, run_daily
 from hirevault.plans.repair import rekey_salary_hub, repair_duplicates
 from hirevault.quality.vault import audit_constraints
-from hirevault.schema import CORE_TABLES, SNAPSHOT_SCHEMA
+from hirevault.schema import CORE_TABLES, SNAPSHOT_SCHEMA, VACANCY
 from hirevault.session import build_session
 from hirevault.sources.export import Export
 from hirevault.sources.landing import Landing
@@ -152,10 +152,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hirevault").setLevel(logging.INFO)
-    return options.command(Warehouse(build_session(), options.warehouse), options) or 0
+    warehouse = Warehouse(build_session(), options.warehouse)
+    # Missing tables read as empty, so a mistyped folder would give empty reports and clean audits.
+    if options.command in (mart, sql, audit, repair) and not warehouse.core(VACANCY.hub).exists():
+        parser.error(f"there is no vault in {options.warehouse}")
+    return options.command(warehouse, options) or 0
 
 
 def _load_rules(options: argparse.Namespace) -> LoadRules:

@@ -31,6 +31,12 @@ def new_hub_rows(batches: Batches, entity: Entity, hub: DataFrame, highest_id: i
     )
 
 
+def staged_hub_rows(batches: Batches, entity: Entity, hub: DataFrame) -> DataFrame:
+    """The part of a hub whose keys the batches show."""
+    keys = batches.rows.selectExpr(f"{entity.business_key} AS external_id").distinct()
+    return hub.join(keys, "external_id", "left_semi")
+
+
 def serial_keys(snapshots: DataFrame, hub: DataFrame, entity: Entity) -> DataFrame:
     """Unseen keys numbered without gaps after the hub's last surrogate, by first run and key."""
     highest = hub.selectExpr(f"coalesce(max({entity.surrogate}), 0)").first()[0]

@@ -8,7 +8,7 @@ started again gives each table just the runs that it lacks.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -20,11 +20,21 @@ from hirevault import schema
 from hirevault.functions.expressions import named
 from hirevault.operators.batches import CHANGE_MARKS, Batches
 from hirevault.operators.frames import union_all
-from hirevault.operators.hubs import new_hub_rows
+from hirevault.operators.hubs import new_hub_rows, staged_hub_rows
 from hirevault.operators.links import merge_link
 from hirevault.operators.satellites import merge_satellite, new_salary_rows
-from hirevault.schema import BIGINT, HUBS, LINKS, SALARY, SATELLITES, TEXT, VACANCY, required
-from hirevault.session import run_concurrently
+from hirevault.schema import (
+    BIGINT,
+    HUBS,
+    LINKS,
+    SALARY,
+    SATELLITES,
+    TEXT,
+    VACANCY,
+    Entity,
+    required,
+)
+from hirevault.session import checkpoint, run_concurrently
 from hirevault.sources.folders import run_name
 from hirevault.sources.tables import APPEND, REPLACE, Version
 from hirevault.sources.warehouse import Warehouse
@@ -60,12 +70,7 @@ def load_vault(
     warehouse: Warehouse, batches: Batches, tables: Collection[str] = schema.CORE_TABLES
 ) -> list[TableCounts]:
     """Load the batches into these core tables, and report on each table written."""
-    counts = []
-    for part in batches.passes():
-        lacking = {name: _lacking_runs(warehouse, name, part) for name in tables}
-        if work := {name: part.only(runs) for name, runs in lacking.items() if runs}:
-            counts += _Pass(warehouse, work).run()
-    return counts
+    return [counts for part in batches.passes() for counts in _Pass(warehouse, part, tables).run()]
 
 
 def highest_ids(warehouse: Warehouse, tables: Collection[str]) -> dict[str, int]:
@@ -105,27 +110,44 @@ def _lacking_runs(warehouse: Warehouse, table: str, batches: Batches) -> list[da
 
 
 class _Pass:
-    """One pass over the vault, which gives each table in ``work`` its batches."""
+    """One rewrite of the tables that lack some of the batches."""
 
-    def __init__(self, warehouse: Warehouse, work: Mapping[str, Batches]):
-        self.warehouse, self.work = warehouse, work
-        self.highest = highest_ids(warehouse, [name for name in work if name not in SATELLITES])
-        self.drafts: dict[str, _Draft] = {}
+    def __init__(self, warehouse: Warehouse, batches: Batches, tables: Collection[str]):
+        self.warehouse, self.batches = warehouse, batches
+        lacking = {name: _lacking_runs(warehouse, name, batches) for name in tables}
+        self.work = {name: batches.only(runs) for name, runs in lacking.items() if runs}
+        self.highest: dict[str, int] = {}
+        self.hubs: dict[str, DataFrame] = {}
 
     def run(self) -> list[TableCounts]:
-        for step in (HUBS, SATELLITES | LINKS):
-            names = [name for name in step if name in self.work]
-            writes = [partial(self._write_draft, name) for name in names]
-            self.drafts.update(zip(names, run_concurrently(self.warehouse.spark, writes)))
-        found = _validate_and_count(union_all(draft.to_check for draft in self.drafts.values()))
-        counts = {name: found.get(name, TableCounts(name)) for name in self.drafts}
-        for name, draft in self.drafts.items():
+        if not self.work:
+            return []
+        self.highest = highest_ids(self.warehouse, self._due(HUBS | LINKS))
+        drafts = self._write_drafts(HUBS)
+        self.hubs = {name: draft.rows for name, draft in drafts.items()}
+        # Narrow the vacancy hub once instead of joining all of it for each table. Matched sources
+        # do need all of it, to tell whose links an absent vacancy has.
+        if len(self._due([VACANCY.satellite, *LINKS])) > 1 and not self.batches.rules.match_source:
+            staged = staged_hub_rows(self.batches, VACANCY, self._hub(VACANCY))
+            self.hubs[VACANCY.hub] = checkpoint(staged)
+        drafts |= self._write_drafts(SATELLITES | LINKS)
+        found = _validate_and_count(union_all(draft.to_check for draft in drafts.values()))
+        counts = {name: found.get(name, TableCounts(name)) for name in drafts}
+        for name, draft in drafts.items():
             self.warehouse.core(name).publish(draft.version)
             logger.info("Published %s", counts[name])
         return list(counts.values())
 
-    def _read(self, name: str) -> DataFrame:
-        return self.drafts[name].rows if name in self.drafts else self.warehouse.read(name)
+    def _due(self, tables: Iterable[str]) -> list[str]:
+        return [name for name in tables if name in self.work]
+
+    def _hub(self, entity: Entity) -> DataFrame:
+        return self.hubs[entity.hub] if entity.hub in self.hubs else self.warehouse.hub(entity)
+
+    def _write_drafts(self, tables: Iterable[str]) -> dict[str, _Draft]:
+        names = self._due(tables)
+        writes = [partial(self._write_draft, name) for name in names]
+        return dict(zip(names, run_concurrently(self.warehouse.spark, writes), strict=True))
 
     def _write_draft(self, name: str) -> _Draft:
         table, batches = self.warehouse.core(name), self.work[name]
@@ -142,18 +164,18 @@ class _Pass:
         return _Draft(version, written.drop(*marks), to_check)
 
     def _next_version(self, name: str, batches: Batches) -> tuple[str, DataFrame]:
-        stored = self._read(name)
+        stored = self.warehouse.read(name)
         if name in HUBS:
             return APPEND, new_hub_rows(batches, HUBS[name], stored, self.highest[name])
         if name in LINKS:
             entity, highest = LINKS[name], self.highest[name]
-            hubs = self._read(VACANCY.hub), self._read(entity.hub)
+            hubs = self._hub(VACANCY), self._hub(entity)
             kept, added = merge_link(batches, entity, *hubs, stored, highest)
             return REPLACE, kept.unionByName(self.warehouse.core(name).into_buckets(added))
         entity = SATELLITES[name]
         if entity is SALARY:
-            return APPEND, new_salary_rows(batches, self._read(entity.hub), stored)
-        return REPLACE, merge_satellite(batches, entity, self._read(entity.hub), stored)
+            return APPEND, new_salary_rows(batches, self._hub(entity), stored)
+        return REPLACE, merge_satellite(batches, entity, self._hub(entity), stored)
 
 
 def _validate_and_count(rows: DataFrame) -> dict[str, TableCounts]:

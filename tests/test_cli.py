@@ -1,5 +1,7 @@
 """The command line, from an empty folder to a report."""
 
+import pytest
+
 from hirevault.cli import main
 from hirevault.sources.landing import Landing
 from tests.support.builders import day, item, pages, response
@@ -37,3 +39,10 @@ def test_taking_over_an_export(spark, hostile_export, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(report), "mart_by_employer", hostile_export)
     assert main(["audit", *warehouse]) == 1
     assert "rows break business_key" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_folder_without_a_vault_does_not_pass_the_audit(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["audit", "--warehouse", str(tmp_path)])
+    assert "there is no vault" in capsys.readouterr().err

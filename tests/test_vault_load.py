@@ -19,7 +19,7 @@ from tests.support.builders import day, frame, read_rows, snapshots, stage
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.vault_model import KINDS, LINK_KINDS, VaultModel
 
-EMPLOYER_TABLES = ["hub_vacancy", "hub_employer", "sat_employer", "link_vacancy_employer"]
+EMPLOYER_TABLES = [VACANCY.hub, VACANCY.satellite, EMPLOYER.hub, EMPLOYER.satellite, EMPLOYER.link]
 
 
 @pytest.fixture(scope="module")
@@ -228,6 +228,10 @@ def test_matched_sources_share_no_rows_and_do_not_close_each_others_links(spark,
     assert described == [("agency", "Other"), ("board", "Acme")]
     assert rows_of(warehouse.link(EMPLOYER), "date_to") == [(None,), (None,)]
 
+    load_vault(warehouse, Batches.single(stage(spark), day(1), rules), EMPLOYER_TABLES)
+    links = warehouse.link(EMPLOYER).join(warehouse.hub(VACANCY), "vacancy_id")
+    assert rows_of(links, "record_source", "date_to") == [("agency", day(1)), ("board", None)]
+
 
 def test_second_source_adds_keys_that_only_the_first_has(spark, hostile_export):
     batch, expected = read_rows(hostile_export, "stage_vacancy"), []
