@@ -18,7 +18,7 @@ from hirevault.functions.expressions import named
 from hirevault.operators.joins import lookup
 from hirevault.session import checkpoint
 
-# Shrinking stops at this many edges, which one task resolves in seconds and about 200 MB.
+# Shrinking stops at this many edges, which one task resolves in a few seconds.
 MAX_FINAL_EDGES = 1_000_000
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hirevault.functions.expressions import named
 from hirevault.session import checkpoint
 
-# Measured as JSON text, which is more than the rows take in Spark's own format.
+# Measured as JSON text, which is close to what the rows take in Spark's own format.
 MAX_BROADCAST_BYTES = 32 * 2**20
 # No key outside the most frequent ones can hold more than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
@@ -38,7 +38,8 @@ def lookup(
     """An inner or left join that never sends all rows of a hot key to one task.
 
     A small table is broadcast. Otherwise the rows of each hot key are spread over as many salts as
-    their number calls for, and only that key's row of the table is copied to each salt.
+    their number calls for, and only that key's row of the table is copied to each salt. A row's
+    salt is a hash of all its columns, so exact copies should be aggregated beforehand.
     """
     keys, table = list(keys), checkpoint(table)
     if _size(table) <= max_bytes:

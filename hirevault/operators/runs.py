@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hirevault.functions.expressions import literals
-from hirevault.operators.joins import broadcast_if_small
-from hirevault.operators.numbering import number_rows
+from hirevault.operators.frames import local_rows
+from hirevault.schema import BIGINT, TIME, required
 
 
 def run_times(rows: DataFrame) -> list[datetime]:
@@ -27,4 +28,5 @@ def of_runs(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
 
 def run_calendar(rows: DataFrame) -> DataFrame:
     """Each ``run_at`` with its ``run_no`` from 1, so that a day without a run is no gap."""
-    return broadcast_if_small(number_rows(rows.select("run_at").distinct(), "run_no", ["run_at"]))
+    columns = StructType(required(run_no=BIGINT, run_at=TIME))
+    return local_rows(rows.sparkSession, enumerate(run_times(rows), start=1), columns)

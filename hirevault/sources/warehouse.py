@@ -31,7 +31,7 @@ class Warehouse(Vault):
     """The tables under ``root``. ``initial`` gives a table's rows until it is first written.
 
     ``buckets`` lays the big tables out by vacancy from their next write on. Loads and marts then
-    leave their stored rows where they are, at the price that no task can share a bucket's work.
+    join them without a shuffle, at the price that a bucket's work cannot be split between tasks.
     """
 
     def __init__(
