@@ -64,6 +64,11 @@ def mart_stated_pay(spark: SparkSession, export_folder: str) -> DataFrame:
     return pay_marts.vacancies_by_type(Export(spark, export_folder), rules)
 
 
+def mart_open_links(spark: SparkSession, export_folder: str) -> DataFrame:
+    """The type mart over open links and vacancies that are not deleted."""
+    return pay_marts.vacancies_by_type(Export(spark, export_folder), MartRules(current_only=True))
+
+
 def mart_type_lists(
     spark: SparkSession, export_folder: str, lists: Sequence[Sequence[str | None]] = TYPE_LISTS
 ) -> DataFrame:

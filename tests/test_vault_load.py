@@ -185,6 +185,9 @@ def test_the_links_of_a_flood_of_copies_are_written_by_several_tasks(spark, ware
     per_file = warehouse.link(EMPLOYER).groupBy("_metadata.file_name").count().collect()
     assert max(links for _, links in per_file) < copies / 3
 
+    counts = load_vault(warehouse, Batches.single(flood, day(1)), tables)
+    assert counts[-1] == (EMPLOYER.link, copies, 0, 0, 0)
+
 
 def test_a_vacancy_without_id_stops_the_load_before_anything_is_published(spark, warehouse):
     with pytest.raises(ConstraintError, match="hub_vacancy"):
