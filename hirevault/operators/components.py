@@ -1,26 +1,20 @@
 """Connected components of a graph of any size and diameter.
 
 The graph is shrunk by randomised contraction (Bögeholz et al., "In-database connected component
-analysis", 2018): each node joins the neighbour that comes first in a random order. A step removes a
-fixed share of the nodes, even from a long chain, so all steps together cost a few times the first.
-Each is an aggregate and two lookups, so no node's neighbours are ever gathered in one place.
+analysis", 2018) until no edge is left: each node joins the neighbour that comes first in a random
+order. A step removes a fixed share of the nodes, even from a long chain, so all steps together cost
+a few times the first. Each is an aggregate and two lookups, so no node's neighbours are ever
+gathered in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
-from hirevault.operators.joins import lookup
+from hirevault.operators.joins import lookup, measured
 from hirevault.session import checkpoint
 
-# Shrinking stops at this many edges, which one task resolves in a few seconds.
-MAX_FINAL_EDGES = 1_000_000
-
 
 def edges_through(members: DataFrame, node: str, shared: str) -> DataFrame:
     """Connect the nodes that have a ``shared`` value in common, each only to the smallest."""
@@ -32,20 +26,21 @@ def edges_through(members: DataFrame, node: str, shared: str) -> DataFrame:
     return lookup(members, smallest, [shared]).selectExpr(f"{node} AS a", "b").where("a <> b")
 
 
-def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)`` of bigints, each ``node`` with the smallest of its ``component``.
 
     The smallest nodes themselves are left out: a node without a row is its own component.
     """
     edges, steps = _distinct_edges(edges), []
-    while edges.count() > max_final_edges:
-        steps.append(_leaders(edges, seed=len(steps)))
+    while not edges.isEmpty():
+        leaders = measured(_leaders(edges, step=len(steps)))
+        steps.append(leaders.table)
         for end in "ab":
-            edges = lookup(edges, steps[-1].toDF(end, f"{end}_leader"), [end])
+            edges = leaders.renamed(end, f"{end}_leader").onto(edges, [end])
         edges = _distinct_edges(edges.selectExpr("a_leader AS a", "b_leader AS b"))
-    members = checkpoint(_resolve_remainder(edges))
+    members = (steps.pop() if steps else edges).toDF("node", "component")
     if not steps:
-        return members
+        return members.where("node <> component")
     for leaders in reversed(steps):
         traced = lookup(leaders, members.toDF("leader", "component"), ["leader"], "left")
         members = traced.selectExpr("node", "coalesce(component, leader) AS component")
@@ -70,30 +65,15 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return checkpoint(ordered.distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``: the first by hash among its neighbours and itself."""
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: the first among its neighbours and itself.
+
+    The first step goes by id, which settles every star around a smallest node at once.
+    """
 
     def rank(node: str) -> str:
-        return f"xxhash64({node}, {seed})"
+        return f"xxhash64({node}, {step})" if step else node
 
     first = f"IF({rank('a')} < {rank('b')}, a, b) AS first"
     ends = edges.selectExpr("explode(array(a, b)) AS node", first)
-    return checkpoint(ends.groupBy("node").agg(*named(leader=f"min_by(first, {rank('first')})")))
-
-
-def _resolve_remainder(edges: DataFrame) -> DataFrame:
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not parts:
-            return
-        nodes, positions = np.unique(np.hstack(parts), return_inverse=True)
-        positions, parent = positions.reshape(2, -1), np.arange(len(nodes))
-        while (parent[positions[0]] != parent[positions[1]]).any():
-            roots = parent[positions]
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        others = nodes != nodes[parent]
-        yield pa.record_batch({"node": nodes[others], "component": nodes[parent][others]})
-
-    return edges.coalesce(1).mapInArrow(resolve, "node BIGINT, component BIGINT")
+    return ends.groupBy("node").agg(*named(leader=f"min_by(first, {rank('first')})"))

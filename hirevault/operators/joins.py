@@ -7,6 +7,7 @@ at run time. It can do neither for the result of an aggregate, which is what the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,43 @@ HOT_KEYS = 10_000
 ROWS_PER_SALT = 100_000
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute a table once, and mark it for broadcast if it turns out to be small."""
+@dataclass(frozen=True)
+class Measured:
+    """A table that was computed once and whose size is known, ready for any number of joins."""
+
+    table: DataFrame
+    is_empty: bool
+    is_small: bool
+
+    def renamed(self, *columns: str) -> Measured:
+        """The same rows under other column names."""
+        return replace(self, table=self.table.toDF(*columns))
+
+    def onto(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        rows_per_salt: int = ROWS_PER_SALT,
+    ) -> DataFrame:
+        """Join the table onto ``rows``: by broadcast if it is small, else with hot keys salted."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, how, rows_per_salt)
+
+
+def measured(table: DataFrame, max_bytes: int | None = None) -> Measured:
+    """Compute a table and find out whether it is small enough to broadcast."""
     table = checkpoint(table)
-    return F.broadcast(table) if _size(table) <= max_bytes else table
+    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
+    limit = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
+    return Measured(table, is_empty=size == 0, is_small=size <= limit)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Compute a table once, and mark it for broadcast if it turns out to be small."""
+    result = measured(table, max_bytes)
+    return F.broadcast(result.table) if result.is_small else result.table
 
 
 def lookup(
@@ -32,18 +66,26 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_bytes: int | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An inner or left join that never sends all rows of a hot key to one task.
+    """An inner, left, semi or anti join that never sends all rows of a hot key to one task."""
+    return measured(table, max_bytes).onto(rows, keys, how, rows_per_salt)
+
 
-    A small table is broadcast. Otherwise the rows of each hot key are spread over as many salts as
-    their number calls for, and only that key's row of the table is copied to each salt. A row's
-    salt is a hash of all its columns, so exact copies should be aggregated beforehand.
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """A shuffled join that spreads each hot key of ``rows`` over as many salts as it calls for.
+
+    Only that key's rows of the table are copied to each salt. A row's salt is a hash of all its
+    columns, so exact copies should be aggregated beforehand. ``rows`` are read twice.
     """
-    keys, table = list(keys), checkpoint(table)
-    if _size(table) <= max_bytes:
-        return rows.join(F.broadcast(table), keys, how)
+    keys = list(keys)
     counts = rows.groupBy(*keys).agg(*named(_salts=f"ceil(count(*) / {rows_per_salt})"))
     hottest = counts.where("_salts > 1").orderBy("_salts", ascending=False).limit(HOT_KEYS)
     hot = F.broadcast(checkpoint(hottest))
@@ -54,7 +96,3 @@ def lookup(
     salted = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", salt)
     copied = table.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", every_salt)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _size(table: DataFrame) -> int:
-    return table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -46,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for checkpoints and scratch tables.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session without that setting
-    falls back to a temporary folder.
+    falls back to a temporary folder, which is removed when the program ends.
     """
     context = spark.sparkContext
     checkpoints = context.getCheckpointDir()
@@ -55,6 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hirevault-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not checkpoints:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -71,6 +74,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: compressed, and read by column. For larger results."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster.
 

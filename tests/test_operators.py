@@ -99,11 +99,10 @@ def test_sessions_break_only_at_gaps_over_the_limit(spark):
     assert {row.session_start for row in slots.collect()} == starts
 
 
-@pytest.mark.parametrize("max_final_edges", [20, 1000])
-def test_components_of_a_long_chain_and_a_big_star(spark, max_final_edges):
+def test_components_of_a_long_chain_and_a_big_star(spark):
     chain = Random(3).sample(range(-20, 40), 60)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(100, 140)), (900, 900)]
-    found = connected_components(table(spark, edges, a=BIGINT, b=BIGINT), max_final_edges)
+    found = connected_components(table(spark, edges, a=BIGINT, b=BIGINT))
     expected = [(n, -20) for n in range(-19, 40)] + [(n, 100) for n in [*range(101, 140), 500]]
     assert rows_of(found) == expected
 
