@@ -34,13 +34,18 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest.selectExpr(*keys, "greatest.*")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that stand for much work over all cores. Spark would go by their bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def repeat_rows(rows: DataFrame, times: str, copy_no: str, chunk: int = 10_000) -> DataFrame:
     """Give each row its positive number of copies, numbered from 0.
 
     Rows are first cut into chunks, which are dealt out, so no task makes all copies of a row.
     """
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk})) AS _start")
-    dealt = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    dealt = spread(chunks, *chunks.columns)
     numbers = f"sequence(_start, least(_start + {chunk}, {times}) - 1)"
     return dealt.selectExpr("* EXCEPT (_start)", f"explode({numbers}) AS {copy_no}")
 
