@@ -12,10 +12,18 @@ from xxhash import xxh3_64_intdigest
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice has at most ``max_bytes`` plus one ``text``."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int, row_bytes: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice's strings have at most ``max_bytes`` plus one row.
+
+    Each row counts ``row_bytes`` more, for what it costs whatever its length.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1
+        sizes = np.full(batch.num_rows, row_bytes, np.int64)
+        for column in batch.columns:
+            if column.type in (pa.string(), pa.large_string()):
+                sizes += pc.binary_length(column).to_numpy()
         starts = run_starts((np.cumsum(sizes) - sizes) // max_bytes)
         for start, length in zip(starts, np.diff(starts, append=len(sizes)), strict=True):
             yield batch.slice(start, length)

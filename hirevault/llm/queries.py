@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirevault.llm import chat
 from hirevault.llm.decontamination import with_contamination
+from hirevault.llm.language import fit_language_model, with_language
 from hirevault.llm.licenses import with_licenses
+from hirevault.llm.line_dedup import remove_shared_blocks
+from hirevault.llm.main_text import extract_main_text
+from hirevault.llm.near_duplicates import near_duplicate_classes
+from hirevault.llm.packing import plan_sequences
 from hirevault.llm.quality import remove_frequent_lines, with_text_measures
 from hirevault.llm.token_counts import count_tokens, pieces_by_rank
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,6 +56,18 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(read_table(spark, folder, "documents"), pieces)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(read_table(spark, folder, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "* EXCEPT (page_id, url, text)"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document belong to benchmark passages, and of which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -63,6 +81,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the blocks of lines that an earlier one has."""
+    return remove_shared_blocks(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states."""
     return with_licenses(read_table(spark, folder, "documents")).selectExpr(
@@ -87,3 +110,22 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "complete",
         "first_invalid",
     )
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The place of each piece of the documents in sequences of 2,048 tokens."""
+    return plan_sequences(docs, tokenizer_file("word_bpe_49k.json"), by_word=True).drop("digest")
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences, one row per piece."""
+    return packed_pieces(read_table(spark, folder, "documents"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third that is ``held_out``."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_language_model(docs.where(f"NOT {HELD_OUT}"))
+    return with_language(docs, model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score"
+    )
