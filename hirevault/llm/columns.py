@@ -48,6 +48,19 @@ def window_starts(array: str, width: int | str) -> str:
     return f"IF(size({array}) >= {width}, sequence(1, size({array}) - {width} + 1), array())"
 
 
+def window_hashes(array: str, width: int) -> str:
+    """SQL for a hash of every ``width`` consecutive elements, each made from two shorter windows."""
+    hashes, reached = array, 1
+    while reached < width:
+        step = min(reached, width - reached)
+        first, second = (
+            f"slice(shorter, {start}, greatest(size(shorter) - {step}, 0))" for start in (1, 1 + step)
+        )
+        hashes = let(f"zip_with({first}, {second}, (a, b) -> xxhash64(a, b))", shorter=hashes)
+        reached += step
+    return hashes if width > 1 else f"transform({array}, a -> xxhash64(a))"
+
+
 def covered_length(spans: str) -> str:
     """SQL for the number of positions inside an array of half-open ``(start, stop)`` spans."""
     return f"""aggregate(

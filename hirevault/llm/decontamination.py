@@ -18,8 +18,8 @@ from hirevault.llm.columns import (
     let,
     restore,
     set_aside,
+    window_hashes,
     window_starts,
-    with_fields,
 )
 from hirevault.operators.joins import broadcast_if_small, lookup
 from hirevault.session import checkpoint
@@ -73,8 +73,7 @@ def winnow(words: str, span: int) -> str:
         'last', coalesce(get(changes, place + 1) - 1, size(minima)))"""
     return let(
         f"transform(changes, (start, place) -> {entry})",
-        grams=f"""transform({window_starts(words, gram)},
-            start -> xxhash64(slice({words}, start, {gram})))""",
+        grams=window_hashes(words, gram),
         starts=window_starts("grams", grams_per_span),
         minima=f"transform(starts, start -> array_min(slice(grams, start, {grams_per_span})))",
         changes="filter(starts, start -> start = 1 OR minima[start - 1] <> minima[start - 2])",

@@ -2,8 +2,9 @@
 
 A licence may be a whole document or one sentence of it, so the whole text and each paragraph, line
 and sentence are compared with the templates. Sets of ``a`` and ``b`` bigrams can reach a coefficient
-of ``t`` only if ``2 * min(a, b) >= t * (a + b)``; other templates are pruned before anything is
-counted or shuffled. Only DataFrame and SQL functions are used.
+of ``t`` only if ``2 * min(a, b) >= t * (a + b)``. This bound prunes twice without losing a match: a
+document is cut into passages only if it holds enough bigrams of some template, and a passage meets
+only the templates of about its size. Only DataFrame and SQL functions are used.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hirevault.functions.expressions import named
-from hirevault.llm.columns import DOCUMENT, TEXT, let, restore, set_aside, window_starts
+from hirevault.llm.columns import DOCUMENT, TEXT, restore, set_aside, window_hashes
 from hirevault.llm.license_templates import standard_templates
 from hirevault.operators.frames import local_rows
-from hirevault.operators.joins import lookup
+from hirevault.operators.joins import broadcast_if_small, measured
 
 # What ends a paragraph (a line without letters or digits), a line and a sentence.
 _BREAKS = (r"r'\n[^\p{L}\p{N}\n]*+\n'", r"'\n'", r"r'[.!?]\s++(?=\p{Lu})'")
+_WORDS = r"regexp_extract_all(replace(lower(text), 'licenc', 'licens'), r'[\p{L}\p{N}]+', 0)"
+_BIGRAMS = window_hashes(_WORDS, 2)
 
 
 def with_licenses(
@@ -54,30 +57,35 @@ def with_licenses(
 
 
 def _matches(rows: DataFrame, templates: DataFrame, min_dice: float) -> DataFrame:
+    def reaches(shared: str, size: str) -> str:
+        return f"2 * {shared} >= {min_dice}BD * ({size} + template_size)"
+
+    wordings = templates.selectExpr("license", "text", "xxhash64(text) AS template")
+    index = measured(_bigram_sets(wordings.dropna().distinct(), size="template_size"))
+    template, shared = ["license", "template", "template_size"], "size(collect_set(bigram))"
+    promising = (
+        index.onto(rows.selectExpr("doc", f"explode({_BIGRAMS}) AS bigram"), ["bigram"])
+        .groupBy("doc", *template)
+        .agg(*named(shared=shared))
+        .where(reaches("shared", "shared"))
+    )
+    suspects = rows.join(broadcast_if_small(promising.select("doc").distinct()), "doc", "left_semi")
     cuts = ", ".join(f"split(text, {pattern})" for pattern in _BREAKS)
-    passages = rows.selectExpr(
+    passages = suspects.selectExpr(
         "doc", f"posexplode(array_distinct(concat(array(text), {cuts}))) AS (passage, text)"
     )
-    wordings = templates.select("license", "text").dropna().distinct()
-    index = _bigrams(wordings.selectExpr("*", "xxhash64(text) AS template"), size="template_size")
-    needed = f"{min_dice}BD * (passage_size + template_size)"
     return (
-        lookup(_bigrams(passages, size="passage_size"), index, ["bigram"])
-        .where(f"2 * least(passage_size, template_size) >= {needed}")
-        .groupBy("doc", "passage", "passage_size", "license", "template", "template_size")
-        .agg(*named(shared="size(collect_set(bigram))"))
-        .where(f"2 * shared >= {needed}")
+        index.onto(_bigram_sets(passages, size="passage_size"), ["bigram"])
+        .where(reaches("least(passage_size, template_size)", "passage_size"))
+        .groupBy("doc", "passage", "passage_size", *template)
+        .agg(*named(shared=shared))
+        .where(reaches("shared", "passage_size"))
         .selectExpr("*", "2 * shared / (passage_size + template_size) AS dice")
     )
 
 
-def _bigrams(rows: DataFrame, size: str) -> DataFrame:
+def _bigram_sets(rows: DataFrame, size: str) -> DataFrame:
     """Replace ``text`` by one row for each distinct ``bigram``, with their number as ``size``."""
-    pair = "xxhash64(words[start - 1], words[start])"
-    bigrams = let(
-        f"array_distinct(transform({window_starts('words', 2)}, start -> {pair}))",
-        words=r"regexp_extract_all(replace(lower(text), 'licenc', 'licens'), r'[\p{L}\p{N}]+', 0)",
-    )
-    sets = rows.selectExpr("* EXCEPT (text)", f"explode(array({bigrams})) AS bigrams")
+    sets = rows.selectExpr("*", f"explode(array(array_distinct({_BIGRAMS}))) AS bigrams")
     sized = sets.selectExpr("*", f"size(bigrams) AS {size}")
-    return sized.selectExpr("* EXCEPT (bigrams)", "explode(bigrams) AS bigram")
+    return sized.selectExpr("* EXCEPT (text, bigrams)", "explode(bigrams) AS bigram")

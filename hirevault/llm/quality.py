@@ -19,6 +19,7 @@ from hirevault.llm.columns import (
     let,
     restore,
     set_aside,
+    window_hashes,
     window_starts,
     with_fields,
     without_lines,
@@ -59,7 +60,7 @@ def with_text_measures(docs: DataFrame, repeat_window: int = 8) -> DataFrame:
             'n_symbols', bigint(regexp_count(text, '[#*$%&|<>]')),
             'n_dup_lines', bigint(size(lines) - size(array_distinct(lines))),
             'n_repeat_words', {_repeated_words("words", repeat_window)})""",
-        words=f"regexp_extract_all(text, {WORD}, 0)",
+        words=_words("text"),
         lines=rf"filter(split(text, '\n'), line -> line RLIKE {WORD})",
     )
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -72,8 +73,9 @@ def remove_frequent_lines(
 ) -> DataFrame:
     """Take each host's boilerplate lines out of its documents, and judge what remains.
 
-    Lines are compared without case and punctuation, and with all numbers alike. Adds ``clean_text``,
-    ``removed_lines``, ``remaining_words`` and ``depleted``. ``host`` is a column or SQL expression.
+    Lines are compared by their lower-cased letters, or as they are if they have none. Adds
+    ``clean_text``, ``removed_lines``, ``remaining_words`` and ``depleted``. ``host`` is a column or
+    an SQL expression.
 
     Documents with a null host count as one host. Blank lines stay. A null text gives an empty
     ``clean_text`` and is depleted. Repeated rows count once, and each gets the same result.
@@ -105,6 +107,11 @@ def remove_frequent_lines(
     )
 
 
+def _words(text: str) -> str:
+    """Splitting at one plain character is several times faster than matching each word."""
+    return rf"array_remove(split(regexp_replace({text}, r'[\x09-\x0D]', ' '), ' '), '')"
+
+
 def _repeated_words(words: str, width: int) -> str:
     """Equal windows are neighbours once sorted. Hashes spare most texts that sort."""
     window = f"slice({words}, start, {width})"
@@ -116,17 +123,17 @@ def _repeated_words(words: str, width: int) -> str:
         covered_length(f"transform({repeated}, this -> {span})"),
         sorted=f"sort_array(transform(starts, start -> {entry}))",
     )
-    different = f"size(array_distinct(transform(starts, start -> xxhash64({window}))))"
+    different = f"size(array_distinct({window_hashes(words, width)}))"
     return let(f"IF({different} = size(starts), 0L, {covered})", starts=window_starts(words, width))
 
 
 def _outlines(rows: DataFrame) -> DataFrame:
     """One row per document with the number, hash and word count of each of its ``lines``."""
-    plain = r"trim(regexp_replace(lower(line), r'[^\p{L}\p{M}\p{N}]+', ' '))"
+    letters = r"regexp_replace(replace(lower(line), ' '), r'[^\p{L}\p{M}]+', '')"
     outline = rf"""transform(split(text, '\n'), (line, line_no) -> named_struct(
         'line_no', line_no,
-        'line', xxhash64(regexp_replace({plain}, '[0-9]+', '0')),
-        'words', regexp_count(line, {WORD})))"""
+        'line', {let("xxhash64(IF(letters = '', trim(line), letters))", letters=letters)},
+        'words', size({_words("line")})))"""
     outlines = rows.selectExpr("doc", "host", f"{outline} AS lines").distinct()
     return outlines.selectExpr("*", "aggregate(lines.words, 0L, (a, b) -> a + b) AS all_words")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -17,7 +18,7 @@ from hirevault.llm.columns import DOCUMENT, TEXT
 
 SLICE_BYTES = 4 * 2**20
 MAX_REMEMBERED_WORDS = 2_000_000
-WORDS_PER_CALL = 1000
+WORDS_PER_CALL = 500
 
 
 def token_pieces(
@@ -33,13 +34,16 @@ def token_pieces(
     A row has ``doc_id``, the ``digest`` of the text, ``piece`` from 0, its ``start`` in the document,
     its ``length``, the ``ids_crc32`` of its ids as little-endian 32-bit numbers, and the ``ids``.
 
-    ``by_word`` is for tokenizers that drop white space and never join across it. It gives the same
-    ids several times faster, by encoding each distinct word once. A null or empty text is one piece
-    with the end id. Every row is tokenized, also repeated ones and those with a null id.
+    ``by_word`` is for tokenizers that drop white space, and end a token there and between a letter
+    and a full stop or comma. It gives the same ids several times faster, by encoding each distinct
+    word once. A null or empty text is one piece with the end id. Every row is tokenized, also
+    repeated ones and those with a null id.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has given this task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _Encoder(Tokenizer.from_str(definition))
         for batch in text_slices(batches, SLICE_BYTES):
             ids, totals = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
@@ -72,39 +76,59 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = tokenizer.get_vocab().items()
+            self._ends_word[[number for token, number in vocabulary if token.endswith(suffix)]] = True
         self._forget()
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self._encode(text) for text in texts.to_pylist())
-        parts = [np.array(encoding.ids, np.int32) for encoding in encodings]
+        parts = list(map(self._encode, texts.to_pylist()))
         return np.concatenate(parts), np.array(list(map(len, parts)))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
-        words, occurrences, rows = split_words(texts.cast(pa.large_string()))
+        words, occurrences, rows = split_words(_with_stops_apart(texts))
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._learn(words.filter(is_new))
+        is_new, is_plain = places < 0, pc.utf8_is_alpha(words).to_numpy(False)
+        for plain in (True, False):
+            chosen = np.flatnonzero(is_new & (is_plain == plain))
+            places[chosen] = len(self._words) + np.arange(len(chosen))
+            self._learn(words.take(chosen), plain)
         ids = self._ids.take(places).take(occurrences)
         totals = np.bincount(rows, ids.value_lengths().to_numpy(), len(texts))
         return ids.flatten().to_numpy(), totals.astype(np.int64)
 
-    def _encode(self, text: str | list[str]):
-        is_split = not isinstance(text, str)
-        return self._tokenizer.encode(text, is_pretokenized=is_split, add_special_tokens=False)
-
-    def _learn(self, words: pa.Array) -> None:
-        learned = [self._ids]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(start, WORDS_PER_CALL).to_numpy(False).tolist()
-            encoding = self._encode(some)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            ids = np.array(encoding.ids, np.int32)
-            learned.append(pa.LargeListArray.from_arrays(offsets_of(lengths), ids))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
+    def _encode(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
+
+    def _encode_each(self, words: list[str], plain: bool) -> pa.Array:
+        """Words of letters go in one call, if they make one word-ending token each."""
+        if plain and self._ends_word.any():
+            ids = self._encode(" ".join(words))
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), ids)
+        return pa.array(list(map(self._encode, words)), self._ids.type)
+
+    def _learn(self, words: pa.Array, plain: bool) -> None:
+        listed, starts = words.to_numpy(False).tolist(), range(0, len(words), WORDS_PER_CALL)
+        ids = (self._encode_each(listed[start : start + WORDS_PER_CALL], plain) for start in starts)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, *ids])
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.int32()))
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter from a to z and a full stop or comma: fewer words differ then."""
+    _, offsets, content = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
+    offsets, content = np.frombuffer(offsets, np.int64), np.frombuffer(content or b"", np.uint8)
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1
+    stops = stops[(content[stops - 1] >= ord("a")) & (content[stops - 1] <= ord("z"))]
+    spaced = offsets + np.searchsorted(stops, offsets), np.insert(content, stops, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, spaced))
