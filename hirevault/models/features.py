@@ -1,18 +1,19 @@
 """Turning vacancies into training examples.
 
-An example's evidence is a list of ``tokens``, such as title words or ``area_id=12``. Models see
-only the commonest tokens of their training rows, which bounds their size at any scale.
+An example's evidence is a list of ``tokens``, such as title words or ``area_id=12``. Every token is
+hashed to a feature, however rare it is; the models' penalties keep rare ones from counting too much.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
-from hirevault.functions.expressions import named
-
 # Every fifth vacancy is kept out of training, so that accuracy can be measured honestly.
 HELD_OUT = "vacancy_id % 5 = 0"
+# Enough features that few tokens share one, within what a model's coefficients may take.
+FEATURES_PER_TOKEN = 16
+MIN_FEATURES, MAX_FEATURES = 2**14, 2**22
 
 
 def category_tokens(**categories: str) -> str:
@@ -21,15 +22,8 @@ def category_tokens(**categories: str) -> str:
     return f"array({', '.join(tokens)})"
 
 
-def fit_vectorizer(training: DataFrame, size: int, min_examples: int = 1) -> CountVectorizerModel:
-    """A transformer from ``tokens`` to ``features``. Ties are broken by token, so it repeats."""
-    commonest = (
-        training.selectExpr("explode(array_distinct(tokens)) AS token")
-        .groupBy("token")
-        .agg(*named(examples="count(*)"))
-        .where(f"examples >= {min_examples}")
-        .orderBy(["examples", "token"], ascending=[False, True])
-        .limit(size)
-    )
-    vocabulary = [row.token for row in commonest.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+def fit_vectorizer(training: DataFrame) -> HashingTF:
+    """A transformer from ``tokens`` to ``features``, as wide as the training rows call for."""
+    tokens = training.selectExpr("explode(tokens) AS token").distinct().count()
+    width = min(max(FEATURES_PER_TOKEN * tokens, MIN_FEATURES), MAX_FEATURES)
+    return HashingTF(numFeatures=width, binary=True, inputCol="tokens", outputCol="features")

@@ -2,14 +2,14 @@
 
 Demand is a region's level times a weekday factor. Single regions are too noisy to show their
 weekly rhythm, so the factors are learned from the whole market; the level is an exponentially
-weighted mean of the region's recent days with that rhythm taken out.
+weighted mean of the region's earlier days with that rhythm taken out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, timedelta
-from statistics import mean, median
+from statistics import median
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,6 @@ from hirevault.functions.expressions import literal, named
 from hirevault.session import checkpoint
 
 WEEK = 7
-HISTORY_DAYS = 8 * WEEK
 # The weight of a day relative to the day after it.
 DECAY = 0.8
 
@@ -38,11 +37,10 @@ def forecast_week(snapshots: DataFrame, first_day: date) -> DataFrame:
         .groupBy("area_id", *named(day_no=f"datediff(to_date(published_at), {literal(first_day)})"))
         .agg(*named(demand="count(DISTINCT id)"))
     )
-    in_history = f"day_no BETWEEN -{HISTORY_DAYS} AND -1"
-    market = dict(demand.where(in_history).groupBy("day_no").sum("demand").collect())
+    market = dict(demand.where("day_no < 0").groupBy("day_no").sum("demand").collect())
     factors = weekday_factors(market)
     exposure = sum(DECAY**-day * factors[day % WEEK] for day in range(min(market, default=-1), 0))
-    weighted = f"sum(IF({in_history}, demand * power({DECAY}, -day_no), 0))"
+    weighted = f"sum(IF(day_no < 0, demand * power({DECAY}, -day_no), 0))"
     two_weeks = ", ".join(f"sum(IF(day_no = {day}, demand, 0))" for day in range(-WEEK, WEEK))
     regions = (
         demand.groupBy("area_id")
@@ -71,10 +69,13 @@ def weekday_factors(market: Mapping[int, int]) -> list[float]:
     Weeks with under half the latest demand are skipped: they precede the first run, and hold only
     the few old publications that later runs picked up.
     """
-    centres = range(min(market, default=0) + 3, -3)
-    weeks = {day: mean(market.get(day + step, 0) for step in range(-3, 4)) for day in centres}
+
+    def week_around(day: int) -> float:
+        return sum(market.get(day + step, 0) for step in range(-3, 4)) / WEEK
+
+    centres, latest = range(min(market, default=0) + 3, -3), week_around(-4)
     ratios: list[list[float]] = [[] for _ in range(WEEK)]
-    for day, week in weeks.items():
-        if week > weeks[centres[-1]] / 2:
-            ratios[day % WEEK].append(market.get(day, 0) / week)
+    for day in {day + step for day in market for step in range(-3, 4)}:
+        if day in centres and week_around(day) > latest / 2:
+            ratios[day % WEEK].append(market.get(day, 0) / week_around(day))
     return [median(seen) if seen else 1.0 for seen in ratios]

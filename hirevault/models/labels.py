@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -17,9 +16,10 @@ from hirevault.schema import VACANCY
 from hirevault.session import checkpoint
 from hirevault.sources.vault import Vault
 
-VOCABULARY_SIZE = 2000
 # Pay is cut into steps of a quarter on the log scale, each about 28% above the last.
 PAY_STEPS_PER_LOG = 4
+# Coefficients are shrunk as if about this many more vacancies had shown no effect.
+TYPE_PRIOR, GRADE_PRIOR = 1, 5
 
 
 def suggest_types(vacancies: DataFrame) -> DataFrame:
@@ -36,9 +36,8 @@ def suggest_types(vacancies: DataFrame) -> DataFrame:
         .groupBy("vacancy_name", *named(label="type"))
         .agg(*named(weight="count(*)"))
     )
-    model = LogisticRegression(maxIter=15, regParam=0.001, standardization=False)
     titles = titled.select("vacancy_name").distinct()
-    judged = classify(_with_title_tokens(titles), _with_title_tokens(labelled), model)
+    judged = classify(_with_title_tokens(titles), _with_title_tokens(labelled), TYPE_PRIOR)
     return lookup(titled, judged.drop("tokens"), ["vacancy_name"]).selectExpr(
         "vacancy_id", "held_out", "type", "predicted AS predicted_type", "confidence"
     )
@@ -65,28 +64,30 @@ def infer_grades(vault: Vault) -> DataFrame:
         .groupBy("tokens", *named(label="grade"))
         .agg(*named(weight="count(*)"))
     )
-    return classify(examples, training, NaiveBayes(), min_examples=20).selectExpr(
+    return classify(examples, training, GRADE_PRIOR).selectExpr(
         "vacancy_id", "held_out", "grade", "predicted AS predicted_grade", "confidence"
     )
 
 
-def classify(
-    examples: DataFrame, training: DataFrame, model: Estimator, min_examples: int = 1
-) -> DataFrame:
+def classify(examples: DataFrame, training: DataFrame, prior: float) -> DataFrame:
     """Add ``predicted`` and ``confidence``, learned from rows of ``tokens, label, weight``."""
     training = checkpoint(training)
-    labels = sorted(row.label for row in training.select("label").distinct().collect())
+    sizes = dict(training.groupBy("label").sum("weight").collect())
+    labels = sorted(sizes)
     if len(labels) < 2:
         only, confidence = (literal(labels[0]), "1") if labels else ("NULL", "NULL")
         return examples.select(
             "*", *named(predicted=f"string({only})", confidence=f"double({confidence})")
         )
     listed = f"array({literals(labels)})"
-    vectorizer = fit_vectorizer(training, VOCABULARY_SIZE, min_examples)
+    vectorizer = fit_vectorizer(training)
     numbered = training.selectExpr(
         "tokens", "weight", f"array_position({listed}, label) - 1 AS label"
     )
-    fitted = model.setWeightCol("weight").fit(vectorizer.transform(numbered))
+    model = LogisticRegression(
+        maxIter=40, regParam=prior / sum(sizes.values()), standardization=False, weightCol="weight"
+    )
+    fitted = model.fit(vectorizer.transform(numbered))
     scored = fitted.transform(vectorizer.transform(examples))
     return scored.withColumn("probability", vector_to_array("probability")).select(
         *examples.columns,

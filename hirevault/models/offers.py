@@ -15,8 +15,6 @@ from hirevault.schema import AREA, EMPLOYER, EXPERIENCE, VACANCY
 from hirevault.session import checkpoint
 from hirevault.sources.vault import Vault
 
-# Few enough features for the regression to be solved exactly, in one pass.
-VOCABULARY_SIZE = 512
 # Effects are shrunk as if this many more vacancies had shown none.
 FEATURE_PRIOR = 5
 EMPLOYER_PRIOR = 2
@@ -36,12 +34,16 @@ def estimate_offers(vault: Vault, currency: str = "RUB") -> DataFrame:
     size, centre = training.selectExpr("count(*)", "avg(label)").first()
     if not size:
         return examples.selectExpr("vacancy_id", "held_out", "actual", "double(NULL) AS predicted")
-    vectorizer = fit_vectorizer(training, VOCABULARY_SIZE)
+    vectorizer = fit_vectorizer(training)
     weighted = training.selectExpr(
         "*", f"IF(abs(label - {centre}D) < {IMPLAUSIBLE_DISTANCE}, 1D, 0.001D) AS weight"
     )
     regression = LinearRegression(
-        solver="normal", regParam=FEATURE_PRIOR / size, standardization=False, weightCol="weight"
+        solver="l-bfgs",
+        maxIter=40,
+        regParam=FEATURE_PRIOR / size,
+        standardization=False,
+        weightCol="weight",
     )
     fitted = regression.fit(vectorizer.transform(weighted))
     scored = fitted.transform(vectorizer.transform(examples)).drop("tokens", "features")

@@ -1,86 +1,49 @@
 """How much regions, employers and experience bands each raise or lower pay.
 
-This is a ridge regression of log pay on one effect per member. Employers are too many to hold in
-one place, but given the other effects, an employer's is just the shrunk mean of its residuals.
-Substituting that leaves a small system over regions and bands (the Schur complement), which Spark
-sums up employer by employer. Its solution is exact, with no iteration between the three kinds.
+This is a ridge regression of log pay on one effect per member, solved by conjugate gradients. The
+matrix is a table of the members that occur together, and the vectors are columns of a table of
+members. A step is one join and one aggregate, and only three sums are collected from it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from itertools import permutations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from hirevault.functions.expressions import literal, named
 from hirevault.functions.pay import offer_amount
-from hirevault.operators.frames import local_rows
-from hirevault.schema import BIGINT, DOUBLE, INT, TEXT, required
+from hirevault.operators.joins import ROWS_PER_SALT, lookup, measured
 from hirevault.session import checkpoint
 
-# Up to this many regions and bands, the system is built in one pass. Beyond, it is only applied.
-MAX_DIRECT_MEMBERS = 600
-# The matrix cells that a task expands at a time.
-BLOCK_CELLS = 4_000_000
+KINDS = ("area", "employer", "experience")
 # The ridge keeps all eigenvalues at 1 or more, so this also bounds the error of the effects.
-MAX_RESIDUAL = 1e-4
+MAX_RESIDUAL = 1e-3
 
-_FACTORS_SCHEMA = StructType(required(kind=TEXT, member=TEXT, observations=BIGINT, factor=DOUBLE))
-_NUMBERS_SCHEMA = StructType(required(area=TEXT, experience=TEXT, area_no=INT, band_no=INT))
 
+class ConvergenceError(RuntimeError):
+    """The solver did not reach the required accuracy."""
 
-def pay_factors(
-    snapshots: DataFrame, currency: str = "RUB", max_direct_members: int = MAX_DIRECT_MEMBERS
-) -> DataFrame:
+
+def pay_factors(snapshots: DataFrame, currency: str = "RUB", max_steps: int = 1000) -> DataFrame:
     """Per region, employer and band, the factor on pay when the other two are held equal."""
     cells = checkpoint(_cells(snapshots, currency))
-    # Regions and bands are closed lists of the search service: their pairs do not grow with data.
-    pairs = cells.groupBy("area", "experience").sum("n", "log_sum").collect()
-    if not pairs:
-        return local_rows(cells.sparkSession, [], _FACTORS_SCHEMA)
-    members = sorted({(kind, pair[kind]) for pair in pairs for kind in ("area", "experience")})
-    number = {member: position for position, member in enumerate(members)}
-    ends = np.array([[number["area", p.area], number["experience", p.experience]] for p in pairs])
-    sizes, log_sums = np.array([pair[2:] for pair in pairs], dtype=float).T
-    mean = log_sums.sum() / sizes.sum()
-
-    def per_member(pair_values: np.ndarray) -> np.ndarray:
-        totals = np.zeros((len(members), *pair_values.shape[1:]))
-        for end in ends.T:
-            np.add.at(totals, end, pair_values)
-        return totals
-
-    numbers = [(*pair[:2], *end) for pair, end in zip(pairs, ends.tolist(), strict=True)]
-    employers = checkpoint(
-        cells.join(local_rows(cells.sparkSession, numbers, _NUMBERS_SCHEMA), ["area", "experience"])
-        .groupBy("employer_id")
+    mean = cells.selectExpr("sum(log_sum) / sum(n)").first()[0] or 0
+    members = measured(
+        cells.selectExpr(f"explode(array({', '.join(KINDS)})) AS key", "n", "log_sum")
+        .groupBy("key")
         .agg(
             *named(
                 n="sum(n)",
-                y_sum=f"sum(log_sum) - sum(n) * {mean}D",
-                cells="collect_list(struct(area_no, band_no, n))",
+                target=f"sum(log_sum) - sum(n) * {mean}D",
+                salts=f"ceil(count(*) / {ROWS_PER_SALT})",
             )
         )
     )
-
-    def reduced_system(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The system's matrix times ``vectors``, and its right-hand side."""
-        absorbed = _absorbed_by_employers(employers, vectors)
-        plain = vectors + per_member(sizes[:, None] * vectors[ends].sum(axis=1))
-        return plain - absorbed[:, :-1], per_member(log_sums - sizes * mean) - absorbed[:, -1]
-
-    observations = per_member(sizes)
-    if len(members) <= max_direct_members:
-        effects = np.linalg.solve(*reduced_system(np.eye(len(members))))
-    else:
-        effects = _conjugate_gradients(reduced_system, observations + 1)
-    solved = zip(members, observations.astype(int).tolist(), np.exp(effects).tolist(), strict=True)
-    rows = [(*member, count, factor) for member, count, factor in solved]
-    return _employer_factors(employers, effects).unionByName(
-        local_rows(cells.sparkSession, rows, _FACTORS_SCHEMA)
+    together = _together(cells, members.table)
+    return _solve(members.table, together, members.is_small, max_steps).selectExpr(
+        "key.*", "n AS observations", "exp(effect) AS factor"
     )
 
 
@@ -91,57 +54,59 @@ def _cells(snapshots: DataFrame, currency: str) -> DataFrame:
         .dropna()
         .distinct()
     )
-    return observations.groupBy(
-        "employer_id", *named(area="string(area_id)", experience="experience_id")
-    ).agg(*named(n="count(*)", log_sum="sum(ln(amount))"))
-
-
-def _employer_factors(employers: DataFrame, effects: np.ndarray) -> DataFrame:
-    effect = f"array({', '.join(f'{value}D' for value in effects)})"
-    of_cell = f"cell.n * ({effect}[cell.area_no] + {effect}[cell.band_no])"
-    explained = f"aggregate(cells, 0D, (total, cell) -> total + {of_cell})"
-    return employers.selectExpr(
-        "'employer' AS kind",
-        "string(employer_id) AS member",
-        "n AS observations",
-        f"exp((y_sum - {explained}) / (n + 1)) AS factor",
+    keys = {kind: f"named_struct('kind', '{kind}', 'member', string({kind}_id))" for kind in KINDS}
+    return observations.groupBy(*named(**keys)).agg(*named(n="count(*)", log_sum="sum(ln(amount))"))
+
+
+def _together(cells: DataFrame, members: DataFrame) -> DataFrame:
+    """The observations that a ``key`` shares with each ``other``, a common key's under many salts."""
+    pairs = ", ".join(f"struct({a} AS key, {b} AS other)" for a, b in permutations(KINDS, 2))
+    shared = (
+        cells.selectExpr(f"inline(array({pairs}))", "n")
+        .groupBy("key", "other")
+        .agg(*named(shared="sum(n)"))
+    )
+    salted = lookup(shared, members.where("salts > 1"), ["key"], "left").selectExpr(
+        "key", "other", "shared", "pmod(xxhash64(other), coalesce(salts, 1)) AS salt"
     )
+    return checkpoint(salted)
 
 
-def _absorbed_by_employers(employers: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """The sum over employers of ``c (c·vectors, y_sum) / (n + 1)``, ``c`` being member counts."""
-    shape = (vectors.shape[0], vectors.shape[1] + 1)
-    block_rows = max(1, BLOCK_CELLS // shape[0])
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                block = batch.slice(start, block_rows)
-                rows = np.repeat(np.arange(len(block)), block["cells"].value_lengths().to_numpy())
-                areas, bands, sizes = map(np.asarray, block["cells"].flatten().flatten())
-                counts = np.zeros((len(block), shape[0]))
-                np.add.at(counts, (rows, areas), sizes)
-                np.add.at(counts, (rows, bands), sizes)
-                loads = np.column_stack([counts @ vectors, block["y_sum"].to_numpy()])
-                total += counts.T @ (loads / (block["n"].to_numpy()[:, None] + 1))
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    parts = employers.mapInArrow(sum_partition, "cell BIGINT, value DOUBLE")
-    totals = parts.groupBy("cell").agg(*named(value="sum(value)")).toArrow().sort_by("cell")
-    return totals["value"].to_numpy().reshape(shape)
-
-
-def _conjugate_gradients(
-    system: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], scale: np.ndarray
-) -> np.ndarray:
-    solution = np.zeros(len(scale))
-    _, residual = system(solution[:, None])
-    direction = residual / scale
-    while np.linalg.norm(residual) > MAX_RESIDUAL:
-        image = system(direction[:, None])[0][:, 0]
-        energy = residual @ (residual / scale)
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / scale + direction * (residual @ (residual / scale)) / energy
-    return solution
+def _solve(members: DataFrame, together: DataFrame, is_small: bool, max_steps: int) -> DataFrame:
+    """Conjugate gradients with a diagonal preconditioner, in Chronopoulos and Gear's arrangement."""
+    fixed = ["key", "n", "salts"]
+    state = members.selectExpr(
+        *fixed, "0D AS effect", "target AS residual", "0D AS direction", "0D AS image"
+    )
+    sums = "sum(residual * residual)", "sum(residual * scaled)", "sum(product * scaled)"
+    last_energy = length = None
+    for _ in range(max_steps):
+        state = checkpoint(_with_product(state, together, is_small))
+        squares, energy, curvature = state.selectExpr(*sums).collect()[0]
+        if (squares or 0) <= MAX_RESIDUAL**2:
+            return state
+        carry = energy / last_energy if last_energy else 0.0
+        length, last_energy = energy / (curvature - carry * energy / (length or 1)), energy
+        direction, image = f"(scaled + {carry}D * direction)", f"(product + {carry}D * image)"
+        state = state.selectExpr(
+            *fixed,
+            f"effect + {length}D * {direction} AS effect",
+            f"residual - {length}D * {image} AS residual",
+            f"{direction} AS direction",
+            f"{image} AS image",
+        )
+    raise ConvergenceError(f"The pay factors have not settled after {max_steps} steps")
+
+
+def _with_product(state: DataFrame, together: DataFrame, is_small: bool) -> DataFrame:
+    """Add the ``scaled`` residual and the matrix's ``product`` with it."""
+    state = state.selectExpr("*", "residual / (n + 1) AS scaled")
+    vector = state.selectExpr("key", "scaled", "explode(sequence(0L, salts - 1)) AS salt")
+    terms = together.join(F.broadcast(vector) if is_small else vector, ["key", "salt"])
+    own = {column: f"max({column})" for column in state.columns[1:]}
+    return (
+        terms.selectExpr("other AS key", "shared * scaled AS term")
+        .unionByName(state.selectExpr("*", "residual AS term"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(*named(**own, product="sum(term)"))
+    )

@@ -11,7 +11,7 @@ from hirevault.models import queries
 from hirevault.models.forecast import forecast_week
 from hirevault.models.labels import infer_grades, suggest_types
 from hirevault.models.offers import estimate_offers
-from hirevault.models.pay_levels import pay_factors
+from hirevault.models.pay_levels import ConvergenceError, pay_factors
 from hirevault.schema import VACANCY
 from hirevault.sources.export import Export
 from tests.support.builders import HandMadeVault, day, read_rows, snapshots
@@ -99,6 +99,14 @@ def test_types_carry_over_to_variants_and_ignore_held_out_labels(spark):
     assert found[3] == found[5]
 
 
+def test_a_word_counts_however_many_commoner_ones_there_are(spark):
+    common = [(5 * n + 1, f"word{n // 2}", "A") for n in range(5000)]
+    rare = [(-1, "zookeeper", "E"), (-2, "head zookeeper", None), (-3, "head", None)]
+    found = suggest_types(titled(spark, *common, *rare)).where("vacancy_id < -1").collect()
+    chances = {row.vacancy_id: abs((row.predicted_type == "A") - row.confidence) for row in found}
+    assert chances[-2] > 20 * chances[-3]
+
+
 @pytest.mark.parametrize(("label", "expected"), [(None, (None, None)), ("E", ("E", 1.0))])
 def test_types_with_one_label_or_none(spark, label, expected):
     suggested = suggest_types(titled(spark, (1, "Data Engineer", label)))
@@ -163,10 +171,8 @@ def test_the_forecast_learns_the_weekly_rhythm_from_earlier_days_only(spark):
     assert [value for _, value in forecast] == pytest.approx(rhythm)
 
 
-@pytest.mark.parametrize(
-    ("export", "max_direct_members"), [("small_export", 600), ("hostile_export", 0)]
-)
-def test_pay_factors_equal_a_dense_ridge_regression(spark, request, export, max_direct_members):
+@pytest.mark.parametrize("export", ["small_export", "hostile_export"])
+def test_pay_factors_equal_a_dense_ridge_regression(spark, request, export):
     folder, kinds = request.getfixturevalue(export), ("area", "employer", "experience")
     observed = set()
     for row in read_rows(folder, "stage_history"):
@@ -179,6 +185,11 @@ def test_pay_factors_equal_a_dense_ridge_regression(spark, request, export, max_
     y = np.log([amount for _, _, amount in observed])
     effects = np.linalg.solve(design.T @ design + np.eye(len(members)), design.T @ (y - y.mean()))
 
-    found = rows_of(pay_factors(Export(spark, folder).snapshots(), "RUB", max_direct_members))
+    found = rows_of(pay_factors(Export(spark, folder).snapshots()))
     assert [row[:3] for row in found] == [(*m, n) for m, n in zip(members, design.sum(axis=0))]
     assert [row[3] for row in found] == pytest.approx(np.exp(effects), rel=2e-4)
+
+
+def test_pay_factors_that_have_not_settled_are_refused(spark, hostile_export):
+    with pytest.raises(ConvergenceError):
+        pay_factors(Export(spark, hostile_export).snapshots(), max_steps=2)
