@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from itertools import chain
 
 from hirevault.functions.expressions import literals
-from hirevault.functions.text import words
 
 # Russian words and abbreviations in job titles, with the English word that they stand for.
 GLOSSARY = {
@@ -48,32 +49,49 @@ FILLER_WORDS = (
 
 # Cyrillic letters that get mixed up with others, and the letters that they are all read as.
 _CONFUSABLE, _READ_AS = "аеёйорсух", "aeeиopcyx"
+# The signs in "C++" and "C#" are part of the word.
+_WORD = r"r'[\p{L}\p{Nd}]+(?:\+\+|#)?'"
 
 
 def _plain(word: str) -> str:
     return word.translate(str.maketrans(_CONFUSABLE, _READ_AS))
 
 
-def concepts(text: str) -> str:
-    """The sorted set of the text's meaningful words, translated. For matching, not for display."""
-    unaccented = rf"regexp_replace(lower({text}), r'\p{{M}}', '')"
-    plain = f"translate({unaccented}, '{_CONFUSABLE}', '{_READ_AS}')"
-    glossary = f"map({literals(map(_plain, chain.from_iterable(GLOSSARY.items())))})"
-    translated = f"transform({words(plain)}, word -> coalesce({glossary}[word], word))"
-    return f"sort_array(array_except({translated}, array({literals(map(_plain, FILLER_WORDS))})))"
+@dataclass(frozen=True)
+class Wording:
+    """SQL for the words of titles. The ``glossary`` is a head start; it may be empty."""
 
+    glossary: Mapping[str, str] = field(default_factory=GLOSSARY.copy)
 
-def profession(text: str) -> str:
-    """The text's concepts without seniority."""
-    return f"array_except({concepts(text)}, array({literals(SENIORITY_WORDS)}))"
+    def concepts(self, text: str) -> str:
+        """The sorted set of the text's meaningful words. For matching, not for display."""
+        unaccented = rf"regexp_replace(lower({text}), r'\p{{M}}', '')"
+        plain = f"translate({unaccented}, '{_CONFUSABLE}', '{_READ_AS}')"
+        words = f"regexp_extract_all({plain}, {_WORD}, 0)"
+        if self.glossary:
+            glossary = f"map({literals(map(_plain, chain.from_iterable(self.glossary.items())))})"
+            words = f"transform({words}, word -> coalesce({glossary}[word], word))"
+        return f"sort_array(array_except({words}, array({literals(map(_plain, FILLER_WORDS))})))"
 
+    def profession(self, text: str) -> str:
+        """The text's concepts without seniority."""
+        return f"array_except({self.concepts(text)}, array({literals(SENIORITY_WORDS)}))"
 
-def headline(title: str) -> str:
-    """The first part of a title that names a profession. Punctuation or "in" ends a part."""
-    parts = rf"split({title}, r'(?iu)[(),;:\t]|\. | [-–—] | (в|in) ')"
-    return f"trim(coalesce(get(filter({parts}, part -> size({profession('part')}) > 0), 0), ''))"
+    def specialties(self, title: str) -> str:
+        """The concepts that the title lists in brackets."""
+        return self.concepts(rf"array_join(regexp_extract_all({title}, r'\(([^()]*)\)'), ' ')")
 
 
-def specialties(title: str) -> str:
-    """The concepts that the title lists in brackets."""
-    return concepts(rf"array_join(regexp_extract_all({title}, r'\(([^()]*)\)'), ' ')")
+def outside_brackets(title: str) -> str:
+    """The title without what it lists in brackets."""
+    return rf"trim(regexp_replace({title}, r' ?\([^()]*\)', ''))"
+
+
+def without_place(title: str) -> str:
+    """The title without the parts that begin with "in" or "team", in either language."""
+    return rf"regexp_replace({title}, r'(?iu) (в|in|команда) [^,;]*', '')"
+
+
+def is_russian(word: str) -> str:
+    """Whether a concept has a Cyrillic letter."""
+    return rf"{word} RLIKE r'\p{{IsCyrillic}}'"

@@ -1,9 +1,13 @@
 """Families of job titles, found without the stored labels or the keyword rules.
 
-Titles are first reduced to professions, which unites translations and grades. A profession is then
-described by its own words and by the specialties that adverts list beside it, and joins the most
-similar of the commoner professions. Neither alone is enough: a system analyst shares a word with a
-data analyst and the specialties with a tester, and is neither.
+A title's words outside brackets, without seniority, name its profession. Misspellings and
+translations, both learned from the titles, make equal professions meet. Two rules then join them:
+
+* A profession joins a commoner one whose words it has all of: "heavy truck driver" is a "truck
+  driver". One word attracts only if it is rare enough to outweigh the others, so that a bare
+  "engineer" does not swallow all engineers.
+* A Russian and an English profession join if adverts list nearly the same specialties in brackets
+  for them, and for no other so alike.
 """
 
 from __future__ import annotations
@@ -12,53 +16,66 @@ from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
 from hirevault.functions.text import BLANKS, folded
-from hirevault.functions.wording import headline, profession, specialties
+from hirevault.functions.wording import Wording, is_russian, outside_brackets, without_place
+from hirevault.matching.lexicon import learn_lexicon, mutual_best, with_meanings
 from hirevault.operators.components import with_groups
 from hirevault.operators.joins import lookup
+from hirevault.operators.similarity import similar_pairs
 from hirevault.session import checkpoint
 
-# Words are compared by their beginnings, so that "science" meets "scientist".
-STEM_LENGTH = 5
-# The words' part of the similarity; the specialties have the rest.
-WORD_WEIGHT = 0.7
-# Just reached, on words alone, by a two-word profession with a third word added.
-MIN_SIMILARITY = 0.56
+# A specialty is typical of a profession if this share of its mentions of specialties name it.
+MIN_SPECIALTY_SHARE = 0.03
+MIN_TYPICAL_SPECIALTIES = 2
+MIN_SPECIALTY_OVERLAP = 0.7
+# How much a word that only says where the job is ("in the risk team") counts beside the others.
+PLACE_WORD_WEIGHT = 0.2
 
 
-def find_families(
-    vacancies: DataFrame, anchors: int = 1000, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
-    """One row per title with its family, named after its commonest headline.
+def find_families(vacancies: DataFrame, wording: Wording = Wording()) -> DataFrame:
+    """One row per title with its family, named after the commonest title outside brackets.
 
-    The ``anchors`` commonest professions can attract others; one that none attracts is a family of
-    its own. A high ``family_untyped_share`` marks a profession that the keyword rules do not know.
+    A high ``family_untyped_share`` marks a profession that the keyword rules do not know.
     """
     titles = checkpoint(
         vacancies.groupBy(*named(title=folded("vacancy_name", BLANKS)))
-        .agg(*named(vacancies="count(*)", untyped="count_if(type IS NULL)"))
+        .agg(*named(uses="count(*)", untyped="count_if(type IS NULL)"))
         .where("title <> ''")
-        .select("*", *named(headline=headline("title"), specialties=specialties("title")))
-        .selectExpr("*", f"{profession('headline')} AS words")
-        .selectExpr("*", "xxhash64(words) AS profession")
+        .selectExpr("*", f"{outside_brackets('title')} AS headline")
+        .selectExpr(
+            "*",
+            f"{wording.profession('headline')} AS words",
+            f"{wording.profession(without_place('headline'))} AS own_words",
+            f"{wording.specialties('title')} AS specialties",
+        )
+        .selectExpr("* EXCEPT (own_words)", "array_except(words, own_words) AS place_words")
+    )
+    understood = with_meanings(titles, learn_lexicon(titles, wording))
+    titles = checkpoint(understood.selectExpr("*", "xxhash64(words) AS profession"))
+    professions = checkpoint(
+        titles.groupBy("profession", "words").agg(
+            *named(size="sum(uses)", place_words="max(place_words)")
+        )
     )
-    professions = titles.groupBy("profession").agg(*named(size="sum(vacancies)"))
-    edges = _closest_anchors(_profiles(titles), professions, anchors, min_similarity)
-    members = lookup(titles, with_groups(professions, "profession", edges), ["profession"])
+    broader = checkpoint(_broader_professions(professions))
+    roots = professions.join(broader.selectExpr("a AS profession"), "profession", "left_anti")
+    edges = broader.union(_alike_across_languages(titles, roots))
+    groups = with_groups(professions.select("profession"), "profession", edges)
+    members = lookup(titles, groups, ["profession"])
     families = (
         members.groupBy("group_id", "headline")
-        .agg(*named(vacancies="sum(vacancies)", untyped="sum(untyped)"))
+        .agg(*named(uses="sum(uses)", untyped="sum(untyped)"))
         .groupBy("group_id")
         .agg(
             *named(
-                family="min(struct(-vacancies, headline)).headline",
-                family_vacancies="sum(vacancies)",
-                family_untyped_share="sum(untyped) / sum(vacancies)",
+                family="min(struct(-uses, headline)).headline",
+                family_vacancies="sum(uses)",
+                family_untyped_share="sum(untyped) / sum(uses)",
             )
         )
     )
     return lookup(members, families, ["group_id"]).selectExpr(
         "title",
-        "vacancies",
+        "uses AS vacancies",
         "group_id AS family_id",
         "family",
         "family_vacancies",
@@ -66,43 +83,65 @@ def find_families(
     )
 
 
-def _profiles(titles: DataFrame) -> DataFrame:
-    """Sparse vectors, a row per feature, whose dot product is the similarity of two professions."""
-    stems = f"array_distinct(transform(words, word -> left(word, {STEM_LENGTH})))"
-    share = "uses / sum(uses) OVER (PARTITION BY profession, is_word)"
-    both_kinds = f"stack(2, true, {stems}, false, specialties) AS (is_word, features)"
-    return checkpoint(
-        titles.selectExpr("*", both_kinds)
-        .selectExpr("*", "explode(features) AS feature")
-        # Hashing the specialties bounds the rows of a profession, however many it has.
-        .groupBy(
-            "profession",
-            "is_word",
-            *named(feature="IF(is_word, xxhash64(feature), pmod(xxhash64(feature), 4096))"),
-        )
-        .agg(*named(uses="sum(vacancies)"))
-        .selectExpr(
-            "profession",
-            "feature",
-            f"sqrt(IF(is_word, {WORD_WEIGHT}, 1 - {WORD_WEIGHT}) * {share}) AS weight",
-        )
+def _broader_professions(professions: DataFrame) -> DataFrame:
+    """Edges to the commonest profession that each contains. That is filed under its rarest words."""
+    held = professions.selectExpr("*", "explode(words) AS word")
+    spread = held.groupBy("word").agg(*named(holders="count(*)"))
+    rarity = f"ln(1 + {professions.count()} / holders)"
+    weight = f"{rarity} * IF(array_contains(place_words, word), {PLACE_WORD_WEIGHT}, 1)"
+    ranked = checkpoint(
+        lookup(held, spread, ["word"])
+        .groupBy("profession", "size")
+        .agg(*named(parts=f"sort_array(collect_list(struct(holders, word, {weight} AS weight)))"))
+        .selectExpr("profession", "size", "parts.word AS words", "parts.weight AS weights")
     )
-
-
-def _closest_anchors(
-    profiles: DataFrame, professions: DataFrame, anchors: int, min_similarity: float
-) -> DataFrame:
-    commonest = professions.orderBy(["size", "profession"], ascending=False).limit(anchors)
-    anchor_profiles = profiles.join(commonest, "profession").selectExpr(
-        "feature", "struct(size, profession) AS anchor", "weight AS anchor_weight"
+    filed = ranked.selectExpr(
+        "words[0] AS first",
+        "coalesce(get(words, 1), words[0]) AS second",
+        "struct(size, -size(words) AS brevity, profession, words) AS broader",
+    )
+    outweighs = "2.000001 * weights[place] >= aggregate(weights, 0D, (a, b) -> a + b)"
+    seeking = (
+        ranked.selectExpr("*", "posexplode(words) AS (place, first)")
+        .selectExpr("*", "explode(slice(words, place + 1, size(words))) AS second")
+        .where(f"first <> second OR {outweighs}")
+        .select("profession", "first", "second")
     )
     return (
-        lookup(profiles, anchor_profiles, ["feature"])
-        .groupBy("profession", "anchor")
-        .agg(*named(similarity="CAST(sum(weight * anchor_weight) AS DECIMAL(9, 6))"))
-        .where(f"similarity >= {min_similarity}")
-        .join(professions, "profession")
-        .where("anchor > struct(size, profession)")
+        lookup(seeking, filed, ["first", "second"])
+        .where("broader.profession <> profession")
+        .join(ranked, "profession")
+        .where("broader.size >= size AND size(array_except(broader.words, words)) = 0")
         .groupBy(*named(a="profession"))
-        .agg(*named(b="max(struct(similarity, anchor)).anchor.profession"))
+        .agg(*named(b="max(broader).profession"))
+    )
+
+
+def _alike_across_languages(titles: DataFrame, professions: DataFrame) -> DataFrame:
+    mentions = checkpoint(
+        titles.selectExpr("profession", "explode(specialties) AS specialty", "uses")
+        .groupBy("profession", "specialty")
+        .agg(*named(uses="sum(uses)"))
+    )
+    totals = mentions.groupBy("profession").agg(*named(total="sum(uses)"))
+    language = f"exists(words, word -> {is_russian('word')}) AS russian"
+    profiles = (
+        lookup(mentions, totals, ["profession"])
+        .where(f"uses >= {MIN_SPECIALTY_SHARE} * total")
+        .groupBy("profession")
+        .agg(*named(typical="sort_array(collect_list(specialty))"))
+        .where(f"size(typical) >= {MIN_TYPICAL_SPECIALTIES}")
+        .join(professions.where("size(words) > 0").selectExpr("profession", language), "profession")
+    )
+    # Specialties that several professions of a language have in common tell none of them apart.
+    telling = (
+        profiles.groupBy("russian", "typical")
+        .agg(*named(owner="struct(russian, max(profession) AS profession)", owners="count(*)"))
+        .where("owners = 1")
+    )
+    scores = (
+        similar_pairs(telling, "owner", "typical", MIN_SPECIALTY_OVERLAP)
+        .where("owner_a.russian <> owner_b.russian")
+        .selectExpr("owner_a.profession AS a", "owner_b.profession AS b", "similarity AS score")
     )
+    return mutual_best(scores, "a", "b").select("a", "b")

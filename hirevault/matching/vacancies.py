@@ -6,10 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from hirevault.functions.expressions import literals, named, struct_of
+from hirevault.functions.expressions import literals, named
 from hirevault.functions.pay import states_pay
-from hirevault.functions.wording import SENIORITY_WORDS, concepts
+from hirevault.functions.wording import SENIORITY_WORDS, Wording
+from hirevault.matching.lexicon import learn_lexicon, with_meanings
 from hirevault.operators.components import with_groups
+from hirevault.operators.frames import greatest_row
 from hirevault.operators.joins import lookup
 from hirevault.operators.sessions import session_slots, slot_of
 from hirevault.session import checkpoint
@@ -17,69 +19,91 @@ from hirevault.session import checkpoint
 MAX_GAP = timedelta(days=30)
 # A bare profession such as "data engineer" has up to this many concepts.
 GENERIC_TITLE_CONCEPTS = 2
+# The share of a title's weight, by rarity, that must remain when one word is left out.
+MIN_TITLE_SIMILARITY = 0.6
 
+_SENIORITIES = f"array({literals(SENIORITY_WORDS)})"
+_IS_DETAILED = f"size(array_except(words, {_SENIORITIES})) > {GENERIC_TITLE_CONCEPTS}"
 
-def same_job_groups(snapshots: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+
+def same_job_groups(
+    snapshots: DataFrame, max_gap: timedelta = MAX_GAP, wording: Wording = Wording()
+) -> DataFrame:
     """One row per vacancy id with its group; count ``is_first`` rows to count each job once.
 
-    Two vacancies match if their titles say the same, they share region and experience band, and
-    they first appeared within ``max_gap`` of each other. That suffices within one employer. Across
-    employers, as with agencies and hidden employers, they must also state the very same pay, and
-    the advert must be distinctive: more than a bare profession, and seen in no other region.
+    Two vacancies match if any titles that they have borne say the same, they share region and
+    experience band, and they appeared within ``max_gap`` of each other. Titles are compared through
+    the misspellings and translations that all titles teach, and one may have a minor word more.
+
+    That suffices within one employer. Across employers, as with agencies and hidden employers, they
+    must also state the very same pay, and the advert must be distinctive: more than a bare
+    profession, and seen in no other region.
     """
-    adverts = checkpoint(_latest_adverts(snapshots))
-    usable = adverts.where("size(wording) > 0 AND start IS NOT NULL")
-    by_employer = _fingerprints(usable.where("employer_id IS NOT NULL"), "employer_id")
-    by_pay = _fingerprints(_distinctive(usable), "pay")
+    pay = "concat_ws('|', greatest(salary_from, 0), greatest(salary_to, 0), upper(salary_currency))"
+    form = named(title="vacancy_name", pay=f"IF({states_pay()}, {pay}, NULL)")
+    adverts = checkpoint(
+        snapshots.dropna(subset=["vacancy_name", "published_at"])
+        .groupBy("id", "employer_id", "area_id", "experience_id", *form)
+        .agg(*named(start="min(published_at)"))
+    )
+    read = lookup(adverts, _readings(adverts, wording), ["title"])
+    by_employer = _fingerprints(read.where("employer_id IS NOT NULL"), "employer_id")
+    by_pay = _fingerprints(_distinctive(read), "pay")
     edges = _close_in_time(checkpoint(by_employer.unionByName(by_pay)), max_gap)
-    groups = with_groups(adverts.select("id", "vacancy_name", "employer_id"), "id", edges)
+    latest = greatest_row(snapshots, ["id"], ["published_at", "vacancy_name", "employer_id"])
+    groups = with_groups(latest.drop("published_at"), "id", edges)
     return groups.selectExpr("*", "id = group_id AS is_first")
 
 
-def _latest_adverts(snapshots: DataFrame) -> DataFrame:
-    """Only the latest form counts, or a retitled vacancy would tie two different jobs together."""
-    form = ["vacancy_name", "employer_id", "area_id", "experience_id"]
-    latest = struct_of(["published_at", *form, "salary_from", "salary_to", "salary_currency"])
-    pay = "concat_ws('|', greatest(salary_from, 0), greatest(salary_to, 0), upper(salary_currency))"
-    return (
-        snapshots.groupBy("id")
-        .agg(*named(start="min(published_at)", latest=f"max({latest})"))
-        .selectExpr("id", "start", "latest.*")
-        .selectExpr(
-            "id",
-            "start",
-            *form,
-            f"{concepts('vacancy_name')} AS wording",
-            f"IF({states_pay()}, {pay}, NULL) AS pay",
-        )
+def _readings(adverts: DataFrame, wording: Wording) -> DataFrame:
+    """Each title's ``words``: all of them (``is_whole``), and without each one that is minor."""
+    counted = adverts.groupBy("title").agg(*named(uses="count(*)"))
+    titles = checkpoint(counted.selectExpr("*", f"{wording.concepts('title')} AS words"))
+    titles = checkpoint(with_meanings(titles, learn_lexicon(titles, wording)).where("size(words) > 0"))
+    held = titles.selectExpr("title", "explode(words) AS word")
+    rarity = held.groupBy("word").agg(*named(weight=f"ln(1 + {titles.count()} / count(*))"))
+    shortened = (
+        lookup(held, rarity, ["word"])
+        .groupBy("title")
+        .agg(*named(parts="sort_array(collect_list(struct(word, weight)))", total="sum(weight)"))
+        .selectExpr("title", "total", "parts.word AS words", "inline(parts)")
+        .where(f"weight <= (1 - {MIN_TITLE_SIMILARITY}) * total")
+        .where(f"NOT array_contains({_SENIORITIES}, word)")
+        .selectExpr("title", "array_remove(words, word) AS words", "false AS is_whole")
+    )
+    readings = titles.selectExpr("title", "words", "true AS is_whole")
+    return readings.union(shortened.where(_IS_DETAILED)).selectExpr(
+        "title", "xxhash64(words) AS reading", "is_whole", f"{_IS_DETAILED} AS is_detailed"
     )
 
 
 def _distinctive(adverts: DataFrame) -> DataFrame:
-    detail = f"size(array_except(wording, array({literals(SENIORITY_WORDS)})))"
-    detailed = adverts.where(
-        f"pay IS NOT NULL AND area_id IS NOT NULL AND {detail} > {GENERIC_TITLE_CONCEPTS}"
-    )
+    detailed = adverts.where("pay IS NOT NULL AND area_id IS NOT NULL AND is_detailed")
     going_rates = (
-        detailed.groupBy("wording", "pay")
+        detailed.groupBy("reading", "pay")
         .agg(*named(widespread="min(area_id) < max(area_id)"))
         .where("widespread")
     )
-    return lookup(detailed, going_rates, ["wording", "pay"], "left").where("widespread IS NULL")
+    return lookup(detailed, going_rates, ["reading", "pay"], "left_anti")
 
 
 def _fingerprints(adverts: DataFrame, evidence: str) -> DataFrame:
-    digest = f"unhex(sha2(to_json(struct(wording, area_id, experience_id, {evidence})), 256))"
-    return adverts.selectExpr("id", "start", f"{digest} AS fingerprint")
+    digest = f"unhex(sha2(to_json(struct(reading, area_id, experience_id, {evidence})), 256))"
+    return adverts.selectExpr("id", "start", "is_whole", f"{digest} AS fingerprint")
 
 
 def _close_in_time(prints: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Edges from each vacancy to the smallest id in its fingerprint's session."""
+    """Edges from each vacancy to the smallest id in its fingerprint's session.
+
+    That id must have the reading as its whole title: two titles that each have a word of their own
+    are different jobs.
+    """
     session = "OVER (PARTITION BY fingerprint, session_start)"
+    ids = {"whole": "min(IF(is_whole, id, NULL))", "low": "min(id)", "high": "max(id)"}
     shared_slots = (
-        session_slots(prints, ["fingerprint"], "start", max_gap, low="min(id)", high="max(id)")
-        .selectExpr("fingerprint", "slot", "high", f"min(low) {session} AS b")
-        .where("b < high")
+        session_slots(prints, ["fingerprint"], "start", max_gap, **ids)
+        .selectExpr("fingerprint", "slot", "low", "high", f"min(whole) {session} AS b")
+        .where("low < b OR b < high")
     )
     slotted = prints.selectExpr("id AS a", "fingerprint", f"{slot_of('start', max_gap)} AS slot")
     return lookup(slotted, shared_slots, ["fingerprint", "slot"])

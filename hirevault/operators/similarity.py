@@ -1,10 +1,12 @@
 """An exact join of sets on Jaccard similarity that compares only likely pairs.
 
-Tokens are ordered from rare to common. Two sets that must overlap in ``t`` tokens share ``k``
-among the first ``size - t + k`` of each, so only sets with an equal ``k``-subset of those rare
-tokens are compared. For long sets the subsets would be too many: their tokens are hashed into
-``m`` classes, and of ``m * (k - 1) + 1`` shared tokens some ``k`` must lie in one class (Wang et
-al., "Local Similarity Search for Unstructured Text", 2016). No qualifying pair is lost.
+Tokens are ordered from rare to common. Two sets that must overlap in ``t`` tokens have their first
+``k`` shared ones among the first ``size - t + k`` of each, so only sets with an equal ``k``-subset
+of those rare tokens, a signature, are compared (Xiao et al., "Efficient similarity joins for near
+duplicate detection", 2008). As ``t`` depends on both sizes, a signature's holders are grouped by size
+and by how many tokens follow it, and two groups meet only if they can still reach their ``t``. Sets
+that share a long boilerplate but differ too much elsewhere are thus never paired. No qualifying pair
+is lost.
 """
 
 from __future__ import annotations
@@ -15,11 +17,14 @@ from hirevault.functions.expressions import named
 from hirevault.operators.joins import lookup
 from hirevault.session import checkpoint
 
-SIGNATURE_TOKENS = 4
+# The largest sets whose signatures have three tokens, and two. Longer ones would have too many.
+MAX_SIZE_FOR_TRIPLES = 40
+MAX_SIZE_FOR_PAIRS = 128
 # A signature held by more sets than this is compared in tiles, by several tasks.
 TILE_SIZE = 500
 
 _HOLDER = ("set_id", "size", "larger")
+_GROUP = ("signature", "size", "reach")
 
 
 def similar_pairs(
@@ -31,17 +36,15 @@ def similar_pairs(
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.5 and 1")
-    share = f"{threshold:.6f}"
     sets = checkpoint(sets.selectExpr("monotonically_increasing_id() AS set_id", key, tokens))
-    signatures = checkpoint(_signatures(_rarest_first(sets, tokens), share))
-    pairs = _candidates(signatures, share, tile_size)
+    pairs = candidate_pairs(sets, tokens, threshold, tile_size)
     for side in "ab":
         described = sets.toDF(f"set_id_{side}", f"{key}_{side}", f"tokens_{side}")
         pairs = pairs.join(described, f"set_id_{side}")
     return (
         pairs.selectExpr("*", "size(array_intersect(tokens_a, tokens_b)) AS shared")
         .selectExpr("*", "size(tokens_a) + size(tokens_b) - shared AS either")
-        .where(f"shared >= {share} * either")
+        .where(f"shared >= {threshold:.6f} * either")
         .selectExpr(
             f"least({key}_a, {key}_b) AS {key}_a",
             f"greatest({key}_a, {key}_b) AS {key}_b",
@@ -50,6 +53,36 @@ def similar_pairs(
     )
 
 
+def candidate_pairs(
+    sets: DataFrame, tokens: str, threshold: float, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The ``set_id`` of a smaller set ``a`` and a larger set ``b`` that may reach the threshold."""
+    share = f"{threshold:.6f}"
+    signatures = checkpoint(_signatures(_rarest_first(sets, tokens), share))
+    several = signatures.groupBy("signature").agg(*named(several="min(set_id) < max(set_id)"))
+    holders = checkpoint(lookup(signatures, several.where("several"), ["signature"], "left_semi"))
+    larger = holders.where("larger")
+    groups = larger.groupBy(*_GROUP).agg(*named(tiles=f"ceil(count(*) / {tile_size})"))
+    smaller = holders.where("NOT larger").selectExpr(
+        "signature", "set_id AS set_id_a", "size AS size_a", "reach AS reach_a"
+    )
+    can_reach = f"least(reach_a, reach) * (1 + {share}) >= {share} * (size_a + size)"
+    seeking = (
+        lookup(smaller, groups, ["signature"])
+        .where(f"size_a <= size AND {can_reach}")
+        .selectExpr(*_GROUP, "set_id_a", "size_a", "explode(sequence(0L, tiles - 1)) AS tile")
+    )
+    tiled = lookup(larger, groups, _GROUP).selectExpr(
+        *_GROUP, "set_id AS set_id_b", "pmod(xxhash64(set_id), tiles) AS tile"
+    )
+    return (
+        lookup(seeking, tiled, [*_GROUP, "tile"], rows_per_salt=100 * tile_size)
+        .where("size_a < size OR set_id_a < set_id_b")
+        .select("set_id_a", "set_id_b")
+        .distinct()
+    )
+
+
 def _rarest_first(sets: DataFrame, tokens: str) -> DataFrame:
     held = sets.selectExpr("set_id", f"explode({tokens}) AS token")
     frequencies = held.groupBy("token").agg(*named(sets="count(*)"))
@@ -61,66 +94,29 @@ def _signatures(ordered: DataFrame, share: str) -> DataFrame:
     """Each set's signatures as the ``larger`` of a pair and as the smaller.
 
     The smaller set must share more of its tokens, so fewer and rarer ones sign for it. The larger
-    one decides the number of classes, so the smaller signs for each number that it may meet.
+    one decides the ``width`` of a signature, so the smaller signs in each width that it may meet.
+    ``reach`` is the greatest overlap that is possible if a signature holds the first shared tokens.
     """
 
-    def class_bits(size: str) -> str:
-        return f"length(bin(({size} - ceil({share} * {size})) DIV 4)) - 1"
+    def width(size: str) -> str:
+        return f"1 + int({size} <= {MAX_SIZE_FOR_PAIRS}) + int({size} <= {MAX_SIZE_FOR_TRIPLES})"
 
     largest_partner = f"IF(larger, size, floor(size / {share}))"
     overlap = f"IF(larger, ceil({share} * size), ceil(2 * {share} * size / (1 + {share})))"
-    prefix_size = f"int(size - {overlap}) + shiftleft({SIGNATURE_TOKENS - 1}, bits) + 1"
     # Fillers that all sets share let even the smallest have a signature.
-    prefix = f"slice(concat(codes, sequence(1L, {SIGNATURE_TOKENS - 1}L)), 1, {prefix_size})"
-    possible_bits = f"sequence({class_bits('size')}, {class_bits(largest_partner)})"
+    prefix = f"slice(concat(codes, array(1L, 2L)), 1, int(size - {overlap}) + width)"
     partial = (
         ordered.selectExpr("*", "size(codes) AS size", "explode(array(false, true)) AS larger")
-        .selectExpr("*", f"explode({possible_bits}) AS bits")
-        .selectExpr("*", "explode(sequence(0, shiftleft(1, bits) - 1)) AS class")
-        .selectExpr(
-            *_HOLDER,
-            "bigint(bits) AS signature",
-            f"filter({prefix}, code -> pmod(code, shiftleft(1, bits)) = class) AS rest",
-        )
+        .selectExpr("*", f"explode(sequence({width(largest_partner)}, {width('size')})) AS width")
+        .selectExpr(*_HOLDER, "width", "0L AS signature", "size AS reach", f"{prefix} AS rest")
     )
-    for _ in range(SIGNATURE_TOKENS):
-        partial = partial.selectExpr("*", "posexplode_outer(rest) AS (position, code)").selectExpr(
+    for taken in range(3):
+        choices = f"posexplode(IF(width > {taken}, rest, array(0L))) AS (skipped, code)"
+        partial = partial.selectExpr("*", choices).selectExpr(
             *_HOLDER,
-            "IF(code IS NULL, NULL, xxhash64(signature, code)) AS signature",
-            "slice(rest, position + 2, size(rest)) AS rest",
-        )
-    return partial.where("signature IS NOT NULL").drop("rest")
-
-
-def _candidates(signatures: DataFrame, share: str, tile_size: int) -> DataFrame:
-    """Pairs of a smaller set ``a`` and a larger set ``b`` with a signature in common."""
-    shared = (
-        signatures.groupBy("signature")
-        .agg(
-            *named(
-                tiles_a=f"ceil(count_if(NOT larger) / {tile_size})",
-                tiles_b=f"ceil(count_if(larger) / {tile_size})",
-                several="min(set_id) < max(set_id)",
-            )
-        )
-        .where("several AND tiles_a > 0 AND tiles_b > 0")
-    )
-    holders = lookup(signatures, shared, ["signature"])
-
-    def tiled(role: str, own: str, other: str) -> DataFrame:
-        return holders.where(role).selectExpr(
-            "signature",
-            f"pmod(xxhash64(set_id), tiles_{own}) AS tile_{own}",
-            f"explode(sequence(0L, tiles_{other} - 1)) AS tile_{other}",
-            f"set_id AS set_id_{own}",
-            f"size AS size_{own}",
+            "width",
+            "xxhash64(signature, code) AS signature",
+            "reach - skipped AS reach",
+            "slice(rest, skipped + 2, size(rest)) AS rest",
         )
-
-    return (
-        tiled("NOT larger", "a", "b")
-        .join(tiled("larger", "b", "a"), ["signature", "tile_a", "tile_b"])
-        .where("size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)")
-        .where(f"size_a >= {share} * size_b")
-        .select("set_id_a", "set_id_b")
-        .distinct()
-    )
+    return partial.drop("width", "rest")

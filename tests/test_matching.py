@@ -1,8 +1,11 @@
 """Grouping reworded vacancies and discovering title families."""
 
 from collections import defaultdict
+from itertools import combinations
+from random import Random
 
 from hirevault.functions.titles import TYPE_KEYWORDS
+from hirevault.functions.wording import Wording
 from hirevault.matching import queries
 from hirevault.matching.titles import find_families
 from hirevault.matching.vacancies import same_job_groups
@@ -72,3 +75,65 @@ def test_families_recover_the_known_types_and_reveal_others(spark, medium_export
     biggest = sorted(distinct.collect(), reverse=True)[:4]
     assert {row.family for row in biggest[:3]} == set(map(str.lower, TYPE_KEYWORDS))
     assert biggest[3].family_untyped_share > 0.95
+
+
+def pairs_within(groups):
+    members = defaultdict(list)
+    for member, group in sorted(groups):
+        members[group].append(member)
+    return {pair for own in members.values() for pair in combinations(own, 2)}
+
+
+def assert_precise_and_complete(found, planted):
+    found, planted = pairs_within(found), pairs_within(planted)
+    assert len(found & planted) >= 0.98 * len(found)
+    assert len(found & planted) >= 0.95 * len(planted)
+
+
+def made_up_word(random, letters="bdfghklmnstuvz"):
+    return "".join(random.choices(letters, k=9))
+
+
+def test_planted_copies_are_found_without_a_glossary(spark):
+    random, adverts, planted = Random(1), [], []
+    trades = [(made_up_word(random), made_up_word(random, "бвгджзклмнп")) for _ in range(10)]
+    fields, tools = ([made_up_word(random) for _ in range(size)] for size in (11, 13))
+    for job in range(120):
+        (trade, in_russian), detail = trades[job % 10], f"{fields[job % 11]} ({tools[job % 13]})"
+        usual = {"employer_id": job % 5, "area_id": 1, "experience_id": "e", "salary_from": 100}
+        slip = random.randrange(len(trade))
+        copies = [
+            {"vacancy_name": f"{trade[:slip]}{trade[slip + 1 :]} {detail}"},
+            {"vacancy_name": f"{trade} {detail}, fulltime"},
+            {"vacancy_name": f"{detail} {trade}".upper(), "employer_id": 999},
+            {"vacancy_name": f"{in_russian} {detail}"},
+        ]
+        for form in [{"vacancy_name": f"{trade} {detail}"}, *random.sample(copies, 2)]:
+            adverts.append({**usual, **form, "id": len(adverts), "published_at": day(job % 9)})
+            planted.append((adverts[-1]["id"], job))
+    for pair in trades:
+        adverts.append({"id": len(adverts), "vacancy_name": " / ".join(pair), "published_at": day(0)})
+    groups = same_job_groups(snapshots(spark, *adverts), wording=Wording(glossary={}))
+    assert_precise_and_complete(rows_of(groups, "id", "group_id"), planted)
+
+
+def test_rare_and_unlisted_professions_form_families_beside_commoner_ones(spark):
+    families = [
+        ["truck driver", "truck driver", "heavy truck driver", "truck driver in the north depot"],
+        ["product manager"],
+        ["production manager"],
+        ["engineer"] * 2,
+        ["engineer, data platform"],
+        ["engineer, civil construction"],
+        ["c++ developer"],
+        ["c# developer"],
+        ["accountant"] * 4 + ["бухгалтер", "бухгалтер / accountant", "acountant"],
+        ["welder (tig, mig)", "сварщик (tig)", "сварщик (mig)"],
+    ]
+    random = Random(2)
+    families += [[f"{made_up_word(random)} {made_up_word(random)}"] * 6 for _ in range(1000)]
+    titles = [{"vacancy_name": title} for family in families for title in family]
+    vacancies = HandMadeVault(spark, sat_vacancy=titles).satellite(VACANCY)
+    found = rows_of(find_families(vacancies, Wording(glossary={})), "title", "family_id")
+    planted = {(title, n) for n, family in enumerate(families) for title in family}
+    assert pairs_within(found) == pairs_within(planted)

@@ -17,7 +17,7 @@ from hirevault.operators.numbering import number_rows, with_new_ids
 from hirevault.operators.quantiles import exact_percentiles
 from hirevault.operators.ranking import top_per_group
 from hirevault.operators.sessions import session_slots
-from hirevault.operators.similarity import similar_pairs
+from hirevault.operators.similarity import candidate_pairs, similar_pairs
 from hirevault.schema import BIGINT, TIME, optional
 from tests.support.builders import day
 from tests.support.compare import assert_same_rows, rows_of
@@ -124,3 +124,13 @@ def test_similar_pairs_equal_a_comparison_of_all_pairs(spark, threshold):
     assert len(expected) > 20
     found = similar_pairs(rows, "key", "tokens", threshold, tile_size=2)
     assert_same_rows(found.collect(), expected)
+
+
+def test_sets_with_a_long_boilerplate_are_not_all_compared(spark):
+    random = Random(5)
+    sets = [{*range(45), *random.sample(range(100, 5000), 6 + (n % 9 > 0))} for n in range(2000)]
+    sets += [own ^ {-1} for own in sets[:50]]
+    rows = table(spark, enumerate(map(list, sets)), set_id=BIGINT, tokens=ArrayType(BIGINT))
+    candidates = rows_of(candidate_pairs(rows, "tokens", 0.8))
+    assert {(n, 2000 + n) for n in range(50)} <= set(candidates)
+    assert len(candidates) < 2 * len(sets)
