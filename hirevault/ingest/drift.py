@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
+from hirevault.functions.json_text import outline
 from hirevault.ingest.pages import parse_responses
 
-# Both patterns consume every JSON string whole, so they never match inside one.
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_KEY_OR_QUOTES = rf'("{_CHARACTERS}"\s*:)|("){_CHARACTERS}(")'
-_KEY_OR_NUMBER_TAIL = rf'("{_CHARACTERS}")|(?<=[0-9])[-+.0-9eE]++'
-_MEMBERS = "'MAP<STRING, VARIANT>'"
+
+def _members(json: str) -> str:
+    """An object's keys, each with its value as text. Deeper levels are not taken apart."""
+    return f"map_entries(from_json({json}, 'MAP<STRING, STRING>'))"
 
 
 def _json_type(value: str) -> str:
-    return f"""CASE left(coalesce(to_json({value}), 'null'), 1)
-        WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+    """The type of a member of an outline, in which every string is empty."""
+    return f"""CASE left(coalesce({value}, 'null'), 1)
+        WHEN '' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
         WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
         ELSE 'number'
     END"""
@@ -30,16 +31,13 @@ def field_census(pages: DataFrame) -> DataFrame:
         .where("startswith(item, '{')")
     )
     # Without their values, most items look alike: only the distinct outlines are taken apart.
-    without_texts = f"regexp_replace(item, r'{_KEY_OR_QUOTES}', '$1$2$3')"
-    outline = f"regexp_replace({without_texts}, r'{_KEY_OR_NUMBER_TAIL}', '$1')"
     outlines = (
-        items.groupBy("run_at", *named(outline=outline))
+        items.groupBy("run_at", *named(outline=outline("item")))
         .agg(*named(items="count(*)"))
-        .selectExpr("*", f"explode(array(from_json(outline, {_MEMBERS}))) AS members")
-        .where("members IS NOT NULL")
+        .selectExpr("*", f"coalesce({_members('outline')}, array()) AS members")
     )
-    inner_members = f"map_entries(try_variant_get(member.value, '$', {_MEMBERS}))"
-    fields = f"""flatten(transform(map_entries(members), member -> concat(
+    inner_members = f"IF(startswith(member.value, '{{'), {_members('member.value')}, NULL)"
+    fields = f"""flatten(transform(members, member -> concat(
         array(named_struct('path', member.key, 'json_type', {_json_type("member.value")})),
         coalesce(transform({inner_members}, part -> named_struct(
             'path', concat(member.key, '.', part.key), 'json_type', {_json_type("part.value")}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
+from hirevault.functions.json_text import loses_types, with_types_kept, without_texts
 from hirevault.schema import QUARANTINE_SCHEMA, SNAPSHOT_SCHEMA
 
 # The search service hands out at most this many pages of this size.
@@ -33,6 +34,10 @@ ITEM_SCHEMA = """STRUCT<
 _ID = r"r'\A[0-9]{1,18}\z'"
 _TIME = r"r'\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)[+-]\d{4}\z'"
 _WALL_CLOCK = f"try_cast(regexp_extract(item.published_at, {_TIME}, 1) AS TIMESTAMP_NTZ)"
+_PAGES_TOKEN = f"get_json_object({without_texts('body')}, '$.pages')"
+_HUGE_PAGES = f"""CASE regexp_replace({_PAGES_TOKEN}, '[0-9]+', '9')
+    WHEN '9' THEN {2**63 - 1}L WHEN '-9' THEN {1 - 2**63}L
+END"""
 _ITEM_FAULT = f"""CASE
     WHEN item.id IS NULL OR item.id NOT RLIKE {_ID} THEN 'bad_id'
     WHEN item.employer.id NOT RLIKE {_ID} THEN 'bad_employer_id'
@@ -51,7 +56,7 @@ def parse_responses(pages: DataFrame) -> DataFrame:
 
     Spark's parser ignores whatever follows the first JSON value. The body is therefore read as
     the first element of an array that ends in a mark: the mark is reached, in second place, only
-    if the body is exactly one value.
+    if the body is exactly one value. A page count beyond bigint is clamped to it.
     """
     marked = """concat('[', body, ',{"end_mark":', octet_length(body), '}]')"""
     shape = f"ARRAY<STRUCT<{RESPONSE_FIELDS}, end_mark: INT>>"
@@ -62,11 +67,17 @@ def parse_responses(pages: DataFrame) -> DataFrame:
     responses = parsed.selectExpr(
         "* EXCEPT (parsed)", f"IF({whole}, get(parsed, 0), NULL) AS response"
     )
-    return responses.selectExpr(
+    shape = f"'STRUCT<{RESPONSE_FIELDS}>', {STRICT_JSON}"
+    typed_items = f"from_json({with_types_kept('body')}, {shape}).items"
+    read = responses.selectExpr(
+        "*",
+        f"IF(response IS NULL, NULL, coalesce(response.pages, {_HUGE_PAGES})) AS declared_pages",
+        f"IF(size(response.items) > 0 AND {loses_types('body')}, {typed_items}, response.items)"
+        " AS items",
+    )
+    return read.selectExpr(
         "* EXCEPT (response)",
-        "response.pages AS declared_pages",
-        "response.items",
-        "CASE WHEN response IS NULL THEN 'not_json' WHEN response.pages IS NULL THEN 'no_pages' END"
+        "CASE WHEN response IS NULL THEN 'not_json' WHEN declared_pages IS NULL THEN 'no_pages' END"
         " AS page_fault",
     )
 

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hirevault.functions.expressions import named
 from hirevault.functions.titles import TYPE_KEYWORDS, contains_any
@@ -18,6 +17,7 @@ from hirevault.ingest.pages import (
     expected_pages,
     parse_responses,
 )
+from hirevault.operators.joins import lookup
 from hirevault.operators.ranking import top_per_group
 from hirevault.operators.sessions import slot_of
 
@@ -70,8 +70,7 @@ def _newest_hours(hits: DataFrame, search: list[str], limit: int) -> DataFrame:
         .groupBy(*search)
         .agg(*named(found="sum(hits)", last_hour="min(IF(needed, hour, NULL))"))
     )
-    # One row per daily run and search, whatever the number of vacancies.
-    return hits.join(F.broadcast(cutoffs), search).where("hour >= last_hour")
+    return lookup(hits, cutoffs, search).where("hour >= last_hour")
 
 
 def overlap_of_searches(pages: DataFrame) -> DataFrame:

@@ -15,17 +15,21 @@ from hirevault.sources.folders import run_name
 from hirevault.sources.warehouse import Warehouse
 
 
-def stage_run(warehouse: Warehouse, run_at: datetime, pages: DataFrame) -> None:
+def stage_run(
+    warehouse: Warehouse, run_at: datetime, pages: DataFrame, boolean_archived: bool = False
+) -> None:
     """Parse one run's pages once, and replace that run's snapshot and quarantine rows."""
-    with cached(examine_pages(pages)) as examined:
+    with cached(examine_pages(pages, boolean_archived)) as examined:
         warehouse.quarantine.append(rejected_rows(examined), label=run_name(run_at))
         warehouse.snapshots.append(staged_rows(examined), label=run_name(run_at))
 
 
-def stage_runs(warehouse: Warehouse, pages_by_run: Mapping[datetime, DataFrame]) -> DataFrame:
+def stage_runs(
+    warehouse: Warehouse, pages_by_run: Mapping[datetime, DataFrame], boolean_archived: bool = False
+) -> DataFrame:
     """Stage several runs side by side and read their snapshots back."""
     run_concurrently(
         warehouse.spark,
-        [partial(stage_run, warehouse, run_at, pages) for run_at, pages in pages_by_run.items()],
+        [partial(stage_run, warehouse, *run, boolean_archived) for run in pages_by_run.items()],
     )
     return warehouse.snapshots.read_labelled({run_name(run_at) for run_at in pages_by_run})
