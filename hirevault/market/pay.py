@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hirevault.functions.expressions import named
+from hirevault.functions.expressions import named, struct_of
 from hirevault.functions.pay import offer_amount, states_pay
+from hirevault.functions.periods import week_start
 from hirevault.operators.joins import lookup
 from hirevault.operators.quantiles import exact_percentiles
+from hirevault.operators.satellites import with_labels
 from hirevault.schema import EMPLOYER, EXPERIENCE, SALARY, VACANCY
 from hirevault.session import checkpoint
 from hirevault.sources.vault import Vault
@@ -38,6 +40,33 @@ def pay_benchmarks(vault: Vault) -> DataFrame:
     )
 
 
+def weekly_index(snapshots: DataFrame) -> DataFrame:
+    """Offered pay per type and week, like for like, where 100 is the usual level.
+
+    Each offer is compared with the median of all weeks in its cell of type, grade, region, currency
+    and tax basis, so a shift between cells is no pay change. The index is the geometric mean of these
+    ratios, without the outliers that are more than tenfold off.
+    """
+    cell = struct_of(["type", "grade", "area_id", "salary_currency", "is_gross"])
+    stated = with_labels(snapshots.where(f"published_at IS NOT NULL AND {states_pay()}"))
+    offer = named(week_start=week_start("published_at"), cell=cell, amount=offer_amount())
+    offers = checkpoint(stated.select("id", *offer).distinct())
+    bases = exact_percentiles(offers, ["cell"], "amount", {"base": 0.5})
+    is_outlier = f"amount > {OUTLIER_FACTOR} * base OR base > {OUTLIER_FACTOR} * amount"
+    log_ratio = f"IF({is_outlier}, NULL, ln(double(amount) / double(base)))"
+    return (
+        lookup(offers, bases, ["cell"])
+        .groupBy("cell.type", "week_start")
+        .agg(
+            *named(
+                offers="count(*)",
+                outliers=f"count_if({is_outlier})",
+                pay_index=f"100 * exp(avg({log_ratio}))",
+            )
+        )
+    )
+
+
 def accreditation_gap(vault: Vault) -> DataFrame:
     """Mean offers of accredited and other employers for the same type, grade and currency."""
     accreditation = (

@@ -29,6 +29,11 @@ def offer_percentiles(spark: SparkSession, export_folder: str) -> DataFrame:
     return pay.pay_benchmarks(Export(spark, export_folder))
 
 
+def weekly_pay_index(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Offered pay per vacancy type and week, adjusted for grade, region and currency."""
+    return pay.weekly_index(Export(spark, export_folder).snapshots())
+
+
 def accreditation_pay_gap(spark: SparkSession, export_folder: str) -> DataFrame:
     """What accredited employers offer compared with the others."""
     return pay.accreditation_gap(Export(spark, export_folder))
