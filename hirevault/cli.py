@@ -12,17 +12,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from hirevault.functions.periods import LIVE_DAYS
 from hirevault.functions.titles import TYPE_KEYWORDS
 from hirevault.marts import pay_marts
 from hirevault.marts.cells import MartRules
-from hirevault.marts.sql_functions import register_mart_functions
+from hirevault.marts.sql_functions import publish_catalog, register_mart_functions
 from hirevault.operators.batches import LoadRules
 from hirevault.plans.backfill import backfill
 from hirevault.plans.control import mark_first_load_done
 from hirevault.plans.daily import catch_up, run_daily
 from hirevault.plans.repair import rekey_salary_hub, repair_duplicates
+from hirevault.plans.replay import replay
+from hirevault.plans.retention import retire_vacancies
+from hirevault.quality.reconciliation import count_outcomes, reconcile
 from hirevault.quality.vault import audit_constraints
-from hirevault.schema import CORE_TABLES, SNAPSHOT_SCHEMA, VACANCY
+from hirevault.schema import SNAPSHOT_SCHEMA, VACANCY
 from hirevault.session import build_session
 from hirevault.sources.export import Export
 from hirevault.sources.landing import Landing
@@ -64,6 +68,22 @@ def load_snapshots(warehouse: Warehouse, options: argparse.Namespace) -> None:
     backfill(warehouse, snapshots, _load_rules(options))
 
 
+def replay_runs(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Correct the loaded runs from all their pages, late ones too."""
+    replay(Landing(warehouse.spark, options.landing), warehouse, _load_rules(options))
+
+
+def retire(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Move expired vacancies and their links to a cold vault."""
+    cold = Warehouse(warehouse.spark, options.cold)
+    retire_vacancies(warehouse, cold, options.as_of, options.min_age_days)
+
+
+def reconcile_stage(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Count the staged rows by how the vault holds them."""
+    _deliver(count_outcomes(reconcile(warehouse.stage.read(), warehouse)), options)
+
+
 def mart(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Report vacancy counts and pay by type, region or employer."""
     rules = MartRules(
@@ -79,13 +99,19 @@ def mart(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run a query over the core tables and the mart functions."""
-    for table in CORE_TABLES:
-        warehouse.read(table).createOrReplaceTempView(table)
-    register_mart_functions(warehouse)
+    """Run a query over the core tables, stage_vacancy, proc_settings and the mart functions."""
+    now = warehouse.snapshot()
+    for (layer, name), table in now.declared_tables().items():
+        table.read().createOrReplaceTempView(name if layer == "core" else f"{layer}_{name}")
+    register_mart_functions(now)
     _deliver(warehouse.spark.sql(options.query), options)
 
 
+def publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Give tables and marts lasting names in the session's catalog."""
+    publish_catalog(warehouse, prefix=options.prefix)
+
+
 def audit(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Check the vault's constraints, and fail if one is broken."""
     broken = audit_constraints(warehouse).where("NOT passed").collect()
@@ -114,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--match-source", action="store_true", help="keep sources' keys apart")
     loading.add_argument("--null-safe", action="store_true", help="null against '' is a change")
     loading.add_argument("--keep-stamps", action="store_true", help="never move an end stamp")
+    loading.add_argument("--boolean-archived", action="store_true", help="JSON true is archived")
     reporting = argparse.ArgumentParser(add_help=False)
     reporting.add_argument("--output", help="new folder for all rows; default: show the first")
     reporting.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
@@ -135,6 +162,12 @@ def build_parser() -> argparse.ArgumentParser:
     daily_parser.add_argument("--run-at", type=datetime.fromisoformat, help="the run to load")
     add("stream", stream, loading).add_argument("--landing", required=True)
     add("backfill", load_snapshots, loading).add_argument("--snapshots", required=True)
+    add("replay", replay_runs, loading).add_argument("--landing", required=True)
+    retire_parser = add("retire", retire)
+    retire_parser.add_argument("--cold", required=True, help="the cold vault's folder")
+    retire_parser.add_argument("--as-of", type=datetime.fromisoformat, required=True)
+    retire_parser.add_argument("--min-age-days", type=int, default=LIVE_DAYS + 1)
+    add("reconcile", reconcile_stage, reporting)
     mart_parser = add("mart", mart, reporting)
     mart_parser.add_argument("by", choices=("type", "region", "employer"))
     mart_parser.add_argument("--types", nargs="*", default=list(TYPE_KEYWORDS))
@@ -142,6 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     for flag in ("--true-midpoint", "--exclude-unpaid", "--current-only", "--legacy-layout"):
         mart_parser.add_argument(flag, action="store_true")
     add("sql", sql, reporting).add_argument("query")
+    add("publish", publish).add_argument("--prefix", default="", help="prefix of the databases")
     add("audit", audit)
     add("repair", repair).add_argument(
         "--rekey-salaries", action="store_true", help="first replace undelimited salary keys"
@@ -158,14 +192,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("hirevault").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(), options.warehouse)
     # Missing tables read as empty, so a mistyped folder would give empty reports and clean audits.
-    if options.command in (mart, sql, audit, repair) and not warehouse.core(VACANCY.hub).exists():
+    needs_vault = options.command not in (init, daily, stream, load_snapshots, obsolete)
+    if needs_vault and not warehouse.core(VACANCY.hub).exists():
         parser.error(f"there is no vault in {options.warehouse}")
     return options.command(warehouse, options) or 0
 
 
 def _load_rules(options: argparse.Namespace) -> LoadRules:
     return LoadRules(
-        options.source, options.match_source, options.null_safe, restamp=not options.keep_stamps
+        options.source,
+        options.match_source,
+        options.null_safe,
+        restamp=not options.keep_stamps,
+        boolean_archived=options.boolean_archived,
     )
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hirevault.functions.expressions import literal, named
+from hirevault.functions.expressions import literal
 from hirevault.functions.pay import mart_pay, offer_amount, states_pay
 from hirevault.schema import AREA, EMPLOYER, EXPERIENCE, SALARY, VACANCY, Entity
 from hirevault.sources.vault import Vault
@@ -32,6 +32,7 @@ EXPERIENCE_ROLES = {
     "high_exp": "Более 6 лет",
 }
 EVERYONE = "all"
+ANY_TYPE = "type IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -72,93 +73,92 @@ class MartRules:
         pay = f"coalesce({offer_amount()}, 0)" if self.true_midpoint else mart_pay()
         return f"IF({states_pay()}, {pay}, NULL)" if self.exclude_unpaid else pay
 
-    @property
-    def name_order(self) -> list[str]:
-        collated = [f"collate(name, {literal(self.collation)})"] if self.collation else []
-        return ["name IS NULL", *collated, "name"]
-
-    def links(self, vault: Vault, entity: Entity) -> DataFrame:
-        """The links that count."""
-        links = vault.link(entity)
-        return links.where("date_to IS NULL") if self.current_only else links
-
-
-def pay_per_vacancy(vault: Vault, rules: MartRules = MartRules()) -> DataFrame:
-    """Each vacancy's salary links counted, and their pay summed up."""
-    offers = vault.satellite(SALARY).selectExpr("salary_id", "salary_from", f"{rules.pay} AS pay")
-    linked = rules.links(vault, SALARY).join(offers, "salary_id", "left")
-    return linked.groupBy("vacancy_id").agg(
-        *named(
-            salary_links="count(*)",
-            stated_links="count_if(salary_from <> 0)",
-            pays="count(pay)",
-            pay_sum="sum(pay)",
-            pay_min="min(double(pay))",
-            pay_max="max(double(pay))",
-        )
-    )
+    def name_order(self, name: str = "name") -> list[str]:
+        """The SQL expressions that mart rows are sorted by."""
+        collated = [f"collate({name}, {literal(self.collation)})"] if self.collation else []
+        return [f"{name} IS NULL", *collated, name]
 
 
 def mart_cells(
     vault: Vault,
     breakdown: Breakdown,
-    population: str = "type IS NOT NULL",
+    population: str = ANY_TYPE,
     rules: MartRules = MartRules(),
-    places: DataFrame | None = None,
+    **narrowed: DataFrame,
 ) -> DataFrame:
     """Totals per ``type``, row ``name`` and ``role`` for the vacancies that meet ``population``.
 
-    A vacancy has one type, so the cells of several types add up exactly. ``places`` narrows the
-    region or employer satellite to some of its rows.
+    A vacancy has one type, so the cells of several types add up exactly. ``narrowed`` gives some of
+    a core table's rows to use in its place.
+    """
+    vault = vault.snapshot()
+    entities = (breakdown.place, EXPERIENCE, SALARY)
+    names = [VACANCY.satellite, *(name for e in entities for name in (e.satellite, e.link))]
+    tables = {name: vault.read(name) for name in names if name not in narrowed} | narrowed
+    tables[VACANCY.satellite] = tables[VACANCY.satellite].where(population)
+    return vault.spark.sql(cells_sql(breakdown, rules), **tables)
+
+
+def cells_sql(breakdown: Breakdown, rules: MartRules, population: str = "true") -> str:
+    """The query behind ``mart_cells``, with each core table written ``{name}``.
+
+    Links are narrowed to the chosen vacancies before they are counted. If that takes a shuffle, it
+    is by vacancy, which then serves the counting and the joins as well.
     """
-    vacancies = vault.satellite(VACANCY).where(population)
-    if rules.current_only:
-        vacancies = vacancies.where("deleted_at IS NULL")
-    counted = (
-        vacancies.join(_places_per_vacancy(vault, breakdown, rules, places), "vacancy_id")
-        .join(_bands_per_vacancy(vault, rules), "vacancy_id")
-        .join(pay_per_vacancy(vault, rules), "vacancy_id", "left")
-    )
+
+    def linked(entity: Entity, how: str = "INNER") -> str:
+        links = f"{{{entity.link}}}"
+        if rules.current_only:
+            links = f"(SELECT * FROM {links} WHERE date_to IS NULL)"
+        return f"""{links} LEFT SEMI JOIN chosen USING (vacancy_id)
+            {how} JOIN {{{entity.satellite}}} AS target USING ({entity.surrogate})"""
+
+    live = "AND deleted_at IS NULL" if rules.current_only else ""
+    place_name = f"{breakdown.source}," if breakdown.source in breakdown.place.attribute_names else ""
+    bands = (f"count_if(experience_name = '{band}') AS {r}" for r, band in EXPERIENCE_ROLES.items())
     grades = " ".join(f"WHEN '{grade}' THEN '{role}'" for role, grade in GRADE_ROLES.items())
     roles = [
         f"'{EVERYONE}', experience_links",
         f"CASE grade {grades} END, experience_links",
         *(f"'{role}', {role}" for role in EXPERIENCE_ROLES),
     ]
-    has_role = "role IS NOT NULL AND role_links > 0 AND pays > 0 AND name IS NOT NULL"
-    per_role = counted.selectExpr(
-        "*",
-        f"{breakdown.source} AS name",
-        f"stack({len(roles)}, {', '.join(roles)}) AS (role, role_links)",
-    ).where(f"role = '{EVERYONE}' OR ({has_role})")
     cases_per_salary_link = "place_links * role_links * greatest(pays, 1)"
     cases_per_pay = "place_links * role_links * salary_links"
-    return per_role.groupBy("type", "name", "role").agg(
-        *named(
-            vacancies="count(*)",
-            open_cases=f"sum(IF(is_open, {cases_per_salary_link} * greatest(salary_links, 1), 0))",
-            stated_cases=f"sum({cases_per_salary_link} * stated_links)",
-            pay_cases=f"sum({cases_per_pay} * double(pays))",
-            pay_sum=f"sum({cases_per_pay} * pay_sum)",
-            pay_min="min(pay_min)",
-            pay_max="max(pay_max)",
+    return f"""
+        WITH chosen AS (
+            SELECT vacancy_id, type, grade, is_open FROM {{sat_vacancy}} WHERE {population} {live}
+        ), places AS (
+            SELECT vacancy_id, {place_name} count(*) AS place_links
+            FROM {linked(breakdown.place)}
+            GROUP BY ALL
+        ), bands AS (
+            SELECT vacancy_id, count(*) AS experience_links, {", ".join(bands)}
+            FROM {linked(EXPERIENCE)}
+            GROUP BY vacancy_id
+        ), offers AS (
+            SELECT vacancy_id, salary_from, IF(target.salary_id IS NULL, NULL, {rules.pay}) AS pay
+            FROM {linked(SALARY, "LEFT")}
+        ), pay_totals AS (
+            SELECT vacancy_id, count(*) AS salary_links, count_if(salary_from <> 0) AS stated_links,
+                count(pay) AS pays, sum(pay) AS pay_sum,
+                min(double(pay)) AS pay_min, max(double(pay)) AS pay_max
+            FROM offers
+            GROUP BY vacancy_id
+        ), per_role AS (
+            SELECT *, {breakdown.source} AS name,
+                stack({len(roles)}, {", ".join(roles)}) AS (role, role_links)
+            FROM chosen
+            JOIN places USING (vacancy_id)
+            JOIN bands USING (vacancy_id)
+            LEFT JOIN pay_totals USING (vacancy_id)
         )
-    )
-
-
-def _places_per_vacancy(
-    vault: Vault, breakdown: Breakdown, rules: MartRules, places: DataFrame | None
-) -> DataFrame:
-    entity = breakdown.place
-    places = vault.attributes(entity) if places is None else places
-    name = [breakdown.source] if breakdown.source in entity.attribute_names else []
-    linked = rules.links(vault, entity).join(places, entity.surrogate)
-    return linked.groupBy("vacancy_id", *name).agg(*named(place_links="count(*)"))
-
-
-def _bands_per_vacancy(vault: Vault, rules: MartRules) -> DataFrame:
-    bands = {
-        role: f"count_if(experience_name = '{band}')" for role, band in EXPERIENCE_ROLES.items()
-    }
-    linked = rules.links(vault, EXPERIENCE).join(vault.attributes(EXPERIENCE), "experience_id")
-    return linked.groupBy("vacancy_id").agg(*named(experience_links="count(*)", **bands))
+        SELECT type, name, role, count(*) AS vacancies,
+            sum(IF(is_open, {cases_per_salary_link} * greatest(salary_links, 1), 0)) AS open_cases,
+            sum({cases_per_salary_link} * stated_links) AS stated_cases,
+            sum({cases_per_pay} * double(pays)) AS pay_cases,
+            sum({cases_per_pay} * pay_sum) AS pay_sum,
+            min(pay_min) AS pay_min, max(pay_max) AS pay_max
+        FROM per_role
+        WHERE role = '{EVERYONE}'
+            OR (role IS NOT NULL AND role_links > 0 AND pays > 0 AND name IS NOT NULL)
+        GROUP BY type, name, role"""

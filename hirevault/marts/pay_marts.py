@@ -87,9 +87,9 @@ def mart_from_cells(
     """Pool the cells' types into mart rows, sorted by name and numbered from 1 by ``id``."""
     rows = _roles_per_name(cells)
     if breakdown.grows:
-        rows = number_rows(rows, "id", [F.expr(sql) for sql in rules.name_order])
+        rows = number_rows(rows, "id", [F.expr(sql) for sql in rules.name_order()])
     else:
-        position = f"row_number() OVER (ORDER BY {', '.join(rules.name_order)})"
+        position = f"row_number() OVER (ORDER BY {', '.join(rules.name_order())})"
         rows = rows.selectExpr(f"bigint({position}) AS id", "*").orderBy("id")
     return rows.selectExpr("id", *mart_columns(breakdown))
 

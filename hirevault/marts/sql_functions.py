@@ -1,43 +1,104 @@
-"""The pay marts as SQL table functions.
+"""The warehouse for SQL users: the pay marts as table functions, and the tables by name.
 
-After ``register_mart_functions``::
+After ``register_mart_functions``, in that session::
 
     SELECT * FROM get_vacancies()
     SELECT * FROM get_vacancies_by_region(array('Data Engineer'))
+
+After ``publish_catalog``, in every session that shares the catalog (Spark finds a table function
+only in the current database)::
+
+    USE mart
     SELECT * FROM get_vacancies_by_employer(array('Data Analyst', 'Data Scientist'))
+    SELECT count(*) FROM core.hub_vacancy
+
+The functions read views, so defining them computes nothing. Every load points the views anew.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirevault.functions.expressions import literal
 from hirevault.functions.titles import TYPE_KEYWORDS
-from hirevault.marts.cells import BY_EMPLOYER, BY_REGION, BY_TYPE, Breakdown, MartRules, mart_cells
+from hirevault.marts.cells import (
+    ANY_TYPE,
+    BY_EMPLOYER,
+    BY_REGION,
+    BY_TYPE,
+    Breakdown,
+    MartRules,
+    cells_sql,
+    mart_cells,
+)
 from hirevault.marts.pay_marts import KNOWN_TYPES, ROLE_MAP, ROLE_TOTALS, mart_columns
-from hirevault.operators.numbering import sorted_blocks
-from hirevault.session import checkpoint, run_concurrently
+from hirevault.session import run_concurrently
+from hirevault.sources.folders import qualified
 from hirevault.sources.vault import Vault
+from hirevault.sources.warehouse import DECLARED_TABLES, LAYERS, Warehouse
+
+# Employer rows are numbered in this many ranges of names, each by a task of its own.
+NAME_RANGES = 256
+
+
+class _Function(NamedTuple):
+    signature: str
+    breakdown: Breakdown
+    population: str = "array_contains(types, type)"
+
+    @property
+    def view(self) -> str:
+        return f"cells_by_{self.breakdown.column}"
+
 
-_LISTED_TYPES = "array_contains(types, type)"
 _FUNCTIONS = (
-    ("get_vacancies()", BY_TYPE, KNOWN_TYPES),
-    ("get_vacancies_by_region(types ARRAY<STRING>)", BY_REGION, _LISTED_TYPES),
-    ("get_vacancies_by_employer(types ARRAY<STRING>)", BY_EMPLOYER, _LISTED_TYPES),
+    _Function("get_vacancies()", BY_TYPE, KNOWN_TYPES),
+    _Function("get_vacancies_by_region(types ARRAY<STRING>)", BY_REGION),
+    _Function("get_vacancies_by_employer(types ARRAY<STRING>)", BY_EMPLOYER),
 )
+_BOUNDS_VIEW = "employer_name_bounds"
+# The names that come first by hash are a fair sample, and the same one in every attempt.
+_BOUNDS = f"""SELECT collect_list(name) AS bounds FROM (
+    SELECT DISTINCT employer_name AS name FROM {{sat_employer}} WHERE employer_name IS NOT NULL
+    ORDER BY xxhash64(name), name LIMIT {NAME_RANGES - 1})"""
 
 
 def register_mart_functions(vault: Vault, rules: MartRules = MartRules()) -> None:
-    """Define the three functions in the vault's session, over the vault as it is now.
+    """Define the three functions in the vault's session. They follow loads into this vault object."""
+    spark = vault.spark
+
+    def point(function: _Function) -> None:
+        mart_cells(vault, function.breakdown, rules=rules).createOrReplaceTempView(function.view)
+        if function.breakdown.grows:
+            employers = vault.satellite(function.breakdown.place)
+            spark.sql(_BOUNDS, sat_employer=employers).createOrReplaceTempView(_BOUNDS_VIEW)
+
+    def define(function: _Function) -> None:
+        point(function)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {_definition(function, rules)}")
+        vault.follow(function.view, partial(point, function))
+
+    run_concurrently(spark, [partial(define, function) for function in _FUNCTIONS])
 
-    The vault is reduced to its cells once, so a call reads only those. Register again after a load.
+
+def publish_catalog(warehouse: Warehouse, rules: MartRules = MartRules(), prefix: str = "") -> None:
+    """Give the 16 declared tables and the three marts lasting names, ``<prefix><layer>.<name>``.
+
+    The names last as long as the catalog does: with a metastore, beyond this application.
     """
-    run_concurrently(
-        vault.spark, [partial(_register, vault, rules, *function) for function in _FUNCTIONS]
-    )
+    spark, mart = warehouse.spark, f"{prefix}mart."
+    warehouse.create_tables()
+    for layer in LAYERS:
+        location = literal(qualified(spark, f"{warehouse.root}/_catalog/{layer}"))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {location}")
+    tables = {f"{prefix}{layer}.{name}": f"FROM {{{name}}} SELECT *" for layer, name in DECLARED_TABLES}
+    cells = {mart + each.view: cells_sql(each.breakdown, rules, ANY_TYPE) for each in _FUNCTIONS}
+    warehouse.create_views(tables | cells | {mart + _BOUNDS_VIEW: _BOUNDS})
+    definitions = [f"CREATE OR REPLACE FUNCTION {_definition(f, rules, mart)}" for f in _FUNCTIONS]
+    run_concurrently(spark, [partial(spark.sql, definition) for definition in definitions])
 
 
 def standard_reports(spark: SparkSession) -> DataFrame:
@@ -54,37 +115,35 @@ def standard_reports(spark: SparkSession) -> DataFrame:
     return spark.sql(reports).withColumnRenamed(BY_TYPE.column, "name")
 
 
-def _register(
-    vault: Vault, rules: MartRules, signature: str, breakdown: Breakdown, population: str
-) -> None:
-    cells, view = mart_cells(vault, breakdown, rules=rules), f"mart_cells_by_{breakdown.column}"
-    order = ", ".join(rules.name_order)
-    if breakdown.grows:
-        # Names are numbered within sorted blocks, each starting after the names of earlier ones.
-        cells = sorted_blocks(cells, [F.expr(sql) for sql in rules.name_order])
-        position = f"earlier + row_number() OVER (PARTITION BY _block ORDER BY {order})"
-        offsets = """JOIN (
-            SELECT _block, sum(names) OVER (ORDER BY _block) - names AS earlier
-            FROM (SELECT _block, count(*) AS names FROM per_name GROUP BY _block)
-        ) USING (_block)"""
+def _definition(function: _Function, rules: MartRules, database: str = "") -> str:
+    order = ", ".join(rules.name_order())
+    if function.breakdown.grows:
+        key, bound = (f"({', '.join(rules.name_order(name))})" for name in ("name", "bound"))
+        # Both readers of "ranged" use the same columns, so Spark computes it once.
+        numbered = f"""ranged AS (
+            SELECT name, roles, size(filter(bounds, bound -> {bound} <= {key})) AS part
+            FROM (SELECT *, (SELECT * FROM {database}{_BOUNDS_VIEW}) AS bounds FROM per_name)
+            DISTRIBUTE BY part
+        ), offsets AS (
+            SELECT part, sum(names) OVER (ORDER BY part) - names AS earlier
+            FROM (SELECT part, count_if(name IS NULL OR size(roles) > 0) AS names
+                  FROM ranged GROUP BY part)
+        ), numbered AS (
+            SELECT /*+ BROADCAST(offsets) */
+                earlier + row_number() OVER (PARTITION BY part ORDER BY {order}) AS id, name, roles
+            FROM ranged JOIN offsets USING (part)
+        )"""
     else:
-        # A closed list of names fits into a single block.
-        cells = checkpoint(cells.selectExpr("*", "0 AS _block"))
-        position, offsets = f"bigint(row_number() OVER (PARTITION BY _block ORDER BY {order}))", ""
-    cells.createOrReplaceTempView(view)
-    vault.spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN
+        numbered = f"""numbered AS (
+            SELECT bigint(row_number() OVER (ORDER BY {order})) AS id, * FROM per_name
+        )"""
+    return f"""{database}{function.signature} RETURNS TABLE RETURN
         WITH per_role AS (
-            SELECT _block, name, role, {ROLE_TOTALS} AS totals
-            FROM (SELECT * FROM {view} DISTRIBUTE BY _block)
-            WHERE {population}
-            GROUP BY _block, name, role
+            SELECT name, role, {ROLE_TOTALS} AS totals
+            FROM (SELECT * FROM {database}{function.view} DISTRIBUTE BY name)
+            WHERE {function.population}
+            GROUP BY name, role
         ), per_name AS (
-            SELECT _block, name, {ROLE_MAP} AS roles FROM per_role GROUP BY _block, name
-        )
-        SELECT {position} AS id, {", ".join(mart_columns(breakdown))}
-        FROM per_name {offsets}
-        ORDER BY id
-        """
-    )
+            SELECT name, {ROLE_MAP} AS roles FROM per_role GROUP BY name
+        ), {numbered}
+        SELECT id, {", ".join(mart_columns(function.breakdown))} FROM numbered ORDER BY id"""

@@ -13,6 +13,7 @@ from hirevault.functions.expressions import literal
 from hirevault.marts.cells import BY_EMPLOYER, mart_cells
 from hirevault.marts.pay_marts import STATISTICS, of_types, unnumbered_mart
 from hirevault.operators.frames import union_all
+from hirevault.operators.joins import broadcast_if_small, lookup
 from hirevault.schema import (
     BIGINT,
     DOUBLE,
@@ -24,7 +25,6 @@ from hirevault.schema import (
     optional,
     required,
 )
-from hirevault.session import checkpoint
 from hirevault.sources.warehouse import Warehouse
 
 _MART_SCHEMA = StructType(
@@ -32,6 +32,7 @@ _MART_SCHEMA = StructType(
     + required(**{name: BIGINT if "cnt" in name else DOUBLE for name in STATISTICS})
 )
 _NAMES_SCHEMA = StructType(required(employer_id=BIGINT) + optional(employer_name=TEXT))
+_IS_STALE = "employer_name <=> stale_name"
 
 
 class StoredEmployerMart:
@@ -52,43 +53,41 @@ class StoredEmployerMart:
         return self._rows.read()
 
     def build(self) -> None:
-        """Compute and store every row."""
-        employers = self._warehouse.attributes(EMPLOYER)
-        self._rows.replace(self._rows_for(employers))
-        self._names.replace(employers)
+        """Compute and store every row. A repair or a retention run calls for this, not a refresh."""
+        cells = mart_cells(self._warehouse, BY_EMPLOYER, self._population)
+        self._rows.replace(unnumbered_mart(cells, BY_EMPLOYER))
+        self._names.replace(self._warehouse.attributes(EMPLOYER))
 
     def refresh(self, since: datetime) -> None:
-        """Recompute only the names that the loads from ``since`` on may have changed."""
-        stale = checkpoint(self.stale_names(since))
-        is_stale = F.expr("employer_name <=> stale_name")
-        employers = self._warehouse.attributes(EMPLOYER)
-        fresh = self._rows_for(employers.join(stale, is_stale, "left_semi"))
+        """Recompute only the names that the loads from ``since`` on may have changed.
+
+        The vault is scanned, but only the rows of these names' vacancies are shuffled.
+        """
+        vault = self._warehouse
+        stale, is_stale = broadcast_if_small(self.stale_names(since)), F.expr(_IS_STALE)
+        employers = vault.attributes(EMPLOYER)
+        affected = broadcast_if_small(employers.join(stale, is_stale, "left_semi"))
+        hired = vault.link(EMPLOYER).join(affected, "employer_id", "left_semi")
+        vacancies = _having(vault.satellite(VACANCY).where(self._population), hired, "vacancy_id")
+        chosen = broadcast_if_small(vacancies.select("vacancy_id", "type", "grade", "is_open"))
+        cells = mart_cells(vault, BY_EMPLOYER, sat_vacancy=chosen, sat_employer=affected)
+        fresh = unnumbered_mart(cells, BY_EMPLOYER)
         self._rows.replace(self.read().join(stale, is_stale, "left_anti").unionByName(fresh))
         self._names.replace(employers)
 
     def stale_names(self, since: datetime) -> DataFrame:
         """Each old and new ``stale_name`` of employers that were renamed or otherwise touched."""
-        before = self._names.read().selectExpr("employer_id", "array(employer_name) AS old")
-        now = self._warehouse.satellite(EMPLOYER).selectExpr(
-            "employer_id", "array(employer_name) AS new"
-        )
-        touched = (
-            self._warehouse.link(EMPLOYER)
-            .join(self._touched_vacancies(since), "vacancy_id", "left_semi")
-            .selectExpr("employer_id", "true AS touched")
-            .distinct()
-        )
-        return (
-            before.join(now, "employer_id", "full_outer")
-            .join(touched, "employer_id", "left")
-            .where("touched OR NOT old <=> new")
-            .selectExpr("explode(concat(coalesce(old, new), coalesce(new, old))) AS stale_name")
-            .distinct()
+        employers = self._warehouse.satellite(EMPLOYER)
+        hiring = _having(self._warehouse.link(EMPLOYER), self._touched_vacancies(since), "vacancy_id")
+        touched = union_all(
+            rows.select("employer_id") for rows in (hiring, employers.where(_written(since)))
         )
+        names = self._names.read().unionByName(employers.select(*_NAMES_SCHEMA.names))
+        stale = _having(names, touched, "employer_id").selectExpr("employer_name AS stale_name")
+        return stale.distinct()
 
     def _touched_vacancies(self, since: datetime) -> DataFrame:
-        vault, moment = self._warehouse, literal(since)
-        written = f"load_date >= {moment} OR updated_at >= {moment}"
+        vault, moment, written = self._warehouse, literal(since), _written(since)
         redescribed = [
             vault.link(entity).join(
                 vault.satellite(entity).where(written), entity.surrogate, "left_semi"
@@ -99,6 +98,10 @@ class StoredEmployerMart:
         causes = [vault.satellite(VACANCY).where(written), relinked, *redescribed]
         return union_all(rows.select("vacancy_id") for rows in causes)
 
-    def _rows_for(self, employers: DataFrame) -> DataFrame:
-        cells = mart_cells(self._warehouse, BY_EMPLOYER, self._population, places=employers)
-        return unnumbered_mart(cells, BY_EMPLOYER)
+
+def _written(since: datetime) -> str:
+    return f"load_date >= {literal(since)} OR updated_at >= {literal(since)}"
+
+
+def _having(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    return lookup(rows, keyed.select(key).distinct(), [key], "left_semi")

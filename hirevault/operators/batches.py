@@ -8,13 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from hirevault.functions.expressions import literal
+from hirevault.functions.expressions import literal, named
 from hirevault.operators.runs import of_runs
-from hirevault.schema import FLAG, optional
+from hirevault.schema import FLAG, STAGE_SCHEMA, optional
 
-# What a load did to a row: added it, overwrote its attributes, or stamped its end in the last run.
-CHANGE_MARKS = optional(_inserted=FLAG, _updated=FLAG, _ended=FLAG)
-MARKED_AS_NEW = ("true AS _inserted", "false AS _updated", "false AS _ended")
+# What a load did to a row: added it, overwrote its attributes, or stamped its end in the last run;
+# and whether the batches showed it at all.
+CHANGE_MARKS = optional(_inserted=FLAG, _updated=FLAG, _ended=FLAG, _shown=FLAG)
+MARKED_AS_NEW = ("true AS _inserted", "false AS _updated", "false AS _ended", "true AS _shown")
 
 # Bounds the per-key lists of runs that a pass builds.
 MAX_RUNS_PER_PASS = 128
@@ -25,15 +26,17 @@ class LoadRules:
     """How stage rows enter the vault. The defaults are what existing vaults were built with.
 
     source: the ``record_source`` of new rows; only its satellite rows are ever overwritten.
-    match_source: keep this source's keys apart from equal keys of other sources.
+    match_source: keep this source's keys apart from other sources', and leave their rows alone.
     null_safe: also treat null against '', false or 1900-01-01 as a change of attributes.
     restamp: move ``deleted_at`` and ``date_to`` forward in every run, not only in the first.
+    boolean_archived: read the JSON boolean true as archived too, and not only the string "true".
     """
 
     source: str = "board"
     match_source: bool = False
     null_safe: bool = False
     restamp: bool = True
+    boolean_archived: bool = False
 
     def own_rows(self, hub: DataFrame) -> DataFrame:
         """The hub rows that this source's business keys can stand for."""
@@ -65,6 +68,15 @@ class Batches:
     def last_run(self) -> datetime:
         return self.runs[-1]
 
+    def digests(self) -> dict[datetime, str]:
+        """For each run, a fingerprint of its rows that does not depend on their order."""
+        columns = [name for name in STAGE_SCHEMA.names if name in self.rows.columns]
+        values = ", ".join(f"{name} IS NULL, {name}" for name in columns)
+        sums = self.rows.groupBy("run_at").agg(
+            *named(digest=f"string(sum(CAST(xxhash64({values}) AS DECIMAL(28, 0))))")
+        )
+        return dict.fromkeys(self.runs, "") | dict(sums.collect())
+
     def only(self, runs: Sequence[datetime]) -> Batches:
         """The same batches narrowed to some of their runs."""
         if list(runs) == list(self.runs):

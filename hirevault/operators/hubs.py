@@ -10,8 +10,8 @@ from hirevault.operators.numbering import number_rows, with_new_ids
 from hirevault.schema import VACANCY, Entity
 
 
-def unseen_keys(snapshots: DataFrame, hub: DataFrame, entity: Entity) -> DataFrame:
-    """Each staged ``external_id`` that the hub lacks, with its first run as ``load_date``.
+def staged_keys(snapshots: DataFrame, entity: Entity) -> DataFrame:
+    """Each staged ``external_id``, with its first run as ``load_date``.
 
     A hidden employer, region or band has no key. A vacancy without an id is a fault instead: its
     null key is kept so that the load's validation stops at it.
@@ -19,8 +19,12 @@ def unseen_keys(snapshots: DataFrame, hub: DataFrame, entity: Entity) -> DataFra
     keyed = snapshots.selectExpr(f"{entity.business_key} AS external_id", "run_at")
     if entity is not VACANCY:
         keyed = keyed.where("external_id IS NOT NULL")
-    keys = keyed.groupBy("external_id").agg(*named(load_date="min(run_at)"))
-    return keys.join(hub, "external_id", "left_anti")
+    return keyed.groupBy("external_id").agg(*named(load_date="min(run_at)"))
+
+
+def unseen_keys(snapshots: DataFrame, hub: DataFrame, entity: Entity) -> DataFrame:
+    """The staged keys that the hub lacks."""
+    return staged_keys(snapshots, entity).join(hub, "external_id", "left_anti")
 
 
 def new_hub_rows(batches: Batches, entity: Entity, hub: DataFrame, highest_id: int) -> DataFrame:

@@ -13,7 +13,6 @@ from hirevault.operators.batches import Batches
 from hirevault.operators.frames import repeat_rows
 from hirevault.operators.numbering import with_new_ids
 from hirevault.schema import VACANCY, Entity
-from hirevault.session import checkpoint
 
 
 def staged_pairs(
@@ -46,30 +45,15 @@ def staged_pairs(
     return resolved.drop("vacancy_key", "target_key", "run_at")
 
 
-def merge_link(
-    batches: Batches,
-    entity: Entity,
-    vacancy_hub: DataFrame,
-    target_hub: DataFrame,
-    stored: DataFrame,
-    highest_id: int,
-) -> tuple[DataFrame, DataFrame]:
-    """The stored links and the new ones after the batches, with change marks.
-
-    One full outer join could give both, but Spark can neither split a hot key in such a join nor
-    spill its rows, and a pair may have any number of links.
-    """
-    pairs = checkpoint(staged_pairs(batches, entity, vacancy_hub, target_hub))
-    kept = close_absent_links(batches, entity, pairs, stored, vacancy_hub)
-    return kept, new_links(batches, entity, pairs, stored, highest_id)
-
-
 def new_links(
-    batches: Batches, entity: Entity, pairs: DataFrame, stored: DataFrame, highest_id: int
+    batches: Batches, entity: Entity, pairs: DataFrame, shown: DataFrame, highest_id: int
 ) -> DataFrame:
-    """Links for the pairs that have none, open or closed: one per stage row of their first run."""
+    """Links for the pairs that have none, open or closed: one per stage row of their first run.
+
+    ``shown`` needs to hold only the stored links of these pairs, not the whole table.
+    """
     pair = ["vacancy_id", entity.surrogate]
-    unlinked = pairs.join(stored.selectExpr(*pair).distinct(), pair, "left_anti")
+    unlinked = pairs.join(shown.selectExpr(*pair).distinct(), pair, "left_anti")
     links = repeat_rows(unlinked, "copies", "copy_no")
     return with_new_ids(links, "link_id", [*pair, "copy_no"], highest_id).selectExpr(
         "link_id",
@@ -79,6 +63,7 @@ def new_links(
         "true AS _inserted",
         "false AS _updated",
         f"last_absent <=> {literal(batches.last_run)} AS _ended",
+        "true AS _shown",
     )
 
 
@@ -102,4 +87,5 @@ def close_absent_links(
         "false AS _inserted",
         "false AS _updated",
         f"{closed_at} <=> {last_run} AS _ended",
+        "first_run IS NOT NULL AS _shown",
     )

@@ -11,12 +11,12 @@ from pyspark.sql.types import StructField
 from hirevault.functions.expressions import literal, literals, named, struct_of
 from hirevault.functions.periods import is_expired
 from hirevault.functions.titles import vacancy_grade, vacancy_type
-from hirevault.operators.batches import MARKED_AS_NEW, Batches
+from hirevault.operators.batches import MARKED_AS_NEW, Batches, LoadRules
 from hirevault.operators.frames import greatest_row
-from hirevault.schema import FLAG, SALARY, STAGE_SCHEMA, TEXT, TIME, VACANCY, Entity
+from hirevault.schema import AMOUNT, FLAG, SALARY, STAGE_SCHEMA, TEXT, TIME, VACANCY, Entity
 
 # What the change test reads a null as, by type.
-NULL_STAND_INS = {TEXT: "", FLAG: False, TIME: datetime(1900, 1, 1)}
+NULL_STAND_INS = {TEXT: "", FLAG: False, AMOUNT: 0, TIME: datetime(1900, 1, 1)}
 
 
 def staged_attributes(entity: Entity) -> list[StructField]:
@@ -52,44 +52,47 @@ def winning_versions(stage: DataFrame, entity: Entity, per: Sequence[str] = ())
     return with_labels(winners) if entity is VACANCY else winners
 
 
-def merge_satellite(
-    batches: Batches, entity: Entity, hub: DataFrame, stored: DataFrame
+def offered_versions(batches: Batches, entity: Entity, hub: DataFrame) -> DataFrame:
+    """Per surrogate that the batches show, its ``offers``: one version for each run, in order."""
+    offered = _offers_by_key(batches, entity).join(batches.rules.own_rows(hub), "external_id")
+    return offered.selectExpr(entity.surrogate, "offers")
+
+
+def update_satellite(
+    batches: Batches, entity: Entity, offered: DataFrame, stored: DataFrame
 ) -> DataFrame:
-    """The whole satellite after the batches, with change marks.
+    """The stored rows after the batches, with change marks.
 
     However many runs there are, the satellite is joined once: each row meets the versions that
     the runs offer for its key, and takes them in turn.
     """
-    rules, key = batches.rules, entity.surrogate
-    source = literal(rules.source)
-    offered = _offers_by_key(batches, entity).join(rules.own_rows(hub), "external_id")
-    rows = stored.selectExpr("*", f"{struct_of(entity.attribute_names)} AS version").join(
-        offered.selectExpr(key, "offers"), key, "full_outer"
-    )
-    before = _state("coalesce(version, offers[0].version)", "updated_at", "deleted_at")
-    after = f"aggregate(offers, {before}, (state, offer) -> {_take_offer(entity, rules.null_safe)})"
-    writable = f"offers IS NOT NULL AND (version IS NULL OR record_source = {source})"
-    merged = rows.selectExpr("*", f"IF({writable}, {after}, {before}) AS state").selectExpr(
-        key,
-        f"IF(version IS NULL, {source}, record_source) AS record_source",
-        "IF(version IS NULL, offers[0].run_at, load_date) AS load_date",
-        "state.version.*",
-        "IF(version IS NULL, offers[0].run_at, created_at) AS created_at",
-        "state.updated_at",
-        "state.deleted_at",
-        "version IS NULL AS _inserted",
-        "version IS NOT NULL AND state.changed AS _updated",
+    rows = stored.selectExpr("*", f"{struct_of(entity.attribute_names)} AS version")
+    return _after_offers(batches, entity, rows.join(offered, entity.surrogate, "left"), False)
+
+
+def new_satellite_rows(
+    batches: Batches, entity: Entity, offered: DataFrame, shown: DataFrame
+) -> DataFrame:
+    """Rows for the offered surrogates that ``shown``, the stored rows among them, lacks."""
+    rows = offered.join(shown, entity.surrogate, "left_anti").selectExpr(
+        "*",
+        f"{literal(batches.rules.source)} AS record_source",
+        "offers[0].run_at AS load_date",
+        "offers[0].version AS version",
+        "offers[0].run_at AS created_at",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS deleted_at",
     )
-    if entity is VACANCY:
-        return soft_delete_expired(merged, batches.last_run, rules.restamp)
-    return merged.selectExpr("*", "false AS _ended")
+    return _after_offers(batches, entity, rows, True)
 
 
-def soft_delete_expired(satellite: DataFrame, as_of: datetime, restamp: bool = True) -> DataFrame:
+def soft_delete_expired(satellite: DataFrame, as_of: datetime, rules: LoadRules) -> DataFrame:
     """Stamp ``deleted_at`` on expired vacancies and mark them. A stamp is never taken back."""
     due = is_expired("published_at", literal(as_of))
-    if not restamp:
+    if not rules.restamp:
         due += " AND deleted_at IS NULL"
+    if rules.match_source:
+        due += f" AND record_source = {literal(rules.source)}"
     return satellite.selectExpr(
         "* EXCEPT (deleted_at)",
         f"IF({due}, {literal(as_of)}, deleted_at) AS deleted_at",
@@ -129,6 +132,27 @@ def new_salary_rows(batches: Batches, hub: DataFrame, stored: DataFrame) -> Data
     )
 
 
+def _after_offers(batches: Batches, entity: Entity, rows: DataFrame, is_new: bool) -> DataFrame:
+    rules, before = batches.rules, _state("version", "updated_at", "deleted_at")
+    after = f"aggregate(offers, {before}, (state, offer) -> {_take_offer(entity, rules.null_safe)})"
+    writable = f"offers IS NOT NULL AND record_source = {literal(rules.source)}"
+    merged = rows.selectExpr("*", f"IF({writable}, {after}, {before}) AS state").selectExpr(
+        entity.surrogate,
+        "record_source",
+        "load_date",
+        "state.version.*",
+        "created_at",
+        "state.updated_at",
+        "state.deleted_at",
+        f"{literal(is_new)} AS _inserted",
+        f"{literal(not is_new)} AND state.changed AS _updated",
+        "offers IS NOT NULL AS _shown",
+    )
+    if entity is VACANCY:
+        return soft_delete_expired(merged, batches.last_run, rules)
+    return merged.selectExpr("*", "false AS _ended")
+
+
 def _offers_by_key(batches: Batches, entity: Entity) -> DataFrame:
     """Per ``external_id``, its ``offers`` in run order: at most one version for each run."""
     winners = winning_versions(batches.rows, entity, per=["run_at"])

@@ -46,10 +46,15 @@ def mark_first_load_done(warehouse: Warehouse) -> None:
     set_setting(warehouse, *FIRST_LOAD_SETTING)
 
 
+def loaded_runs(warehouse: Warehouse, source: str) -> list[datetime]:
+    """A source's loaded runs, in order."""
+    recorded = warehouse.loaded_runs.read().collect()
+    return sorted(row.run_at for row in recorded if row.record_source == source)
+
+
 def unloaded_runs(warehouse: Warehouse, runs: Iterable[datetime], source: str) -> list[datetime]:
     """Those of the runs that are still to load, in order. None may precede a loaded one."""
-    recorded = warehouse.loaded_runs.read().collect()
-    loaded = {row.run_at for row in recorded if row.record_source == source}
+    loaded = set(loaded_runs(warehouse, source))
     unloaded = sorted(set(runs) - loaded)
     if unloaded and loaded and unloaded[0] < max(loaded):
         raise RunOrderError(f"Run {unloaded[0]} is older than the loaded run {max(loaded)}")

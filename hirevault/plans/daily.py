@@ -1,9 +1,13 @@
-"""The daily job: landed search pages to stage, hubs, satellites and links."""
+"""The daily job: landed search pages to stage, hubs, satellites and links.
+
+Each call also keeps the pages that have landed for runs that are loaded already.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +16,9 @@ from hirevault.ingest.windows import within_load_window
 from hirevault.operators.batches import Batches, LoadRules
 from hirevault.operators.runs import of_runs
 from hirevault.plans import control
+from hirevault.plans.late_pages import collect_late_pages, note_pages
 from hirevault.plans.vault_load import TableCounts, load_vault
+from hirevault.session import run_concurrently
 from hirevault.sources.landing import Landing
 from hirevault.sources.warehouse import Warehouse
 
@@ -25,6 +31,7 @@ def run_daily(
     due = control.unloaded_runs(warehouse, [*earlier, run_at], rules.source)
     if due and due[0] != run_at:
         raise control.RunOrderError(f"Run {due[0]} must be loaded before run {run_at}")
+    collect_late_pages(landing, warehouse, rules.source)
     return load_pages(warehouse, {run: landing.read(run) for run in due}, rules)
 
 
@@ -33,25 +40,30 @@ def catch_up(
 ) -> list[TableCounts]:
     """Load all landed runs that the warehouse lacks, rewriting the vault once instead of daily."""
     due = control.unloaded_runs(warehouse, landing.runs(), rules.source)
+    collect_late_pages(landing, warehouse, rules.source)
     return load_pages(warehouse, {run: landing.read(run) for run in due}, rules)
 
 
 def load_pages(
     warehouse: Warehouse, pages_by_run: Mapping[datetime, DataFrame], rules: LoadRules = LoadRules()
 ) -> list[TableCounts]:
-    """Stage and load the next runs. The control rows are written last, so a failure redoes them."""
+    """Stage and load the next runs. Stage, vault and control rows change together or not at all."""
     runs = sorted(pages_by_run)
     if not runs:
         return []
-    full_run = None if control.first_load_done(warehouse) else runs[0]
-    staged = within_load_window(stage_runs(warehouse, pages_by_run), full_run)
-    warehouse.stage.replace(of_runs(staged, runs[-1:]))
-    if len(runs) == 1:
-        batches = Batches.single(warehouse.stage.read(), runs[0], rules)
-    else:
-        batches = Batches(staged, runs, rules)
-    counts = load_vault(warehouse, batches)
-    if full_run:
-        control.mark_first_load_done(warehouse)
-    control.record_loaded_runs(warehouse, runs, rules.source)
+    with warehouse.transaction() as pending:
+        full_run = None if control.first_load_done(pending) else runs[0]
+        noting = [partial(note_pages, pending, rules.source, *run) for run in pages_by_run.items()]
+        staging = partial(stage_runs, pending, pages_by_run, rules.boolean_archived)
+        snapshots, *_ = run_concurrently(warehouse.spark, [staging, *noting])
+        staged = within_load_window(snapshots, full_run)
+        pending.stage.replace(of_runs(staged, runs[-1:]))
+        if len(runs) == 1:
+            batches = Batches.single(pending.stage.read(), runs[0], rules)
+        else:
+            batches = Batches(staged, runs, rules)
+        counts = load_vault(pending, batches)
+        if full_run:
+            control.mark_first_load_done(pending)
+        control.record_loaded_runs(pending, runs, rules.source)
     return counts

@@ -6,35 +6,53 @@ The export is never changed. Each function returns what its job left in the ware
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from hirevault.functions.expressions import literal, named
+from hirevault.functions.expressions import literal, literals, named, struct_of
+from hirevault.functions.titles import TYPE_KEYWORDS
 from hirevault.marts.pay_marts import vacancies_by_type
+from hirevault.marts.sql_functions import publish_catalog
 from hirevault.operators.batches import Batches, LoadRules
 from hirevault.operators.frames import local_rows, union_all
 from hirevault.operators.hubs import serial_keys
+from hirevault.operators.runs import run_times
 from hirevault.plans import control
 from hirevault.plans.backfill import backfill
 from hirevault.plans.daily import catch_up, run_daily
 from hirevault.plans.repair import repair_duplicates
-from hirevault.plans.stamps import rows_by_arrival, stamps_of_run
+from hirevault.plans.replay import replay
+from hirevault.plans.retention import retire_vacancies
+from hirevault.plans.stamps import changes_by_source, rows_by_arrival, stamps_of_run, table_sizes
 from hirevault.plans.vault_load import COUNTS_SCHEMA, load_vault
+from hirevault.quality.reconciliation import IS_FAULT, count_outcomes, reconcile
 from hirevault.schema import (
     AREA,
+    BIGINT,
+    CORE_TABLES,
     EMPLOYER,
     EXPERIENCE,
     HUBS,
     SALARY,
+    TEXT,
     TIME,
     VACANCY,
     Entity,
+    optional,
     required,
 )
+from hirevault.session import run_concurrently
 from hirevault.sources.export import STAGED_AT, Export
 from hirevault.sources.landing import Landing
-from hirevault.sources.warehouse import Warehouse
+from hirevault.sources.warehouse import DECLARED_TABLES, Warehouse
+
+PUNCTUAL = "(landed_at < run_at + INTERVAL 1 HOUR)"
+_CENSUS_SCHEMA = StructType(
+    required(phase=TEXT, layer=TEXT, object_name=TEXT, row_count=BIGINT)
+    + optional(cnt_open=BIGINT, cnt_salary=BIGINT)
+)
 
 
 def warehouse_bootstrap(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -57,13 +75,28 @@ def first_load(spark: SparkSession, export_folder: str) -> DataFrame:
     warehouse.create_tables()
     for run_at in landing.runs():
         run_daily(landing, warehouse, run_at)
-    links = (
-        warehouse.all_links()
-        .groupBy("vacancy_id")
-        .agg(*named(links="count(*)", open_links="count_if(date_to IS NULL)"))
-    )
-    vacancies = warehouse.keyed_satellite(VACANCY).join(links, "vacancy_id")
-    return vacancies.drop("vacancy_id", "record_source", "load_date", "is_archive", "is_open")
+    return _vacancy_summaries(warehouse).drop("is_archive")
+
+
+def vault_replay(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Build a vault from the punctual pages, correct it, and say what became of each vacancy.
+
+    The correction takes in the late pages, and reads the JSON boolean true as archived too.
+    """
+    pages, warehouse = Export(spark, export_folder).pages(), Warehouse.scratch(spark)
+    landing = Landing.scratch_copy(pages.where(PUNCTUAL))
+    for run_at in run_times(pages):
+        landing.announce(run_at)
+    catch_up(landing, warehouse)
+    earlier = _vacancy_summaries(warehouse)
+    landing.land(pages.where(f"NOT {PUNCTUAL}"))
+    replay(landing, warehouse, LoadRules(boolean_archived=True))
+    stamps = ["created_at", "updated_at", "deleted_at"]
+    shown = ["vacancy_name", "published_at", "is_archive", *stamps, "links", "open_links"]
+    status = f"IF(before IS NULL, 'added', IF(before = {struct_of(shown)}, 'same', 'changed'))"
+    before = earlier.selectExpr("external_id", f"{struct_of(shown)} AS before")
+    compared = _vacancy_summaries(warehouse).join(before, "external_id", "left")
+    return compared.selectExpr("external_id", f"{status} AS status", *shown)
 
 
 def daily_load(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -90,6 +123,48 @@ def vault_load(spark: SparkSession, export_folder: str) -> DataFrame:
     return local_rows(spark, load_vault(warehouse, _staged_batch(warehouse)), COUNTS_SCHEMA)
 
 
+def vault_load_second_source(
+    spark: SparkSession, export_folder: str, source: str = "agency"
+) -> DataFrame:
+    """Load the staged batch as another source's, and count each table's changes per source."""
+    rules = LoadRules(source=source, match_source=True)
+    return changes_by_source(_load_tables(Export(spark, export_folder), CORE_TABLES, rules))
+
+
+def vault_retention(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Move expired vacancies to a cold vault, twice over, and count the rows in both vaults."""
+    export = Export(spark, export_folder)
+    working, cold = Warehouse.scratch_copy(export), Warehouse.scratch(spark)
+    retire_vacancies(working, cold, STAGED_AT)
+    retire_vacancies(working, cold, STAGED_AT)
+    run_concurrently(spark, [working.core(name).create for name in CORE_TABLES])
+    return table_sizes(stored_rows=export, working_rows=working, cold_rows=cold)
+
+
+def warehouse_sql_catalog(spark: SparkSession, export_folder: str) -> DataFrame:
+    """What a second session finds under the published SQL names, before and after a load."""
+    warehouse, reader = Warehouse.scratch_copy(Export(spark, export_folder)), spark.newSession()
+    publish_catalog(warehouse)
+    before = _catalog_census(reader, "before")
+    load_vault(warehouse, _staged_batch(warehouse))
+    control.mark_first_load_done(warehouse)
+    return local_rows(spark, before + _catalog_census(reader, "after"), _CENSUS_SCHEMA)
+
+
+def load_reconciliation(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Count the staged rows by how the vault holds them, before and after their load.
+
+    The rows that it does not hold as staged are written to ``stage.unreconciled``.
+    """
+    warehouse = Warehouse.scratch_copy(Export(spark, export_folder))
+    stage = warehouse.stage.read()
+    before = reconcile(stage, warehouse).selectExpr("'before' AS phase", "*")
+    load_vault(warehouse, _staged_batch(warehouse))
+    outcomes = before.union(reconcile(stage, warehouse).selectExpr("'after' AS phase", "*"))
+    warehouse.publish("stage", "unreconciled", outcomes.where(IS_FAULT))
+    return count_outcomes(outcomes, "phase")
+
+
 def vault_load_restart(spark: SparkSession, export_folder: str) -> DataFrame:
     """Stop a load after the hubs, finish it from stored state alone, then submit it once more."""
     interrupted = Warehouse.scratch_copy(Export(spark, export_folder))
@@ -218,6 +293,30 @@ def link_salary_load(spark: SparkSession, export_folder: str) -> DataFrame:
     return _loaded_link(Export(spark, export_folder), SALARY)
 
 
+def _vacancy_summaries(warehouse: Warehouse) -> DataFrame:
+    links = (
+        warehouse.all_links()
+        .groupBy("vacancy_id")
+        .agg(*named(links="count(*)", open_links="count_if(date_to IS NULL)"))
+    )
+    vacancies = warehouse.keyed_satellite(VACANCY).join(links, "vacancy_id")
+    return vacancies.drop("vacancy_id", "record_source", "load_date", "is_open")
+
+
+def _catalog_census(reader: SparkSession, phase: str) -> list[Row]:
+    def ask(layer: str, name: str, arguments: str = "") -> Row:
+        sums = "nvl(sum(cnt_open), 0), nvl(sum(cnt_salary), 0)" if arguments else "NULL, NULL"
+        labels = literals([phase, layer, name])
+        source = name + arguments if arguments else f"{layer}.{name}"
+        return reader.sql(f"SELECT {labels}, count(*), {sums} FROM {source}").collect()[0]
+
+    reader.sql("USE mart")
+    types = f"(array({literals(TYPE_KEYWORDS)}))"
+    marts = [("mart", f"get_vacancies_by_{place}", types) for place in ("region", "employer")]
+    names = [*marts, ("mart", "get_vacancies", "()"), *DECLARED_TABLES]
+    return run_concurrently(reader, [partial(ask, *name) for name in names])
+
+
 def _going_concern(export: Export) -> tuple[Landing, Warehouse]:
     warehouse = Warehouse.scratch_copy(export)
     control.mark_first_load_done(warehouse)

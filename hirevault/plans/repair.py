@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
 from hirevault.operators.frames import greatest_row
 from hirevault.operators.joins import broadcast_if_small, lookup
+from hirevault.plans.facts import rewrite_core
 from hirevault.schema import ENTITIES, LINKED_ENTITIES, SALARY, VACANCY, Entity
-from hirevault.session import run_concurrently
 from hirevault.sources.vault import Vault, links_of_kind
 from hirevault.sources.warehouse import Warehouse
 
@@ -67,20 +65,18 @@ def merge_satellite_rows(satellite: DataFrame, entity: Entity, replaced: DataFra
 def repair_duplicates(vault: Vault, warehouse: Warehouse) -> DataFrame:
     """Write ``vault`` without duplicates to ``warehouse``, which may be the same one.
 
-    Returns the stacked links with the number of links that each replaces. The hubs go last: until
-    they are published, a retry finds the same duplicates again.
+    Returns the stacked links with the number of links that each replaces.
     """
-    replaced = broadcast_if_small(surrogate_map(vault.all_hubs()))
-    warehouse.surrogate_map.replace(warehouse.surrogate_map.read().unionByName(replaced).distinct())
-    links = warehouse.publish("proc", "merged_links", merge_links(vault.all_links(), replaced))
-    dependents = {entity.link: links_of_kind(links, entity) for entity in LINKED_ENTITIES} | {
-        entity.satellite: merge_satellite_rows(vault.satellite(entity), entity, replaced)
-        for entity in ENTITIES
-    }
-    hubs = {entity.hub: _surviving(vault.hub(entity), entity, replaced) for entity in ENTITIES}
-    for step in (dependents, hubs):
-        writes = [partial(warehouse.core(name).replace, rows) for name, rows in step.items()]
-        run_concurrently(warehouse.spark, writes)
+    with warehouse.transaction() as pending:
+        vault = pending if vault is warehouse else vault.snapshot()
+        replaced = broadcast_if_small(surrogate_map(vault.all_hubs()))
+        pending.surrogate_map.replace(pending.surrogate_map.read().unionByName(replaced).distinct())
+        links = pending.publish("proc", "merged_links", merge_links(vault.all_links(), replaced))
+        tables = {entity.link: links_of_kind(links, entity) for entity in LINKED_ENTITIES}
+        for entity in ENTITIES:
+            tables[entity.hub] = _surviving(vault.hub(entity), entity, replaced)
+            tables[entity.satellite] = merge_satellite_rows(vault.satellite(entity), entity, replaced)
+        rewrite_core(pending, tables)
     return links
 
 

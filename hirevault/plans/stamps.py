@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hirevault.functions.expressions import literal, named
+from hirevault.operators.batches import CHANGE_MARKS
 from hirevault.operators.frames import local_rows, union_all
-from hirevault.schema import CORE_TABLES, LINKS, SATELLITES, TEXT, required
+from hirevault.schema import CORE_TABLES, LINKS, SATELLITES, TEXT, VACANCY, required
 from hirevault.sources.vault import Vault
+from hirevault.sources.warehouse import Warehouse
 
 _NEVER = "CAST(NULL AS TIMESTAMP_NTZ)"
 
@@ -62,3 +64,42 @@ def rows_by_arrival(vault: Vault) -> DataFrame:
             )
         )
     )
+
+
+def changes_by_source(warehouse: Warehouse) -> DataFrame:
+    """Per core table and source, its rows and what the last load did to them.
+
+    A link has the source of its vacancy's hub row, which is null if that row is missing.
+    """
+    vault = warehouse.snapshot()
+    sources = vault.hub(VACANCY).select("vacancy_id", "record_source")
+
+    def marked(name: str) -> DataFrame:
+        table = vault.core(name)
+        versions = table.live_versions()
+        last, earlier = table.scan(versions[-1:], CHANGE_MARKS), table.scan(versions[:-1])
+        rows = last.unionByName(earlier, allowMissingColumns=True)
+        rows = rows.join(sources, "vacancy_id", "left") if name in LINKS else rows
+        marks = (mark.name for mark in CHANGE_MARKS)
+        return rows.selectExpr(f"{literal(name)} AS table_name", "record_source", *marks)
+
+    changes = {change: f"count_if(_{change})" for change in ("inserted", "updated", "ended")}
+    return (
+        union_all(map(marked, CORE_TABLES))
+        .groupBy("table_name", "record_source")
+        .agg(*named(row_count="count(*)", **changes))
+    )
+
+
+def table_sizes(**vaults: Vault) -> DataFrame:
+    """Per core table, empty ones too, its rows in each of the named vaults."""
+    rows = union_all(
+        row_stamps(vault).selectExpr("table_name", f"{literal(name)} AS vault")
+        for name, vault in vaults.items()
+    )
+    tables = local_rows(rows.sparkSession, zip(CORE_TABLES), StructType(required(table_name=TEXT)))
+    return (
+        rows.unionByName(tables, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(*named(**{name: f"count_if(vault = {literal(name)})" for name in vaults}))
+    )

@@ -1,28 +1,40 @@
 """Load staged batches into the core tables: hubs first, then satellites and links.
 
-The tables of a step are written side by side. They stay drafts until all are written and have
-been validated. A published version is labelled with the last run that it holds, so a load that is
-started again gives each table just the runs that it lacks.
+The tables of a step are written side by side. They stay drafts until all are written and have been
+validated, and are then published in one step. Each version notes the runs that it took in, so a load
+that is started again gives each table just the runs that it lacks.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterable
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from hirevault import schema
-from hirevault.functions.expressions import named
 from hirevault.operators.batches import CHANGE_MARKS, Batches
-from hirevault.operators.frames import union_all
 from hirevault.operators.hubs import new_hub_rows, staged_hub_rows
-from hirevault.operators.links import merge_link
-from hirevault.operators.satellites import merge_satellite, new_salary_rows
+from hirevault.operators.joins import broadcast_if_small
+from hirevault.operators.links import close_absent_links, new_links, staged_pairs
+from hirevault.operators.satellites import (
+    new_salary_rows,
+    new_satellite_rows,
+    offered_versions,
+    update_satellite,
+)
+from hirevault.plans.facts import (
+    highest_ids,
+    id_columns,
+    summarize,
+    to_summarize,
+    vault_facts,
+)
 from hirevault.schema import (
     BIGINT,
     HUBS,
@@ -35,9 +47,11 @@ from hirevault.schema import (
     required,
 )
 from hirevault.session import checkpoint, run_concurrently
+from hirevault.sources.buckets import joining_in_buckets
 from hirevault.sources.folders import run_name
-from hirevault.sources.tables import APPEND, REPLACE, Version
-from hirevault.sources.warehouse import Warehouse
+from hirevault.sources.log import Version
+from hirevault.sources.tables import APPEND, REPLACE
+from hirevault.sources.warehouse import TABLES_BY_VACANCY, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -56,57 +70,23 @@ class TableCounts(NamedTuple):
     ended: int = 0
 
 
-class _Draft(NamedTuple):
-    version: Version
-    rows: DataFrame
-    to_check: DataFrame
-
-
-class ConstraintError(RuntimeError):
-    """A load would have published a null in a required column or a repeated surrogate."""
+class ChangedBatchError(RuntimeError):
+    """A run that is loaded already was submitted with other rows. ``plans.replay`` corrects runs."""
 
 
 def load_vault(
     warehouse: Warehouse, batches: Batches, tables: Collection[str] = schema.CORE_TABLES
 ) -> list[TableCounts]:
     """Load the batches into these core tables, and report on each table written."""
-    return [counts for part in batches.passes() for counts in _Pass(warehouse, part, tables).run()]
-
-
-def highest_ids(warehouse: Warehouse, tables: Collection[str]) -> dict[str, int]:
-    """For each hub or link table, the greatest of its ids that occurs anywhere in the vault.
-
-    Satellite and link rows may have lost their hub row; a new key must not inherit them.
-    """
-    if not tables:
-        return {}
-
-    def id_column(owner: str, holder: str) -> str | None:
-        key = schema.primary_key(owner)
-        holds = owner == holder or (owner in HUBS and key in schema.CORE_SCHEMAS[holder].names)
-        return key if holds else None
-
-    def ids_in(holder: str) -> DataFrame:
-        ids = ", ".join(id_column(owner, holder) or "NULL" for owner in tables)
-        return warehouse.read(holder).selectExpr(f"array({ids}) AS ids")
-
-    holders = [h for h in schema.CORE_TABLES if any(id_column(owner, h) for owner in tables)]
-    uses = run_concurrently(warehouse.spark, [partial(ids_in, holder) for holder in holders])
-    if warehouse.surrogate_map.exists():
-        retired = ", ".join(f"IF('hub_' || kind = '{name}', removed_id, NULL)" for name in tables)
-        uses.append(warehouse.surrogate_map.read().selectExpr(f"array({retired}) AS ids"))
-    maxima = {name: f"greatest(max(ids[{at}]), 0)" for at, name in enumerate(tables)}
-    return union_all(uses).agg(*named(**maxima)).collect()[0].asDict()
-
-
-def _label(batches: Batches, run_at: datetime) -> str:
-    return f"{batches.rules.source}-{run_name(run_at)}"
-
-
-def _lacking_runs(warehouse: Warehouse, table: str, batches: Batches) -> list[datetime]:
-    labels = warehouse.core(table).labels()
-    held = [run_at for run_at in batches.runs if _label(batches, run_at) in labels]
-    return [run_at for run_at in batches.runs if not held or run_at > held[-1]]
+    is_bucketed = any(warehouse.core(name).next_buckets() for name in TABLES_BY_VACANCY)
+    counts = []
+    with joining_in_buckets(warehouse.spark) if is_bucketed else nullcontext():
+        for part in batches.passes():
+            with warehouse.transaction() as pending:
+                counts += _Pass(pending, part, tables).run()
+    for table in counts:
+        logger.info("Wrote %s", table)
+    return counts
 
 
 class _Pass:
@@ -114,29 +94,31 @@ class _Pass:
 
     def __init__(self, warehouse: Warehouse, batches: Batches, tables: Collection[str]):
         self.warehouse, self.batches = warehouse, batches
-        lacking = {name: _lacking_runs(warehouse, name, batches) for name in tables}
+        self.digests, self.facts = run_concurrently(
+            warehouse.spark, [batches.digests, partial(vault_facts, warehouse, tables)]
+        )
+        self.highest = highest_ids(self.facts)
+        lacking = {name: self._lacking_runs(name) for name in tables}
         self.work = {name: batches.only(runs) for name, runs in lacking.items() if runs}
-        self.highest: dict[str, int] = {}
         self.hubs: dict[str, DataFrame] = {}
 
     def run(self) -> list[TableCounts]:
-        if not self.work:
-            return []
-        self.highest = highest_ids(self.warehouse, self._due(HUBS | LINKS))
         drafts = self._write_drafts(HUBS)
-        self.hubs = {name: draft.rows for name, draft in drafts.items()}
-        # Narrow the vacancy hub once instead of joining all of it for each table. Matched sources
-        # do need all of it, to tell whose links an absent vacancy has.
-        if len(self._due([VACANCY.satellite, *LINKS])) > 1 and not self.batches.rules.match_source:
-            staged = staged_hub_rows(self.batches, VACANCY, self._hub(VACANCY))
-            self.hubs[VACANCY.hub] = checkpoint(staged)
-        drafts |= self._write_drafts(SATELLITES | LINKS)
-        found = _validate_and_count(union_all(draft.to_check for draft in drafts.values()))
-        counts = {name: found.get(name, TableCounts(name)) for name in drafts}
-        for name, draft in drafts.items():
-            self.warehouse.core(name).publish(draft.version)
-            logger.info("Published %s", counts[name])
-        return list(counts.values())
+        drafts |= self._write_drafts(LINKS | SATELLITES)
+        found = summarize([written for _, written in drafts.values()])
+        names = self._due(schema.CORE_TABLES)
+        return [self._publish(name, drafts[name][0], found.get(name)) for name in names]
+
+    def _label(self, run_at: datetime) -> str:
+        return f"{self.batches.rules.source}-{run_name(run_at)}"
+
+    def _lacking_runs(self, table: str) -> list[datetime]:
+        noted = self.facts[table].runs
+        held = [run_at for run_at in self.batches.runs if self._label(run_at) in noted]
+        for run_at in held:
+            if noted[self._label(run_at)] != self.digests[run_at]:
+                raise ChangedBatchError(f"{table} holds run {run_at} with other rows than these")
+        return [run_at for run_at in self.batches.runs if not held or run_at > held[-1]]
 
     def _due(self, tables: Iterable[str]) -> list[str]:
         return [name for name in tables if name in self.work]
@@ -144,56 +126,62 @@ class _Pass:
     def _hub(self, entity: Entity) -> DataFrame:
         return self.hubs[entity.hub] if entity.hub in self.hubs else self.warehouse.hub(entity)
 
-    def _write_drafts(self, tables: Iterable[str]) -> dict[str, _Draft]:
-        names = self._due(tables)
-        writes = [partial(self._write_draft, name) for name in names]
-        return dict(zip(names, run_concurrently(self.warehouse.spark, writes), strict=True))
+    def _write_drafts(self, tables: Iterable[str]) -> dict[str, tuple[Version, DataFrame]]:
+        def write(name: str) -> tuple[Version, DataFrame]:
+            draft = self._write_hub(name) if name in HUBS else self._write_dependent(name)
+            written = self.warehouse.core(name).scan([draft], CHANGE_MARKS)
+            return draft, to_summarize(name, written, "_inserted", "_updated", "_ended")
 
-    def _write_draft(self, name: str) -> _Draft:
+        names = self._due(tables)
+        drafts = run_concurrently(self.warehouse.spark, [partial(write, name) for name in names])
+        return dict(zip(names, drafts, strict=True))
+
+    def _draft(self, name: str, rows: DataFrame, mode: str) -> Version:
+        label = self._label(self.batches.last_run)
+        return self.warehouse.core(name).draft(rows, mode, label, CHANGE_MARKS, in_buckets=True)
+
+    def _write_hub(self, name: str) -> Version:
+        table, entity = self.warehouse.core(name), HUBS[name]
+        added = new_hub_rows(self.work[name], entity, table.read(), self.highest[name])
+        draft = self._draft(name, added, APPEND)
+        hub = table.scan([*table.live_versions(), draft])
+        # Narrow the vacancy hub once instead of joining all of it for each table. Matched sources
+        # do need all of it, to tell whose links an absent vacancy has.
+        is_shared = entity is VACANCY and len(self._due([VACANCY.satellite, *LINKS])) > 1
+        if is_shared and not self.batches.rules.match_source:
+            hub = checkpoint(staged_hub_rows(self.batches, VACANCY, hub))
+        self.hubs[name] = hub
+        return draft
+
+    def _write_dependent(self, name: str) -> Version:
+        """The stored rows are joined once. Those that the batch showed then tell what is new."""
         table, batches = self.warehouse.core(name), self.work[name]
-        mode, rows = self._next_version(name, batches)
-        label = _label(batches, batches.last_run)
-        version = table.draft(rows, mode, label, CHANGE_MARKS, in_buckets=True)
-        written, marks = table.preview(version, CHANGE_MARKS), [m.name for m in CHANGE_MARKS]
-        to_check = written.selectExpr(
-            f"'{name}' AS table_name",
-            f"{schema.primary_key(name)} AS row_id",
-            f"{schema.lacks_required_value(name)} AS incomplete",
-            *marks,
-        )
-        return _Draft(version, written.drop(*marks), to_check)
-
-    def _next_version(self, name: str, batches: Batches) -> tuple[str, DataFrame]:
-        stored = self.warehouse.read(name)
-        if name in HUBS:
-            return APPEND, new_hub_rows(batches, HUBS[name], stored, self.highest[name])
+        entity, stored = (LINKS | SATELLITES)[name], table.read()
+        if name == SALARY.satellite:
+            return self._draft(name, new_salary_rows(batches, self._hub(entity), stored), APPEND)
         if name in LINKS:
-            entity, highest = LINKS[name], self.highest[name]
-            hubs = self._hub(VACANCY), self._hub(entity)
-            kept, added = merge_link(batches, entity, *hubs, stored, highest)
-            return REPLACE, kept.unionByName(self.warehouse.core(name).into_buckets(added))
-        entity = SATELLITES[name]
-        if entity is SALARY:
-            return APPEND, new_salary_rows(batches, self._hub(entity), stored)
-        return REPLACE, merge_satellite(batches, entity, self._hub(entity), stored)
-
-
-def _validate_and_count(rows: DataFrame) -> dict[str, TableCounts]:
-    summaries = rows.groupBy("table_name").agg(
-        *named(
-            row_count="count(*)",
-            inserted="count_if(_inserted)",
-            updated="count_if(_updated)",
-            ended="count_if(_ended)",
-            incomplete="count_if(incomplete)",
-            repeated="count(row_id) - count(DISTINCT row_id)",
+            vacancies = self._hub(VACANCY)
+            pairs = broadcast_if_small(staged_pairs(batches, entity, vacancies, self._hub(entity)))
+            kept = close_absent_links(batches, entity, pairs, stored, vacancies)
+            new_rows = partial(new_links, batches, entity, pairs, highest_id=self.highest[name])
+        else:
+            offers = broadcast_if_small(offered_versions(batches, entity, self._hub(entity)))
+            kept = update_satellite(batches, entity, offers, stored)
+            new_rows = partial(new_satellite_rows, batches, entity, offers)
+        draft = self._draft(name, kept, REPLACE)
+        shown = table.scan([draft], CHANGE_MARKS).where("_shown")
+        table.extend(draft, new_rows(shown), CHANGE_MARKS)
+        return draft
+
+    def _publish(self, name: str, draft: Version, found: Row | None) -> TableCounts:
+        facts, counts = self.facts[name], TableCounts(name)
+        if found:
+            counts = TableCounts(name, found.row_count, found.inserted, found.updated, found.ended)
+            facts.raise_highest(dict(zip(id_columns(name), found.highest)))
+        if draft.mode == APPEND:
+            counts = counts._replace(row_count=counts.row_count + (facts.rows or 0))
+        runs = {self._label(run_at): self.digests[run_at] for run_at in self.work[name].runs}
+        self.warehouse.core(name).publish(
+            draft, rows_held=counts.row_count, highest=facts.highest, runs=runs
         )
-    )
-    counts = {}
-    for name, *figures, incomplete, repeated in summaries.collect():
-        if incomplete or repeated:
-            raise ConstraintError(
-                f"{name}: {incomplete} rows lack a required value and {repeated} repeat a surrogate"
-            )
-        counts[name] = TableCounts(name, *figures)
-    return counts
+        return counts

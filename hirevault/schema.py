@@ -155,6 +155,7 @@ QUARANTINE_SCHEMA = StructType(
 )
 SETTINGS_SCHEMA = StructType(required(id=INT) + optional(name=TEXT, value=TEXT))
 LOADED_RUNS_SCHEMA = StructType(required(run_at=TIME, record_source=TEXT))
+SEEN_PAGES_SCHEMA = StructType(required(page_id=BIGINT, run_at=TIME))
 SURROGATE_MAP_SCHEMA = StructType(required(kind=TEXT, removed_id=BIGINT, survivor_id=BIGINT))
 
 

@@ -24,11 +24,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join bucketed links on both their surrogates without shuffling them.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Read them bucket by bucket in broadcast joins too, so that a rewrite keeps its few files.
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load runs some hundred distinct stages, and runs them again for the next batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

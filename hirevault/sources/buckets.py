@@ -17,36 +17,58 @@ from pyspark.sql.types import StructType
 from hirevault.functions.expressions import literal
 from hirevault.sources.folders import qualified
 
+# Join links on both their surrogates without shuffling them, and read them bucket by bucket in
+# broadcast joins too, so that a rewrite keeps its few files.
+_IN_BUCKETS = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
+
+
+@contextmanager
+def joining_in_buckets(spark: SparkSession) -> Iterator[None]:
+    """For a while, let joins that include the bucket key leave the rows in their buckets.
+
+    This must not stay on: other jobs split a hot key by joining on a second column as well.
+    """
+    before = {setting: spark.conf.get(setting) for setting in _IN_BUCKETS}
+    try:
+        for setting, value in _IN_BUCKETS.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
 
 def joins_stay_in_buckets(spark: SparkSession) -> bool:
-    """Whether every join that includes the bucket key leaves the rows in their buckets."""
-    settings = ("requireAllClusterKeysForCoPartition", "sources.bucketing.autoBucketedScan.enabled")
-    return all(spark.conf.get(f"spark.sql.{setting}") == "false" for setting in settings)
+    """Whether ``joining_in_buckets`` is in force."""
+    return all(spark.conf.get(setting) == value for setting, value in _IN_BUCKETS.items())
 
 
 def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
-    """Write a new folder. Each task writes a file for every bucket of which it holds rows."""
-    location = qualified(rows.sparkSession, folder)
-    with _passing_name(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=location)
+    """Add rows to a folder. Each task writes a file for every bucket of which it holds rows."""
+    with _registered(rows.sparkSession, folder, rows.schema, key, buckets) as name:
+        rows.write.insertInto(name)
 
 
 def read_bucketed(
     spark: SparkSession, folder: str, columns: StructType, key: str, buckets: int
 ) -> DataFrame:
     """Scan a folder that ``write_bucketed`` wrote."""
-    location = literal(qualified(spark, folder))
-    with _passing_name(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet"
-            f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {location}"
-        )
+    with _registered(spark, folder, columns, key, buckets) as name:
         return spark.table(name).toDF(*columns.names)
 
 
 @contextmanager
-def _passing_name(spark: SparkSession) -> Iterator[str]:
-    name = f"hirevault_{uuid.uuid4().hex}"
+def _registered(
+    spark: SparkSession, folder: str, columns: StructType, key: str, buckets: int
+) -> Iterator[str]:
+    name, location = f"hirevault_{uuid.uuid4().hex}", literal(qualified(spark, folder))
+    spark.sql(
+        f"CREATE TABLE {name} ({columns.toNullable().toDDL()}) USING parquet"
+        f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {location}"
+    )
     try:
         yield name
     finally:

@@ -1,7 +1,9 @@
-"""Listing and marking folders on any file system that Spark can reach."""
+"""Folders and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -26,10 +28,42 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, ``None`` if it is missing."""
     files, location = _locate(spark, path)
-    files.create(location, False).close()
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def claim_folder(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Create a folder with one file in it, unless another writer is first. Says who won.
+
+    The folder is written aside and renamed. A rename never replaces a folder that has a file, so
+    this is exclusive wherever renaming a folder is atomic, as on HDFS and POSIX file systems.
+    """
+    files, location = _locate(spark, folder)
+    aside = f"{folder}-{uuid.uuid4().hex}"
+    write_text(spark, f"{aside}/{name}", text)
+    files.rename(_locate(spark, aside)[1], location)
+    winner = read_text(spark, f"{folder}/{name}")
+    if winner is None:
+        raise OSError(f"Cannot create {folder}")
+    return winner == text
 
 
 def run_name(run_at: datetime) -> str:

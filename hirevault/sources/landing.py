@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from hirevault.schema import PAGE_SCHEMA, TEXT, optional
 from hirevault.session import scratch_folder
-from hirevault.sources.folders import list_names, run_name
+from hirevault.sources.folders import list_names, make_folder, run_name
 
 _FILE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -44,6 +44,10 @@ class Landing:
         )
         lines.write.options(**_FILE_OPTIONS).partitionBy("run").json(self.folder, mode="append")
 
+    def announce(self, run_at: datetime) -> None:
+        """Say that a run took place, even if none of its pages has landed."""
+        make_folder(self.spark, self._run_folder(run_at))
+
     def runs(self) -> list[datetime]:
         """The runs that have a subfolder, in order. No page is read for this."""
         return sorted(
@@ -55,10 +59,18 @@ class Landing:
     def read(self, run_at: datetime) -> DataFrame:
         """The pages of one run."""
         reader = self.spark.read.schema(PAGE_SCHEMA).options(**_FILE_OPTIONS)
-        return reader.json(f"{self.folder}/run={run_name(run_at)}")
+        return reader.json(self._run_folder(run_at))
+
+    def count_files(self, run_at: datetime) -> int:
+        """How many page files a run has by now."""
+        names = list_names(self.spark, self._run_folder(run_at))
+        return sum(not name.startswith(("_", ".")) for name in names)
 
     def stream(self) -> DataFrame:
         """The pages of all runs, as a stream of new files."""
         columns = StructType(PAGE_SCHEMA.fields + optional(run=TEXT))
         reader = self.spark.readStream.schema(columns).options(**_FILE_OPTIONS)
         return reader.json(self.folder).drop("run")
+
+    def _run_folder(self, run_at: datetime) -> str:
+        return f"{self.folder}/run={run_name(run_at)}"

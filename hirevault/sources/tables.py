@@ -1,65 +1,37 @@
 """Parquet tables that can be changed safely while they are being read.
 
 Spark cannot overwrite a folder that the same job reads, and a failed append leaves half its files
-behind. So each write goes to a new subfolder and counts only once an empty marker file names it::
-
-    sat_area/version=5f0c.../part-....parquet
-    sat_area/_versions/00000002,replace,5f0c...,0,board-2025-04-08T000000
-
-Only appends may run side by side. Nothing is deleted here: see ``Table.obsolete_folders``.
+behind. So each write goes to a new subfolder, ``sat_area/version=5f0c...``, and counts only once the
+log names it. Only appends may run side by side. Nothing is deleted here: see ``obsolete_folders``.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from hirevault.operators.frames import local_rows
 from hirevault.sources.buckets import joins_stay_in_buckets, read_bucketed, write_bucketed
-from hirevault.sources.folders import create_marker, list_names
+from hirevault.sources.folders import list_names, qualified
+from hirevault.sources.log import Log, StoredLog, Version
 
 APPEND = "append"
 REPLACE = "replace"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One write. Its label tells a retried job whether it has done this write before."""
-
-    number: int
-    mode: str
-    name: str
-    buckets: int
-    label: str
-
-    @classmethod
-    def from_marker(cls, marker: str) -> Version:
-        number, mode, name, buckets, label = marker.split(",")
-        return cls(int(number), mode, name, int(buckets), unquote(label))
-
-    @property
-    def marker(self) -> str:
-        label = quote(self.label, safe="")
-        return f"{self.number:08d},{self.mode},{self.name},{self.buckets},{label}"
-
-    @property
-    def folder(self) -> str:
-        return f"version={self.name}"
-
-
-@dataclass(frozen=True)
+@dataclass
 class Table:
     """A folder of Parquet versions with a declared schema.
 
     ``initial`` gives the rows that the table holds before its first write. It lets a warehouse
     take over an export without first copying tables that the next load rewrites anyway.
 
-    With ``buckets``, replacements are bucketed by ``bucket_by``, and later ones stay so.
+    With ``buckets``, replacements are bucketed by ``bucket_by``, and later ones stay so. Tables that
+    share a ``log`` go by their ``name`` there; a table without one keeps its own.
     """
 
     spark: SparkSession
@@ -69,38 +41,78 @@ class Table:
     initial: Callable[[], DataFrame] | None = None
     bucket_by: str | None = None
     buckets: int = 0
+    log: Log | None = None
+    name: str = "the table"
+
+    def __post_init__(self):
+        self.log = self.log or StoredLog(self.spark, f"{self.path}/_log")
+
+    def versions(self) -> list[Version]:
+        """All writes published so far, oldest first."""
+        return self.log.versions(self.name)
+
+    def live_versions(self) -> list[Version]:
+        """The last replacement and the appends after it, of which the newest per label counts."""
+        base, appends = [], {}
+        for version in self.versions():
+            if version.mode == REPLACE:
+                base, appends = [version], {}
+            else:
+                appends[version.label or version.name] = version
+        return [*base, *appends.values()]
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._versions())
+        return bool(self.versions())
 
     def labels(self) -> set[str]:
         """The labels of all writes published so far."""
-        return {version.label for version in self._versions()}
+        return {version.label for version in self.versions()}
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame."""
-        versions = self._live_versions()
+        versions = self.live_versions()
         if not versions and self.initial:
             return self.initial()
-        return self._scan(versions)
+        return self.scan(versions)
 
     def read_labelled(self, labels: Collection[str]) -> DataFrame:
         """Only the current rows that were written under these labels."""
-        return self._scan([version for version in self._live_versions() if version.label in labels])
+        return self.scan([version for version in self.live_versions() if version.label in labels])
+
+    def scan(self, versions: Sequence[Version], extra: Sequence[StructField] = ()) -> DataFrame:
+        """The rows of these versions, published or not."""
+        columns = self._columns(extra)
+        if not versions:
+            return local_rows(self.spark, [], columns)
+        folders = [f"{self.path}/{version.folder}" for version in versions]
+        if len(versions) == 1 and versions[0].buckets and self.bucket_by:
+            layout = self.bucket_by, versions[0].buckets
+            return read_bucketed(self.spark, folders[0], columns, *layout)
+        reader = self.spark.read.schema(columns)
+        if not self.partition_by:
+            return reader.option("recursiveFileLookup", True).parquet(*folders)
+        return reader.option("basePath", self.path).parquet(*folders).to(columns)
+
+    def as_sql(self) -> str:
+        """A subquery for the current rows of a written table, which any session can run."""
+        folders = ",".join(version.folder for version in self.live_versions())
+        location = f"{qualified(self.spark, self.path)}/{{{folders}}}".replace("`", "``")
+        return f"(SELECT {', '.join(self.schema.names)} FROM parquet.`{location}`)"
 
     def create(self) -> None:
         """Write the initial rows, or an empty table, unless the table exists."""
         if not self.exists():
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+    def replace(self, rows: DataFrame, label: str = "", **notes) -> None:
         """Make ``rows`` the table's content. They may be derived from the table itself."""
-        self.publish(self.draft(rows, REPLACE, label))
+        self.publish(self.draft(rows, REPLACE, label), **notes)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame, label: str = "", **notes) -> None:
         """Add rows. They take the place of rows appended under the same label before."""
-        self._mark(self.draft(rows, APPEND, label))
+        draft = self.draft(rows, APPEND, label)
+        self.publish(replace(draft, number=None) if draft.mode == APPEND else draft, **notes)
 
     def draft(
         self,
@@ -110,91 +122,53 @@ class Table:
         extra: Sequence[StructField] = (),
         in_buckets: bool = False,
     ) -> Version:
-        """Write a version that readers do not see yet. Only ``preview`` shows ``extra`` columns.
+        """Write a version that readers do not see yet.
 
-        ``in_buckets`` says that the rows come from joins of this table on its bucket key, or from
-        ``into_buckets``, so that they need no further shuffle.
+        ``in_buckets`` says that the rows come from joins of this table on its bucket key, so that
+        they need no further shuffle.
         """
-        published = self._versions()
+        published = self.versions()
         if mode == APPEND and not published and self.initial:
             rows, mode = rows.unionByName(self.initial(), allowMissingColumns=True), REPLACE
-        buckets = self._next_buckets() if mode == REPLACE else 0
-        version = Version(len(published) + 1, mode, uuid.uuid4().hex, buckets, label)
-        rows, folder = rows.to(self._columns(extra)), f"{self.path}/{version.folder}"
-        if buckets:
-            same_layout = [version.buckets for version in _live(published)] == [buckets]
-            if not (in_buckets and same_layout and joins_stay_in_buckets(self.spark)):
-                rows = self.into_buckets(rows)
-            write_bucketed(rows, folder, self.bucket_by, buckets)
+        buckets = self.next_buckets() if mode == REPLACE else 0
+        draft = Version(self.name, len(published) + 1, mode, uuid.uuid4().hex, buckets, label)
+        in_place = in_buckets and buckets and [v.buckets for v in self.live_versions()] == [buckets]
+        self.extend(draft, rows, extra, bool(in_place) and joins_stay_in_buckets(self.spark))
+        return draft
+
+    def extend(
+        self,
+        draft: Version,
+        rows: DataFrame,
+        extra: Sequence[StructField] = (),
+        in_buckets: bool = False,
+    ) -> None:
+        """Add rows to a draft. They may be derived from what it holds so far."""
+        rows, folder = rows.to(self._columns(extra)), f"{self.path}/{draft.folder}"
+        if draft.buckets:
+            rows = rows if in_buckets else rows.repartition(draft.buckets, self.bucket_by)
+            write_bucketed(rows, folder, self.bucket_by, draft.buckets)
         else:
-            rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
-        return version
-
-    def into_buckets(self, rows: DataFrame) -> DataFrame:
-        """The rows with one partition per bucket, if the table has buckets."""
-        buckets = self._next_buckets()
-        return rows.repartition(buckets, self.bucket_by) if buckets else rows
-
-    def preview(self, draft: Version, extra: Sequence[StructField] = ()) -> DataFrame:
-        """The rows that the table will hold once the draft is published."""
-        kept = _live([*self._versions(), draft])
-        kept.remove(draft)
-        written = self._scan([draft], extra)
-        return written.unionByName(self._scan(kept), allowMissingColumns=True) if kept else written
-
-    def publish(self, draft: Version) -> None:
+            rows.write.parquet(folder, "append", partitionBy=list(self.partition_by) or None)
+
+    def publish(self, draft: Version, **notes) -> None:
         """Show a draft to readers, all at once, unless the table has changed since it was begun."""
-        if len(self._versions()) + 1 != draft.number:
-            raise RuntimeError(f"Another job wrote to {self.path} in the meantime")
-        self._mark(draft)
+        self.log.commit([replace(draft, notes=notes)])
+
+    def next_buckets(self) -> int:
+        """The number of buckets that the next replacement gets, 0 for none."""
+        if not self.bucket_by:
+            return 0
+        return self.buckets or max((old.buckets for old in self.live_versions()), default=0)
 
     def obsolete_folders(self) -> list[str]:
         """Replaced versions and abandoned drafts, which may be removed while no job runs."""
-        live = {version.folder for version in self._live_versions()}
+        live = {version.folder for version in self.live_versions()}
         return [
             f"{self.path}/{name}"
             for name in list_names(self.spark, self.path)
             if name.startswith("version=") and name not in live
         ]
 
-    def _next_buckets(self) -> int:
-        if not self.bucket_by:
-            return 0
-        return self.buckets or max((old.buckets for old in self._live_versions()), default=0)
-
-    def _mark(self, version: Version) -> None:
-        create_marker(self.spark, f"{self.path}/_versions/{version.marker}")
-
-    def _versions(self) -> list[Version]:
-        markers = list_names(self.spark, f"{self.path}/_versions")
-        return [Version.from_marker(marker) for marker in markers if marker[0].isdigit()]
-
-    def _live_versions(self) -> list[Version]:
-        return _live(self._versions())
-
     def _columns(self, extra: Sequence[StructField]) -> StructType:
         return StructType([*self.schema.fields, *extra]).toNullable()
-
-    def _scan(self, versions: Sequence[Version], extra: Sequence[StructField] = ()) -> DataFrame:
-        columns = self._columns(extra)
-        if not versions:
-            return local_rows(self.spark, [], columns)
-        folders = [f"{self.path}/{version.folder}" for version in versions]
-        if len(versions) == 1 and versions[0].buckets and self.bucket_by:
-            layout = self.bucket_by, versions[0].buckets
-            return read_bucketed(self.spark, folders[0], columns, *layout)
-        reader = self.spark.read.schema(columns)
-        if not self.partition_by:
-            return reader.option("recursiveFileLookup", True).parquet(*folders)
-        return reader.option("basePath", self.path).parquet(*folders).to(columns)
-
-
-def _live(versions: Sequence[Version]) -> list[Version]:
-    """The last replacement and the appends after it, of which the newest per label counts."""
-    base, appends = [], {}
-    for version in versions:
-        if version.mode == REPLACE:
-            base, appends = [version], {}
-        else:
-            appends[version.label or version.name] = version
-    return [*base, *appends.values()]

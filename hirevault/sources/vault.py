@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,13 @@ class Vault(ABC):
     def read(self, table: str) -> DataFrame:
         """A core table by name, in its declared schema."""
 
+    def snapshot(self) -> Vault:
+        """The vault as it is now, so that tables read one after another fit together."""
+        return self
+
+    def follow(self, name: str, refresh: Callable[[], None]) -> None:
+        """Have ``refresh`` called after each change to a core table. An export never changes."""
+
     def hub(self, entity: Entity) -> DataFrame:
         """An entity's business keys and surrogates."""
         return self.read(entity.hub)

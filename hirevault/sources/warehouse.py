@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from hirevault import schema
 from hirevault.session import run_concurrently, scratch_folder
 from hirevault.sources.export import Export
 from hirevault.sources.folders import list_names
+from hirevault.sources.log import Log, StoredLog
 from hirevault.sources.tables import Table
 from hirevault.sources.vault import Vault
+from hirevault.sources.views import create_views, refresh_views
 
 LAYERS = ("proc", "stage", "core", "mart")
 
@@ -40,14 +43,19 @@ class Warehouse(Vault):
         root: str,
         initial: Mapping[tuple[str, str], Callable[[], DataFrame]] | None = None,
         buckets: int = 0,
+        log: Log | None = None,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._initial = initial or {}
         self._buckets = buckets
+        self._log = log or StoredLog(spark, f"{self.root}/_log", self._announce)
+        self._followers: dict[str, Callable[[], None]] = {}
         self.settings = self.table("proc", "settings", schema.SETTINGS_SCHEMA)
         self.loaded_runs = self.table("proc", "loaded_runs", schema.LOADED_RUNS_SCHEMA)
         self.surrogate_map = self.table("proc", "surrogate_map", schema.SURROGATE_MAP_SCHEMA)
+        self.seen_pages = self.table("proc", "seen_pages", schema.SEEN_PAGES_SCHEMA)
+        self.late_pages = self.table("stage", "late_pages", schema.PAGE_SCHEMA)
         self.stage = self.table("stage", "vacancy", schema.STAGE_SCHEMA)
         self.snapshots = self.table("stage", "snapshots", schema.SNAPSHOT_SCHEMA)
         self.quarantine = self.table("stage", "quarantine", schema.QUARANTINE_SCHEMA)
@@ -85,7 +93,8 @@ class Warehouse(Vault):
         """Any table of a layer."""
         path, initial = f"{self.root}/{layer}/{name}", self._initial.get((layer, name))
         key = schema.VACANCY.surrogate if layer == "core" and name in TABLES_BY_VACANCY else None
-        return Table(self.spark, path, columns, partition_by, initial, key, self._buckets)
+        layout = partition_by, initial, key, self._buckets
+        return Table(self.spark, path, columns, *layout, log=self._log, name=f"{layer}/{name}")
 
     def core(self, name: str) -> Table:
         """A hub, satellite or link table."""
@@ -94,6 +103,24 @@ class Warehouse(Vault):
     def read(self, table: str) -> DataFrame:
         return self.core(table).read()
 
+    def snapshot(self) -> Warehouse:
+        return Warehouse(self.spark, self.root, self._initial, self._buckets, self._log.fork())
+
+    def follow(self, name: str, refresh: Callable[[], None]) -> None:
+        self._followers[name] = refresh
+
+    @contextmanager
+    def transaction(self) -> Iterator[Warehouse]:
+        """A snapshot whose writes are published together when the block ends, or not at all."""
+        pending = self.snapshot()
+        yield pending
+        if pending._log.committed:
+            self._log.commit(pending._log.committed)
+
+    def create_views(self, definitions: Mapping[str, str]) -> None:
+        """Create lasting views over declared tables, written ``{name}``, that follow every write."""
+        create_views(self.spark, f"{self.root}/_views", definitions, self._view_sources())
+
     def declared_tables(self) -> dict[tuple[str, str], Table]:
         """The tables that ``create_tables`` sets up, by layer and name."""
         return {place: self.table(*place, columns) for place, columns in DECLARED_TABLES.items()}
@@ -116,3 +143,11 @@ class Warehouse(Vault):
             for name in list_names(self.spark, f"{self.root}/{layer}")
             for folder in self.table(layer, name, StructType()).obsolete_folders()
         ]
+
+    def _view_sources(self) -> dict[str, Table]:
+        return {name: table for (_, name), table in self.snapshot().declared_tables().items()}
+
+    def _announce(self, changed: Collection[str]) -> None:
+        refresh_views(self.spark, f"{self.root}/_views", self._view_sources(), changed)
+        if any(name.startswith("core/") for name in changed):
+            run_concurrently(self.spark, self._followers.values())

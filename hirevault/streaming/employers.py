@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hirevault.functions.expressions import literal, named
-from hirevault.operators.joins import lookup
+from hirevault.operators.joins import measured
 from hirevault.operators.sessions import session_slots, slot_of
 from hirevault.schema import BIGINT, EMPLOYER, TEXT, TIME, optional, required
-from hirevault.session import checkpoint
 from hirevault.sources.warehouse import Warehouse
 from hirevault.streaming.job import MicroBatch, StreamJob
 
@@ -98,13 +97,14 @@ class HiringBursts(StreamJob):
         earliest = arrived.selectExpr("min(published_at)").first()[0]
         seen = self.publications.read().where(f"published_at >= {literal(earliest)}")
         added, stored = batch.append(self.publications, arrived.subtract(seen)), self.bursts.read()
-        horizons = checkpoint(self._horizons(added, stored))
-        kept = stored.join(horizons, "employer_id", "left").where(
+        horizons = measured(self._horizons(added, stored))
+        kept = horizons.onto(stored, ["employer_id"], "left").where(
             "horizon IS NULL OR last_published < horizon"
         )
-        recent = lookup(self.publications.read(), horizons, ["employer_id"]).where(
-            "published_at >= horizon"
-        )
+        # The lowest horizon lets Parquet skip the publications of all earlier batches.
+        lowest = horizons.table.selectExpr("min(horizon)").first()[0]
+        late_enough = self.publications.read().where(f"published_at >= {literal(lowest)}")
+        recent = horizons.onto(late_enough, ["employer_id"]).where("published_at >= horizon")
         batch.replace(self.bursts, kept.drop("horizon").unionByName(self._bursts(recent)))
 
     def result(self) -> DataFrame:
@@ -114,12 +114,12 @@ class HiringBursts(StreamJob):
     def _horizons(self, added: DataFrame, stored: DataFrame) -> DataFrame:
         """Per employer with new publications, the time from which its bursts are rebuilt."""
         within_reach = f"last_published >= earliest - {literal(self.max_gap)}"
+        starts = measured(added.groupBy("employer_id").agg(*named(earliest="min(published_at)")))
+        touched = starts.onto(stored, ["employer_id"]).where(within_reach)
         return (
-            added.groupBy("employer_id")
-            .agg(*named(earliest="min(published_at)"))
-            .join(stored, "employer_id", "left")
+            starts.table.union(touched.select("employer_id", "first_published"))
             .groupBy("employer_id")
-            .agg(*named(horizon=f"min(least(earliest, IF({within_reach}, first_published, NULL)))"))
+            .agg(*named(horizon="min(earliest)"))
         )
 
     def _bursts(self, publications: DataFrame) -> DataFrame:

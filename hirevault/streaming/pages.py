@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from hirevault.ingest.pages import examine_pages, rejected_rows, staged_rows
@@ -12,15 +10,14 @@ from hirevault.operators.frames import cached
 from hirevault.operators.runs import of_runs, run_times
 from hirevault.plans.control import unloaded_runs
 from hirevault.plans.daily import load_pages
+from hirevault.plans.late_pages import keep_late_pages
 from hirevault.schema import PAGE_SCHEMA, QUARANTINE_SCHEMA, SNAPSHOT_SCHEMA
 from hirevault.sources.warehouse import Warehouse
 from hirevault.streaming.job import MicroBatch, StreamJob
 
-logger = logging.getLogger(__name__)
-
 
 class VaultLoader(StreamJob):
-    """The daily load, driven by new files. Whole runs must arrive, in order.
+    """The daily load, driven by new files. Runs must arrive in order; their late pages are kept.
 
     The record of loaded runs, not the batch number, makes a replayed micro-batch harmless.
     """
@@ -37,7 +34,7 @@ class VaultLoader(StreamJob):
             arrived = run_times(pages)
             due = unloaded_runs(self.warehouse, arrived, self.rules.source)
             for run_at in sorted(set(arrived) - set(due)):
-                logger.warning("Run %s is loaded already; its newly seen pages are not", run_at)
+                keep_late_pages(self.warehouse, self.rules.source, run_at, of_runs(pages, [run_at]))
             load_pages(self.warehouse, {run: of_runs(pages, [run]) for run in due}, self.rules)
 
 

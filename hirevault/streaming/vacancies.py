@@ -13,6 +13,7 @@ from hirevault.functions.titles import vacancy_type
 from hirevault.operators.frames import greatest_row, union_all
 from hirevault.schema import BIGINT, DAY, DOUBLE, SNAPSHOT_SCHEMA, TEXT, TIME, optional, required
 from hirevault.session import checkpoint
+from hirevault.sources.keyed import KeyedTable
 from hirevault.sources.warehouse import Warehouse
 from hirevault.streaming.job import MicroBatch, StreamJob
 
@@ -37,19 +38,19 @@ class LatestVacancies(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         columns = [SNAPSHOT_SCHEMA[name] for name in ("id", *self.precedence)]
-        self.latest = warehouse.table(
-            "mart", self.name, StructType(columns + required(first_run_at=TIME))
-        )
+        columns += required(first_run_at=TIME)
+        self.latest = KeyedTable(warehouse, "mart", self.name, StructType(columns))
 
     def process(self, batch: MicroBatch) -> None:
         arrived = batch.rows.selectExpr("id", *self.precedence, "run_at AS first_run_at")
         merged = (
-            self.latest.read()
+            self.latest.read_keys(arrived)
             .unionByName(arrived)
             .groupBy("id")
             .agg(*named(newest=f"max({struct_of(self.precedence)})", first="min(first_run_at)"))
         )
-        batch.replace(self.latest, merged.selectExpr("id", "newest.*", "first AS first_run_at"))
+        newest = merged.selectExpr("id", "newest.*", "first AS first_run_at")
+        self.latest.upsert(newest, batch.label)
 
     def result(self) -> DataFrame:
         """One row per vacancy."""
@@ -70,7 +71,7 @@ class PayChanges(StreamJob):
         )
         pay = required(id=BIGINT, run_at=TIME) + optional(amount=DecimalType(21, 3), currency=TEXT)
         self.events = warehouse.table("mart", self.name, StructType(events))
-        self.last_pay = warehouse.table("proc", "last_pay", StructType(pay))
+        self.last_pay = KeyedTable(warehouse, "proc", "last_pay", StructType(pay))
 
     def process(self, batch: MicroBatch) -> None:
         arrived = greatest_row(batch.rows, ["id", "run_at"], self.precedence).select(
@@ -80,7 +81,7 @@ class PayChanges(StreamJob):
         )
         in_run_order = "OVER (PARTITION BY id ORDER BY run_at)"
         steps = checkpoint(
-            self.last_pay.read()
+            self.last_pay.read_keys(batch.rows)
             .unionByName(arrived)
             .selectExpr(
                 "*",
@@ -89,7 +90,7 @@ class PayChanges(StreamJob):
             )
         )
         batch.append(self.events, self._events(steps))
-        batch.replace(self.last_pay, steps.where("is_last"))
+        self.last_pay.upsert(steps.where("is_last"), batch.label)
 
     def result(self) -> DataFrame:
         """All events so far."""

@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -47,13 +46,20 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_export():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_export():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_export(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_export(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

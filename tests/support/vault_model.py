@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from copy import deepcopy
 from datetime import datetime, timedelta
 from itertools import count
@@ -17,6 +17,7 @@ from tests.support.compare import assert_same_rows, run_sql
 
 LINK_KINDS = ("employer", "experience", "area", "salary")
 KINDS = ("vacancy", *LINK_KINDS)
+CHANGES = ("inserted", "updated", "ended")
 LOOKUP_KINDS = ("experience", "area", "salary")
 STAGED_ATTRIBUTES = {
     "vacancy": ("published_at", "vacancy_name", "is_archive", "is_open"),
@@ -54,25 +55,26 @@ def staged_runs(folder: str, first_window_days: int = 1) -> dict[datetime, list[
 class VaultModel:
     """The 14 core tables, empty or from an export."""
 
-    def __init__(self, folder: str | None = None):
+    def __init__(self, folder: str | None = None, source: str = "board", match_source: bool = False):
+        self._source, self._match_source = source, match_source
         self.tables = {name: _exported(folder, name) if folder else [] for name in CORE_TABLES}
         self._original = deepcopy(self.tables)
         self._new_ids = count(10**12)
 
     def load(self, rows: list[dict], as_of: datetime) -> list[tuple]:
         """Load one batch; gives each table's name, size and inserted, updated and ended rows."""
-        changes = Counter()
+        changes = self.changes = defaultdict(list)
         surrogates = {kind: self._load_hub(kind, rows, as_of, changes) for kind in KINDS}
         for kind in KINDS:
             self._load_satellite(kind, rows, surrogates[kind], as_of, changes)
-        for row in self.tables["sat_vacancy"]:
+        for row in self._own("sat_vacancy"):
             if row["published_at"] and (as_of - row["published_at"]).days > 30:
                 row["deleted_at"] = as_of
-                changes["sat_vacancy", "ended"] += 1
+                changes["sat_vacancy", "ended"].append(row)
         for kind in LINK_KINDS:
             self._load_link(kind, rows, surrogates, as_of, changes)
         return [
-            (name, len(table), *(changes[name, what] for what in ("inserted", "updated", "ended")))
+            (name, len(table), *(len(changes[name, what]) for what in CHANGES))
             for name, table in self.tables.items()
         ]
 
@@ -100,18 +102,22 @@ class VaultModel:
         ]
         return write_export(folder, **self.tables, hub_lookup=lookup, link_vacancy=links)
 
-    def _add(self, name: str, changes: Counter, **values) -> None:
+    def _own(self, name: str) -> list[dict]:
+        rows = self.tables[name]
+        return [row for row in rows if not self._match_source or row["record_source"] == self._source]
+
+    def _add(self, name: str, changes: dict, **values) -> None:
         self.tables[name].append(dict.fromkeys(CORE_SCHEMAS[name].names) | values)
-        changes[name, "inserted"] += 1
+        changes[name, "inserted"].append(self.tables[name][-1])
 
     def _load_hub(self, kind, rows, as_of, changes) -> dict[str, list[int]]:
         staged = {business_key(kind, row) for row in rows} - {None}
-        for key in staged - set(self.keys(kind).values()):
+        for key in staged - {row["external_id"] for row in self._own(f"hub_{kind}")}:
             new = {f"{kind}_id": next(self._new_ids), "external_id": key}
-            self._add(f"hub_{kind}", changes, record_source="board", load_date=as_of, **new)
+            self._add(f"hub_{kind}", changes, record_source=self._source, load_date=as_of, **new)
         surrogates = {key: [] for key in staged}
-        for surrogate, key in self.keys(kind).items():
-            surrogates.get(key, []).append(surrogate)
+        for row in self._own(f"hub_{kind}"):
+            surrogates.get(row["external_id"], []).append(row[f"{kind}_id"])
         return surrogates
 
     def _load_satellite(self, kind, rows, surrogates, as_of, changes) -> None:
@@ -122,12 +128,12 @@ class VaultModel:
             for hub_id in hub_ids:
                 old = stored.get(hub_id)
                 if old is None:
-                    stamps = {"record_source": "board", "load_date": as_of, "created_at": as_of}
+                    stamps = {"record_source": self._source, "load_date": as_of, "created_at": as_of}
                     self._add(name, changes, **{key_column: hub_id}, **stamps, **version)
-                elif kind != "salary" and old["record_source"] == "board":
+                elif kind != "salary" and old["record_source"] == self._source:
                     if any(_blunt(old[column]) != _blunt(version[column]) for column in version):
                         old.update(version, updated_at=as_of)
-                        changes[name, "updated"] += 1
+                        changes[name, "updated"].append(old)
 
     def _load_link(self, kind, rows, surrogates, as_of, changes) -> None:
         name, target = f"link_vacancy_{kind}", f"{kind}_id"
@@ -137,12 +143,12 @@ class VaultModel:
             for vacancy_id in surrogates["vacancy"][business_key("vacancy", row)]
             for target_id in surrogates[kind].get(business_key(kind, row), [])
         )
-        linked = set()
+        linked, own = set(), {row["vacancy_id"] for row in self._own("hub_vacancy")}
         for link in self.tables[name]:
             linked.add(pair := (link["vacancy_id"], link[target]))
-            if pair not in shown:
+            if pair not in shown and (link["vacancy_id"] in own or not self._match_source):
                 link["date_to"] = as_of
-                changes[name, "ended"] += 1
+                changes[name, "ended"].append(link)
         for vacancy_id, target_id in shown.elements():
             if (vacancy_id, target_id) not in linked:
                 ids = {"link_id": next(self._new_ids), "vacancy_id": vacancy_id, target: target_id}

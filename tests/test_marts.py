@@ -18,6 +18,7 @@ from hirevault.sources.export import Export
 from hirevault.sources.warehouse import Warehouse
 from tests.support.builders import HandMadeVault, day
 from tests.support.compare import rows_of
+from tests.support.shuffles import shuffled_rows
 
 ENGINEERS = ["Data Engineer"]
 OFFERS = {1: (100, 0), 2: (0, 100), 3: (0, 0), 4: (100, 200)}
@@ -106,6 +107,15 @@ def test_rows_come_sorted_and_numbered_from_python_and_sql(spark, collation, nam
         assert spark.sql(f"{call}(array())").collect() == []
 
 
+def test_sql_functions_compute_nothing_until_called_and_follow_the_vault(spark, tmp_path):
+    vault = vault_of(spark, {}, {})
+    initial = {("core", name): lambda name=name: vault.read(name) for name in vault.tables}
+    warehouse = Warehouse(spark, tmp_path, initial)
+    assert shuffled_rows(spark, lambda: register_mart_functions(warehouse)) == 0
+    warehouse.core("sat_vacancy").replace(warehouse.read("sat_vacancy").where("vacancy_id = 0"))
+    assert rows_of(spark.sql("SELECT cnt_open FROM get_vacancies()")) == [(1,)]
+
+
 def test_one_string_is_not_a_list_of_types(spark):
     with pytest.raises(TypeError):
         vacancies_by_region(vault_of(spark), "Data Engineer")

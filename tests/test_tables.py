@@ -10,8 +10,11 @@ from pyspark.sql.types import StructType
 
 from hirevault.schema import BIGINT, optional
 from hirevault.session import run_concurrently, scratch_folder, shared_folder
+from hirevault.sources import log
+from hirevault.sources.keyed import KeyedTable
 from hirevault.sources.landing import Landing
 from hirevault.sources.tables import REPLACE, Table
+from hirevault.sources.warehouse import Warehouse
 from tests.support.builders import pages
 from tests.support.compare import rows_of
 
@@ -57,6 +60,45 @@ def test_a_draft_is_refused_after_another_write(spark, table):
         table.publish(draft)
 
 
+def test_of_two_writers_that_both_passed_the_check_only_one_publishes(spark, table, monkeypatch):
+    def let_the_rival_in_first(*claim):
+        monkeypatch.undo()
+        Table(spark, table.path, NUMBERS).replace(spark.range(5, 6))
+        return log.claim_folder(*claim)
+
+    monkeypatch.setattr(log, "claim_folder", let_the_rival_in_first)
+    with pytest.raises(log.ConflictError):
+        table.replace(spark.range(1))
+    assert rows_of(table.read()) == [(5,)]
+
+
+def test_a_transaction_shows_all_its_tables_at_once_or_none(spark, warehouse):
+    def sizes(of):
+        return [of.table("mart", name, NUMBERS).read().count() for name in "ab"]
+
+    reader = Warehouse(spark, warehouse.root)
+    with warehouse.transaction() as pending:
+        for name in "ab":
+            pending.publish("mart", name, spark.range(2))
+        before = reader.snapshot()
+        assert (sizes(pending), sizes(reader)) == ([2, 2], [0, 0])
+    assert (sizes(reader), sizes(before)) == ([2, 2], [0, 0])
+    with pytest.raises(log.ConflictError), warehouse.transaction() as pending:
+        reader.publish("mart", "b", spark.range(3))
+        for name in "ab":
+            pending.publish("mart", name, spark.range(9))
+    assert sizes(warehouse) == [2, 3]
+
+
+def test_a_keyed_table_keeps_the_newest_rows_through_a_fold(spark, warehouse):
+    keyed = KeyedTable(warehouse, "mart", "k", StructType(optional(id=BIGINT, n=BIGINT)), 2)
+    for n in (9, 8, 7, 6, 9):
+        keyed.upsert(spark.range(n - 5).selectExpr("id", f"{n}L AS n"), label=str(n))
+    assert len(keyed.table.live_versions()) == 2
+    assert rows_of(keyed.read()) == [(0, 6), (1, 7), (2, 8), (3, 9)]
+    assert rows_of(keyed.read_keys(spark.range(0, 9, 3))) == [(0, 6), (3, 9)]
+
+
 def test_initial_rows_are_copied_by_the_first_append(spark, table):
     Table(spark, table.path, NUMBERS, initial=lambda: spark.range(1)).append(spark.range(5, 6))
     assert rows_of(table.read()) == [(0,), (5,)]

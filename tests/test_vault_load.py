@@ -9,8 +9,9 @@ from hirevault.operators.batches import Batches, LoadRules
 from hirevault.plans import queries
 from hirevault.plans.backfill import backfill
 from hirevault.plans.control import RunOrderError
+from hirevault.plans.facts import ConstraintError, highest_ids, vault_facts
 from hirevault.plans.repair import rekey_salary_hub, repair_duplicates
-from hirevault.plans.vault_load import ConstraintError, highest_ids, load_vault
+from hirevault.plans.vault_load import ChangedBatchError, load_vault
 from hirevault.schema import CORE_SCHEMAS, CORE_TABLES, EMPLOYER, HUBS, VACANCY
 from hirevault.sources.export import STAGED_AT, Export
 from hirevault.sources.warehouse import TABLES_BY_VACANCY, Warehouse
@@ -195,6 +196,16 @@ def test_a_vacancy_without_id_stops_the_load_before_anything_is_published(spark,
     assert not any(warehouse.core(name).exists() for name in CORE_TABLES)
 
 
+def test_a_loaded_run_is_skipped_only_if_its_rows_are_the_same(spark, warehouse):
+    def load(*rows):
+        return load_vault(warehouse, Batches.single(stage(spark, *rows), day(0)), ["hub_vacancy"])
+
+    assert load({"id": 1, "salary_from": 5}, {"id": 2})
+    assert load({"id": 2}, {"id": 1, "salary_from": 5}) == []
+    with pytest.raises(ChangedBatchError):
+        load({"id": 1, "salary_to": 5}, {"id": 2})
+
+
 def test_a_repeated_surrogate_stops_the_load(spark, warehouse):
     store(warehouse, hub_vacancy=[{"vacancy_id": 1, "external_id": key} for key in "12"])
     with pytest.raises(ConstraintError, match="1 repeat"):
@@ -268,7 +279,7 @@ def test_repair_in_place_keeps_one_satellite_row_and_retires_surrogates(warehous
     assert rows_of(warehouse.attributes(EMPLOYER)) == [(1, "own", None), (3, "inherited", None)]
     assert rows_of(warehouse.link(EMPLOYER)) == [(1, 7, 1, day(-2), None)]
     assert rows_of(warehouse.surrogate_map.read()) == [("employer", 2, 1), ("employer", 9, 3)]
-    assert highest_ids(warehouse, ["hub_employer"]) == {"hub_employer": 9}
+    assert highest_ids(vault_facts(warehouse))["hub_employer"] == 9
 
 
 def test_old_salary_keys_are_rebuilt_from_the_satellite(warehouse):
