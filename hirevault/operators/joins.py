@@ -16,7 +16,7 @@ from hirevault.functions.expressions import named
 from hirevault.session import checkpoint
 
 # Measured as JSON text, which is close to what the rows take in Spark's own format.
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 8 * 2**20
 # No key outside the most frequent ones can hold more than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 100_000
