@@ -25,7 +25,6 @@ from hirevault.llm.arrays import text_slices
 from hirevault.llm.columns import TEXT, restore, set_aside
 from hirevault.llm.probminhash import band_hashes, probability_jaccard, shingle, signatures, weight
 from hirevault.operators.components import connected_components
-from hirevault.operators.frames import spread
 from hirevault.operators.joins import Measured, lookup, measured
 from hirevault.operators.ranking import top_per_group
 from hirevault.session import checkpoint, scratch_table
@@ -33,8 +32,7 @@ from hirevault.session import checkpoint, scratch_table
 SLICE_BYTES = 2**20
 # The arrivals that fill a signature take about as much memory as a text of this size.
 SIGNATURE_BYTES = 4096
-TEXTS_PER_SALT = 2000
-PIVOT_GROWTH = 8
+PIVOT_GROWTH = 16
 # Keeps a similarity that is exactly the threshold from being lost to rounding.
 TOLERANCE = 1e-9
 
@@ -89,13 +87,13 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> Measured:
         "doc_id", "explode(buckets) AS bucket"
     )
     members = checkpoint(_firsts(members, "bucket", "pivot").onto(members, ["bucket"]))
-    candidates = measured(lookup(texts, members.select("doc_id").distinct(), ["doc_id"]).distinct())
-    classes = _settle_buckets(members, candidates, similarity)
+    candidates = lookup(texts, members.select("doc_id").distinct(), ["doc_id"]).distinct()
+    classes = _settle_buckets(members, scratch_table(candidates, "candidates"), similarity)
     copies = originals.where("original < doc_id").selectExpr("doc_id AS copy", "original AS doc_id")
     return _classes(_with_class(copies, classes).select("copy", "class_id").union(classes.table))
 
 
-def _settle_buckets(members: DataFrame, texts: Measured, similarity: Similarity) -> Measured:
+def _settle_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Measured:
     members = members.where("doc_id <> pivot")
     classes = _classes(_verified(members, texts, similarity))
     # Two texts whose unshared weights are p and q times their shared ones have a similarity of at
@@ -151,7 +149,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return checkpoint(lookup(members, _across_classes(members, "bucket"), ["bucket"], "left_semi"))
 
 
-def _own_odds(members: DataFrame, texts: Measured, similarity: Similarity) -> DataFrame:
+def _own_odds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per member, the weight that no member of another class has, over the rest of its weight."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +162,9 @@ def _own_odds(members: DataFrame, texts: Measured, similarity: Similarity) -> Da
                 .append_column("weight", pa.array(weight(shingles.counts)))
             )
 
-    owners = spread(members.select("doc_id", "class_id"), "doc_id").distinct()
+    owners = members.select("doc_id", "class_id").repartition("doc_id").distinct()
     columns = "doc_id BIGINT, class_id BIGINT, shingle BIGINT, weight DOUBLE"
-    shingles = scratch_table(texts.onto(owners, ["doc_id"]).mapInArrow(explode, columns), "shingles")
+    shingles = scratch_table(owners.join(texts, "doc_id").mapInArrow(explode, columns), "shingles")
     odds = "try_divide(sum(IF(shared, 0, weight)), sum(IF(shared, weight, 0)))"
     return (
         lookup(shingles, _across_classes(shingles, "shingle"), ["shingle"], "left")
@@ -192,7 +190,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id BIGINT, fingerprint BINARY, buckets ARRAY<BIGINT>")
 
 
-def _verified(pairs: DataFrame, texts: Measured, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``doc_id`` and ``pivot`` whose whole texts are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +201,7 @@ def _verified(pairs: DataFrame, texts: Measured, similarity: Similarity) -> Data
             found = np.array([probability_jaccard(of(row), of(size + row)) for row in range(size)])
             yield batch.select(["doc_id", "pivot"]).filter(found >= similarity.threshold - TOLERANCE)
 
-    pairs = spread(pairs.select("doc_id", "pivot"), "doc_id").distinct()
-    with_texts = texts.renamed("pivot", "pivot_text").onto(
-        texts.onto(pairs, ["doc_id"]), ["pivot"], rows_per_salt=TEXTS_PER_SALT
-    )
+    # The texts are a stored table, so Spark splits the pairs of a busy pivot over many tasks.
+    pairs = pairs.select("doc_id", "pivot").repartition("doc_id").distinct()
+    with_texts = pairs.join(texts, "doc_id").join(texts.toDF("pivot", "pivot_text"), "pivot")
     return with_texts.mapInArrow(verify, "doc_id BIGINT, pivot BIGINT")
