@@ -178,8 +178,11 @@ def _plain(turns: DataFrame) -> DataFrame:
 
 
 def _run(state: str, accepted: str) -> str:
-    """The machine's state, null once a role was refused, and the turns accepted before that."""
-    return f"named_struct('state', {state}, 'accepted', {accepted})"
+    """The machine's state, null once a role was refused, and the turns accepted before that.
+
+    The cast declares the state nullable. A fold would otherwise read a null as the initial state.
+    """
+    return f"CAST(struct({state}, {accepted}) AS STRUCT<state INT, accepted BIGINT>)"
 
 
 def _is_in(value: str, values) -> str:
