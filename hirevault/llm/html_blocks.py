@@ -118,7 +118,8 @@ def choose_article(blocks: Sequence[Block], repeated: Sequence[bool]) -> list[in
         homes.add(largest)
     is_flat = not marked and len({block.division for block in blocks}) == 1
     first, last = (unique[0], unique[-1]) if unique else (0, len(blocks))
-    labels = _PROSE | {"article"} | {blocks[place].label for place in unique or prose}
+    typical = unique or sorted(prose, key=lambda place: len(blocks[place].text))[-1:]
+    labels = _PROSE | {"article"} | {blocks[place].label for place in typical}
 
     def stays(place: int) -> bool:
         block, is_link = blocks[place], blocks[place].flags & MOSTLY_LINKS
