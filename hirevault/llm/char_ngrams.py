@@ -60,8 +60,12 @@ def count_ngrams(texts: pa.Array, longest: int) -> SparseRows:
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Weigh the logarithm of each count by its feature's ``idf``, and scale vectors to length 1."""
-    values = (1 + np.log(counts.values)) * idf[counts.features]
+    """Weigh the root of each count by its feature's ``idf``, and scale vectors to length 1.
+
+    With roots the parts of a text count by their share. With logarithms, a foreign quotation would
+    count nearly as much as the long text around it.
+    """
+    values = np.sqrt(counts.values) * idf[counts.features]
     lengths = np.sqrt(counts.sums(values * values))
     return counts._replace(values=values / np.repeat(lengths, np.diff(counts.offsets)))
 
