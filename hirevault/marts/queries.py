@@ -12,7 +12,7 @@ from hirevault.marts import pay_marts
 from hirevault.marts.cells import BY_REGION, MartRules, mart_cells
 from hirevault.marts.fanout import coverage_of_marts, fanned_out_vacancies
 from hirevault.marts.flat import current_market, point_in_time, wide_vacancies
-from hirevault.marts.sql_functions import register_mart_functions, standard_reports
+from hirevault.marts.sql_functions import standard_reports
 from hirevault.marts.stored import StoredEmployerMart
 from hirevault.operators.batches import Batches
 from hirevault.operators.frames import union_all
@@ -86,8 +86,7 @@ def mart_type_lists(
 
 def mart_sql_reports(spark: SparkSession, export_folder: str) -> DataFrame:
     """The seven standard reports, asked for through the SQL table functions."""
-    register_mart_functions(Export(spark, export_folder))
-    return standard_reports(spark)
+    return standard_reports(Export(spark, export_folder))
 
 
 def mart_current_market(spark: SparkSession, export_folder: str) -> DataFrame:

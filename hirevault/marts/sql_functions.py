@@ -67,21 +67,8 @@ _BOUNDS = f"""SELECT collect_list(name) AS bounds FROM (
 
 
 def register_mart_functions(vault: Vault, rules: MartRules = MartRules()) -> None:
-    """Define the three functions in the vault's session. They follow loads into this vault object."""
-    spark = vault.spark
-
-    def point(function: _Function) -> None:
-        mart_cells(vault, function.breakdown, rules=rules).createOrReplaceTempView(function.view)
-        if function.breakdown.grows:
-            employers = vault.satellite(function.breakdown.place)
-            spark.sql(_BOUNDS, sat_employer=employers).createOrReplaceTempView(_BOUNDS_VIEW)
-
-    def define(function: _Function) -> None:
-        point(function)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {_definition(function, rules)}")
-        vault.follow(function.view, partial(point, function))
-
-    run_concurrently(spark, [partial(define, function) for function in _FUNCTIONS])
+    """Define the three functions in the vault's session. They follow loads into this object."""
+    _register(vault, rules)
 
 
 def publish_catalog(warehouse: Warehouse, rules: MartRules = MartRules(), prefix: str = "") -> None:
@@ -97,12 +84,14 @@ def publish_catalog(warehouse: Warehouse, rules: MartRules = MartRules(), prefix
     tables = {f"{prefix}{layer}.{name}": f"FROM {{{name}}} SELECT *" for layer, name in DECLARED_TABLES}
     cells = {mart + each.view: cells_sql(each.breakdown, rules, ANY_TYPE) for each in _FUNCTIONS}
     warehouse.create_views(tables | cells | {mart + _BOUNDS_VIEW: _BOUNDS})
-    definitions = [f"CREATE OR REPLACE FUNCTION {_definition(f, rules, mart)}" for f in _FUNCTIONS]
-    run_concurrently(spark, [partial(spark.sql, definition) for definition in definitions])
+    _create_functions(spark, "", rules, mart)
+
 
+def standard_reports(vault: Vault, rules: MartRules = MartRules()) -> DataFrame:
+    """Register the functions, and stack the reports by type, and by region and employer per type.
 
-def standard_reports(spark: SparkSession) -> DataFrame:
-    """The seven reports stacked: by type, and by region and by employer for each type."""
+    While the seven calls are planned, the views show cells that one pass over the vault has computed.
+    """
     calls = [("type", "all", "get_vacancies()")] + [
         (report, label, f"get_vacancies_by_{report}(array({literal(label)}))")
         for report in ("region", "employer")
@@ -112,7 +101,43 @@ def standard_reports(spark: SparkSession) -> DataFrame:
         f"SELECT '{report}' AS report, {literal(label)} AS type_filter, * FROM {call}"
         for report, label, call in calls
     )
-    return spark.sql(reports).withColumnRenamed(BY_TYPE.column, "name")
+    live = _register(vault, rules)
+    views = [function.view for function in _FUNCTIONS]
+    cells = checkpoint(union_all(live[view].selectExpr("*", f"'{view}' AS view") for view in views))
+    try:
+        _show({view: cells.where(f"view = '{view}'") for view in views})
+        return vault.spark.sql(reports).withColumnRenamed(BY_TYPE.column, "name")
+    finally:
+        _show(live)
+
+
+def _register(vault: Vault, rules: MartRules) -> dict[str, DataFrame]:
+    views = _point_views(vault, rules)
+    vault.follow(__name__, partial(_point_views, vault, rules))
+    _create_functions(vault.spark, "TEMPORARY", rules)
+    return views
+
+
+def _point_views(vault: Vault, rules: MartRules) -> dict[str, DataFrame]:
+    spark, now = vault.spark, vault.snapshot()
+    plans = {each.view: partial(mart_cells, now, each.breakdown, rules=rules) for each in _FUNCTIONS}
+    plans[_BOUNDS_VIEW] = partial(spark.sql, _BOUNDS, sat_employer=now.satellite(BY_EMPLOYER.place))
+    views = dict(zip(plans, run_concurrently(spark, plans.values()), strict=True))
+    _show(views)
+    return views
+
+
+def _show(views: dict[str, DataFrame]) -> None:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+
+
+def _create_functions(spark: SparkSession, kind: str, rules: MartRules, database: str = "") -> None:
+    statements = (
+        f"CREATE OR REPLACE {kind} FUNCTION {_definition(function, rules, database)}"
+        for function in _FUNCTIONS
+    )
+    run_concurrently(spark, [partial(spark.sql, statement) for statement in statements])
 
 
 def _definition(function: _Function, rules: MartRules, database: str = "") -> str:
