@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
 from hirevault.operators.joins import lookup, measured
-from hirevault.session import checkpoint
+from hirevault.session import checkpoint, scratch_table
 
 
 def edges_through(members: DataFrame, node: str, shared: str) -> DataFrame:
@@ -61,8 +61,9 @@ def with_groups(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """A table, not a checkpoint: that would keep Spark's size estimate, which every step cubes."""
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint(ordered.distinct())
+    return scratch_table(ordered.distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
