@@ -1,11 +1,11 @@
 """Turning conversations into training text with a loss mask.
 
-A ``ChatTemplate`` declares a finite-state machine over roles and the text that each turn emits. It is
-compiled to SQL expressions, so only DataFrame and SQL functions run.
+A ``ChatTemplate`` declares a finite-state machine over roles and the text that each turn emits. It
+is compiled to SQL expressions, so only DataFrame and SQL functions run.
 
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Rows go by ``turn``,
-null last, and ties by role and text. A null role or text is empty, every repeated row is a turn, and
-rows with a null ``conv_id`` form one conversation. Other columns are ignored.
+null last, and ties by role and text. A null role or text is empty, every repeated row is a turn,
+and rows with a null ``conv_id`` form one conversation. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ class ChatTemplate:
 
     ``transitions`` maps each state, beginning with the initial one, to the state that each allowed
     role leads to. A turn is ``turn_start``, the role, ``role_end``, the text and ``turn_end``. The
-    texts of ``loss_roles`` are under the loss mask, and with ``loss_on_end`` their ``turn_end`` too.
+    texts of ``loss_roles`` are under the loss mask, and with ``loss_on_end`` their ``turn_end``
+    too.
 
     No text or role can hold one of the ``control_strings``: a backslash is put after its first
     character, and every backslash is doubled.
@@ -134,7 +135,7 @@ def validate_conversations(
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """One training example per conversation: its verdict, its ``segments`` and their joined ``text``.
+    """One training example per conversation: its verdict, ``segments`` and joined ``text``.
 
     Invalid conversations are formatted too, and left to the caller to drop. An example is one row,
     so it must fit in memory; longer logs can use ``emit_segments`` and ``validate_conversations``.

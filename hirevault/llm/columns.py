@@ -49,12 +49,14 @@ def window_starts(array: str, width: int | str) -> str:
 
 
 def window_hashes(array: str, width: int) -> str:
-    """SQL for a hash of every ``width`` consecutive elements, each made from two shorter windows."""
+    """SQL for a hash of every ``width`` consecutive elements, made from two shorter windows."""
     hashes, reached = array, 1
     while reached < width:
         step = min(reached, width - reached)
         first, second = (
-            f"slice(shorter, {start}, greatest(size(shorter) - {step}, 0))" for start in (1, 1 + step)
+            f"slice(shorter, {start}, greatest(size(shorter) - {step}, 0))" for start in (
+                1, 1 + step
+            )
         )
         hashes = let(f"zip_with({first}, {second}, (a, b) -> xxhash64(a, b))", shorter=hashes)
         reached += step
@@ -67,7 +69,8 @@ def covered_length(spans: str) -> str:
         sort_array({spans}),
         named_struct('covered', 0L, 'reached', 0),
         (so_far, span) -> named_struct(
-            'covered', so_far.covered + greatest(span.stop - greatest(span.start, so_far.reached), 0),
+            'covered',
+            so_far.covered + greatest(span.stop - greatest(span.start, so_far.reached), 0),
             'reached', greatest(span.stop, so_far.reached)),
         so_far -> so_far.covered)"""
 

@@ -1,9 +1,10 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer et al., 2003).
 
 Both sides hash their word k-grams and keep the smallest hash of every span of words. A span that
-they share has the same smallest hash on both, so joining these fingerprints misses none. Each hit is
-then extended to the whole windows around it, which are compared word for word: the result is exact,
-while only about a quarter of the k-grams reach the join. Only DataFrame and SQL functions are used.
+they share has the same smallest hash on both, so joining these fingerprints misses none. Each hit
+is then extended to the whole windows around it, which are compared word for word: the result is
+exact, while only about a quarter of the k-grams reach the join. Only DataFrame and SQL functions
+are used.
 """
 
 from __future__ import annotations

@@ -13,10 +13,10 @@ FURNITURE, IN_ARTICLE, HEADLINE, MOSTLY_LINKS = 1, 2, 4, 8
 
 # HTML elements by the part that they play in a page.
 _DIVISIONS = {"article", "div", "main", "section", "td"}
-_PROSE = {"blockquote", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre"}
+_PROSE = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 _OTHER_BLOCKS = set(
-    "address body caption center details dl fieldset figure hgroup html ol summary table tbody tfoot "
-    "th thead tr ul".split()
+    "address body caption center details dl fieldset figure hgroup html ol summary table "
+    "tbody tfoot th thead tr ul".split()
 )
 _FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer form header menu nav object select svg template "
@@ -36,10 +36,11 @@ _ENDS_SIBLING = {
 }
 # Words of a class, id or role that name something other than the article.
 _FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply share sidebar signup social sponsor sponsored subscribe topbar widget".split()
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies dialog footer header "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related replies reply share sidebar signup social sponsor sponsored "
+    "subscribe topbar widget".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -59,12 +60,18 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """A run of text, the ``label`` (tag and class) of its element, and the division around that."""
+    """A run of text, the ``label`` (tag and class) of its element, and the division around that.
+
+    Elements are numbered as they open, so those inside a division reach up to ``division_end``.
+    Divisions of one tag and class have the same ``division_kind``.
+    """
 
     label: str
     text: str
     division: int
     flags: int
+    division_end: int = 0
+    division_kind: int = 0
 
 
 class _Element(NamedTuple):
@@ -109,7 +116,9 @@ def choose_article(blocks: Sequence[Block], repeated: Sequence[bool]) -> list[in
     own_text = _size(blocks, unique) / 2
     if marked and (marked & headlines or not headlines or _size(blocks, marked) >= own_text):
         inside = marked if marked & headlines else marked | headlines.intersection(unique)
-        places, prose, unique = ([p for p in some if p in inside] for some in (places, prose, unique))
+    else:
+        inside = _around_the_body(blocks, unique)
+    places, prose, unique = ([p for p in some if p in inside] for some in (places, prose, unique))
 
     homes = {blocks[place].division for place in marked & headlines}
     homes.add(_largest_division(blocks, unique or prose))
@@ -132,6 +141,24 @@ def choose_article(blocks: Sequence[Block], repeated: Sequence[bool]) -> list[in
     return list(filter(stays, places))
 
 
+def _around_the_body(blocks: Sequence[Block], unique: list[int]) -> set[int]:
+    """Where an unmarked article may lie: from its headline to the end of the division of its body.
+
+    Divisions of the same kinds continue it. If no division is clearly the body, it may be anywhere.
+    """
+    titled = [place for place in unique if blocks[place].flags & HEADLINE][:1]
+    following = [place for place in unique if place > max(titled, default=-1)]
+    home = _largest_division(blocks, following)
+    body = [place for place in following if blocks[place].division == home]
+    share = _size(blocks, body) / max(_size(blocks, following), 1)
+    if share < (1 / 4 if len(body) > 2 else 1 / 2):
+        return set(range(len(blocks)))
+    end = blocks[body[0]].division_end
+    last = max(place for place, block in enumerate(blocks) if home <= block.division <= end)
+    kinds = {block.division_kind for block in blocks[min(titled + body) : last + 1]}
+    return {place for place, block in enumerate(blocks) if block.division_kind in kinds}
+
+
 def _size(blocks: Sequence[Block], places) -> int:
     return sum(len(blocks[place].text) for place in places)
 
@@ -150,6 +177,7 @@ class _Reader:
         self._stack, self._open, self._opened = [_Element()], Counter(), 0
         self._parts, self._linked = [], 0
         self._blocks: list[tuple[Block, int]] = []
+        self._labels, self._ends = {0: "body"}, {}
 
     def add_text(self, text: str) -> None:
         self._parts.append(unescape(text))
@@ -167,12 +195,15 @@ class _Reader:
             self.close(self._stack[-1].tag)
         _, label, division, inner, furniture, flags = self._stack[-1]
         self._opened += 1
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        values = {
+            name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())
+        }
         is_furniture = self._is_furniture(tag, values)
         if is_furniture or tag in _BLOCKS:
             self._end_block()
             label, division = ".".join([tag, *values.get("class", "").split()]), inner
-            inner = self._opened if tag in _DIVISIONS else inner
+            if tag in _DIVISIONS:
+                inner, self._labels[self._opened] = self._opened, label
             furniture = self._opened if is_furniture else 0 if tag == "main" else furniture
             if tag == "article" or values.get("itemprop") == "articlebody":
                 flags, division = flags | IN_ARTICLE, inner
@@ -190,6 +221,8 @@ class _Reader:
             closed = self._stack[-1].tag
             if closed in _BLOCKS or self._stack[-1].furniture != self._stack[-2].furniture:
                 self._end_block()
+            if closed in _DIVISIONS:
+                self._ends[self._stack[-1].inner_division] = self._opened
             self._open[self._stack.pop().tag] -= 1
 
     def finish(self) -> list[Block]:
@@ -201,8 +234,13 @@ class _Reader:
         titled = {furniture for block, furniture in self._blocks if block.flags & HEADLINE}
         has_own_title = 0 in titled
         wrappers = {0} | {n for n in titled if not has_own_title and sizes[n] > 0.6 * sizes.total()}
+        kinds = {label: division for division, label in self._labels.items()}
         return [
-            block if furniture in wrappers else block._replace(flags=block.flags | FURNITURE)
+            block._replace(
+                flags=block.flags | FURNITURE * (furniture not in wrappers),
+                division_end=self._ends.get(block.division, self._opened),
+                division_kind=kinds[self._labels[block.division]],
+            )
             for block, furniture in self._blocks
         ]
 
@@ -228,5 +266,6 @@ class _Reader:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             element = self._stack[-1]
             flags = element.flags | MOSTLY_LINKS * (2 * self._linked > len(text))
-            self._blocks.append((Block(element.label, text, element.division, flags), element.furniture))
+            block = Block(element.label, text, element.division, flags)
+            self._blocks.append((block, element.furniture))
         self._parts, self._linked = [], 0

@@ -1,9 +1,10 @@
 """Language identification by sparse logistic regression on TF-IDF character n-grams.
 
 Document frequencies are counted over all labelled documents. The weights are fitted on a bounded
-sample of them: in each epoch every shard runs FTRL over its examples, and Spark averages the shards'
-changes. A fifth of the sample is kept back to calibrate the temperature. Prediction reads every
-whole text and shuffles nothing. A model has ``FEATURES`` weights per language, whatever the corpus.
+sample of them: in each epoch every shard runs FTRL over its examples, and Spark averages the
+shards' changes. A fifth of the sample is kept back to calibrate the temperature. Prediction reads
+every whole text and shuffles nothing. A model has ``FEATURES`` weights per language, whatever the
+corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from hirevault.functions.expressions import literals, named
 from hirevault.llm.arrays import text_slices
 from hirevault.llm.char_ngrams import FEATURES, SparseRows, count_ngrams, tf_idf
 from hirevault.llm.columns import TEXT, restore, set_aside, with_fields
-from hirevault.llm.softmax import Ftrl, best_temperature, log_softmax
+from hirevault.llm.softmax import Ftrl, best_temperature
 from hirevault.operators.ranking import top_per_group
 from hirevault.session import scratch_table
 
@@ -54,7 +55,9 @@ def fit_language_model(
     usable = labelled.selectExpr("string(lang) AS lang", f"{TEXT} AS text").where(
         f"lang IS NOT NULL AND {_HAS_LETTER}"
     )
-    digests = scratch_table(usable.selectExpr("lang", "xxhash64(text) AS digest").distinct(), "texts")
+    digests = scratch_table(
+        usable.selectExpr("lang", "xxhash64(text) AS digest").distinct(), "texts"
+    )
     found = digests.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     languages = tuple(sorted(row.lang for row in found))
     if len(languages) > MAX_LANGUAGES:
@@ -110,7 +113,9 @@ def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _with_logits(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast((model.idf, model.weights / model.temperature))
+    shared = rows.sparkSession.sparkContext.broadcast(
+        (model.idf, model.weights / model.temperature)
+    )
 
     def logits(texts: pa.Array) -> pa.Array:
         idf, weights = shared.value

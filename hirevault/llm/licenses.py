@@ -1,10 +1,10 @@
 """Recognising licences by the Dice coefficient of word bigrams.
 
 A licence may be a whole document or one sentence of it, so the whole text and each paragraph, line
-and sentence are compared with the templates. Sets of ``a`` and ``b`` bigrams can reach a coefficient
-of ``t`` only if ``2 * min(a, b) >= t * (a + b)``. This bound prunes twice without losing a match: a
-document is cut into passages only if it holds enough bigrams of some template, and a passage meets
-only the templates of about its size. Only DataFrame and SQL functions are used.
+and sentence are compared with the templates. Sets of ``a`` and ``b`` bigrams can reach a
+coefficient of ``t`` only if ``2 * min(a, b) >= t * (a + b)``. This bound prunes twice without
+losing a match: a document is cut into passages only if it holds enough bigrams of some template,
+and a passage meets only the templates of about its size. Only DataFrame and SQL functions are used.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ _BIGRAMS = window_hashes(_WORDS, 2)
 def with_licenses(
     docs: DataFrame, templates: DataFrame | None = None, min_dice: float = 0.8
 ) -> DataFrame:
-    """Add the ``licenses`` that each document states, and the closest ``license`` with its ``dice``.
+    """Add each document's ``licenses``, and the closest ``license`` with its ``dice``.
 
-    ``templates`` has a ``license`` and a ``text``, and defaults to common notices and headers. Case,
-    punctuation and the spelling of "licence" play no part. A passage stands for the one licence that
-    it is closest to, from ``min_dice`` on; ties go to the first by name.
+    ``templates`` has a ``license`` and a ``text``, and defaults to common notices and headers.
+    Case, punctuation and the spelling of "licence" play no part. A passage stands for the one
+    licence that it is closest to, from ``min_dice`` on; ties go to the first by name.
 
     A document without a match, which includes null texts and those of one word, gets an empty array
     and two nulls. Repeated rows each get the same result. Templates with a null are ignored.

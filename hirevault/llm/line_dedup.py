@@ -1,9 +1,9 @@
 """Deleting blocks of lines that a document shares with an earlier one.
 
-Documents that overlap are found through the hashes of rare lines. A document is paired only with the
-first one that has such a line, so a passage in n documents makes n - 1 pairs. Each pair is aligned
-with patience diff on line hashes, and the later document loses the common blocks. Texts are touched
-twice, to hash and to cut them; all steps in between move hashes.
+Documents that overlap are found through the hashes of rare lines. A document is paired only with
+the first one that has such a line, so a passage in n documents makes n - 1 pairs. Each pair is
+aligned with patience diff on line hashes, and the later document loses the common blocks. Texts are
+touched twice, to hash and to cut them; all steps in between move hashes.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ _NUMBERS = pa.list_(pa.int64())
 class Overlap:
     """Which documents are compared, and which common blocks go.
 
-    A common block goes if it has ``min_block_words``. A line of that length pairs the documents that
-    have it if they are at most ``max_rare_documents``; a commoner one is a stock phrase. Consecutive
-    lines with ``passage_words`` do not recur by chance, and pair documents however many have them.
+    A common block goes if it has ``min_block_words``. A line of that length pairs the documents
+    that have it if they are at most ``max_rare_documents``; a commoner one is a stock phrase.
+    Consecutive lines with ``passage_words`` do not recur by chance, and pair documents however many
+    have them.
     """
 
     min_block_words: int = 10
@@ -50,9 +51,9 @@ def remove_shared_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     a block. The first document that has a line never loses it. Adds ``removed_lines``,
     ``removed_words`` and ``copied_from``, the least id that a removed block was aligned with.
 
-    A text that loses nothing, which includes a null one, is returned as it is. Repeated rows are one
-    document, so each gets the same result. A null id comes first, and different texts under one id
-    are ordered by their hash.
+    A text that loses nothing, which includes a null one, is returned as it is. Repeated rows are
+    one document, so each gets the same result. A null id comes first, and different texts under one
+    id are ordered by their hash.
     """
     return restore(
         _with_removals(docs, overlap),
@@ -169,7 +170,9 @@ def _aligned(pairs: DataFrame, overlap: Overlap) -> DataFrame:
     return pairs.mapInArrow(compare, columns)
 
 
-def _common_lines(old: list[int], lines: list[int], words: list[int], overlap: Overlap) -> list[int]:
+def _common_lines(
+    old: list[int], lines: list[int], words: list[int], overlap: Overlap
+) -> list[int]:
     """The numbers of the lines in long enough blocks: those aligned, then those that moved."""
     numbers = [number for number, count in enumerate(words) if count]
     new = [lines[number] for number in numbers]

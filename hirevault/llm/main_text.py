@@ -1,8 +1,8 @@
 """Extracting the main text of web pages with a suffix array per host.
 
-A host's pages become one stream of tokens: each block's element, then its words. A suffix array over
-the stream shows the long substrings that many distinct pages share. Blocks that these cover are the
-host's boilerplate, and the unique runs between them are the articles.
+A host's pages become one stream of tokens: each block's element, then its words. A suffix array
+over the stream shows the long substrings that many distinct pages share. Blocks that these cover
+are the host's boilerplate, and the unique runs between them are the articles.
 
 A host may be any size, so it is split into shards of pages, which does not change the result. A
 substring on t of the host's pages is on t / n pages of one of its n shards. So each shard's suffix
@@ -34,8 +34,8 @@ _CODEC = "zstd"
 class Repeats:
     """What counts as a host's boilerplate.
 
-    A substring needs ``min_tokens``, and must be on ``min_pages`` and on ``min_share`` of the host's
-    pages. A block is repeated if such substrings cover ``min_coverage`` of its words.
+    A substring needs ``min_tokens``, and must be on ``min_pages`` and on ``min_share`` of the
+    host's pages. A block is repeated if such substrings cover ``min_coverage`` of its words.
     ``pages_per_shard`` only sets the size of a task; keep it well above ``1 / min_share``.
     """
 
@@ -49,8 +49,8 @@ class Repeats:
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, and the article's ``text``.
 
-    Its blocks are joined by single spaces. ``n_blocks`` counts the page's blocks, ``repeated_blocks``
-    those that the suffix array covers, and ``kept_blocks`` those in the text.
+    Its blocks are joined by single spaces. ``n_blocks`` counts the page's blocks,
+    ``repeated_blocks`` those that the suffix array covers, and ``kept_blocks`` those in the text.
 
     Null html is an empty page, whose text is empty. Pages with a null url count as one host. Rows
     with the same id and url are one page in all counts, and each of them is returned. The only page
@@ -115,7 +115,7 @@ def _sharded(pages: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by the blocks: a compressed line of label and text for each, and its marks."""
+    """Replace ``html`` by its blocks: compressed lines of label and text, and their numbers."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec(_CODEC)
@@ -124,7 +124,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
             for html in batch["html"]:
                 blocks = parse_blocks(html.as_py())
                 lines = "".join(f"<{block.label}> {block.text}\n" for block in blocks).encode()
-                marks = np.array([(block.division, block.flags) for block in blocks], np.int32)
+                marks = np.array([block[2:] for block in blocks], np.int32)
                 rows.append((codec.compress(lines, asbytes=True), len(lines), marks.tobytes()))
             parsed = batch.drop_columns("html")
             for name, values in zip(("lines", "size", "marks"), zip(*rows), strict=True):
@@ -146,7 +146,7 @@ def _articles(shard: pa.Table, boilerplate: pa.ChunkedArray, repeats: Repeats) -
     texts, counts = [], []
     for page, marks, first in zip(stream.texts, shard["marks"].to_pylist(), stream.first_lines):
         lines = (line.split(" ", 1) for line in page.as_py().split("\n"))
-        numbers = np.frombuffer(marks, np.int32).reshape(-1, 2).tolist()
+        numbers = np.frombuffer(marks, np.int32).reshape(-1, len(Block._fields) - 2).tolist()
         blocks = [Block(label[1:-1], text, *mark) for mark, (label, text) in zip(numbers, lines)]
         repeated = is_repeated[first : first + len(blocks)].tolist()
         kept = choose_article(blocks, repeated)

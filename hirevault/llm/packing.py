@@ -1,7 +1,7 @@
 """Packing pieces of documents into as few training sequences as possible, without cutting them.
 
-Pieces are hashed into shards of a fixed size, each a fair sample of the corpus's lengths. A shard is
-packed by best fit and then improved by swaps and moves between its underfull sequences. Sharding
+Pieces are hashed into shards of a fixed size, each a fair sample of the corpus's lengths. A shard
+is packed by best fit and then improved by swaps and moves between its underfull sequences. Sharding
 costs about one partly filled sequence per shard, which is one in several thousand. Only lengths and
 keys reach the packing tasks, and the result does not depend on how the input was partitioned.
 """
@@ -24,7 +24,11 @@ _PIECE = ("doc_id", "digest", "piece")
 
 
 def plan_sequences(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    by_word: bool = False,
 ) -> DataFrame:
     """The rows of ``token_pieces`` without ids, each with its ``sequence_id`` and ``offset`` there.
 
@@ -36,12 +40,17 @@ def plan_sequences(
 
 
 def build_sequences(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    by_word: bool = False,
 ) -> DataFrame:
     """The sequences of ``plan_sequences``, one per row.
 
-    Each has its ``sequence_id``, its ``input_ids``, and the ``doc_ids`` and ``offsets`` of its pieces
-    for an attention mask. The ids are shuffled twice: to meet their places, and to be joined.
+    Each has its ``sequence_id``, its ``input_ids``, and the ``doc_ids`` and ``offsets`` of its
+    pieces for an attention mask. The ids are shuffled twice: to meet their places, and to be
+    joined.
     """
     pieces = scratch_table(token_pieces(docs, tokenizer_file, capacity, end_id, by_word), "pieces")
     key = f"struct({', '.join(_PIECE)}) AS key"
@@ -71,7 +80,8 @@ def place_pieces(
         lengths = shard["length"].to_numpy()
         sizes = lengths.tolist()
         sequences, offsets = np.empty((2, len(sizes)), np.int64)
-        for number, items in enumerate(improve(best_fit_decreasing(sizes, capacity), sizes, capacity)):
+        bins = improve(best_fit_decreasing(sizes, capacity), sizes, capacity)
+        for number, items in enumerate(bins):
             sequences[items], offsets[items] = number, offsets_of(lengths[items])[:-1]
         sequence_ids = sequences * shards + shard["shard"].to_numpy()
         placed = shard.drop_columns("shard").append_column("sequence_id", pa.array(sequence_ids))

@@ -26,7 +26,9 @@ def align(old: Sequence[Hashable], new: Sequence[Hashable]) -> dict[int, int]:
         if old_from == old_to or new_from == new_to:
             continue
         in_old, in_new = _unique(old, old_from, old_to), _unique(new, new_from, new_to)
-        anchors = _longest_rising([(in_old[line], in_new[line]) for line in in_new if line in in_old])
+        anchors = _longest_rising(
+            [(in_old[line], in_new[line]) for line in in_new if line in in_old]
+        )
         for old_at, new_at in anchors:
             matches[new_at] = old_at
             gaps.append((old_from, old_at, new_from, new_at))

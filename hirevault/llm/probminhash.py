@@ -1,7 +1,7 @@
 """Weighted shingles, their ProbMinHash signatures, and the similarity that those estimate.
 
-See Ertl, "ProbMinHash" (2020), and Moulton and Jiang, "Maximally consistent sampling and the Jaccard
-index of probability distributions" (2018).
+See Ertl, "ProbMinHash" (2020), and Moulton and Jiang, "Maximally consistent sampling and the
+Jaccard index of probability distributions" (2018).
 """
 
 from __future__ import annotations

@@ -33,8 +33,8 @@ class LineLimits:
     """When a line is a host's boilerplate, and when a document has too little else.
 
     A line goes if it is in more than ``max_documents`` of a host's documents and also in more than
-    ``max_share`` of them. A document is depleted if fewer than ``min_words`` of its words remain, or
-    less than ``min_remaining_share`` of them.
+    ``max_share`` of them. A document is depleted if fewer than ``min_words`` of its words remain,
+    or less than ``min_remaining_share`` of them.
     """
 
     max_documents: int = 5

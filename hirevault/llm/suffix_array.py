@@ -35,8 +35,8 @@ def shared_substrings(
 ) -> np.ndarray:
     """One start of each substring of ``length`` tokens that ``min_pages`` distinct pages have.
 
-    ``pages`` numbers each token's page. The occurrences of a substring are an interval of the suffix
-    array. A longer repeat shows as the chain of such substrings that covers it.
+    ``pages`` numbers each token's page. The occurrences of a substring are an interval of the
+    suffix array. A longer repeat shows as the chain of such substrings that covers it.
     """
     order, ranks = suffix_array(tokens, length)
     in_wide_interval = np.flatnonzero(np.bincount(ranks)[ranks] >= min_pages)

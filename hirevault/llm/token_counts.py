@@ -46,13 +46,13 @@ def pieces_by_rank(model_file: str) -> dict[str, float]:
 def count_tokens(
     docs: DataFrame, pieces: Mapping[str, float], max_trie_nodes: int = 1_000_000
 ) -> DataFrame:
-    """For each row ``doc_id``, ``n_words``, and the best segmentation's ``n_tokens`` and ``log_prob``.
+    """Per row ``doc_id``, ``n_words``, and ``n_tokens`` and ``log_prob`` of the likeliest cut.
 
-    ``pieces`` maps the vocabulary to log-probabilities. Pre-tokens are the words between ASCII white
-    space, each after a word-start mark. A character that is no piece takes one token per UTF-8 byte.
-    Of equally likely segmentations the shortest counts. A null or blank text gives zeros, and
-    repeated rows and null ids are counted like any other. ``max_trie_nodes`` only bounds memory: a
-    full trie is replaced by an empty one.
+    ``pieces`` maps the vocabulary to log-probabilities. Pre-tokens are the words between ASCII
+    white space, each after a word-start mark. A character that is no piece takes one token per
+    UTF-8 byte. Of equally likely segmentations the shortest counts. A null or blank text gives
+    zeros, and repeated rows and null ids are counted like any other. ``max_trie_nodes`` only bounds
+    memory: a full trie is replaced by an empty one.
     """
     pieces = dict(pieces)
 
@@ -73,7 +73,9 @@ def count_tokens(
             )
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-    return texts.mapInArrow(count, "doc_id BIGINT, n_words BIGINT, n_tokens BIGINT, log_prob DOUBLE")
+    return texts.mapInArrow(
+        count, "doc_id BIGINT, n_words BIGINT, n_tokens BIGINT, log_prob DOUBLE"
+    )
 
 
 class PrefixTrie:

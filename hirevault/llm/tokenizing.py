@@ -19,6 +19,7 @@ from hirevault.llm.columns import DOCUMENT, TEXT
 SLICE_BYTES = 4 * 2**20
 MAX_REMEMBERED_WORDS = 2_000_000
 WORDS_PER_CALL = 500
+_COLUMNS = "doc_id BIGINT, digest BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
 
 
 def token_pieces(
@@ -31,8 +32,9 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut what exceeds ``max_length`` into pieces.
 
-    A row has ``doc_id``, the ``digest`` of the text, ``piece`` from 0, its ``start`` in the document,
-    its ``length``, the ``ids_crc32`` of its ids as little-endian 32-bit numbers, and the ``ids``.
+    A row has ``doc_id``, the ``digest`` of the text, ``piece`` from 0, its ``start`` in the
+    document, its ``length``, the ``ids_crc32`` of its ids as little-endian 32-bit numbers, and the
+    ``ids``.
 
     ``by_word`` is for tokenizers that drop white space, and end a token there and between a letter
     and a full stop or comma. It gives the same ids several times faster, by encoding each distinct
@@ -64,9 +66,8 @@ def token_pieces(
                 columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
             yield pa.record_batch(columns)
 
-    schema = "doc_id BIGINT, digest BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
     texts = docs.selectExpr(f"{DOCUMENT} AS doc", f"{TEXT} AS text")
-    return texts.mapInArrow(cut, f"{schema}, ids ARRAY<INT>" if with_ids else schema)
+    return texts.mapInArrow(cut, f"{_COLUMNS}, ids ARRAY<INT>" if with_ids else _COLUMNS)
 
 
 class _Encoder:
@@ -78,8 +79,8 @@ class _Encoder:
         self._tokenizer = tokenizer
         self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
-            vocabulary = tokenizer.get_vocab().items()
-            self._ends_word[[number for token, number in vocabulary if token.endswith(suffix)]] = True
+            for token, number in tokenizer.get_vocab().items():
+                self._ends_word[number] = token.endswith(suffix)
         self._forget()
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +126,7 @@ class _Encoder:
 
 
 def _with_stops_apart(texts: pa.Array) -> pa.Array:
-    """Put a space between a letter from a to z and a full stop or comma: fewer words differ then."""
+    """Put a space between a to z and a full stop or comma, so that fewer words differ."""
     _, offsets, content = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
     offsets, content = np.frombuffer(offsets, np.int64), np.frombuffer(content or b"", np.uint8)
     stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1

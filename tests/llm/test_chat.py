@@ -66,7 +66,9 @@ def test_every_short_order_of_roles_is_judged_like_a_plain_walk(spark, block_tur
             if state and not (state := CHATML.transitions[state].get(role)):
                 refused = place
         expected.append((n, len(order), refused, refused is None, state == "answered"))
-    rows = [(n, turn, role, "") for n, order in enumerate(orders) for turn, role in enumerate(order)]
+    rows = [
+        (n, turn, role, "") for n, order in enumerate(orders) for turn, role in enumerate(order)
+    ]
     verdicts = validate_conversations(table(spark, TURNS, rows), block_turns=block_turns)
     assert_same_rows(verdicts.collect(), expected)
 

@@ -40,7 +40,9 @@ def test_every_shared_window_is_found(spark):
     items += [(None, "lonely"), (3, None), (4, "?!"), (5, "z " * 20)]
     items += [(20 + size, babble(size)) for size in (7, 12, 13, 60)]
     texts = [None, "", "ÉCOLE, straße", "école straße", "a LONELY-word", "z " * 12, "z " * 500]
-    texts += [f"x {' '.join(question[n : n + size]).upper()}." for n in range(9) for size in (12, 13)]
+    texts += [
+        f"x {' '.join(question[n : n + size]).upper()}." for n in range(9) for size in (12, 13)
+    ]
     texts += [f"{prose(size, 2)} {','.join(question[:13])}" for size in (247, 248, 40_000)]
     texts += [babble(size) for size in range(5, 300, 20)]
     docs = documents(spark, [*enumerate(texts), (4, texts[4]), (None, texts[6]), (None, texts[5])])
@@ -60,7 +62,12 @@ def test_winnowing_keeps_about_a_quarter_of_the_grams(spark):
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("has_items", [True, False])
 def test_only_contaminated_rows_are_dropped(spark, has_items):
-    clean = [(1, prose(50, 1)), (1, prose(50, 1)), (2, None), (3, f"{prose(13, 9)} {prose(300, 3)}")]
+    clean = [
+        (1, prose(50, 1)),
+        (1, prose(50, 1)),
+        (2, None),
+        (3, f"{prose(13, 9)} {prose(300, 3)}"),
+    ]
     leaked = [(4, prose(20, 9))]
     docs = documents(spark, clean + leaked)
     kept = drop_contaminated(docs, table(spark, ITEMS, [(1, prose(20, 9))] * has_items))

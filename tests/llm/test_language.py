@@ -20,7 +20,9 @@ ALPHABETS = {"aa": "abcdeio", "bb": "aeioxyz", "cc": "абвгде"}
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(40, n, letters), lang) for lang, letters in ALPHABETS.items() for n in range(30)]
+    rows = [
+        (n, prose(40, n, letters), lang) for lang, letters in ALPHABETS.items() for n in range(30)
+    ]
     rows += [rows[0]] * 50 + [(1, None, "dd"), (2, "123", "ee"), (3, "unlabelled", None)]
     return fit_language_model(documents(spark, rows, "lang STRING"), max_examples=60, epochs=2)
 

@@ -46,8 +46,12 @@ def test_size_bounds_lose_no_match(spark):
         return min(matches, key=lambda match: (-match[1], match[0]), default=(None, None))
 
     templates, texts = [(f"L{n % 9}", babble()) for n in range(20)], [babble() for _ in range(150)]
-    known = table(spark, "license STRING, text STRING", [*templates * 2, (None, "a b"), ("X", None)])
-    found = with_licenses(documents(spark, enumerate(texts)), known).select("doc_id", "license", "dice")
+    known = table(
+        spark, "license STRING, text STRING", [*templates * 2, (None, "a b"), ("X", None)]
+    )
+    found = with_licenses(
+        documents(spark, enumerate(texts)), known
+    ).select("doc_id", "license", "dice")
     expected = [(n, *closest(text)) for n, text in enumerate(texts)]
     assert 30 < sum(name is not None for _, name, _ in expected) < 120
     assert_same_rows(found.collect(), expected)

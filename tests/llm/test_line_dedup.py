@@ -65,7 +65,8 @@ def test_later_documents_lose_aligned_and_moved_blocks(spark):
 @pytest.mark.usefixtures("nothing_is_small")
 def test_every_long_line_stays_only_in_the_first_document_that_has_it(spark):
     random, pool = Random(7), [prose(30, n) for n in range(60)]
-    contents, seen, expected = [random.choices(pool, k=random.randint(1, 6)) for _ in range(50)], set(), []
+    contents = [random.choices(pool, k=random.randint(1, 6)) for _ in range(50)]
+    seen, expected = set(), []
     for doc_id, lines in enumerate(contents):
         if rest := "\n".join(line for line in lines if line not in seen):
             expected.append((doc_id, rest, len(rest)))

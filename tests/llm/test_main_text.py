@@ -15,10 +15,10 @@ from hirevault.llm.queries import main_text
 from hirevault.llm.suffix_array import shared_substrings, suffix_array
 from tests.llm.corpus import prose, table
 from tests.support.builders import read_rows
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
-SNIPPETS = "<p> </p> <div </div> <a> <li> <!-- --> <script> </script> <main> &amp ='\" > < x".split()
+SNIPPETS = "<p> </p> <div </div> <a> <li> <!-- --> <script> </script> <main> & ='\" > < x".split()
 
 
 def alone(html):
@@ -57,9 +57,18 @@ def test_any_markup_parses(snippets):
         ("<article><header><h1>title</h1></header>text<article>comment</article>", "title text"),
         ('<div class="has-sidebar"><p>text<div id="comments"><p>first!</div></div>', "text"),
         ('<p>a <span class="ad">buy</span> b <span hidden>c</span>', "a b"),
-        ("<form><h1>title</h1><p>the whole page is a form</p><nav>n</nav>", "title the whole page is a form"),
-        ('<div><a href="/">Home</a> | <a href="/x">News</a></div><div><p>some text</div>', "some text"),
-        ("<div>teaser</div><article><h1>title</h1><p><a>linked line</a></article>", "title linked line"),
+        (
+            "<form><h1>title</h1><p>the whole page is a form</p><nav>n</nav>",
+            "title the whole page is a form",
+        ),
+        (
+            '<div><a href="/">Home</a> | <a href="/x">News</a></div><div><p>some text</div>',
+            "some text",
+        ),
+        (
+            "<div>teaser</div><article><h1>title</h1><p><a>linked line</a></article>",
+            "title linked line",
+        ),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
     ids=lambda value: value[:30],
@@ -93,6 +102,16 @@ def test_repeats_of_a_host_go_however_it_is_sharded(spark, pages_per_shard):
     assert_same_rows(extracted.select("page_id", "text").collect(), expected)
 
 
+def test_unmarked_comments_and_teasers_go_but_an_interrupted_article_stays():
+    first, second, other = prose(60, 1), prose(20, 2), prose(15, 3)
+    page = (
+        f"<div class=a><p>{other}</div><div class=b><h1>title</h1><p>lead</div>"
+        f"<div class=c><p>{first}<div class=d><p>caption</div></div><div class=e><p>{other}</div>"
+        f"<div class=c><p>{second}</div><div class=f><div class=g><p>{other}</div></div>"
+    )
+    assert alone(page) == f"title lead {first} caption {second}"
+
+
 def test_a_flat_page_keeps_what_lies_between_its_unique_blocks():
     blocks = parse_blocks("<div><p>menu<p>own<p>quoted<p>own too<p>legal</div>")
     assert choose_article(blocks, [True, False, True, False, True]) == [1, 2, 3]

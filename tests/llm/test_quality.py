@@ -17,7 +17,9 @@ def measures(text):
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\n\v\f\r")]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = {start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
+    repeated = {
+        start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(8)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -29,7 +31,9 @@ def test_measures_equal_a_plain_count(spark):
     texts.append(f"{prose(30_000, 1)} {prose(20_000, 1)} {prose(10_000, 2)}")
     rows = with_text_measures(documents(spark, [(None, text) for text in texts * 2])).collect()
     assert_keeps_other_columns(rows)
-    assert_same_rows([(row.text, *row[-5:]) for row in rows], [(t, *measures(t)) for t in texts * 2])
+    assert_same_rows(
+        [(row.text, *row[-5:]) for row in rows], [(t, *measures(t)) for t in texts * 2]
+    )
 
 
 @pytest.mark.usefixtures("nothing_is_small")
