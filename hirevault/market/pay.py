@@ -44,8 +44,8 @@ def weekly_index(snapshots: DataFrame) -> DataFrame:
     """Offered pay per type and week, like for like, where 100 is the usual level.
 
     Each offer is compared with the median of all weeks in its cell of type, grade, region, currency
-    and tax basis, so a shift between cells is no pay change. The index is the geometric mean of these
-    ratios, without the outliers that are more than tenfold off.
+    and tax basis, so a shift between cells is no pay change. The index is the geometric mean of
+    these ratios, without the outliers that are more than tenfold off.
     """
     cell = struct_of(["type", "grade", "area_id", "salary_currency", "is_gross"])
     stated = with_labels(snapshots.where(f"published_at IS NOT NULL AND {states_pay()}"))

@@ -114,7 +114,8 @@ def cells_sql(breakdown: Breakdown, rules: MartRules, population: str = "true")
             {how} JOIN {{{entity.satellite}}} AS target USING ({entity.surrogate})"""
 
     live = "AND deleted_at IS NULL" if rules.current_only else ""
-    place_name = f"{breakdown.source}," if breakdown.source in breakdown.place.attribute_names else ""
+    names_place = breakdown.source in breakdown.place.attribute_names
+    place_name = f"{breakdown.source}," if names_place else ""
     bands = (f"count_if(experience_name = '{band}') AS {r}" for r, band in EXPERIENCE_ROLES.items())
     grades = " ".join(f"WHEN '{grade}' THEN '{role}'" for role, grade in GRADE_ROLES.items())
     roles = [

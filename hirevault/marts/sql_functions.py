@@ -81,7 +81,9 @@ def publish_catalog(warehouse: Warehouse, rules: MartRules = MartRules(), prefix
     for layer in LAYERS:
         location = literal(qualified(spark, f"{warehouse.root}/_catalog/{layer}"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {location}")
-    tables = {f"{prefix}{layer}.{name}": f"FROM {{{name}}} SELECT *" for layer, name in DECLARED_TABLES}
+    tables = {
+        f"{prefix}{layer}.{name}": f"FROM {{{name}}} SELECT *" for layer, name in DECLARED_TABLES
+    }
     cells = {mart + each.view: cells_sql(each.breakdown, rules, ANY_TYPE) for each in _FUNCTIONS}
     warehouse.create_views(tables | cells | {mart + _BOUNDS_VIEW: _BOUNDS})
     _create_functions(spark, "", rules, mart)
@@ -90,7 +92,8 @@ def publish_catalog(warehouse: Warehouse, rules: MartRules = MartRules(), prefix
 def standard_reports(vault: Vault, rules: MartRules = MartRules()) -> DataFrame:
     """Register the functions, and stack the reports by type, and by region and employer per type.
 
-    While the seven calls are planned, the views show cells that one pass over the vault has computed.
+    While the seven calls are planned, the views show cells that one pass over the vault has
+    computed.
     """
     calls = [("type", "all", "get_vacancies()")] + [
         (report, label, f"get_vacancies_by_{report}(array({literal(label)}))")
@@ -120,7 +123,9 @@ def _register(vault: Vault, rules: MartRules) -> dict[str, DataFrame]:
 
 def _point_views(vault: Vault, rules: MartRules) -> dict[str, DataFrame]:
     spark, now = vault.spark, vault.snapshot()
-    plans = {each.view: partial(mart_cells, now, each.breakdown, rules=rules) for each in _FUNCTIONS}
+    plans = {
+        each.view: partial(mart_cells, now, each.breakdown, rules=rules) for each in _FUNCTIONS
+    }
     plans[_BOUNDS_VIEW] = partial(spark.sql, _BOUNDS, sat_employer=now.satellite(BY_EMPLOYER.place))
     views = dict(zip(plans, run_concurrently(spark, plans.values()), strict=True))
     _show(views)

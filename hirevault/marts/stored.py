@@ -53,7 +53,7 @@ class StoredEmployerMart:
         return self._rows.read()
 
     def build(self) -> None:
-        """Compute and store every row. A repair or a retention run calls for this, not a refresh."""
+        """Compute and store every row, as is needed after a repair or a retention run."""
         cells = mart_cells(self._warehouse, BY_EMPLOYER, self._population)
         self._rows.replace(unnumbered_mart(cells, BY_EMPLOYER))
         self._names.replace(self._warehouse.attributes(EMPLOYER))
@@ -78,7 +78,9 @@ class StoredEmployerMart:
     def stale_names(self, since: datetime) -> DataFrame:
         """Each old and new ``stale_name`` of employers that were renamed or otherwise touched."""
         employers = self._warehouse.satellite(EMPLOYER)
-        hiring = _having(self._warehouse.link(EMPLOYER), self._touched_vacancies(since), "vacancy_id")
+        hiring = _having(
+            self._warehouse.link(EMPLOYER), self._touched_vacancies(since), "vacancy_id"
+        )
         touched = union_all(
             rows.select("employer_id") for rows in (hiring, employers.where(_written(since)))
         )

@@ -17,7 +17,7 @@ MIN_TRANSLATION_DICE = 0.5
 
 
 def learn_lexicon(titles: DataFrame, wording: Wording) -> DataFrame:
-    """From each ``title`` and its ``uses``: every ``word`` that is to be read as another ``meaning``."""
+    """From ``title`` and ``uses``: each ``word`` that is to be read as another ``meaning``."""
     translations = measured(_translations(titles, wording))
     spellings = _spellings(titles, wording).join(translations.table, "word", "left_anti")
     translated = translations.renamed("meaning", "translation").onto(spellings, ["meaning"], "left")

@@ -84,7 +84,7 @@ def find_families(vacancies: DataFrame, wording: Wording = Wording()) -> DataFra
 
 
 def _broader_professions(professions: DataFrame) -> DataFrame:
-    """Edges to the commonest profession that each contains. That is filed under its rarest words."""
+    """Edges to the commonest profession that each contains, found by its two rarest words."""
     held = professions.selectExpr("*", "explode(words) AS word")
     spread = held.groupBy("word").agg(*named(holders="count(*)"))
     rarity = f"ln(1 + {professions.count()} / holders)"

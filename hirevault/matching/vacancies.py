@@ -59,7 +59,9 @@ def _readings(adverts: DataFrame, wording: Wording) -> DataFrame:
     """Each title's ``words``: all of them (``is_whole``), and without each one that is minor."""
     counted = adverts.groupBy("title").agg(*named(uses="count(*)"))
     titles = checkpoint(counted.selectExpr("*", f"{wording.concepts('title')} AS words"))
-    titles = checkpoint(with_meanings(titles, learn_lexicon(titles, wording)).where("size(words) > 0"))
+    titles = checkpoint(
+        with_meanings(titles, learn_lexicon(titles, wording)).where("size(words) > 0")
+    )
     held = titles.selectExpr("title", "explode(words) AS word")
     rarity = held.groupBy("word").agg(*named(weight=f"ln(1 + {titles.count()} / count(*))"))
     shortened = (

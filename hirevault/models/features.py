@@ -1,7 +1,8 @@
 """Turning vacancies into training examples.
 
 An example's evidence is a list of ``tokens``, such as title words or ``area_id=12``. Every token is
-hashed to a feature, however rare it is; the models' penalties keep rare ones from counting too much.
+hashed to a feature, however rare it is; the models' penalties keep rare ones from counting too
+much.
 """
 
 from __future__ import annotations

@@ -59,7 +59,7 @@ def _cells(snapshots: DataFrame, currency: str) -> DataFrame:
 
 
 def _together(cells: DataFrame, members: DataFrame) -> DataFrame:
-    """The observations that a ``key`` shares with each ``other``, a common key's under many salts."""
+    """The observations that a ``key`` shares with each ``other``. Common keys are salted."""
     pairs = ", ".join(f"struct({a} AS key, {b} AS other)" for a, b in permutations(KINDS, 2))
     shared = (
         cells.selectExpr(f"inline(array({pairs}))", "n")
@@ -73,7 +73,7 @@ def _together(cells: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _solve(members: DataFrame, together: DataFrame, is_small: bool, max_steps: int) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, in Chronopoulos and Gear's arrangement."""
+    """Conjugate gradients with a diagonal preconditioner, after Chronopoulos and Gear."""
     fixed = ["key", "n", "salts"]
     state = members.selectExpr(
         *fixed, "0D AS effect", "target AS residual", "0D AS direction", "0D AS image"

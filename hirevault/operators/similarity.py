@@ -3,10 +3,10 @@
 Tokens are ordered from rare to common. Two sets that must overlap in ``t`` tokens have their first
 ``k`` shared ones among the first ``size - t + k`` of each, so only sets with an equal ``k``-subset
 of those rare tokens, a signature, are compared (Xiao et al., "Efficient similarity joins for near
-duplicate detection", 2008). As ``t`` depends on both sizes, a signature's holders are grouped by size
-and by how many tokens follow it, and two groups meet only if they can still reach their ``t``. Sets
-that share a long boilerplate but differ too much elsewhere are thus never paired. No qualifying pair
-is lost.
+duplicate detection", 2008). As ``t`` depends on both sizes, a signature's holders are grouped by
+size and by how many tokens follow it, and two groups meet only if they can still reach their ``t``.
+Sets that share a long boilerplate but differ too much elsewhere are thus never paired. No
+qualifying pair is lost.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ class ConstraintError(RuntimeError):
 
 @dataclass
 class Facts:
-    """A table's ``rows`` (``None`` if unknown), ``highest`` ids by column, and ``runs`` by label."""
+    """A table's ``rows`` if known, its ``highest`` ids by column, and its ``runs`` by label."""
 
     rows: int | None = None
     highest: dict[str, int] = field(default_factory=dict)
@@ -57,7 +57,7 @@ def noted_facts(table: Table) -> Facts:
 
 
 def vault_facts(warehouse: Warehouse, validated: Collection[str] = ()) -> dict[str, Facts]:
-    """The facts of all core tables. Those that lack notes are inspected, and maybe ``validated``."""
+    """The facts of all core tables. One without notes is inspected, and checked if so named."""
     facts = {name: noted_facts(warehouse.core(name)) for name in schema.CORE_TABLES}
 
     def to_inspect(name: str) -> DataFrame:
@@ -69,7 +69,8 @@ def vault_facts(warehouse: Warehouse, validated: Collection[str] = ()) -> dict[s
         facts[name].rows = found.row_count
         facts[name].raise_highest(dict(zip(id_columns(name), found.highest)))
     if unknown and warehouse.surrogate_map.exists():
-        for kind, removed in warehouse.surrogate_map.read().groupBy("kind").max("removed_id").collect():
+        retired = warehouse.surrogate_map.read().groupBy("kind").max("removed_id")
+        for kind, removed in retired.collect():
             facts[f"hub_{kind}"].raise_highest({f"{kind}_id": removed})
     return facts
 

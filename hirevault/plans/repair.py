@@ -75,7 +75,9 @@ def repair_duplicates(vault: Vault, warehouse: Warehouse) -> DataFrame:
         tables = {entity.link: links_of_kind(links, entity) for entity in LINKED_ENTITIES}
         for entity in ENTITIES:
             tables[entity.hub] = _surviving(vault.hub(entity), entity, replaced)
-            tables[entity.satellite] = merge_satellite_rows(vault.satellite(entity), entity, replaced)
+            tables[entity.satellite] = merge_satellite_rows(
+                vault.satellite(entity), entity, replaced
+            )
         rewrite_core(pending, tables)
     return links
 

@@ -24,8 +24,9 @@ def retire_vacancies(
 ) -> None:
     """Move the soft-deleted vacancies that were last published so many days before ``as_of``.
 
-    Their links go along, and the links' targets are copied, so the cold vault stands by itself. Rows
-    leave the working vault only once the cold one holds them, and a second call doubles nothing.
+    Their links go along, and the links' targets are copied, so the cold vault stands by itself.
+    Rows leave the working vault only once the cold one holds them, and a second call doubles
+    nothing.
     """
     with working.transaction() as vault:
         is_old = f"published_at <= {literal(as_of)} - INTERVAL {min_age_days} DAYS"
@@ -46,7 +47,9 @@ def retire_vacancies(
             for name in (entity.hub, entity.satellite):
                 going[name] = vault.read(name).join(targets, entity.surrogate, "left_semi")
         with cold.transaction() as archive:
-            run_concurrently(cold.spark, [partial(_archive, archive, *rows) for rows in going.items()])
+            run_concurrently(
+                cold.spark, [partial(_archive, archive, *rows) for rows in going.items()]
+            )
         rewrite_core(vault, split("left_anti"))
 
 

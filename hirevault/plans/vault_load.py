@@ -1,8 +1,8 @@
 """Load staged batches into the core tables: hubs first, then satellites and links.
 
 The tables of a step are written side by side. They stay drafts until all are written and have been
-validated, and are then published in one step. Each version notes the runs that it took in, so a load
-that is started again gives each table just the runs that it lacks.
+validated, and are then published in one step. Each version notes the runs that it took in, so a
+load that is started again gives each table just the runs that it lacks.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ class TableCounts(NamedTuple):
 
 
 class ChangedBatchError(RuntimeError):
-    """A run that is loaded already was submitted with other rows. ``plans.replay`` corrects runs."""
+    """A loaded run was submitted with other rows. ``plans.replay`` is what corrects runs."""
 
 
 def load_vault(

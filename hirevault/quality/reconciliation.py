@@ -21,8 +21,9 @@ def reconcile(stage: DataFrame, vault: Vault) -> DataFrame:
     """Each staged row once per ``kind`` of entity, with the first ``outcome`` that applies.
 
     ``no_key``: the row names no such entity. ``no_hub`` and ``no_satellite``: the vault lacks it.
-    ``differs``: no satellite row has the row's attributes. ``no_link`` and ``closed_link``: nothing,
-    or nothing open, ties it to the vacancy. Else ``ok``. Sources and soft deletes play no part.
+    ``differs``: no satellite row has the row's attributes. ``no_link`` and ``closed_link``:
+    nothing, or nothing open, ties it to the vacancy. Else ``ok``. Sources and soft deletes play no
+    part.
     """
     vault = vault.snapshot()
     keys = stage.selectExpr(f"{VACANCY.business_key} AS external_id").distinct()

@@ -1,4 +1,4 @@
-"""A table with one row per key, whose upserts cost what the batch costs and not what the table does."""
+"""A table with one row per key, whose upserts shuffle and write only what the batch holds."""
 
 from __future__ import annotations
 

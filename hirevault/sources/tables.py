@@ -1,8 +1,9 @@
 """Parquet tables that can be changed safely while they are being read.
 
 Spark cannot overwrite a folder that the same job reads, and a failed append leaves half its files
-behind. So each write goes to a new subfolder, ``sat_area/version=5f0c...``, and counts only once the
-log names it. Only appends may run side by side. Nothing is deleted here: see ``obsolete_folders``.
+behind. So each write goes to a new subfolder, ``sat_area/version=5f0c...``, and counts only once
+the log names it. Only appends may run side by side. Nothing is deleted here: see
+``obsolete_folders``.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ class Table:
     ``initial`` gives the rows that the table holds before its first write. It lets a warehouse
     take over an export without first copying tables that the next load rewrites anyway.
 
-    With ``buckets``, replacements are bucketed by ``bucket_by``, and later ones stay so. Tables that
-    share a ``log`` go by their ``name`` there; a table without one keeps its own.
+    With ``buckets``, replacements are bucketed by ``bucket_by``, and later ones stay so. Tables
+    that share a ``log`` go by their ``name`` there; a table without one keeps its own.
     """
 
     spark: SparkSession

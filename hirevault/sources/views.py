@@ -29,7 +29,7 @@ def create_views(
 def refresh_views(
     spark: SparkSession, folder: str, tables: Mapping[str, Table], changed: Collection[str]
 ) -> None:
-    """Point the kept views that read a changed table at its new version, if this catalog has them."""
+    """Point the kept views of changed tables at the new versions, if this catalog has them."""
 
     def refresh(view: str) -> None:
         definition = read_text(spark, f"{folder}/{view}")

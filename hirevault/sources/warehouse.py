@@ -118,7 +118,7 @@ class Warehouse(Vault):
             self._log.commit(pending._log.committed)
 
     def create_views(self, definitions: Mapping[str, str]) -> None:
-        """Create lasting views over declared tables, written ``{name}``, that follow every write."""
+        """Create lasting views that follow the declared tables, each written ``{name}``."""
         create_views(self.spark, f"{self.root}/_views", definitions, self._view_sources())
 
     def declared_tables(self) -> dict[tuple[str, str], Table]:

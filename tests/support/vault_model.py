@@ -55,7 +55,9 @@ def staged_runs(folder: str, first_window_days: int = 1) -> dict[datetime, list[
 class VaultModel:
     """The 14 core tables, empty or from an export."""
 
-    def __init__(self, folder: str | None = None, source: str = "board", match_source: bool = False):
+    def __init__(
+        self, folder: str | None = None, source: str = "board", match_source: bool = False
+    ):
         self._source, self._match_source = source, match_source
         self.tables = {name: _exported(folder, name) if folder else [] for name in CORE_TABLES}
         self._original = deepcopy(self.tables)
@@ -104,7 +106,9 @@ class VaultModel:
 
     def _own(self, name: str) -> list[dict]:
         rows = self.tables[name]
-        return [row for row in rows if not self._match_source or row["record_source"] == self._source]
+        return [
+            row for row in rows if not self._match_source or row["record_source"] == self._source
+        ]
 
     def _add(self, name: str, changes: dict, **values) -> None:
         self.tables[name].append(dict.fromkeys(CORE_SCHEMAS[name].names) | values)
@@ -128,7 +132,11 @@ class VaultModel:
             for hub_id in hub_ids:
                 old = stored.get(hub_id)
                 if old is None:
-                    stamps = {"record_source": self._source, "load_date": as_of, "created_at": as_of}
+                    stamps = {
+                        "record_source": self._source,
+                        "load_date": as_of,
+                        "created_at": as_of,
+                    }
                     self._add(name, changes, **{key_column: hub_id}, **stamps, **version)
                 elif kind != "salary" and old["record_source"] == self._source:
                     if any(_blunt(old[column]) != _blunt(version[column]) for column in version):

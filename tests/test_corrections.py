@@ -1,4 +1,4 @@
-"""Late pages, replays, retention, reconciliation and a second source, against the row-by-row model."""
+"""Late pages, replays, retention, reconciliation and a second source, against the row model."""
 
 import re
 from collections import Counter, defaultdict
@@ -114,7 +114,9 @@ def test_sql_names_follow_a_load_in_another_session(results, phases, hostile_exp
         wanted = ", ".join(rf"\1'{label}')" for label in TYPE_KEYWORDS)
         return re.sub(r"(\('.*, )'Data \w+'\)", wanted, sql_definition(report), count=1)
 
-    marts = {f"get_vacancies_by_{by}": for_all_types(f"mart_by_{by}") for by in ("region", "employer")}
+    marts = {
+        f"get_vacancies_by_{by}": for_all_types(f"mart_by_{by}") for by in ("region", "employer")
+    }
     marts["get_vacancies"] = sql_definition("mart_by_type")
     expected, staged = [], len(read_rows(hostile_export, "stage_vacancy"))
     for phase, model in phases.items():
@@ -123,7 +125,9 @@ def test_sql_names_follow_a_load_in_another_session(results, phases, hostile_exp
         expected += [(phase, *name, size, None, None) for name, size in sizes.items()]
         for name, sql in marts.items():
             totals = f"SELECT count(*), sum(cnt_open), sum(cnt_salary) FROM ({sql})"
-            expected.append((phase, "mart", name, *run_sql(model.write_export(tmp_path), totals)[1][0]))
+            expected.append(
+                (phase, "mart", name, *run_sql(model.write_export(tmp_path), totals)[1][0])
+            )
     assert_same_rows(results(queries.warehouse_sql_catalog), expected)
 
 
@@ -133,7 +137,10 @@ def outcome(model, kind, row):
 
     def blunt(version):
         shared = [name for name in CORE_SCHEMAS[f"sat_{kind}"].names[3:] if name in row]
-        return [None if version[name] == datetime(1900, 1, 1) else version[name] or None for name in shared]
+        return [
+            None if version[name] == datetime(1900, 1, 1) else version[name] or None
+            for name in shared
+        ]
 
     targets, vacancies = surrogates(kind), surrogates("vacancy")
     versions = [r for r in model.tables[f"sat_{kind}"] if r[f"{kind}_id"] in targets]
@@ -205,7 +212,9 @@ def test_retired_surrogates_are_not_given_out_again(spark, tmp_path):
 
 
 @pytest.mark.parametrize("by_stream", [False, True])
-def test_pages_that_land_after_their_run_are_kept_once(spark, warehouse, tmp_path, monkeypatch, by_stream):
+def test_pages_that_land_after_their_run_are_kept_once(
+    spark, warehouse, tmp_path, monkeypatch, by_stream
+):
     monkeypatch.setattr(daily, "load_vault", lambda *_: [])
     landing, rules = Landing(spark, tmp_path / "landing"), LoadRules(boolean_archived=True)
     for first_id, fetches in ((1, PUNCTUAL[:1]), (10, LATE[:1]), (10, LATE[:1])):

@@ -112,7 +112,9 @@ def test_planted_copies_are_found_without_a_glossary(spark):
             adverts.append({**usual, **form, "id": len(adverts), "published_at": day(job % 9)})
             planted.append((adverts[-1]["id"], job))
     for pair in trades:
-        adverts.append({"id": len(adverts), "vacancy_name": " / ".join(pair), "published_at": day(0)})
+        adverts.append(
+            {"id": len(adverts), "vacancy_name": " / ".join(pair), "published_at": day(0)}
+        )
     groups = same_job_groups(snapshots(spark, *adverts), wording=Wording(glossary={}))
     assert_precise_and_complete(rows_of(groups, "id", "group_id"), planted)
 

@@ -103,7 +103,9 @@ def test_components_of_a_long_chain_and_a_big_star(spark):
     chain = Random(3).sample(range(-20_000, 40), 20_040)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(100, 140)), (900, 900)]
     found = connected_components(table(spark, edges, a=BIGINT, b=BIGINT))
-    expected = [(n, -20_000) for n in range(-19_999, 40)] + [(n, 100) for n in [*range(101, 140), 500]]
+    expected = [(n, -20_000) for n in range(-19_999, 40)] + [
+        (n, 100) for n in [*range(101, 140), 500]
+    ]
     assert rows_of(found) == expected
 
 

@@ -50,7 +50,9 @@ OFFERS = rows(
 example(
     history.vacancy_versions,
     stage_history=seen(
-        "run_at vacancy_name", (day(0), "a"), (day(1), None), (day(1), "a"), (day(3), None), (day(4), "a")
+        "run_at vacancy_name", (day(0), "a"), (
+            day(1), None
+        ), (day(1), "a"), (day(3), None), (day(4), "a")
     ),
     expected=[
         (1, 1, "a", *[None] * 6, day(0), day(3)),
@@ -69,7 +71,10 @@ example(
         (day(3), 1, "Zed"),
         employer_id=5,
     ),
-    expected=[(5, day(2), day(0), "Ac Me", "ACME", True), (5, day(3), day(2), "ACME", "Zed", False)],
+    expected=[
+        (5, day(2), day(0), "Ac Me", "ACME", True),
+        (5, day(3), day(2), "ACME", "Zed", False),
+    ],
 )
 example(
     history.link_validity_spans,
@@ -82,7 +87,9 @@ example(
 )
 example(
     history.run_churn,
-    stage_history=seen("run_at id", (day(0), 1), (day(0), 1), (day(0), 2), (day(5), 2), (day(6), 1)),
+    stage_history=seen(
+        "run_at id", (day(0), 1), (day(0), 1), (day(0), 2), (day(5), 2), (day(6), 1)
+    ),
     expected=[(day(0), 2, 2, 0, 0, 0), (day(5), 1, 0, 1, 0, 1), (day(6), 1, 0, 0, 1, 1)],
 )
 example(
@@ -117,10 +124,15 @@ example(
 example(
     quality.stage_profile,
     stage_history=seen(
-        "run_at area_name", (day(0), None), (day(0), "  "), (day(2), "\t"), (day(2), ""), (day(2), "")
+        "run_at area_name", (
+            day(0), None
+        ), (day(0), "  "), (day(2), "\t"), (day(2), ""), (day(2), "")
     ),
     where="column_name = 'area_name'",
-    expected=[(day(0), "area_name", 2, 1, 1, 1, 0.5, None), (day(2), "area_name", 3, 0, 2, 2, 0.0, 0.5)],
+    expected=[
+        (day(0), "area_name", 2, 1, 1, 1, 0.5, None),
+        (day(2), "area_name", 3, 0, 2, 2, 0.0, 0.5),
+    ],
 )
 example(
     quality.stage_key_conflicts,
@@ -129,7 +141,9 @@ example(
 )
 example(
     quality.vacancy_change_feed,
-    stage_vacancy=rows("id vacancy_name published_at", (10, "", None), (20, "b", day(-1)), (30, "c", None)),
+    stage_vacancy=rows(
+        "id vacancy_name published_at", (10, "", None), (20, "b", day(-1)), (30, "c", None)
+    ),
     hub_vacancy=rows("vacancy_id external_id", (1, "10"), (2, "20")),
     sat_vacancy=rows("vacancy_id vacancy_name published_at", (1, None, None), (2, "a", day(0))),
     expected=[
@@ -138,9 +152,13 @@ example(
     ],
 )
 BROKEN_VAULT = {
-    "hub_vacancy": rows("vacancy_id", (1,), (2,), external_id="1", record_source="a", load_date=day(0)),
+    "hub_vacancy": rows(
+        "vacancy_id", (1,), (2,), external_id="1", record_source="a", load_date=day(0)
+    ),
     "sat_vacancy": rows("vacancy_id record_source", (1, "a"), (3, None), load_date=day(0)),
-    "hub_lookup": rows("hub_id kind", (8, "area"), external_id="8", record_source="a", load_date=day(0)),
+    "hub_lookup": rows(
+        "hub_id kind", (8, "area"), external_id="8", record_source="a", load_date=day(0)
+    ),
     "link_vacancy": links(("salary", 3, 8)),
 }
 example(
@@ -168,7 +186,9 @@ example(
 )
 example(
     quality.salary_key_migration,
-    stage_history=seen("salary_from salary_to", (1, 23), (12, 3), (Decimal("1.5"), None), (Decimal("1.5"), 0)),
+    stage_history=seen(
+        "salary_from salary_to", (1, 23), (12, 3), (Decimal("1.5"), None), (Decimal("1.5"), 0)
+    ),
     expected=[
         ("123f", "1.00|23.00||f", 1, True, False),
         ("123f", "12.00|3.00||f", 1, True, False),
@@ -186,13 +206,17 @@ example(
 )
 example(
     quality.revived_vacancies,
-    sat_vacancy=rows("vacancy_id published_at", (1, day(-31)), (2, day(-31) + TICK), deleted_at=day(0)),
+    sat_vacancy=rows(
+        "vacancy_id published_at", (1, day(-31)), (2, day(-31) + TICK), deleted_at=day(0)
+    ),
     expected=[(2, None, None, day(-31) + TICK, day(0))],
 )
 example(
     market.weekly_demand_trend,
     sat_vacancy=rows(
-        "type published_at", (None, day(7) - TICK), *[(None, day(7))] * 3, ("T", day(8)), (None, day(28))
+        "type published_at", (
+            None, day(7) - TICK
+        ), *[(None, day(7))] * 3, ("T", day(8)), (None, day(28))
     ),
     expected=[
         (None, None, date(0), 1, 1.0, 0, None, 0.25),
@@ -204,7 +228,9 @@ example(
 example(
     market.top_employers_by_region,
     sat_vacancy=rows("vacancy_id", *zip(range(1, 11)), type="T"),
-    link_vacancy=links(*[link for n in range(1, 11) for link in (("area", n, 7), ("employer", n, min(n, 6)))] * 2),
+    link_vacancy=links(
+        *[link for n in range(1, 11) for link in (("area", n, 7), ("employer", n, min(n, 6)))] * 2
+    ),
     expected=[(7, None, "T", 1, 6, None, 5, 0.5, 0.3)]
     + [(7, None, "T", n + 1, n, None, 1, 0.1, 0.3) for n in range(1, 5)],
 )
@@ -234,14 +260,19 @@ example(
         *[("employer", *pair) for pair in ((1, 1), (1, 2), (2, 2), (3, 2), (4, 9))],
         *[("salary", *pair) for pair in ((1, 2), (1, 3), (1, 3), (2, 1), (3, 1), (4, 1))],
     ),
-    expected=[(None, None, None, 2, 1, 300.0, 100.0, 3.0), ("T", None, None, 0, 1, None, 100.0, None)],
+    expected=[
+        (None, None, None, 2, 1, 300.0, 100.0, 3.0),
+        ("T", None, None, 0, 1, None, 100.0, None),
+    ],
 )
 example(
     market.pay_disclosure_totals,
     sat_vacancy=rows("vacancy_id", (1,), (2,)),
     sat_experience=rows("experience_id experience_name", (1, "E")),
     sat_salary=OFFERS,
-    link_vacancy=links(("experience", 1, 1), ("experience", 1, 9), ("salary", 1, 3), ("salary", 2, 4)),
+    link_vacancy=links(
+        ("experience", 1, 1), ("experience", 1, 9), ("salary", 1, 3), ("salary", 2, 4)
+    ),
     expected=[(level, None, None, None, 2, 1, 0.5) for level in range(8)]
     + [(level, None, None, "E", 1, 1, 1.0) for level in (0, 2, 4, 6)],
 )
@@ -325,7 +356,9 @@ example(
 example(
     ingest.load_window_counts,
     stage_history=seen(
-        "id published_at", (1, day(-1)), (1, day(-1) + TICK), (2, day(-30)), (3, None), (4, day(0) + TICK)
+        "id published_at", (1, day(-1)), (
+            1, day(-1) + TICK
+        ), (2, day(-30)), (3, None), (4, day(0) + TICK)
     ),
     expected=[(day(0), 5, 2, 3, 1, 1, 1, 2)],
 )
@@ -443,7 +476,9 @@ def results(request, spark, tmp_path_factory):
         return report(spark, write_export(folder, **tables)).where(where).collect()
 
     names = [i.callspec.params["name"] for i in request.session.items if i.path == request.path]
-    with started({name: partial(run, name, tmp_path_factory.mktemp(name)) for name in names}) as jobs:
+    with started(
+        {name: partial(run, name, tmp_path_factory.mktemp(name)) for name in names}
+    ) as jobs:
         yield jobs
 
 
