@@ -3,8 +3,8 @@
 A title's words outside brackets, without seniority, name its profession. Misspellings and
 translations, both learned from the titles, make equal professions meet. Two rules then join them:
 
-* A profession joins a commoner one whose words it has all of: "heavy truck driver" is a "truck
-  driver". One word attracts only if it is rare enough to outweigh the others, so that a bare
+* A profession joins a commoner one whose words it has all of: "tower crane fitter" is a "crane
+  fitter". One word attracts only if it is rare enough to outweigh the others, so that a bare
   "engineer" does not swallow all engineers.
 * A Russian and an English profession join if adverts list nearly the same specialties in brackets
   for them, and for no other so alike.

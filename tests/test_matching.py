@@ -121,7 +121,7 @@ def test_planted_copies_are_found_without_a_glossary(spark):
 
 def test_rare_and_unlisted_professions_form_families_beside_commoner_ones(spark):
     families = [
-        ["truck driver", "truck driver", "heavy truck driver", "truck driver in the north depot"],
+        ["crane fitter", "crane fitter", "tower crane fitter", "crane fitter in the north depot"],
         ["product manager"],
         ["production manager"],
         ["engineer"] * 2,

@@ -171,6 +171,11 @@ def test_the_forecast_learns_the_weekly_rhythm_from_earlier_days_only(spark):
     assert [value for _, value in forecast] == pytest.approx(rhythm)
 
 
+def test_no_day_is_too_old_to_count_in_the_forecast(spark):
+    old = snapshots(spark, {"id": 1, "area_id": 1, "published_at": day(-100)})
+    assert sum(row.forecast for row in forecast_week(old, day(0).date()).collect()) > 0
+
+
 @pytest.mark.parametrize("export", ["small_export", "hostile_export"])
 def test_pay_factors_equal_a_dense_ridge_regression(spark, request, export):
     folder, kinds = request.getfixturevalue(export), ("area", "employer", "experience")
