@@ -4,10 +4,11 @@
 2. Signatures are cut into bands, and texts that agree in a band share a bucket.
 3. Every member of a bucket is verified against one pivot. Links join texts into classes.
 4. A bucket is settled once its other members are all in one class, as in any group of copies.
-   Otherwise the members that provably cannot reach another class leave, and more pivots are tried.
+   Otherwise its most central members become pivots, more of them each time. A member meets a pivot
+   only across classes, and only if an exact bound from their profiles allows a link.
 
 So no bucket is capped or expanded into all its pairs, and yet the classes are those that verifying
-all pairs would give.
+all pairs of every bucket would give.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ from hirevault.session import checkpoint, scratch_table
 SLICE_BYTES = 2**20
 # The arrivals that fill a signature take about as much memory as a text of this size.
 SIGNATURE_BYTES = 4096
-PIVOT_GROWTH = 16
+FIRST_PIVOTS, PIVOT_GROWTH = 4, 64
+MEMBERS_PER_SALT = 2000
+# A text's parity bitmap, 64 bits to a column.
+_PARITIES = [f"parity{number}" for number in range(16)]
 # Keeps a similarity that is exactly the threshold from being lost to rounding.
 TOLERANCE = 1e-9
 
@@ -55,9 +59,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """Each ``doc_id`` once, with the least id linked to it as ``class_id``; that one is ``kept``.
 
     Texts are linked if the probability Jaccard of their weighted word shingles reaches the
-    threshold, and classes are closed under links. A null text is alone in its class, while all texts
-    without words form one. An id with several texts has the links of them all. Rows without an id
-    cannot be named and are left out.
+    threshold, and classes are closed under links. A null text is alone in its class, while all
+    texts without words form one. Of several texts under one id, the first by hash stands for it.
+    Rows without an id cannot be named and are left out.
     """
     ids = docs.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
     classes = _with_class(ids, _duplicates(docs, similarity))
@@ -72,23 +76,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = measured(ids.where("count > 1").select("doc_id"))
     if not repeated.is_empty:
         several, single = (repeated.onto(staying, ["doc_id"], how) for how in ("semi", "anti"))
-        staying = single.unionByName(top_per_group(several, ["doc_id"], "digest", 1).drop("place"))
+        staying = single.unionByName(_one_per_id(several))
     return restore(staying, docs)
 
 
 def _duplicates(docs: DataFrame, similarity: Similarity) -> Measured:
     """``doc_id`` and ``class_id`` of the documents that are not the first of their class."""
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").selectExpr(
-        "bigint(doc_id) AS doc_id", f"{TEXT} AS text"
+        "bigint(doc_id) AS doc_id", "xxhash64(text) AS digest", f"{TEXT} AS text"
     )
-    sketches = scratch_table(_sketches(texts, similarity), "signatures")
+    sketches = scratch_table(_one_per_id(_sketches(texts, similarity)), "signatures")
     originals = _firsts(sketches, "fingerprint", "original").onto(sketches, ["fingerprint"], "left")
     members = originals.where("original IS NULL OR original = doc_id").selectExpr(
         "doc_id", "explode(buckets) AS bucket"
     )
     members = checkpoint(_firsts(members, "bucket", "pivot").onto(members, ["bucket"]))
-    candidates = lookup(texts, members.select("doc_id").distinct(), ["doc_id"]).distinct()
-    classes = _settle_buckets(members, scratch_table(candidates, "candidates"), similarity)
+    sharing = _one_per_id(lookup(texts, members.select("doc_id").distinct(), ["doc_id"]))
+    classes = _settle_buckets(members, scratch_table(sharing.drop("digest"), "texts"), similarity)
     copies = originals.where("original < doc_id").selectExpr("doc_id AS copy", "original AS doc_id")
     return _classes(_with_class(copies, classes).select("copy", "class_id").union(classes.table))
 
@@ -96,31 +100,45 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> Measured:
 def _settle_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Measured:
     members = members.where("doc_id <> pivot")
     classes = _classes(_verified(members, texts, similarity))
-    # Two texts whose unshared weights are p and q times their shared ones have a similarity of at
-    # most 1 / (1 + p + q).
-    max_odds = 1 / similarity.threshold - 1 + TOLERANCE
-    pivots_per_bucket = PIVOT_GROWTH
-    while True:
-        members = _unsettled(_with_class(members.select("bucket", "doc_id"), classes))
-        if members.isEmpty():
-            return classes
-        hopeful = measured(_own_odds(members, texts, similarity).where(f"odds <= {max_odds}"))
-        if hopeful.is_empty:
-            return classes
-        members = hopeful.onto(members, ["doc_id"])
-        firsts = top_per_group(members, ["bucket"], "odds, doc_id", pivots_per_bucket)
-        pivots = measured(firsts.select("bucket", "doc_id", "class_id", "odds"))
-        pairs = (
-            pivots.renamed("bucket", "pivot", "pivot_class", "pivot_odds")
-            .onto(members, ["bucket"])
-            .where(f"class_id <> pivot_class AND odds + pivot_odds <= {max_odds}")
-            .where("pivot_odds < odds OR (pivot_odds = odds AND pivot < doc_id)")
-        )
-        links = checkpoint(_verified(pairs, texts, similarity))
+    profiles, pivots_per_bucket = None, FIRST_PIVOTS
+    while not (members := _unsettled(members, classes)).isEmpty():
+        # Classes only ever merge, so the bounds from the first profiles stay true.
+        profiles = profiles or measured(_profiles(members, texts, similarity))
+        members = profiles.onto(members, ["doc_id"])
+        central = top_per_group(members, ["bucket"], "own_share, doc_id", pivots_per_bucket)
+        pivots = measured(central.drop("place"))
+        pairs = checkpoint(_possible_links(members, pivots, similarity.threshold))
+        links = pairs if pairs.isEmpty() else checkpoint(_verified(pairs, texts, similarity))
         if not links.isEmpty():
             classes = _classes(links.union(classes.table))
         members = pivots.onto(members, ["bucket", "doc_id"], "left_anti")
         pivots_per_bucket *= PIVOT_GROWTH
+    return classes
+
+
+def _possible_links(members: DataFrame, pivots: Measured, threshold: float) -> DataFrame:
+    """Each member with the more central pivots of other classes that it might be similar enough to.
+
+    With weights w and v, of which c and d are on common shingles, the similarity is at most ``1 /
+    (w / c + v / d - 1)``. Common shingles are among the ``shared`` ones of both, and every bit in
+    which the parity bitmaps differ stands for a shingle that is not common.
+    """
+    differing = " + ".join(f"bit_count({parity} ^ pivot_{parity})" for parity in _PARITIES)
+    common = f"least(shared, pivot_shared, (shingles + pivot_shingles - ({differing})) / 2)"
+    ratios = (f"try_divide({side}weight, {common} + {side}surplus)" for side in ("", "pivot_"))
+    names = (name if name == "bucket" else f"pivot_{name}" for name in pivots.table.columns)
+    return (
+        pivots.renamed(*names)
+        .onto(members, ["bucket"], rows_per_salt=MEMBERS_PER_SALT)
+        .where("class_id <> pivot_class_id AND pivot_own_share <= own_share")
+        .where("pivot_own_share < own_share OR pivot_doc_id < doc_id")
+        .where(f"{' + '.join(ratios)} - 1 <= {1 / (threshold - TOLERANCE)}D")
+        .selectExpr("doc_id", "pivot_doc_id AS pivot")
+    )
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return top_per_group(rows, ["doc_id"], "digest", 1).drop("place")
 
 
 def _firsts(rows: DataFrame, key: str, name: str) -> Measured:
@@ -141,16 +159,23 @@ def _with_class(rows: DataFrame, classes: Measured) -> DataFrame:
 
 def _across_classes(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that occur in more than one class."""
-    spans = rows.groupBy(key).agg(*named(shared="min(class_id) < max(class_id)"))
-    return spans.where("shared")
+    spans = rows.groupBy(key).agg(*named(is_shared="min(class_id) < max(class_id)"))
+    return spans.where("is_shared")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, classes: Measured) -> DataFrame:
+    members = _with_class(members.select("bucket", "doc_id"), classes)
     return checkpoint(lookup(members, _across_classes(members, "bucket"), ["bucket"], "left_semi"))
 
 
-def _own_odds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per member, the weight that no member of another class has, over the rest of its weight."""
+def _profiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """What ``_possible_links`` must know of each member that could link to another class.
+
+    That is its ``weight`` and ``shingles``, how many are ``shared`` with members of other classes,
+    the ``surplus`` that repeats add to the weight of those, and a bitmap that each shingle flips
+    one bit of. Documents that only quote a common passage have too great an ``own_share``, and
+    leave.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
@@ -165,11 +190,24 @@ def _own_odds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     owners = members.select("doc_id", "class_id").repartition("doc_id").distinct()
     columns = "doc_id BIGINT, class_id BIGINT, shingle BIGINT, weight DOUBLE"
     shingles = scratch_table(owners.join(texts, "doc_id").mapInArrow(explode, columns), "shingles")
-    odds = "try_divide(sum(IF(shared, 0, weight)), sum(IF(shared, weight, 0)))"
+    bit = "shiftleft(1L, int(shingle & 63))"
+    parities = {
+        parity: f"bit_xor(IF(pmod(shiftright(shingle, 6), {len(_PARITIES)}) = {number}, {bit}, 0))"
+        for number, parity in enumerate(_PARITIES)
+    }
+    figures = named(
+        weight="sum(weight)",
+        shingles="count(*)",
+        shared="count_if(is_shared)",
+        surplus="sum(IF(is_shared, weight - 1, 0))",
+        own_share="round(sum(IF(is_shared, 0, weight)) / sum(weight), 9)",
+        **parities,
+    )
     return (
         lookup(shingles, _across_classes(shingles, "shingle"), ["shingle"], "left")
         .groupBy("doc_id")
-        .agg(*named(odds=odds))
+        .agg(*figures)
+        .where(f"own_share <= {1 - similarity.threshold + TOLERANCE}")
     )
 
 
@@ -182,12 +220,14 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
+                    "digest": batch["digest"],
                     "fingerprint": list(map(xxh3_128_digest, contents)),
                     "buckets": list(band_hashes(registers, similarity.bands)),
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id BIGINT, fingerprint BINARY, buckets ARRAY<BIGINT>")
+    columns = "doc_id BIGINT, digest BIGINT, fingerprint BINARY, buckets ARRAY<BIGINT>"
+    return texts.mapInArrow(sketch, columns)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -199,7 +239,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             both = pa.concat_arrays([batch["text"], batch["pivot_text"]])
             of = shingle(both, similarity.shingle_words).of
             found = np.array([probability_jaccard(of(row), of(size + row)) for row in range(size)])
-            yield batch.select(["doc_id", "pivot"]).filter(found >= similarity.threshold - TOLERANCE)
+            yield batch.select(["doc_id", "pivot"]).filter(
+                found >= similarity.threshold - TOLERANCE
+            )
 
     # The texts are a stored table, so Spark splits the pairs of a busy pivot over many tasks.
     pairs = pairs.select("doc_id", "pivot").repartition("doc_id").distinct()
