@@ -52,6 +52,8 @@ def measured(table: DataFrame, max_bytes: int | None = None) -> Measured:
     table = checkpoint(table)
     size = table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
     limit = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
+    if size <= limit:
+        table = table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
     return Measured(table, is_empty=size == 0, is_small=size <= limit)
 
 
