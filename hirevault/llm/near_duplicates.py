@@ -14,7 +14,7 @@ all pairs of every bucket would give.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from hirevault.session import checkpoint, scratch_table
 SLICE_BYTES = 2**20
 # The arrivals that fill a signature take about as much memory as a text of this size.
 SIGNATURE_BYTES = 4096
-FIRST_PIVOTS, PIVOT_GROWTH = 4, 64
+FIRST_PIVOTS, PIVOT_GROWTH = 4, 512
 MEMBERS_PER_SALT = 2000
 # A text's parity bitmap, 64 bits to a column.
 _PARITIES = [f"parity{number}" for number in range(16)]
@@ -94,45 +94,63 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> Measured:
     sharing = _one_per_id(lookup(texts, members.select("doc_id").distinct(), ["doc_id"]))
     classes = _settle_buckets(members, scratch_table(sharing.drop("digest"), "texts"), similarity)
     copies = originals.where("original < doc_id").selectExpr("doc_id AS copy", "original AS doc_id")
-    return _classes(_with_class(copies, classes).select("copy", "class_id").union(classes.table))
+    return measured(classes.table.union(_with_class(copies, classes).select("copy", "class_id")))
 
 
 def _settle_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Measured:
     members = members.where("doc_id <> pivot")
     classes = _classes(_verified(members, texts, similarity))
-    profiles, pivots_per_bucket = None, FIRST_PIVOTS
-    while not (members := _unsettled(members, classes)).isEmpty():
-        # Classes only ever merge, so the bounds from the first profiles stay true.
-        profiles = profiles or measured(_profiles(members, texts, similarity))
-        members = profiles.onto(members, ["doc_id"])
-        central = top_per_group(members, ["bucket"], "own_share, doc_id", pivots_per_bucket)
-        pivots = measured(central.drop("place"))
-        pairs = checkpoint(_possible_links(members, pivots, similarity.threshold))
-        links = pairs if pairs.isEmpty() else checkpoint(_verified(pairs, texts, similarity))
+    members = _unsettled(members.drop("pivot"), classes)
+    if members.isEmpty():
+        return classes
+    # Classes only ever merge, so the bounds from these profiles stay true.
+    members = checkpoint(lookup(members, _profiles(members, texts, similarity), ["doc_id"]))
+    max_ratio, pivots_per_bucket = 1 + 1 / (similarity.threshold - TOLERANCE), FIRST_PIVOTS
+    while True:
+        pivots = measured(top_per_group(members, ["bucket"], "ratio, doc_id", pivots_per_bucket))
+        pivots = pivots.renamed(
+            *(c if c == "bucket" else f"pivot_{c}" for c in pivots.table.columns)
+        )
+        pairs = _possible_links(members, pivots, max_ratio)
+        links = checkpoint(_verified(pairs, texts, similarity))
         if not links.isEmpty():
             classes = _classes(links.union(classes.table))
-        members = pivots.onto(members, ["bucket", "doc_id"], "left_anti")
+        last = replace(pivots, table=pivots.table.where(f"pivot_place = {pivots_per_bucket}"))
+        if last.table.isEmpty():
+            return classes
+        # What cannot reach a bucket's last pivot cannot reach the less central members either.
+        rest = _within_reach(members, last, max_ratio).select(*members.columns)
+        members = _unsettled(rest.drop("class_id"), classes)
         pivots_per_bucket *= PIVOT_GROWTH
-    return classes
 
 
-def _possible_links(members: DataFrame, pivots: Measured, threshold: float) -> DataFrame:
-    """Each member with the more central pivots of other classes that it might be similar enough to.
+def _within_reach(members: DataFrame, pivots: Measured, max_ratio: float) -> DataFrame:
+    """Each member beside the more central pivots of its bucket that its ratio allows.
 
-    With weights w and v, of which c and d are on common shingles, the similarity is at most ``1 /
-    (w / c + v / d - 1)``. Common shingles are among the ``shared`` ones of both, and every bit in
-    which the parity bitmaps differ stands for a shingle that is not common.
+    If two texts weigh p and q times as much as their common shingles, their similarity is at most
+    ``1 / (p + q - 1)``. So a link needs ``p + q <= max_ratio``, and p is at least a text's
+    ``ratio``.
+    """
+    return (
+        pivots.onto(members, ["bucket"], rows_per_salt=MEMBERS_PER_SALT)
+        .where("pivot_ratio < ratio OR (pivot_ratio = ratio AND pivot_doc_id < doc_id)")
+        .where(f"ratio + pivot_ratio <= {max_ratio}D")
+    )
+
+
+def _possible_links(members: DataFrame, pivots: Measured, max_ratio: float) -> DataFrame:
+    """Pairs across classes that can have enough shingles in common.
+
+    Those are among the ``shared`` ones of both, and every bit in which the parity bitmaps differ
+    stands for a shingle that is not common.
     """
     differing = " + ".join(f"bit_count({parity} ^ pivot_{parity})" for parity in _PARITIES)
-    common = f"least(shared, pivot_shared, (shingles + pivot_shingles - ({differing})) / 2)"
-    ratios = (f"try_divide({side}weight, {common} + {side}surplus)" for side in ("", "pivot_"))
-    names = (name if name == "bucket" else f"pivot_{name}" for name in pivots.table.columns)
+    common = f"least(shared, pivot_shared, (shingles + pivot_shingles - ({differing})) * 0.5D)"
+    common_weight = f"({common} + greatest(surplus, pivot_surplus))"
     return (
-        pivots.renamed(*names)
-        .onto(members, ["bucket"], rows_per_salt=MEMBERS_PER_SALT)
-        .where("class_id <> pivot_class_id AND pivot_own_share <= own_share")
-        .where("pivot_own_share < own_share OR pivot_doc_id < doc_id")
-        .where(f"{' + '.join(ratios)} - 1 <= {1 / (threshold - TOLERANCE)}D")
+        _within_reach(members, pivots, max_ratio)
+        .where("class_id <> pivot_class_id")
+        .where(f"weight + pivot_weight <= {max_ratio}D * {common_weight}")
         .selectExpr("doc_id", "pivot_doc_id AS pivot")
     )
 
@@ -164,7 +182,7 @@ def _across_classes(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, classes: Measured) -> DataFrame:
-    members = _with_class(members.select("bucket", "doc_id"), classes)
+    members = _with_class(members, classes)
     return checkpoint(lookup(members, _across_classes(members, "bucket"), ["bucket"], "left_semi"))
 
 
@@ -172,9 +190,9 @@ def _profiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     """What ``_possible_links`` must know of each member that could link to another class.
 
     That is its ``weight`` and ``shingles``, how many are ``shared`` with members of other classes,
-    the ``surplus`` that repeats add to the weight of those, and a bitmap that each shingle flips
-    one bit of. Documents that only quote a common passage have too great an ``own_share``, and
-    leave.
+    the ``surplus`` that repeats add to the weight of those, the ``ratio`` of all weight to theirs,
+    and a bitmap that each shingle flips one bit of. Most documents that only quote a common passage
+    leave here.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,14 +218,14 @@ def _profiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         shingles="count(*)",
         shared="count_if(is_shared)",
         surplus="sum(IF(is_shared, weight - 1, 0))",
-        own_share="round(sum(IF(is_shared, 0, weight)) / sum(weight), 9)",
+        ratio="round(try_divide(sum(weight), sum(IF(is_shared, weight, 0))), 10)",
         **parities,
     )
     return (
         lookup(shingles, _across_classes(shingles, "shingle"), ["shingle"], "left")
         .groupBy("doc_id")
         .agg(*figures)
-        .where(f"own_share <= {1 - similarity.threshold + TOLERANCE}")
+        .where(f"ratio <= {1 / (similarity.threshold - TOLERANCE)}D")
     )
 
 

@@ -25,7 +25,8 @@ def similarity(x, y):
     def spread(ratio):
         return sum(max(x.get(j, 0) / ratio[0], y.get(j, 0) / ratio[1]) for j in x | y)
 
-    return sum(n / spread(ratio) for ratio, n in Counter((x[i], y[i]) for i in x if i in y).items())
+    ratios = Counter((x[i], y[i]) for i in x.keys() & y.keys())
+    return sum(n / spread(ratio) for ratio, n in ratios.items())
 
 
 def classes_of_all_pairs(texts):
@@ -59,7 +60,9 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
         assert (signatures(shingle(pa.array([text]), 5), 64) == registers).all()
 
 
-def test_classes_equal_those_of_all_pairs(spark):
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FIRST_PIVOTS", 1)
+    monkeypatch.setattr(near_duplicates, "PIVOT_GROWTH", 6)
     random, base, long = Random(3), words(120, 1), words(30_000, 4)
     texts = [None, None, "", " \n", "Two words", "two\nWORDS", "two words more"]
     # Exactly 0.8, and just below it.
