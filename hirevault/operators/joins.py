@@ -93,8 +93,19 @@ def salted_join(
     hot = F.broadcast(checkpoint(hottest))
     # Null keys match nothing, so their rows may go anywhere.
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"IF({has_null}, xxhash64(*), pmod(xxhash64(*), coalesce(_salts, 1))) AS _salt"
+    row_hash = _row_hash(rows)
+    salt = f"IF({has_null}, {row_hash}, pmod({row_hash}, coalesce(_salts, 1))) AS _salt"
     every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
     salted = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", salt)
     copied = table.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", every_salt)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame) -> str:
+    """SQL for a hash of all columns. Spark hashes maps and variants only as text."""
+
+    def hashable(name: str, kind: str) -> str:
+        column = "`" + name.replace("`", "``") + "`"
+        return f"string({column})" if "map<" in kind or "variant" in kind else column
+
+    return f"xxhash64({', '.join(hashable(*column) for column in rows.dtypes)})"

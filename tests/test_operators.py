@@ -136,3 +136,11 @@ def test_sets_with_a_long_boilerplate_are_not_all_compared(spark):
     candidates = rows_of(candidate_pairs(rows, "tokens", 0.8))
     assert {(n, 2000 + n) for n in range(50)} <= set(candidates)
     assert len(candidates) < 2 * len(sets)
+
+
+def test_rows_with_maps_and_variants_can_be_salted(spark):
+    rows = spark.range(50).selectExpr(
+        "id % 2 AS key", "array(map('n', id)) AS `a.b`", "parse_json(string(id)) AS raw"
+    )
+    joined = lookup(rows, table(spark, [(1,)], key=BIGINT), ["key"], max_bytes=-1, rows_per_salt=5)
+    assert sorted(row["a.b"][0]["n"] for row in joined.collect()) == list(range(1, 50, 2))
