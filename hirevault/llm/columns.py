@@ -53,11 +53,8 @@ def window_hashes(array: str, width: int) -> str:
     hashes, reached = array, 1
     while reached < width:
         step = min(reached, width - reached)
-        first, second = (
-            f"slice(shorter, {start}, greatest(size(shorter) - {step}, 0))" for start in (
-                1, 1 + step
-            )
-        )
+        size = f"greatest(size(shorter) - {step}, 0)"
+        first, second = f"slice(shorter, 1, {size})", f"slice(shorter, {1 + step}, {size})"
         hashes = let(f"zip_with({first}, {second}, (a, b) -> xxhash64(a, b))", shorter=hashes)
         reached += step
     return hashes if width > 1 else f"transform({array}, a -> xxhash64(a))"

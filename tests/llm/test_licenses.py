@@ -49,9 +49,8 @@ def test_size_bounds_lose_no_match(spark):
     known = table(
         spark, "license STRING, text STRING", [*templates * 2, (None, "a b"), ("X", None)]
     )
-    found = with_licenses(
-        documents(spark, enumerate(texts)), known
-    ).select("doc_id", "license", "dice")
+    docs = documents(spark, enumerate(texts))
+    found = with_licenses(docs, known).select("doc_id", "license", "dice")
     expected = [(n, *closest(text)) for n, text in enumerate(texts)]
     assert 30 < sum(name is not None for _, name, _ in expected) < 120
     assert_same_rows(found.collect(), expected)
