@@ -27,6 +27,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs some hundred distinct stages, and runs them again for the next batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stages that differ only in their number, as those of the four links do, share compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Spark describes the whole plan anew after every stage, and the long form of that is slow.
+    "spark.sql.ui.explainMode": "simple",
     # Recording Python call sites makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
