@@ -9,7 +9,7 @@ corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -58,14 +58,15 @@ def fit_language_model(
     digests = scratch_table(
         usable.selectExpr("lang", "xxhash64(text) AS digest").distinct(), "texts"
     )
-    found = digests.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-    languages = tuple(sorted(row.lang for row in found))
+    sizes = dict(digests.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    languages = tuple(sorted(sizes))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not languages:
         return LanguageModel((), np.ones(FEATURES, np.float32), np.zeros((0, FEATURES), np.float32))
     idf = _inverse_document_frequencies(usable)
-    sample = _sample(usable, digests, languages, max(1, max_examples // len(languages)))
+    chosen = lowest_digests(digests, sizes, max(1, max_examples // len(languages)))
+    sample = _sample(usable, chosen, languages)
     examples = sample.where("NOT calibrates")
     shards = -(-examples.count() // EXAMPLES_PER_SHARD)
     state = np.zeros((2, FEATURES, len(languages)), np.float32)
@@ -100,6 +101,19 @@ def keep_identified(
     return restore(_predicted(docs, model).where(accepted & (F.col("score") >= min_score)), docs)
 
 
+def lowest_digests(digests: DataFrame, sizes: Mapping[str, int], wanted: int) -> DataFrame:
+    """The ``wanted`` lowest of each language's digests, whose numbers are ``sizes``, by ``place``.
+
+    Digests are spread evenly, so a language's size says how far up its lowest ones reach. Only that
+    range, with a margin of eight standard deviations, is ranked: a task gets about ``wanted`` rows
+    however large its language is.
+    """
+    expected = wanted + 8 * wanted**0.5 + 32
+    size = f"map({literals(value for entry in sizes.items() for value in entry)})[lang]"
+    low = digests.where(f"digest / {2**64}D + 0.5D <= {expected}D / {size}")
+    return top_per_group(low, ["lang"], "digest", wanted)
+
+
 def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = set_aside(docs, text=TEXT)
     unknown = f"named_struct('lang_pred', '{UNDETERMINED}', 'score', 0D)"
@@ -149,10 +163,7 @@ def _inverse_document_frequencies(usable: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + documents.max()) / (1 + documents))).astype(np.float32)
 
 
-def _sample(
-    usable: DataFrame, digests: DataFrame, languages: tuple[str, ...], per_language: int
-) -> DataFrame:
-    chosen = top_per_group(digests, ["lang"], "digest", per_language)
+def _sample(usable: DataFrame, chosen: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     texts = usable.selectExpr("*", "xxhash64(text) AS digest")
     sample = texts.join(F.broadcast(chosen), ["lang", "digest"]).selectExpr(
         "text",

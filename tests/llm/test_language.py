@@ -8,12 +8,18 @@ import pyarrow as pa
 import pytest
 
 from hirevault.llm.char_ngrams import count_ngrams
-from hirevault.llm.language import fit_language_model, keep_identified, with_language
+from hirevault.llm.language import (
+    fit_language_model,
+    keep_identified,
+    lowest_digests,
+    with_language,
+)
 from hirevault.llm.queries import language_id
 from hirevault.llm.softmax import Ftrl, best_temperature, log_softmax
 from tests.llm.corpus import assert_keeps_other_columns, documents, prose
 from tests.support.builders import read_rows
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.shuffles import shuffled_rows
 
 ALPHABETS = {"aa": "abcdeio", "bb": "aeioxyz", "cc": "абвгде"}
 
@@ -83,3 +89,13 @@ def test_held_out_documents_are_identified_with_honest_scores(spark, medium_expo
     accuracy = mean(row.lang_pred == truth[row.doc_id] for row in tested)
     assert accuracy > 0.98
     assert mean(row.score for row in tested) == pytest.approx(accuracy, abs=0.02)
+
+
+def test_a_large_language_is_sampled_without_ranking_all_of_it(spark):
+    digests = spark.range(50_000).selectExpr(
+        "IF(id < 7, 'rare', 'common') AS lang", "xxhash64(id) AS digest"
+    )
+    chosen = lowest_digests(digests, {"rare": 7, "common": 49_993}, 1500)
+    assert shuffled_rows(spark, chosen.collect) < 5000
+    ranked = digests.selectExpr("*", "rank() OVER (PARTITION BY lang ORDER BY digest) AS place")
+    assert sorted(chosen.collect()) == sorted(ranked.where("place <= 1500").collect())
