@@ -9,6 +9,8 @@ are used.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
@@ -26,7 +28,7 @@ from hirevault.operators.joins import broadcast_if_small, lookup
 from hirevault.session import checkpoint
 
 # Words are runs of ASCII letters, digits and anything beyond ASCII. Only A to Z are lower-cased.
-_WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+_WORD = r"r'[\p{Alnum}\P{ASCII}]+'"
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS = f"regexp_extract_all({_LOWER_CASE}, {_WORD}, 0)"
 
@@ -46,10 +48,16 @@ def with_contamination(
 
     A null text has no words and is clean. Repeated rows each get the same result.
     """
+    rows = set_aside(docs, doc=DOCUMENT, text=TEXT)
+    counted = rows.selectExpr("* EXCEPT (text)", f"bigint(regexp_count(text, {_WORD})) AS n_words")
     return restore(
-        _judged(docs, benchmark, window, min_hit_share),
+        counted.join(_findings(rows, benchmark, window, min_hit_share), "doc", "left"),
         docs,
-        **{name: name for name in ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")},
+        n_words="n_words",
+        n_hit="coalesce(covered, 0)",
+        hit_spans="coalesce(sort_array(spans), array())",
+        item_ids="coalesce(sort_array(items), array())",
+        contaminated="coalesce(contaminated, false)",
     )
 
 
@@ -57,46 +65,53 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_hit_share: float = 0.05
 ) -> DataFrame:
     """The rows that ``with_contamination`` finds clean, unchanged."""
-    return restore(_judged(docs, benchmark, window, min_hit_share).where("NOT contaminated"), docs)
+    rows = set_aside(docs, doc=DOCUMENT, text=TEXT)
+    leaked = _findings(rows, benchmark, window, min_hit_share).where("contaminated").select("doc")
+    return restore(rows.join(broadcast_if_small(leaked), "doc", "left_anti"), docs)
 
 
-def winnow(words: str, span: int) -> str:
-    """SQL for the fingerprints of a word array, such that every ``span`` words yield one.
+def winnow(texts: DataFrame, spans: Iterable[int]) -> DataFrame:
+    """Replace ``words`` by fingerprints, such that every ``span`` consecutive words yield one.
 
-    Consecutive spans mostly have the same smallest k-gram hash. They make one entry: that
-    ``fingerprint`` with the positions, from 1, at which the ``first`` and ``last`` of them begin.
+    Neighbouring spans mostly have the same smallest k-gram hash. They make one row: the ``span``,
+    that ``fingerprint``, and the positions, from 1, at which the ``first`` of them begins and the
+    ``last`` can. The step over positions has no lambda, so Spark compiles it to one loop that reads
+    the hashes in place.
     """
-    gram = min(span, max(3, (span + 1) // 2))
-    grams_per_span = span - gram + 1
-    entry = f"""named_struct(
-        'fingerprint', xxhash64(minima[start - 1], {span}),
-        'first', start,
-        'last', coalesce(get(changes, place + 1) - 1, size(minima)))"""
-    return let(
-        f"transform(changes, (start, place) -> {entry})",
-        grams=window_hashes(words, gram),
-        starts=window_starts("grams", grams_per_span),
-        minima=f"transform(starts, start -> array_min(slice(grams, start, {grams_per_span})))",
-        changes="filter(starts, start -> start = 1 OR minima[start - 1] <> minima[start - 2])",
+
+    def hashed(span: int) -> str:
+        gram = min(span, max(3, (span + 1) // 2))
+        grams = window_hashes("words", gram)
+        return f"named_struct('span', {span}, 'reach', {span - gram + 1}, 'grams', {grams})"
+
+    others = texts.drop("words").columns
+    leaving, entering = "get(grams, first - 2)", "get(grams, first + reach - 2)"
+    staying = "array_min(slice(grams, first, reach - 1))"
+    return (
+        texts.selectExpr(*others, f"inline(array({', '.join(map(hashed, spans))}))")
+        .selectExpr("*", f"explode({window_starts('grams', 'reach')}) AS first")
+        .where(f"first = 1 OR reach = 1 OR least({leaving}, {entering}) <= {staying}")
+        .selectExpr(
+            *others,
+            "span",
+            "xxhash64(array_min(slice(grams, first, reach)), span) AS fingerprint",
+            "first",
+            "least(first + reach - 1, size(grams) - reach + 1) AS last",
+        )
     )
 
 
-def _judged(docs: DataFrame, benchmark: DataFrame, window: int, min_hit_share: float) -> DataFrame:
-    rows = set_aside(docs, doc=DOCUMENT, text=TEXT)
+def _findings(
+    rows: DataFrame, benchmark: DataFrame, window: int, min_hit_share: float
+) -> DataFrame:
+    """One row for each document in which a window occurs, with its verdict."""
     items = _items(benchmark, window)
-    found = (
+    return (
         _extend(_hits(rows, items, window), rows, items)
-        .groupBy("doc")
+        .groupBy("doc", "length")
         .agg(*named(spans="collect_set(struct(start, stop))", items="collect_set(item_id)"))
         .selectExpr("*", f"{covered_length('spans')} AS covered")
-    )
-    counted = rows.selectExpr("* EXCEPT (text)", f"bigint(regexp_count(text, {_WORD})) AS n_words")
-    return counted.join(found, "doc", "left").selectExpr(
-        "*",
-        "coalesce(covered, 0) AS n_hit",
-        "coalesce(sort_array(spans), array()) AS hit_spans",
-        "coalesce(sort_array(items), array()) AS item_ids",
-        f"coalesce(covered >= {min_hit_share}BD * n_words, false) AS contaminated",
+        .selectExpr("*", f"covered >= {min_hit_share}BD * length AS contaminated")
     )
 
 
@@ -114,10 +129,8 @@ def _items(benchmark: DataFrame, window: int) -> DataFrame:
 def _hits(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Per document that shares a fingerprint: where windows of which width may begin."""
     spans = sorted(row.span for row in items.select("span").distinct().collect()) or [window]
-    by_own_span = " ".join(f"WHEN {span} THEN {winnow('words', span)}" for span in spans)
-    wanted = items.selectExpr("width", f"inline(CASE span {by_own_span} END)")
-    by_every_span = ", ".join(winnow("words", span) for span in spans)
-    offered = rows.selectExpr("doc", f"inline({let(f'concat({by_every_span})', words=_WORDS)})")
+    wanted = winnow(items.selectExpr("width", "span AS own", "words"), spans).where("span = own")
+    offered = winnow(rows.selectExpr("doc", f"{_WORDS} AS words"), spans)
     return (
         lookup(offered, wanted.select("fingerprint", "width").distinct(), ["fingerprint"])
         .groupBy("doc")
@@ -128,6 +141,7 @@ def _hits(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
 def _extend(hits: DataFrame, rows: DataFrame, items: DataFrame) -> DataFrame:
     """The windows around the hits that an item has word for word."""
     window = """named_struct(
+        'length', size(words),
         'start', start,
         'stop', start + hit.width,
         'width', hit.width,

@@ -56,7 +56,23 @@ def test_every_shared_window_is_found(spark):
 
 def test_winnowing_keeps_about_a_quarter_of_the_grams(spark):
     texts = table(spark, "words ARRAY<STRING>", [(words(4000, 1),)])
-    assert 800 < texts.selectExpr(f"size({winnow('words', 13)})").first()[0] < 1200
+    assert 800 < winnow(texts, [13]).count() < 1200
+
+
+def test_equal_spans_get_an_equal_fingerprint_wherever_they_stand(spark):
+    text, spans = Random(2).choices("ab", [9, 1], k=600), (1, 2, 4, 8, 13)
+    rows = winnow(table(spark, "words ARRAY<STRING>", [(text,)]), spans).orderBy("first").collect()
+    for span in spans:
+        own = (row for row in rows if row.span == span)
+        at = {start: row.fingerprint for row in own for start in range(row.first - 1, row.last)}
+        assert sorted(at) == list(range(len(text) - span + 1))
+        seen = {(tuple(text[start : start + span]), found) for start, found in at.items()}
+        assert len(seen) == len(dict(seen))
+
+
+def test_positions_are_walked_in_compiled_code(spark, capsys):
+    winnow(table(spark, "words ARRAY<STRING>", [(words(20, 1),)]), [2, 13]).explain()
+    assert re.search(r"\*\(\d+\) Generate explode", capsys.readouterr().out)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
