@@ -1,6 +1,6 @@
 """Deleting blocks of lines that a document shares with an earlier one.
 
-Documents that overlap are found through the hashes of rare lines. A document is paired only with
+Documents that overlap are found through the hashes of long lines. A document is paired only with
 the first one that has such a line, so a passage in n documents makes n - 1 pairs. Each pair is
 aligned with patience diff on line hashes, and the later document loses the common blocks. Texts are
 touched twice, to hash and to cut them; all steps in between move hashes.
@@ -33,14 +33,11 @@ _NUMBERS = pa.list_(pa.int64())
 class Overlap:
     """Which documents are compared, and which common blocks go.
 
-    A common block goes if it has ``min_block_words``. A line of that length pairs the documents
-    that have it if they are at most ``max_rare_documents``; a commoner one is a stock phrase.
-    Consecutive lines with ``passage_words`` do not recur by chance, and pair documents however many
-    have them.
+    A common block goes if it has ``min_block_words``. A line of that length, or consecutive lines
+    with ``passage_words``, pair documents however many have them.
     """
 
     min_block_words: int = 10
-    max_rare_documents: int = 20
     passage_words: int = 30
 
 
@@ -131,18 +128,12 @@ def _hash(content: bytes | array) -> int:
 
 
 def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc`` with the ``first`` document that has one of its rare lines or passages."""
+    """Each ``doc`` with the ``first`` document that has one of its long lines or passages."""
     lines = f"""filter(lines, (line, place) ->
         words[place] >= {overlap.min_block_words} AND words[place] < {overlap.passage_words})"""
-    anchors = outlines.selectExpr(
-        "doc", f"explode(array_distinct({lines})) AS anchor", "false AS is_passage"
-    ).union(outlines.selectExpr("doc", "explode(array_distinct(passages))", "true"))
+    anchors = outlines.selectExpr("doc", f"explode(array_union({lines}, passages)) AS anchor")
     # Most anchors occur once. Counting first leaves few for the slower minimum of a struct.
-    telling = (
-        anchors.groupBy("anchor", "is_passage")
-        .count()
-        .where(f"count > 1 AND (is_passage OR count <= {overlap.max_rare_documents})")
-    )
+    telling = anchors.groupBy("anchor").count().where("count > 1")
     shared = checkpoint(lookup(anchors, telling.select("anchor"), ["anchor"], "left_semi"))
     firsts = shared.groupBy("anchor").agg(*named(first="min(doc)"))
     return lookup(shared, firsts, ["anchor"]).where("first < doc").select("doc", "first").distinct()

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hirevault.llm.line_dedup import Overlap, drop_shared_blocks, remove_shared_blocks
+from hirevault.llm.line_dedup import drop_shared_blocks, remove_shared_blocks
 from hirevault.llm.patience import align, blocks
 from tests.llm.corpus import assert_keeps_other_columns, documents, prose
 from tests.support.compare import assert_same_rows
@@ -47,7 +47,8 @@ def test_later_documents_lose_aligned_and_moved_blocks(spark):
         (3, f"{c}\nbetween\n{a}\nand\n{a}", "between\nand", 1),
         *[(4, f"first\n{verse}\n", "first\n", 1)] * 2,
         *[(5, prose(40, "repeated row"), ..., None)] * 2,
-        *[(n, f"{phrase}\nown{n}", ..., None) for n in range(10, 15)],
+        (10, f"{phrase}\nown10", ..., None),
+        *[(n, f"{phrase}\nown{n}", f"own{n}", 10) for n in range(11, 15)],
         (20, f"{passage}\nsource", ..., None),
         *[(n, f"own{n}\n{passage}", f"own{n}", 20) for n in range(21, 60)],
         (None, long, ..., None),
@@ -55,13 +56,23 @@ def test_later_documents_lose_aligned_and_moved_blocks(spark):
         *[(62 + n, text, ..., None) for n, text in enumerate([None, None, "", "", "\n\n"])],
     ]
     docs = documents(spark, [case[:2] for case in cases])
-    rows = remove_shared_blocks(docs, Overlap(max_rare_documents=4)).collect()
+    rows = remove_shared_blocks(docs).collect()
     assert_keeps_other_columns(rows)
     expected = [(n, text if rest is ... else rest, first) for n, text, rest, first in cases]
     assert_same_rows([(row.doc_id, row.text, row.copied_from) for row in rows], expected)
     assert [(r.removed_lines, r.removed_words) for r in rows if r.doc_id == 2] == [(4, 25)]
 
 
+def test_a_line_goes_however_many_documents_have_it(spark):
+    rows, expected = [], []
+    for holders in (20, 21, 3000):
+        first, line = len(rows), prose(10, holders)
+        rows += [(n, f"{line}\nown{n}") for n in range(first, first + holders)]
+        expected += [(*rows[first], None), *((n, f"own{n}", first) for n, _ in rows[first + 1 :])]
+    cut = remove_shared_blocks(documents(spark, rows)).select("doc_id", "text", "copied_from")
+    assert_same_rows(cut.collect(), expected)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_every_long_line_stays_only_in_the_first_document_that_has_it(spark):
     random, pool = Random(7), [prose(30, n) for n in range(60)]
