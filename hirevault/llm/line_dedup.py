@@ -1,9 +1,11 @@
 """Deleting blocks of lines that a document shares with an earlier one.
 
-Documents that overlap are found through the hashes of long lines. A document is paired only with
-the first one that has such a line, so a passage in n documents makes n - 1 pairs. Each pair is
-aligned with patience diff on line hashes, and the later document loses the common blocks. Texts are
-touched twice, to hash and to cut them; all steps in between move hashes.
+Documents that overlap are found through anchors: the hashes of the shortest runs of lines that are
+long enough to go. A document is paired only with the first one that has an anchor, so a passage in
+n documents makes n - 1 pairs. Each pair is aligned with patience diff on line hashes, and the later
+document loses the common blocks. The pair's anchors add those that no alignment can hold, because
+they changed places or were pasted twice. Texts are touched twice, to hash and to cut them; all
+steps in between move hashes.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from hirevault.functions.expressions import named
 from hirevault.llm.arrays import text_slices
 from hirevault.llm.columns import DOCUMENT, TEXT, WORD, restore, set_aside, without_lines
-from hirevault.llm.patience import align, blocks, moved_lines
+from hirevault.llm.patience import align, blocks
 from hirevault.operators.joins import broadcast_if_small, lookup, salted_join
 from hirevault.session import checkpoint, scratch_table
 
@@ -33,12 +35,11 @@ _NUMBERS = pa.list_(pa.int64())
 class Overlap:
     """Which documents are compared, and which common blocks go.
 
-    A common block goes if it has ``min_block_words``. A line of that length, or consecutive lines
-    with ``passage_words``, pair documents however many have them.
+    A common block goes if it has ``min_block_words``, however short its lines are and however many
+    documents have it.
     """
 
     min_block_words: int = 10
-    passage_words: int = 30
 
 
 def remove_shared_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -96,31 +97,41 @@ def _with_removals(docs: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _outlines(texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """The hash and word count of each line, and the hash of the shortest passage it begins."""
+    """The hash and word count of each line, and the document's distinct anchors."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             encoded = batch["text"].cast(pa.large_binary()).to_pylist()
-            parts = zip(*(_outline(text, overlap.passage_words) for text in encoded))
+            parts = zip(*(_outline(text, overlap.min_block_words) for text in encoded))
             arrays = [batch["doc"], *(pa.array(part, _NUMBERS) for part in parts)]
-            yield pa.record_batch(arrays, ["doc", "lines", "words", "passages"])
+            yield pa.record_batch(arrays, ["doc", "lines", "words", "anchors"])
 
-    columns = f"{_DOC}, lines ARRAY<BIGINT>, words ARRAY<BIGINT>, passages ARRAY<BIGINT>"
+    columns = f"{_DOC}, lines ARRAY<BIGINT>, words ARRAY<BIGINT>, anchors ARRAY<BIGINT>"
     return texts.mapInArrow(outline, columns)
 
 
-def _outline(text: bytes, passage_words: int) -> tuple[list[int], list[int], list[int]]:
+def _outline(text: bytes, min_words: int) -> tuple[list[int], list[int], list[int]]:
     lines = [line.split() for line in text.split(b"\n")]
     hashes, words = [_hash(b" ".join(line)) for line in lines], list(map(len, lines))
-    filled = array("q", (line for line, count in zip(hashes, words) if count))
-    counts = list(filter(None, words))
-    passages, start, total = [], 0, 0
-    for stop, count in enumerate(counts, 1):
+    filled = [line for line, count in zip(hashes, words) if count]
+    anchors = _anchors(filled, list(filter(None, words)), min_words)
+    return hashes, words, list(dict.fromkeys(anchor for anchor, _ in anchors))
+
+
+def _anchors(lines: list[int], words: list[int], min_words: int) -> Iterator[tuple[int, range]]:
+    """The hashes and places of the shortest runs of lines that have ``min_words``.
+
+    Each line gives the run that it begins, and the run of two lines or more that it ends. Those
+    inside a long enough block cover all of it, even a short last line and the gaps between lines.
+    """
+    packed, start, total = array("q", lines), 0, 0
+    for stop, count in enumerate(words, 1):
         total += count
-        while total >= passage_words:
-            passages.append(_hash(filled[start:stop]))
-            total, start = total - counts[start], start + 1
-    return hashes, words, passages
+        if start and (total < min_words or start == stop - 1):
+            yield _hash(packed[start - 1 : stop]), range(start - 1, stop)
+        while total >= min_words and start < stop:
+            yield _hash(packed[start:stop]), range(start, stop)
+            total, start = total - words[start], start + 1
 
 
 def _hash(content: bytes | array) -> int:
@@ -128,24 +139,24 @@ def _hash(content: bytes | array) -> int:
 
 
 def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc`` with the ``first`` document that has one of its long lines or passages."""
-    lines = f"""filter(lines, (line, place) ->
-        words[place] >= {overlap.min_block_words} AND words[place] < {overlap.passage_words})"""
-    anchors = outlines.selectExpr("doc", f"explode(array_union({lines}, passages)) AS anchor")
+    """Each ``doc`` with the ``first`` document that has some of its ``anchors``."""
+    anchors = outlines.selectExpr("doc", "explode(anchors) AS anchor")
     # Most anchors occur once. Counting first leaves few for the slower minimum of a struct.
     telling = anchors.groupBy("anchor").count().where("count > 1")
     shared = checkpoint(lookup(anchors, telling.select("anchor"), ["anchor"], "left_semi"))
     firsts = shared.groupBy("anchor").agg(*named(first="min(doc)"))
-    return lookup(shared, firsts, ["anchor"]).where("first < doc").select("doc", "first").distinct()
+    later = lookup(shared, firsts, ["anchor"]).where("first < doc")
+    return later.groupBy("doc", "first").agg(*named(anchors="collect_list(anchor)"))
 
 
 def _aligned(pairs: DataFrame, overlap: Overlap) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = (batch[name].to_numpy(False) for name in ("old_lines", "lines", "words"))
+            names = ("old_lines", "lines", "words", "anchors")
             line_numbers, counts = [], []
-            for old, new, words in zip(*sides):
-                common = _common_lines(old.tolist(), new.tolist(), words.tolist(), overlap)
+            for old, new, words, anchors in zip(*(batch[name].to_numpy(False) for name in names)):
+                shared = set(anchors.tolist())
+                common = _common_lines(old.tolist(), new.tolist(), words.tolist(), shared, overlap)
                 line_numbers.append(common)
                 counts.append(words[common])
             yield pa.record_batch(
@@ -162,15 +173,16 @@ def _aligned(pairs: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _common_lines(
-    old: list[int], lines: list[int], words: list[int], overlap: Overlap
+    old: list[int], lines: list[int], words: list[int], shared: set[int], overlap: Overlap
 ) -> list[int]:
     """The numbers of the lines in long enough blocks: those aligned, then those that moved."""
     numbers = [number for number, count in enumerate(words) if count]
-    new = [lines[number] for number in numbers]
+    new, counts = [lines[number] for number in numbers], list(filter(None, words))
 
     def is_long(block: range) -> bool:
-        return sum(words[numbers[place]] for place in block) >= overlap.min_block_words
+        return sum(counts[block.start : block.stop]) >= overlap.min_block_words
 
     common = list(filter(is_long, blocks(align(old, new))))
-    common += filter(is_long, blocks(moved_lines(old, new, set().union(*common))))
-    return [n for block in common for n in range(numbers[block[0]], numbers[block[-1]] + 1)]
+    anchors = _anchors(new, counts, overlap.min_block_words)
+    common += (block for anchor, block in anchors if anchor in shared)
+    return sorted({n for block in common for n in range(numbers[block[0]], numbers[block[-1]] + 1)})

@@ -38,23 +38,6 @@ def align(old: Sequence[Hashable], new: Sequence[Hashable]) -> dict[int, int]:
     return matches
 
 
-def moved_lines(
-    old: Sequence[Hashable], new: Sequence[Hashable], taken: set[int]
-) -> dict[int, int]:
-    """Match the lines of ``new`` outside ``taken`` wherever they are in ``old``.
-
-    This finds what no alignment can hold: blocks that changed places or were pasted twice.
-    """
-    first_places = {line: place for place, line in reversed(list(enumerate(old)))}
-    matches = {}
-    for place, line in enumerate(new):
-        if place not in taken and line in first_places:
-            following = matches.get(place - 1, len(old)) + 1
-            continues = following < len(old) and old[following] == line
-            matches[place] = following if continues else first_places[line]
-    return matches
-
-
 def blocks(matches: Mapping[int, int]) -> Iterator[range]:
     """The runs of matched lines that are consecutive on both sides, as places in ``new``."""
     numbered = enumerate(sorted(matches))

@@ -1,6 +1,6 @@
 """Patience alignment, and which lines the later documents lose."""
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -73,6 +73,26 @@ def test_a_line_goes_however_many_documents_have_it(spark):
     assert_same_rows(cut.collect(), expected)
 
 
+def test_blocks_of_short_lines_go_as_if_all_blocks_were_compared(spark):
+    random, sizes = Random(3), (6, 6, 5, 5, 1, 9, 0, 0, 1, 2, 3, 10, 12)
+    pool = [prose(size, n) for n, size in enumerate(sizes)]
+    contents = [pool[:3], pool[3:6], pool[8:11]] * 2
+    contents += [random.choices(pool, k=random.randint(1, 12)) for _ in range(200)]
+    firsts, expected = {}, []
+    for doc_id, lines in enumerate(contents):
+        filled, gone, sources = [n for n, line in enumerate(lines) if line], set(), []
+        for start, stop in combinations(range(len(filled) + 1), 2):
+            block = "\n".join(lines[n] for n in filled[start:stop])
+            if len(block.split()) >= 10 and firsts.setdefault(block, doc_id) < doc_id:
+                gone.update(range(filled[start], filled[stop - 1] + 1))
+                sources.append(firsts[block])
+        rest = "\n".join(line for n, line in enumerate(lines) if n not in gone)
+        expected.append((doc_id, rest, min(sources, default=None)))
+    assert expected[3:6] == [(3, "", 0), (4, "", 1), (5, "\n".join(pool[8:11]), None)]
+    cut = remove_shared_blocks(documents(spark, enumerate(map("\n".join, contents))))
+    assert_same_rows(cut.select("doc_id", "text", "copied_from").collect(), expected)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_every_long_line_stays_only_in_the_first_document_that_has_it(spark):
     random, pool = Random(7), [prose(30, n) for n in range(60)]
