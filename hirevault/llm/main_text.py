@@ -5,9 +5,9 @@ over the stream shows the long substrings that many distinct pages share. Blocks
 are the host's boilerplate, and the unique runs between them are the articles.
 
 A host may be any size, so it is split into shards of pages, which does not change the result. A
-substring on t of the host's pages is on t / n pages of one of its n shards. So each shard's suffix
-array proposes what reaches its part of the limit, all shards count these proposals, and the totals
-decide. The three passes read the same shuffle of compressed text.
+repeat may be on just one page of each shard, so each shard's suffix array lists all its substrings.
+Their pages are added up by hash, and each shard learns which of its own are repeats. The two passes
+read the same shuffle of compressed text.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import named
-from hirevault.llm.arrays import hash_windows, hash_words, offsets_of, split_words
+from hirevault.llm.arrays import hash_windows, hash_words, offsets_of, run_starts, split_words
 from hirevault.llm.html_blocks import Block, choose_article, parse_blocks
 from hirevault.llm.suffix_array import count_pages, shared_substrings
 from hirevault.operators.joins import lookup
@@ -35,8 +35,8 @@ class Repeats:
     """What counts as a host's boilerplate.
 
     A substring needs ``min_tokens``, and must be on ``min_pages`` and on ``min_share`` of the
-    host's pages. A block is repeated if such substrings cover ``min_coverage`` of its words.
-    ``pages_per_shard`` only sets the size of a task; keep it well above ``1 / min_share``.
+    host's pages. From ``enough_pages`` on, the share plays no part. A block is repeated if such
+    substrings cover ``min_coverage`` of its words. ``pages_per_shard`` only sets a task's size.
     """
 
     min_tokens: int = 8
@@ -44,6 +44,7 @@ class Repeats:
     min_share: float = 0.02
     min_coverage: float = 0.6
     pages_per_shard: int = 500
+    enough_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -58,33 +59,19 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     """
     shards = _parsed(_sharded(pages, repeats)).groupBy("host", "shard")
 
-    def propose(shard: pa.Table) -> pa.Table:
-        stream, host = _Stream(shard), shard.select(["host", "shards", "needed"]).slice(0, 1)
-        part = -(-host["needed"][0].as_py() // host["shards"][0].as_py())
-        found = stream.shared(repeats.min_tokens, part)
-        return host.take(np.zeros(len(found), int)).append_column("repeat", pa.array(found))
-
-    def count(shard: pa.Table, proposals: pa.Table) -> pa.Table:
-        found = np.zeros(len(proposals), np.int64)
-        if len(shard) and len(proposals):
-            stream = _Stream(shard)
-            starts, which = stream.find(proposals["repeat"], repeats.min_tokens)
-            found = count_pages(which, stream.pages[starts], len(proposals))
-        return proposals.drop_columns("shard").append_column("pages", pa.array(found))
+    def tally(shard: pa.Table) -> pa.Table:
+        return _tallies(shard, repeats.min_tokens)
 
     def extract(shard: pa.Table, boilerplate: pa.Table) -> pa.Table:
         return _articles(shard, boilerplate["repeat"], repeats)
 
-    columns = "host BIGINT, shards BIGINT, needed BIGINT, repeat BIGINT"
-    proposals = shards.applyInArrow(propose, columns).distinct()
+    columns = "host BIGINT, shard BIGINT, needed BIGINT, bucket BIGINT"
     boilerplate = (
-        shards.cogroup(_for_every_shard(proposals))
-        .applyInArrow(count, f"{columns}, pages BIGINT")
-        .groupBy(*proposals.columns)
-        .agg(*named(pages="sum(pages)"))
-        .where("pages >= needed")
+        shards.applyInArrow(tally, f"{columns}, substrings ARRAY<BIGINT>, pages ARRAY<BIGINT>")
+        .groupBy("host", "bucket")
+        .applyInArrow(_repeated, "host BIGINT, shard BIGINT, repeat BIGINT")
     )
-    return shards.cogroup(_for_every_shard(boilerplate)).applyInArrow(
+    return shards.cogroup(boilerplate.groupBy("host", "shard")).applyInArrow(
         extract,
         "page_id BIGINT, url STRING, text STRING, "
         "n_blocks BIGINT, repeated_blocks BIGINT, kept_blocks BIGINT",
@@ -104,7 +91,7 @@ def _sharded(pages: DataFrame, repeats: Repeats) -> DataFrame:
     large = hosts.selectExpr(
         "host",
         f"ceil(pages / {repeats.pages_per_shard}) AS shards",
-        f"bigint(ceil(pages * {repeats.min_share}BD)) AS needed",
+        f"least(bigint(ceil(pages * {repeats.min_share}BD)), {repeats.enough_pages}) AS needed",
     ).where(f"shards > 1 OR needed > {repeats.min_pages}")
     return lookup(keyed, large, ["host"], "left").selectExpr(
         "* EXCEPT (shards, needed)",
@@ -135,9 +122,33 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(parse, f"{columns}, lines BINARY, size BIGINT, marks BINARY")
 
 
-def _for_every_shard(found: DataFrame):
-    copied = found.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
-    return copied.groupBy("host", "shard")
+def _tallies(shard: pa.Table, length: int) -> pa.Table:
+    """A shard's substrings and their numbers of pages, dealt by hash into one bucket per shard."""
+    stream, shards = _Stream(shard), shard["shards"][0].as_py()
+    found = stream.shared(length, shard["needed"][0].as_py() if shards == 1 else 1)
+    found = found[np.argsort(found % shards)]
+    starts, which = stream.find(pa.chunked_array([found]), length)
+    pages = count_pages(which, stream.pages[starts], len(found))
+    firsts = run_starts(found % shards)
+    offsets = pa.array(np.append(firsts, len(found)), pa.int32())
+    return (
+        shard.select(["host", "shard", "needed"])
+        .take(np.zeros(len(firsts), int))
+        .append_column("bucket", pa.array(found[firsts] % shards))
+        .append_column("substrings", pa.ListArray.from_arrays(offsets, found))
+        .append_column("pages", pa.ListArray.from_arrays(offsets, pages))
+    )
+
+
+def _repeated(tallies: pa.Table) -> pa.Table:
+    """The substrings of a bucket that are on enough pages, once for each shard that has them."""
+    lists = tallies["substrings"].combine_chunks()
+    substrings = lists.flatten()
+    which = substrings.dictionary_encode().indices.to_numpy()
+    totals = np.bincount(which, pc.list_flatten(tallies["pages"]).to_numpy())
+    places = np.flatnonzero(totals[which] >= tallies["needed"][0].as_py())
+    holders = tallies.select(["host", "shard"]).take(pc.list_parent_indices(lists).take(places))
+    return holders.append_column("repeat", substrings.take(places))
 
 
 def _articles(shard: pa.Table, boilerplate: pa.ChunkedArray, repeats: Repeats) -> pa.Table:
@@ -185,14 +196,14 @@ class _Stream:
         ends = np.flatnonzero(np.diff(self.rows, append=-1)) + 1
         tokens = np.insert(self.tokens, ends, len(self.words) + np.arange(len(ends)))
         starts = shared_substrings(tokens, np.insert(self.pages, ends, 0), length, min_pages)
-        found = tokens[starts[starts + length <= len(tokens), None] + np.arange(length)]
-        found = found[(found < len(self.words)).all(axis=1)]
-        hashes = hash_windows(hash_words(self.words.take(found.ravel())), length)
-        return np.ascontiguousarray(hashes[::length]).view(np.int64)
+        ends_before = offsets_of(tokens >= len(self.words))
+        stops = np.minimum(starts + length, len(tokens))
+        starts = starts[ends_before[starts] == ends_before[stops]]
+        return self._windows(length)[starts - ends_before[starts]]
 
     def find(self, substrings: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Where substrings with these hashes begin, and which of them it is in each place."""
-        windows = hash_windows(hash_words(self.words)[self.tokens], length).view(np.int64)
+        windows = self._windows(length)
         which = pc.index_in(windows, substrings.combine_chunks()).fill_null(-1).to_numpy()
         starts = np.flatnonzero(which[: max(0, len(which) - length + 1)] >= 0)
         starts = starts[self.rows[starts] == self.rows[starts + length - 1]]
@@ -206,3 +217,6 @@ class _Stream:
         is_word, size = np.diff(self.lines, prepend=-1) == 0, self.first_lines[-1]
         words = np.bincount(self.lines[is_word], minlength=size)
         return np.bincount(self.lines[is_word & covered], minlength=size) / np.maximum(words, 1)
+
+    def _windows(self, length: int) -> np.ndarray:
+        return hash_windows(hash_words(self.words)[self.tokens], length).view(np.int64)

@@ -102,6 +102,17 @@ def test_repeats_of_a_host_go_however_it_is_sharded(spark, pages_per_shard):
     assert_same_rows(extracted.select("page_id", "text").collect(), expected)
 
 
+@pytest.mark.parametrize("pages_per_shard", [2000, 500, 50])
+def test_a_notice_on_a_small_share_of_a_large_host_goes(spark, pages_per_shard):
+    rows, expected = [], []
+    for n in range(1500):
+        article, notice = prose(40, n), prose(12, "ten" if n < 10 else "nine" if n < 19 else -n)
+        rows.append((n, f"http://a.example/{n}", f"<div><p>{notice}</div><div><p>{article}</div>"))
+        expected.append((n, article if n < 10 else f"{notice} {article}"))
+    found = extract_main_text(table(spark, PAGES, rows), Repeats(pages_per_shard=pages_per_shard))
+    assert_same_rows(found.select("page_id", "text").collect(), expected)
+
+
 def test_unmarked_comments_and_teasers_go_but_an_interrupted_article_stays():
     first, second, other = prose(60, 1), prose(20, 2), prose(15, 3)
     page = (
