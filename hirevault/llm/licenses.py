@@ -18,8 +18,16 @@ from hirevault.llm.license_templates import standard_templates
 from hirevault.operators.frames import local_rows
 from hirevault.operators.joins import broadcast_if_small, measured
 
-# What ends a paragraph (a line without letters or digits), a line and a sentence.
-_BREAKS = (r"r'\n[^\p{L}\p{N}\n]*+\n'", r"'\n'", r"r'[.!?]\s++(?=\p{Lu})'")
+_EMPTY_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+_LIST_ITEM = r"[^\p{L}\p{N}\n]*?(?:\d++[.)]|[*-])[ \t]"
+# What ends a paragraph (a line without letters or digits), a paragraph together with its list of
+# clauses, a line and a sentence.
+_BREAKS = (
+    f"r'{_EMPTY_LINE}'",
+    f"r'{_EMPTY_LINE}(?!{_LIST_ITEM})'",
+    r"'\n'",
+    r"r'[.!?]\s++(?=\p{Lu})'",
+)
 _WORDS = r"regexp_extract_all(replace(lower(text), 'licenc', 'licens'), r'[\p{L}\p{N}]+', 0)"
 _BIGRAMS = window_hashes(_WORDS, 2)
 

@@ -30,6 +30,31 @@ def test_notices_and_headers_are_found_anywhere_in_a_text(spark):
     assert all((row.license is None) == (row.dice is None) == (not row.licenses) for row in rows)
 
 
+def test_bsd_texts_are_told_apart_although_they_name_no_licence(spark):
+    terms = [
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:",
+        "1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.",
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution.",
+        # The holder's name is made up for the test.
+        "3. Neither the name of Nobody nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+    ]
+    cases = []
+    for name, clauses in (("BSD-2-Clause", terms[:3]), ("BSD-3-Clause", terms)):
+        disclaimer = [text[text.index("THIS SOFTWARE") :] for text in WORDINGS.get(name, [])[1:]]
+        for gap in ("\n", "\n\n"):
+            text = "\n\n".join([gap.join(map(fill, clauses)), *map(fill, disclaimer)])
+            header = "# " + text.replace("\n", "\n# ")
+            embedded = [f"{prose(300, 1)}\n\n{part}\n\n{prose(300, 2)}" for part in (text, header)]
+            cases += [(document, [name]) for document in (text, " ".join(text.split()), *embedded)]
+    found = with_licenses(documents(spark, enumerate(text for text, _ in cases)))
+    assert_same_rows(found.select("text", "licenses").collect(), cases)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_size_bounds_lose_no_match(spark):
     random = Random(11)
