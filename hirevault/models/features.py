@@ -2,19 +2,29 @@
 
 An example's evidence is a list of ``tokens``, such as title words or ``area_id=12``. Every token is
 hashed to a feature, however rare it is; the models' penalties keep rare ones from counting too
-much.
+much. Spark's regressions keep their coefficients on the driver, so they get a fixed number of the
+commonest features. The coefficients of all others are learned, kept and applied as a table.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirevault.functions.expressions import named
+from hirevault.operators.joins import lookup
+from hirevault.session import scratch_table
 
 # Every fifth vacancy is kept out of training, so that accuracy can be measured honestly.
 HELD_OUT = "vacancy_id % 5 = 0"
-# Enough features that few tokens share one, within what a model's coefficients may take.
+# Enough features that few tokens share one.
 FEATURES_PER_TOKEN = 16
 MIN_FEATURES, MAX_FEATURES = 2**14, 2**22
+COMMON_FEATURES = 2**13
 
 
 def category_tokens(**categories: str) -> str:
@@ -23,8 +33,83 @@ def category_tokens(**categories: str) -> str:
     return f"array({', '.join(tokens)})"
 
 
-def fit_vectorizer(training: DataFrame) -> HashingTF:
-    """A transformer from ``tokens`` to ``features``, as wide as the training rows call for."""
+@dataclass(frozen=True)
+class Vectorizer:
+    """Splits hashed tokens into the ``common`` features of a regression, and the rare ones."""
+
+    hashing: HashingTF
+    common: Sequence[str]
+    numbering: CountVectorizerModel
+    has_rare: bool
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by a vector of common ``features`` and an array of ``rare`` ones."""
+        rare = "CAST(array() AS ARRAY<INT>)"
+        if self.has_rare:
+            rare = f"filter(hashes, feature -> feature NOT IN ({', '.join(self.common)}))"
+        split = _hashed(rows, self.hashing).selectExpr(
+            "* EXCEPT (hashes)", f"{rare} AS rare", "CAST(hashes AS ARRAY<STRING>) AS hashes"
+        )
+        return self.numbering.transform(split).drop("hashes")
+
+    def for_fitting(self, training: DataFrame) -> DataFrame:
+        """Transformed rows in a partition per core, as each partition reports every gradient."""
+        cores = training.sparkSession.sparkContext.defaultParallelism
+        return self.transform(training).coalesce(cores)
+
+    def with_rare_effects(
+        self, scored: DataFrame, errors: DataFrame, outputs: int, prior: float
+    ) -> DataFrame:
+        """Add the ``effects`` that a row's ``rare`` features have on each of a model's outputs.
+
+        ``errors`` has each training row's ``rare`` and ``weight``, and per output the regression's
+        ``residuals`` and the ``curvatures`` of its loss. A coefficient is a penalized Newton step
+        from there. A row's rare features share its step, which is damped where the loss is flat.
+        """
+
+        def each(sql: str) -> str:
+            return f"array({', '.join(sql.format(n=n) for n in range(outputs))})"
+
+        if not self.has_rare:
+            return scored.selectExpr("*", f"{each('0D')} AS effects")
+        slope = "sum(weight * residuals[{n}])"
+        curvature = "sum(weight * sharers * curvatures[{n}])"
+        coefficients = (
+            errors.selectExpr("*", "size(rare) AS sharers")
+            .selectExpr("* EXCEPT (rare)", "explode(rare) AS feature")
+            .groupBy("feature")
+            .agg(*named(steps=each(f"{slope} / ({curvature} + {prior} + abs({slope}) / 4)")))
+        )
+        scored = scratch_table(scored, "scores")
+        members = scored.select("rare").distinct().selectExpr("rare", "explode(rare) AS feature")
+        effects = (
+            members.join(coefficients.hint("merge"), "feature")
+            .groupBy("rare")
+            .agg(*named(effects=each("sum(steps[{n}])")))
+        )
+        return lookup(scored, effects, ["rare"], "left").selectExpr(
+            "* EXCEPT (effects)", f"coalesce(effects, {each('0D')}) AS effects"
+        )
+
+
+def fit_vectorizer(training: DataFrame) -> Vectorizer:
+    """A vectorizer for rows of ``tokens`` and ``weight``, with as many hashes as they call for."""
     tokens = training.selectExpr("explode(tokens) AS token").distinct().count()
     width = min(max(FEATURES_PER_TOKEN * tokens, MIN_FEATURES), MAX_FEATURES)
-    return HashingTF(numFeatures=width, binary=True, inputCol="tokens", outputCol="features")
+    hashing = HashingTF(numFeatures=width, binary=True, inputCol="tokens", outputCol="hashes")
+    commonest = (
+        _hashed(training, hashing)
+        .selectExpr("explode(hashes) AS feature", "weight")
+        .groupBy("feature")
+        .agg(*named(weight="sum(CAST(weight AS DECIMAL(18, 3)))"))
+        .orderBy(F.desc("weight"), "feature")
+        .take(COMMON_FEATURES + 1)
+    )
+    common = list(map(str, sorted(row.feature for row in commonest[:COMMON_FEATURES]) or [0]))
+    numbering = CountVectorizerModel.from_vocabulary(common, "hashes", "features")
+    return Vectorizer(hashing, common, numbering, has_rare=len(commonest) > COMMON_FEATURES)
+
+
+def _hashed(rows: DataFrame, hashing: HashingTF) -> DataFrame:
+    hashes = F.unwrap_udt("hashes")["indices"]
+    return hashing.transform(rows).withColumn("hashes", hashes).drop("tokens")

@@ -38,7 +38,7 @@ def suggest_types(vacancies: DataFrame) -> DataFrame:
     )
     titles = titled.select("vacancy_name").distinct()
     judged = classify(_with_title_tokens(titles), _with_title_tokens(labelled), TYPE_PRIOR)
-    return lookup(titled, judged.drop("tokens"), ["vacancy_name"]).selectExpr(
+    return lookup(titled, judged, ["vacancy_name"]).selectExpr(
         "vacancy_id", "held_out", "type", "predicted AS predicted_type", "confidence"
     )
 
@@ -70,13 +70,13 @@ def infer_grades(vault: Vault) -> DataFrame:
 
 
 def classify(examples: DataFrame, training: DataFrame, prior: float) -> DataFrame:
-    """Add ``predicted`` and ``confidence``, learned from rows of ``tokens, label, weight``."""
+    """Turn ``tokens`` into ``predicted, confidence``, learned from ``tokens, label, weight``."""
     training = checkpoint(training)
     sizes = dict(training.groupBy("label").sum("weight").collect())
     labels = sorted(sizes)
     if len(labels) < 2:
         only, confidence = (literal(labels[0]), "1") if labels else ("NULL", "NULL")
-        return examples.select(
+        return examples.drop("tokens").select(
             "*", *named(predicted=f"string({only})", confidence=f"double({confidence})")
         )
     listed = f"array({literals(labels)})"
@@ -87,11 +87,35 @@ def classify(examples: DataFrame, training: DataFrame, prior: float) -> DataFram
     model = LogisticRegression(
         maxIter=40, regParam=prior / sum(sizes.values()), standardization=False, weightCol="weight"
     )
-    fitted = model.fit(vectorizer.transform(numbered))
-    scored = fitted.transform(vectorizer.transform(examples))
-    return scored.withColumn("probability", vector_to_array("probability")).select(
-        *examples.columns,
-        *named(predicted=f"{listed}[int(prediction)]", confidence="array_max(probability)"),
+    fitted = model.fit(vectorizer.for_fitting(numbered))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        rows = vectorizer.transform(rows)
+        chances = vector_to_array("probability").alias("chances")
+        return fitted.transform(rows).select(*rows.drop("features").columns, chances)
+
+    def each(sql: str) -> list[str]:
+        return [sql.format(n=n) for n in range(len(labels))]
+
+    # The scores of all labels move at once, so each takes a shorter step than it would alone.
+    together = len(labels) / (len(labels) - 1)
+    residuals = each("int(label = {n}) - chances[{n}]")
+    curvatures = each(f"{together}D * chances[{{n}}] * (1 - chances[{{n}}])")
+    errors = scored(numbered).selectExpr(
+        "rare",
+        "weight",
+        f"array({', '.join(residuals)}) AS residuals",
+        f"array({', '.join(curvatures)}) AS curvatures",
+    )
+    judged = vectorizer.with_rare_effects(scored(examples), errors, len(labels), prior)
+    odds = f"array({', '.join(each('chances[{n}] * exp(effects[{n}] - top)'))}) AS odds"
+    judged = judged.selectExpr("*", "array_max(effects) AS top").selectExpr("*", odds)
+    return judged.select(
+        *examples.drop("tokens").columns,
+        *named(
+            predicted=f"{listed}[int(array_position(odds, array_max(odds))) - 1]",
+            confidence=f"array_max(odds) / ({' + '.join(each('odds[{n}]'))})",
+        ),
     )
 
 

@@ -34,10 +34,10 @@ def estimate_offers(vault: Vault, currency: str = "RUB") -> DataFrame:
     size, centre = training.selectExpr("count(*)", "avg(label)").first()
     if not size:
         return examples.selectExpr("vacancy_id", "held_out", "actual", "double(NULL) AS predicted")
-    vectorizer = fit_vectorizer(training)
     weighted = training.selectExpr(
         "*", f"IF(abs(label - {centre}D) < {IMPLAUSIBLE_DISTANCE}, 1D, 0.001D) AS weight"
     )
+    vectorizer = fit_vectorizer(weighted)
     regression = LinearRegression(
         solver="l-bfgs",
         maxIter=40,
@@ -45,8 +45,14 @@ def estimate_offers(vault: Vault, currency: str = "RUB") -> DataFrame:
         standardization=False,
         weightCol="weight",
     )
-    fitted = regression.fit(vectorizer.transform(weighted))
-    scored = fitted.transform(vectorizer.transform(examples)).drop("tokens", "features")
+    fitted = regression.fit(vectorizer.for_fitting(weighted))
+    errors = fitted.transform(vectorizer.transform(weighted)).selectExpr(
+        "rare", "weight", "array(label - prediction) AS residuals", "array(1D) AS curvatures"
+    )
+    scored = fitted.transform(vectorizer.transform(examples)).drop("features")
+    scored = vectorizer.with_rare_effects(scored, errors, 1, FEATURE_PRIOR).selectExpr(
+        "* EXCEPT (prediction, rare, effects)", "prediction + effects[0] AS prediction"
+    )
     residual = f"greatest(-{MAX_RESIDUAL}D, least({MAX_RESIDUAL}D, label - prediction))"
     employers = (
         scored.where("label IS NOT NULL")
