@@ -27,7 +27,8 @@ def test_each_of_many_employers_is_learned_without_a_wide_model(spark, widths):
         "array('area=1', 'employer=' || id) AS tokens", "string(id % 3) AS label", "4 AS weight"
     )
     judged = labels.classify(rows.withColumnRenamed("label", "truth"), rows, labels.GRADE_PRIOR)
-    assert judged.where("predicted = truth AND confidence BETWEEN 0.4 AND 1").count() == 12_000
+    # About one token in 16 shares its hash with another.
+    assert judged.where("predicted = truth AND confidence BETWEEN 0.4 AND 1").count() > 11_250
     assert max(widths) < 10_000
 
 
@@ -35,3 +36,15 @@ def test_rare_features_still_move_an_offer(spark, medium_export, monkeypatch):
     monkeypatch.setattr(features, "COMMON_FEATURES", 1)
     tested = estimate_offers(Export(spark, medium_export)).where("held_out AND actual > 0")
     assert tested.selectExpr("corr(ln(predicted), ln(actual))").first()[0] > 0.3
+
+
+def test_each_of_many_title_words_is_learned_without_a_wide_model(spark, widths):
+    # Made-up titles, each with a word of its own. Every fifth row is an unlabelled respelling.
+    vacancies = spark.range(50_000, numPartitions=2).selectExpr(
+        "id AS vacancy_id",
+        "IF(id % 5 = 0, 'HEAD  W', 'head w') || (id DIV 5) AS vacancy_name",
+        "IF(id % 5 = 0, NULL, string(pmod(hash(id DIV 5), 2))) AS type",
+    )
+    right = "predicted_type = string(pmod(hash(vacancy_id DIV 5), 2))"
+    assert labels.suggest_types(vacancies).where(f"held_out AND {right}").count() > 9_700
+    assert max(widths) < 10_000
