@@ -40,11 +40,12 @@ class Measured:
         keys: Sequence[str],
         how: str = "inner",
         rows_per_salt: int = ROWS_PER_SALT,
+        counts: DataFrame | None = None,
     ) -> DataFrame:
         """Join the table onto ``rows``: by broadcast if it is small, else with hot keys salted."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        return salted_join(rows, self.table, keys, how, rows_per_salt)
+        return salted_join(rows, self.table, keys, how, rows_per_salt, counts)
 
 
 def measured(table: DataFrame, max_bytes: int | None = None) -> Measured:
@@ -81,15 +82,18 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffled join that spreads each hot key of ``rows`` over as many salts as it calls for.
 
     Only that key's rows of the table are copied to each salt. A row's salt is a hash of all its
-    columns, so exact copies should be aggregated beforehand. ``rows`` are read twice.
+    columns, so exact copies should be aggregated beforehand. ``rows`` are read twice, unless
+    ``counts`` already lists each repeated key, followed by its number of rows.
     """
     keys = list(keys)
-    counts = rows.groupBy(*keys).agg(*named(_salts=f"ceil(count(*) / {rows_per_salt})"))
-    hottest = counts.where("_salts > 1").orderBy("_salts", ascending=False).limit(HOT_KEYS)
+    counts = rows.groupBy(*keys).agg(*named(_rows="count(*)")) if counts is None else counts
+    salts = counts.select(*keys, *named(_salts=f"ceil({counts.columns[-1]} / {rows_per_salt})"))
+    hottest = salts.where("_salts > 1").orderBy("_salts", ascending=False).limit(HOT_KEYS)
     hot = F.broadcast(checkpoint(hottest))
     # Null keys match nothing, so their rows may go anywhere.
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)

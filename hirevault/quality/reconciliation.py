@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hirevault.functions.expressions import named
+from hirevault.functions.expressions import named, struct_of
 from hirevault.operators.frames import union_all
-from hirevault.operators.joins import broadcast_if_small, lookup
+from hirevault.operators.joins import Measured, measured
 from hirevault.operators.satellites import differs, staged_attributes
-from hirevault.schema import ENTITIES, STAGE_SCHEMA, VACANCY, Entity
-from hirevault.session import run_concurrently
+from hirevault.schema import ENTITIES, LINKED_ENTITIES, STAGE_SCHEMA, VACANCY, Entity
+from hirevault.session import run_concurrently, scratch_table
 from hirevault.sources.vault import Vault
 
 IS_FAULT = "outcome NOT IN ('ok', 'no_key')"
@@ -24,13 +26,25 @@ def reconcile(stage: DataFrame, vault: Vault) -> DataFrame:
     ``differs``: no satellite row has the row's attributes. ``no_link`` and ``closed_link``:
     nothing, or nothing open, ties it to the vacancy. Else ``ok``. Sources and soft deletes play no
     part.
+
+    The staged rows pass through all five checks together, and are stored once with the outcomes.
     """
-    vault = vault.snapshot()
-    keys = stage.selectExpr(f"{VACANCY.business_key} AS external_id").distinct()
-    staged = vault.hub(VACANCY).join(keys, "external_id", "left_semi")
-    vacancies = broadcast_if_small(staged.selectExpr("vacancy_id", "external_id AS vacancy_key"))
-    checks = [partial(_outcomes, stage, vault, vacancies, entity) for entity in ENTITIES]
-    return union_all(run_concurrently(vault.spark, checks))
+    vault, rows = vault.snapshot(), stage.select(*STAGE_SCHEMA.names)
+    tables = run_concurrently(vault.spark, [partial(_held, stage, vault, e) for e in ENTITIES])
+    held = dict(zip(ENTITIES, tables, strict=True))
+    # Joins that shuffle come first, while the rows are narrow. The vacancy's adds the most.
+    for entity in sorted(ENTITIES, key=lambda entity: (held[entity].is_small, entity is VACANCY)):
+        keyed = rows.selectExpr("*", f"{entity.business_key} AS external_id")
+        counts = stage.groupBy(*named(external_id=entity.business_key)).count()
+        rows = _with_fault(held[entity].onto(keyed, ["external_id"], "left", counts=counts), entity)
+    outcomes = (f"{_outcome(entity)} AS {entity.name}_outcome" for entity in ENTITIES)
+    checked = scratch_table(rows.selectExpr(*STAGE_SCHEMA.names, *outcomes), "outcomes")
+    return union_all(
+        checked.selectExpr(
+            f"'{entity.name}' AS kind", f"{entity.name}_outcome AS outcome", *STAGE_SCHEMA.names
+        )
+        for entity in ENTITIES
+    )
 
 
 def count_outcomes(outcomes: DataFrame, *per: str) -> DataFrame:
@@ -40,41 +54,60 @@ def count_outcomes(outcomes: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def _outcomes(stage: DataFrame, vault: Vault, vacancies: DataFrame, entity: Entity) -> DataFrame:
-    fields = staged_attributes(entity)
-    version = f"struct({', '.join(field.name for field in fields)})"
-    rows = stage.selectExpr(
-        *STAGE_SCHEMA.names,
-        f"{VACANCY.business_key} AS vacancy_key",
-        f"{entity.business_key} AS external_id",
-        f"{version} AS staged",
-    )
-    hub = vault.hub(entity).join(rows.select("external_id").distinct(), "external_id", "left_semi")
-    stored = vault.satellite(entity).selectExpr(entity.surrogate, f"{version} AS version")
-    described = (
-        hub.join(stored, entity.surrogate, "left")
-        .groupBy("external_id")
-        .agg(*named(versions="collect_set(version)"))
-    )
-    rows = lookup(rows, described, ["external_id"], "left")
+def _held(stage: DataFrame, vault: Vault, entity: Entity) -> Measured:
+    """Per staged key in the hub, its ``versions`` and its surrogates, or a vacancy's ``links``."""
+    keys = stage.selectExpr(f"{entity.business_key} AS external_id").distinct()
+    staged = vault.hub(entity).join(keys, "external_id", "left_semi")
+    hub = measured(staged.select(entity.surrogate, "external_id"))
+
+    def narrowed(table: DataFrame) -> DataFrame:
+        if not hub.is_small:
+            return table
+        return table.join(F.broadcast(hub.table), entity.surrogate, "left_semi")
+
+    stored = vault.satellite(entity).selectExpr(entity.surrogate, f"{_version(entity)} AS version")
+    rows = hub.table.join(narrowed(stored).hint("merge"), entity.surrogate, "left")
+    ties = {f"{entity.name}_ids": f"collect_set({entity.surrogate})"}
     if entity is VACANCY:
-        rows = rows.selectExpr("*", "true AS has_open_link")
-    else:
-        links = (
-            vault.link(entity)
-            .join(vacancies, "vacancy_id")
-            .join(vault.hub(entity), entity.surrogate)
-            .groupBy("vacancy_key", "external_id")
-            .agg(*named(has_open_link="bool_or(date_to IS NULL)"))
-        )
-        rows = lookup(rows, links, ["vacancy_key", "external_id"], "left")
-    outcome = f"""CASE
+        links = narrowed(union_all(_links(vault, target) for target in LINKED_ENTITIES))
+        per_vacancy = links.groupBy("vacancy_id").agg(*named(links="collect_set(link)"))
+        rows = rows.join(per_vacancy.hint("merge"), "vacancy_id", "left")
+        ties = {"links": "flatten(collect_list(links))"}
+    held = rows.groupBy("external_id").agg(*named(versions="collect_set(version)", **ties))
+    return measured(held) if hub.is_small else replace(hub, table=held)
+
+
+def _links(vault: Vault, entity: Entity) -> DataFrame:
+    kind = LINKED_ENTITIES.index(entity)
+    link = f"struct({kind} AS kind, {entity.surrogate} AS target, date_to IS NULL AS is_open)"
+    return vault.link(entity).selectExpr("vacancy_id", f"{link} AS link")
+
+
+def _version(entity: Entity) -> str:
+    return struct_of(field.name for field in staged_attributes(entity))
+
+
+def _with_fault(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Replace the key and its ``versions`` by what is wrong with hub or satellite, if anything."""
+    is_other = differs("version", "staged", staged_attributes(entity))
+    fault = f"""CASE
         WHEN external_id IS NULL THEN 'no_key'
         WHEN versions IS NULL THEN 'no_hub'
         WHEN size(versions) = 0 THEN 'no_satellite'
-        WHEN forall(versions, version -> {differs("version", "staged", fields)}) THEN 'differs'
-        WHEN has_open_link IS NULL THEN 'no_link'
-        WHEN NOT has_open_link THEN 'closed_link'
-        ELSE 'ok'
+        WHEN forall(versions, version -> {is_other}) THEN 'differs'
     END"""
-    return rows.selectExpr(f"'{entity.name}' AS kind", f"{outcome} AS outcome", *STAGE_SCHEMA.names)
+    return rows.selectExpr("*", f"{_version(entity)} AS staged").selectExpr(
+        "* EXCEPT (external_id, versions, staged)", f"{fault} AS {entity.name}_fault"
+    )
+
+
+def _outcome(entity: Entity) -> str:
+    if entity is VACANCY:
+        return "coalesce(vacancy_fault, 'ok')"
+    kind = LINKED_ENTITIES.index(entity)
+    ties = f"link.kind = {kind} AND array_contains({entity.name}_ids, link.target)"
+    return f"""coalesce({entity.name}_fault, CASE
+        WHEN exists(links, link -> {ties} AND link.is_open) THEN 'ok'
+        WHEN exists(links, link -> {ties}) THEN 'closed_link'
+        ELSE 'no_link'
+    END)"""
