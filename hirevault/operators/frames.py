@@ -34,6 +34,12 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest.selectExpr(*keys, "greatest.*")
 
 
+def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], may_match: str) -> DataFrame:
+    """The rows whose keys ``others`` lack. Only those that meet the SQL condition are joined."""
+    checked = rows.where(may_match).join(others.select(*keys), list(keys), "left_anti")
+    return checked.unionByName(rows.where(f"({may_match}) IS NOT TRUE"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal small rows that stand for much work over all cores. Spark would go by their bytes."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import literal, literals, named
 from hirevault.operators.batches import Batches
-from hirevault.operators.frames import repeat_rows
+from hirevault.operators.frames import repeat_rows, unmatched
 from hirevault.operators.numbering import with_new_ids
 from hirevault.schema import VACANCY, Entity
 
@@ -22,16 +22,19 @@ def staged_pairs(
 
     ``first_run`` showed it on ``copies`` stage rows; ``last_absent`` is the last run without it.
     """
-    per_run = batches.rows.groupBy(
-        *named(vacancy_key=VACANCY.business_key, target_key=entity.business_key), "run_at"
-    ).agg(*named(copies="count(*)"))
+    keys = {"vacancy_key": VACANCY.business_key, "target_key": entity.business_key}
+    keyed = batches.rows.select(*named(**keys), "run_at")
+    if len(batches.runs) > 1:
+        # A run seldom repeats a pair, so counting saves nothing before the one shuffle by pair.
+        keyed = keyed.where("target_key IS NOT NULL").repartition(*keys)
+    per_run = keyed.groupBy(*keys, "run_at").agg(*named(copies="count(*)"))
     if len(batches.runs) == 1:
         pairs = per_run.selectExpr(
             "*", "run_at AS first_run", "CAST(NULL AS TIMESTAMP_NTZ) AS last_absent"
         )
     else:
         absences = f"array_except(array({literals(batches.runs)}), collect_list(run_at))"
-        pairs = per_run.groupBy("vacancy_key", "target_key").agg(
+        pairs = per_run.groupBy(*keys).agg(
             *named(
                 first_run="min(run_at)",
                 copies="min_by(copies, run_at)",
@@ -46,14 +49,20 @@ def staged_pairs(
 
 
 def new_links(
-    batches: Batches, entity: Entity, pairs: DataFrame, shown: DataFrame, highest_id: int
+    batches: Batches,
+    entity: Entity,
+    pairs: DataFrame,
+    shown: DataFrame,
+    highest_id: int,
+    may_be_stored: str = "true",
 ) -> DataFrame:
     """Links for the pairs that have none, open or closed: one per stage row of their first run.
 
-    ``shown`` needs to hold only the stored links of these pairs, not the whole table.
+    ``shown`` needs to hold only the stored links of these pairs, not the whole table. Pairs that
+    fail the SQL condition ``may_be_stored`` are known to have none.
     """
     pair = ["vacancy_id", entity.surrogate]
-    unlinked = pairs.join(shown.selectExpr(*pair).distinct(), pair, "left_anti")
+    unlinked = unmatched(pairs, shown.selectExpr(*pair).distinct(), pair, may_be_stored)
     links = repeat_rows(unlinked, "copies", "copy_no")
     return with_new_ids(links, "link_id", [*pair, "copy_no"], highest_id).selectExpr(
         "link_id",

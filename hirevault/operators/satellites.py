@@ -12,7 +12,7 @@ from hirevault.functions.expressions import literal, literals, named, struct_of
 from hirevault.functions.periods import is_expired
 from hirevault.functions.titles import vacancy_grade, vacancy_type
 from hirevault.operators.batches import MARKED_AS_NEW, Batches, LoadRules
-from hirevault.operators.frames import greatest_row
+from hirevault.operators.frames import greatest_row, unmatched
 from hirevault.schema import AMOUNT, FLAG, SALARY, STAGE_SCHEMA, TEXT, TIME, VACANCY, Entity
 
 # What the change test reads a null as, by type.
@@ -41,14 +41,19 @@ def differs(old: str, new: str, fields: Iterable[StructField], null_safe: bool =
     return f"NOT ({' AND '.join(same)})"
 
 
-def winning_versions(stage: DataFrame, entity: Entity, per: Sequence[str] = ()) -> DataFrame:
+def winning_versions(
+    stage: DataFrame, entity: Entity, per: Sequence[str] = (), by_key: bool = False
+) -> DataFrame:
     """One version of the attributes per ``external_id``: the latest published, then the greatest.
 
     A batch often shows one key in several versions, which a plain merge could not apply.
+    ``by_key`` shuffles by the key alone, which then serves later steps on that key as well.
     """
     order = list(dict.fromkeys(["published_at", *(f.name for f in staged_attributes(entity))]))
     keyed = stage.selectExpr("*", f"{entity.business_key} AS external_id")
-    winners = greatest_row(keyed.where("external_id IS NOT NULL"), ["external_id", *per], order)
+    keyed = keyed.where("external_id IS NOT NULL")
+    keyed = keyed.repartition("external_id") if by_key else keyed
+    winners = greatest_row(keyed, ["external_id", *per], order)
     return with_labels(winners) if entity is VACANCY else winners
 
 
@@ -71,10 +76,14 @@ def update_satellite(
 
 
 def new_satellite_rows(
-    batches: Batches, entity: Entity, offered: DataFrame, shown: DataFrame
+    batches: Batches,
+    entity: Entity,
+    offered: DataFrame,
+    shown: DataFrame,
+    may_be_stored: str = "true",
 ) -> DataFrame:
     """Rows for the offered surrogates that ``shown``, the stored rows among them, lacks."""
-    rows = offered.join(shown, entity.surrogate, "left_anti").selectExpr(
+    rows = unmatched(offered, shown, [entity.surrogate], may_be_stored).selectExpr(
         "*",
         f"{literal(batches.rules.source)} AS record_source",
         "offers[0].run_at AS load_date",
@@ -155,7 +164,9 @@ def _after_offers(batches: Batches, entity: Entity, rows: DataFrame, is_new: boo
 
 def _offers_by_key(batches: Batches, entity: Entity) -> DataFrame:
     """Per ``external_id``, its ``offers`` in run order: at most one version for each run."""
-    winners = winning_versions(batches.rows, entity, per=["run_at"])
+    # Other keys are on many rows of a run, and must shrink before they are shuffled.
+    by_key = entity is VACANCY and len(batches.runs) > 1
+    winners = winning_versions(batches.rows, entity, ["run_at"], by_key)
     offer = f"struct(run_at, {struct_of(entity.attribute_names)} AS version, previous_run)"
     runs, previous_runs = literals(batches.runs), literals([None, *batches.runs])
     winners = winners.selectExpr(

@@ -113,24 +113,27 @@ def to_summarize(table: str, rows: DataFrame, is_new: str, updated: str, ended:
 
 
 def summarize(tables: Collection[DataFrame]) -> dict[str, Row]:
-    """Count each table's rows, and validate the new ones. Only their ids are shuffled."""
+    """Count each table's rows, and validate the new ones. Only their ids are shuffled, as bits."""
     if not tables:
         return {}
-    maxima = ", ".join(f"max(id{place})" for place in range(_MAX_ID_COLUMNS))
+    maxima = {f"id{place}": f"max(id{place})" for place in range(_MAX_ID_COLUMNS)}
+    distinct = "coalesce(bit_count(bit_or(shiftleft(1L, int(new_id & 63)))), 0)"
+    counts = {
+        "row_count": "count(*)",
+        "inserted": "count_if(is_new)",
+        "updated": "count_if(updated)",
+        "ended": "count_if(ended)",
+        "incomplete": "count_if(incomplete)",
+        "repeated": f"count(new_id) - {distinct}",
+    }
+    totals = {name: f"sum({name})" for name in counts}
     summaries = (
         union_all(tables)
+        .selectExpr("*", "IF(is_new, id0, NULL) AS new_id")
+        .groupBy("table_name", *named(word="shiftright(new_id, 6)"))
+        .agg(*named(**counts, **maxima))
         .groupBy("table_name")
-        .agg(
-            *named(
-                row_count="count(*)",
-                inserted="count_if(is_new)",
-                updated="count_if(updated)",
-                ended="count_if(ended)",
-                highest=f"array({maxima})",
-                incomplete="count_if(incomplete)",
-                repeated="count(IF(is_new, id0, NULL)) - count(DISTINCT IF(is_new, id0, NULL))",
-            )
-        )
+        .agg(*named(**totals, highest=f"array({', '.join(maxima.values())})"))
         .collect()
     )
     for found in summaries:

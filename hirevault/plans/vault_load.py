@@ -159,18 +159,21 @@ class _Pass:
         entity, stored = (LINKS | SATELLITES)[name], table.read()
         if name == SALARY.satellite:
             return self._draft(name, new_salary_rows(batches, self._hub(entity), stored), APPEND)
+        # No stored row can hold a surrogate that this pass gave out, so those skip both joins.
+        owner = VACANCY if name in LINKS else entity
+        is_old = f"{owner.surrogate} <= {self.highest[owner.hub]}"
         if name in LINKS:
             vacancies = self._hub(VACANCY)
             pairs = broadcast_if_small(staged_pairs(batches, entity, vacancies, self._hub(entity)))
-            kept = close_absent_links(batches, entity, pairs, stored, vacancies)
+            kept = close_absent_links(batches, entity, pairs.where(is_old), stored, vacancies)
             new_rows = partial(new_links, batches, entity, pairs, highest_id=self.highest[name])
         else:
             offers = broadcast_if_small(offered_versions(batches, entity, self._hub(entity)))
-            kept = update_satellite(batches, entity, offers, stored)
+            kept = update_satellite(batches, entity, offers.where(is_old), stored)
             new_rows = partial(new_satellite_rows, batches, entity, offers)
         draft = self._draft(name, kept, REPLACE)
         shown = table.scan([draft], CHANGE_MARKS).where("_shown")
-        table.extend(draft, new_rows(shown), CHANGE_MARKS)
+        table.extend(draft, new_rows(shown, may_be_stored=is_old), CHANGE_MARKS)
         return draft
 
     def _publish(self, name: str, draft: Version, found: Row | None) -> TableCounts:
