@@ -150,10 +150,14 @@ def _definition(function: _Function, rules: MartRules, database: str = "") -> st
     order = ", ".join(rules.name_order())
     if function.breakdown.grows:
         key, bound = (f"({', '.join(rules.name_order(name))})" for name in ("name", "bound"))
+        bounds = f"SELECT sort_array(transform(bounds, bound -> {bound}))"
+        steps = ", ".join(str(2**power) for power in reversed(range(NAME_RANGES.bit_length())))
+        halve = f"(below, step) -> IF(get(bounds, below + step - 1) <= {key}, below + step, below)"
+        # If "part" could be null, the join's null test would repeat the search for every vacancy.
         # Both readers of "ranged" use the same columns, so Spark computes it once.
         numbered = f"""ranged AS (
-            SELECT name, roles, size(filter(bounds, bound -> {bound} <= {key})) AS part
-            FROM (SELECT *, (SELECT * FROM {database}{_BOUNDS_VIEW}) AS bounds FROM per_name)
+            SELECT name, roles, coalesce(aggregate(array({steps}), 0, {halve}), 0) AS part
+            FROM (SELECT *, ({bounds} FROM {database}{_BOUNDS_VIEW}) AS bounds FROM per_name)
             DISTRIBUTE BY part
         ), offsets AS (
             SELECT part, sum(names) OVER (ORDER BY part) - names AS earlier
