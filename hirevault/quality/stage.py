@@ -3,47 +3,53 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from hirevault.functions.expressions import named, struct_of
 from hirevault.operators.frames import union_all
 from hirevault.operators.satellites import differs, staged_attributes, winning_versions
-from hirevault.schema import AREA, EMPLOYER, EXPERIENCE, STAGE_SCHEMA, VACANCY, Entity
+from hirevault.schema import AREA, EMPLOYER, EXPERIENCE, STAGE_SCHEMA, TEXT, VACANCY, Entity
+from hirevault.session import checkpoint, with_settings
 from hirevault.sources.vault import Vault
 
+ROWS_PER_TASK = 500_000
+
 
 def column_profile(snapshots: DataFrame) -> DataFrame:
     """Per run and stage column: nulls, blank texts, distinct values and the trend of nulls.
 
-    The table is read once and unpivoted. Each value keeps its type, in a column for that type, so
-    that nothing has to be turned into text.
+    Each column is read and counted by itself, so a task holds the values of one column only.
+    Values take some twenty times more room in memory than in a shuffle, so the tasks are small.
     """
-    types = sorted({field.dataType.typeName() for field in STAGE_SCHEMA})
-    cells = ", ".join(
-        f"'{field.name}', "
-        + ", ".join(field.name if field.dataType.typeName() == name else "NULL" for name in types)
-        for field in STAGE_SCHEMA
-    )
-    slots = [f"as_{name}" for name in types]
-    in_run_order = "OVER (PARTITION BY column_name ORDER BY run_at)"
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
-    return (
-        snapshots.selectExpr(
-            "run_at", f"stack({len(STAGE_SCHEMA)}, {cells}) AS (column_name, {', '.join(slots)})"
-        )
-        .groupBy("run_at", "column_name", *slots)
-        .agg(*named(copies="count(*)"))
+
+    def values(field: StructField) -> DataFrame:
+        is_blank = "trim(value) = ''" if field.dataType == TEXT else "false"
+        counted = snapshots.groupBy("run_at", *named(value=field.name)).count()
+        described = named(column_name=f"'{field.name}'", is_null="value IS NULL", is_blank=is_blank)
+        return counted.select("run_at", *described, *named(copies="count"))
+
+    totals = (
+        union_all(map(values, STAGE_SCHEMA))
         .groupBy("run_at", "column_name")
         .agg(
             *named(
                 row_count="sum(copies)",
-                null_count=f"sum(IF({is_null}, copies, 0))",
-                blank_count="sum(IF(trim(as_string) = '', copies, 0))",
-                distinct_count=f"count_if(NOT ({is_null}))",
+                null_count="sum(IF(is_null, copies, 0))",
+                blank_count="sum(IF(is_blank, copies, 0))",
+                distinct_count="count_if(NOT is_null)",
             )
         )
-        .selectExpr("*", "null_count / row_count AS null_share")
-        .selectExpr("*", f"lag(null_share) {in_run_order} AS previous_null_share")
     )
+    spark = snapshots.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, snapshots.count() // ROWS_PER_TASK)
+    small_tasks = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    }
+    with with_settings(spark, small_tasks):
+        totals = checkpoint(totals.selectExpr("*", "null_count / row_count AS null_share"))
+    in_run_order = "OVER (PARTITION BY column_name ORDER BY run_at)"
+    return totals.selectExpr("*", f"lag(null_share) {in_run_order} AS previous_null_share")
 
 
 def key_conflicts(snapshots: DataFrame) -> DataFrame:
