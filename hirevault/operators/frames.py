@@ -36,7 +36,9 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], may_match: str) -> DataFrame:
     """The rows whose keys ``others`` lack. Only those that meet the SQL condition are joined."""
-    checked = rows.where(may_match).join(others.select(*keys), list(keys), "left_anti")
+    # Keys compress so well on disk that Spark would send millions of them through the driver.
+    others = others.select(*keys).hint("merge")
+    checked = rows.where(may_match).join(others, list(keys), "left_anti")
     return checked.unionByName(rows.where(f"({may_match}) IS NOT TRUE"))
 
 

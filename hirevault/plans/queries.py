@@ -299,7 +299,7 @@ def _vacancy_summaries(warehouse: Warehouse) -> DataFrame:
         .groupBy("vacancy_id")
         .agg(*named(links="count(*)", open_links="count_if(date_to IS NULL)"))
     )
-    vacancies = warehouse.keyed_satellite(VACANCY).join(links, "vacancy_id")
+    vacancies = warehouse.keyed_satellite(VACANCY).join(links.hint("merge"), "vacancy_id")
     return vacancies.drop("vacancy_id", "record_source", "load_date", "is_open")
 
 

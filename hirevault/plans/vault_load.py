@@ -149,7 +149,8 @@ class _Pass:
         # do need all of it, to tell whose links an absent vacancy has.
         is_shared = entity is VACANCY and len(self._due([VACANCY.satellite, *LINKS])) > 1
         if is_shared and not self.batches.rules.match_source:
-            hub = checkpoint(staged_hub_rows(self.batches, VACANCY, hub))
+            # It is as large as what it is joined with, so a broadcast would only load the driver.
+            hub = checkpoint(staged_hub_rows(self.batches, VACANCY, hub)).hint("merge")
         self.hubs[name] = hub
         return draft
 

@@ -50,7 +50,7 @@ class Vault(ABC):
     def keyed_satellite(self, entity: Entity) -> DataFrame:
         """A satellite with each row's ``external_id``, null where the hub row is missing."""
         keys = self.hub(entity).selectExpr(entity.surrogate, "external_id")
-        return keys.join(self.satellite(entity), entity.surrogate, "right")
+        return keys.hint("merge").join(self.satellite(entity), entity.surrogate, "right")
 
     def keyed_link(self, entity: Entity) -> DataFrame:
         """A link table with business keys in place of its two surrogates."""
