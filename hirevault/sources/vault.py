@@ -57,6 +57,8 @@ class Vault(ABC):
         links = self.link(entity)
         for end in (VACANCY, entity):
             keys = self.hub(end).selectExpr(end.surrogate, f"external_id AS {end.name}_key")
+            # The vacancy hub grows as the links do, and must not pass through the driver.
+            keys = keys.hint("merge") if end is VACANCY else keys
             links = links.join(keys, end.surrogate, "left")
         return links.selectExpr(
             "link_id", "vacancy_key", f"{entity.name}_key", "date_from", "date_to"

@@ -2,7 +2,7 @@
 
 from hirevault.operators.batches import Batches
 from hirevault.operators.satellites import new_satellite_rows, offered_versions
-from hirevault.schema import VACANCY
+from hirevault.schema import AREA, VACANCY
 from hirevault.session import checkpoint
 from hirevault.sources.export import STAGED_AT, Export
 
@@ -20,3 +20,7 @@ def test_stored_vacancies_are_not_broadcast_to_find_new_ones(spark, hostile_expo
     added = new_satellite_rows(batches, VACANCY, offered, export.satellite(VACANCY))
     assert not vacancy_broadcasts(added, capsys)
     assert not vacancy_broadcasts(export.keyed_satellite(VACANCY), capsys)
+
+
+def test_links_get_their_keys_without_a_broadcast_of_the_vacancy_hub(spark, hostile_export, capsys):
+    assert not vacancy_broadcasts(Export(spark, hostile_export).keyed_link(AREA), capsys)
