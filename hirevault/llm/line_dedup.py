@@ -22,7 +22,7 @@ from hirevault.functions.expressions import named
 from hirevault.llm.arrays import text_slices
 from hirevault.llm.columns import DOCUMENT, TEXT, WORD, restore, set_aside, without_lines
 from hirevault.llm.patience import align, blocks
-from hirevault.operators.joins import broadcast_if_small, lookup, salted_join
+from hirevault.operators.joins import salted_join
 from hirevault.session import checkpoint, scratch_table
 
 SLICE_BYTES = 8 * 2**20
@@ -92,7 +92,7 @@ def _with_removals(docs: DataFrame, overlap: Overlap) -> DataFrame:
         .agg(*named(lines="collect_set(line)", copied_from="min(first_id)"))
     )
     own = {name: name for name in ("text", "n_chars") if name in docs.columns}
-    rows = set_aside(docs, doc=DOCUMENT, **own).join(broadcast_if_small(removals), "doc", "left")
+    rows = set_aside(docs, doc=DOCUMENT, **own).join(checkpoint(removals), "doc", "left")
     return rows.selectExpr("*", "coalesce(lines, array()) AS removed")
 
 
@@ -142,10 +142,11 @@ def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     """Each ``doc`` with the ``first`` document that has some of its ``anchors``."""
     anchors = outlines.selectExpr("doc", "explode(anchors) AS anchor")
     # Most anchors occur once. Counting first leaves few for the slower minimum of a struct.
-    telling = anchors.groupBy("anchor").count().where("count > 1")
-    shared = checkpoint(lookup(anchors, telling.select("anchor"), ["anchor"], "left_semi"))
+    counts = checkpoint(anchors.groupBy("anchor").count().where("count > 1"))
+    telling = counts.select("anchor")
+    shared = checkpoint(salted_join(anchors, telling, ["anchor"], "left_semi", counts=counts))
     firsts = shared.groupBy("anchor").agg(*named(first="min(doc)"))
-    later = lookup(shared, firsts, ["anchor"]).where("first < doc")
+    later = salted_join(shared, firsts, ["anchor"], counts=counts).where("first < doc")
     return later.groupBy("doc", "first").agg(*named(anchors="collect_list(anchor)"))
 
 

@@ -11,6 +11,7 @@ from hirevault.llm.line_dedup import drop_shared_blocks, remove_shared_blocks
 from hirevault.llm.patience import align, blocks
 from tests.llm.corpus import assert_keeps_other_columns, documents, prose
 from tests.support.compare import assert_same_rows
+from tests.support.shuffles import shuffled_rows
 
 
 def longest_common_subsequence(old, new):
@@ -107,3 +108,11 @@ def test_every_long_line_stays_only_in_the_first_document_that_has_it(spark):
     kept = drop_shared_blocks(docs)
     assert kept.dtypes == docs.dtypes
     assert_same_rows([row[:3] for row in kept.collect()], [*expected, (99, None, None)])
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_an_anchor_that_occurs_once_is_shuffled_at_most_twice(spark):
+    texts = ["\n".join(prose(10, (n, line)) for line in range(100)) for n in range(30)]
+    docs = documents(spark, enumerate([*texts, prose(10, (0, 0))]))
+    anchors = 30 * (100 + 99)
+    assert shuffled_rows(spark, lambda: remove_shared_blocks(docs).collect()) < 2.2 * anchors
