@@ -5,9 +5,11 @@ over the stream shows the long substrings that many distinct pages share. Blocks
 are the host's boilerplate, and the unique runs between them are the articles.
 
 A host may be any size, so it is split into shards of pages, which does not change the result. A
-repeat may be on just one page of each shard, so each shard's suffix array lists all its substrings.
-Their pages are added up by hash, and each shard learns which of its own are repeats. The two passes
-read the same shuffle of compressed text.
+repeat may be on just one page of each shard, so all substrings are counted across shards: first in
+cells that several may share, which takes under three bytes each and can only count too many. Each
+shard's suffix array then lists its substrings in the cells that are full enough. Their pages are
+added up by whole hash, and each shard learns which of its own are repeats. The three passes read
+the same shuffle of compressed text.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from hirevault.operators.joins import lookup
 
 _HOST = r"xxhash64(lower(regexp_extract(url, r'^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)', 1)))"
 _CODEC = "zstd"
+_CELLS_PER_BUCKET = 2**22
 
 
 @dataclass(frozen=True)
@@ -59,15 +62,24 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     """
     shards = _parsed(_sharded(pages, repeats)).groupBy("host", "shard")
 
-    def tally(shard: pa.Table) -> pa.Table:
-        return _tallies(shard, repeats.min_tokens)
+    def sketch(shard: pa.Table) -> pa.Table:
+        return _sketches(shard, repeats.min_tokens)
+
+    def tally(shard: pa.Table, full: pa.Table) -> pa.Table:
+        return _tallies(shard, full["cell"], repeats.min_tokens)
 
     def extract(shard: pa.Table, boilerplate: pa.Table) -> pa.Table:
         return _articles(shard, boilerplate["repeat"], repeats)
 
     columns = "host BIGINT, shard BIGINT, needed BIGINT, bucket BIGINT"
+    full = (
+        shards.applyInArrow(sketch, f"{columns}, entries BIGINT, gaps BINARY")
+        .groupBy("host", "bucket")
+        .applyInArrow(_full_cells, "host BIGINT, shard BIGINT, cell BIGINT")
+    )
     boilerplate = (
-        shards.applyInArrow(tally, f"{columns}, substrings ARRAY<BIGINT>, pages ARRAY<BIGINT>")
+        shards.cogroup(full.groupBy("host", "shard"))
+        .applyInArrow(tally, f"{columns}, substrings ARRAY<BIGINT>, pages ARRAY<BIGINT>")
         .groupBy("host", "bucket")
         .applyInArrow(_repeated, "host BIGINT, shard BIGINT, repeat BIGINT")
     )
@@ -122,19 +134,61 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(parse, f"{columns}, lines BINARY, size BIGINT, marks BINARY")
 
 
-def _tallies(shard: pa.Table, length: int) -> pa.Table:
-    """A shard's substrings and their numbers of pages, dealt by hash into one bucket per shard."""
+def _sketches(shard: pa.Table, length: int) -> pa.Table:
+    """The sorted cells of a shard's substrings as compressed gaps, in one bucket per shard.
+
+    The only shard of a host sees all its pages, and so has nothing to tell.
+    """
+    shards, codec, cells = shard["shards"][0].as_py(), pa.Codec(_CODEC), np.zeros(0, np.int64)
+    if shards > 1:
+        cells = np.sort(_Stream(shard).substrings(length) % (shards * _CELLS_PER_BUCKET))
+    buckets, places = np.divmod(cells, _CELLS_PER_BUCKET)
+    firsts = run_starts(buckets)
+    entries, packed = np.diff(firsts, append=len(cells)), []
+    for first, size in zip(firsts, entries, strict=True):
+        gaps = np.diff(places[first : first + size], prepend=0).astype("<u4")
+        # Bytes of one significance go together, because the high ones are nearly all zero.
+        packed.append(codec.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True))
+    return (
+        _bucket_rows(shard, buckets[firsts])
+        .append_column("entries", pa.array(entries))
+        .append_column("gaps", pa.array(packed, pa.binary()))
+    )
+
+
+def _full_cells(sketches: pa.Table) -> pa.Table:
+    """The cells of a bucket that could hold a repeat, once for each shard that has them."""
+    codec, entries, lists = pa.Codec(_CODEC), sketches["entries"].to_pylist(), []
+    for packed, size in zip(sketches["gaps"].to_pylist(), entries, strict=True):
+        planes = np.frombuffer(codec.decompress(packed, 4 * size), np.uint8).reshape(4, -1)
+        lists.append(np.cumsum(np.frombuffer(planes.T.tobytes(), "<u4"), dtype=np.int64))
+    places, rows = np.concatenate(lists), np.repeat(np.arange(len(lists)), entries)
+    is_full = np.bincount(places)[places] >= sketches["needed"][0].as_py()
+    found = np.unique(rows[is_full] * _CELLS_PER_BUCKET + places[is_full])
+    rows, places = np.divmod(found, _CELLS_PER_BUCKET)
+    cells = sketches["bucket"][0].as_py() * _CELLS_PER_BUCKET + places
+    return sketches.select(["host", "shard"]).take(rows).append_column("cell", pa.array(cells))
+
+
+def _bucket_rows(shard: pa.Table, buckets: np.ndarray) -> pa.Table:
+    rows = shard.select(["host", "shard", "needed"]).take(np.zeros(len(buckets), int))
+    return rows.append_column("bucket", pa.array(buckets))
+
+
+def _tallies(shard: pa.Table, full_cells: pa.ChunkedArray, length: int) -> pa.Table:
+    """A shard's possible repeats and their pages, dealt by hash into one bucket per shard."""
     stream, shards = _Stream(shard), shard["shards"][0].as_py()
     found = stream.shared(length, shard["needed"][0].as_py() if shards == 1 else 1)
+    if shards > 1:
+        cells = found % (shards * _CELLS_PER_BUCKET)
+        found = found[pc.is_in(cells, full_cells.combine_chunks()).to_numpy(False)]
     found = found[np.argsort(found % shards)]
     starts, which = stream.find(pa.chunked_array([found]), length)
     pages = count_pages(which, stream.pages[starts], len(found))
     firsts = run_starts(found % shards)
     offsets = pa.array(np.append(firsts, len(found)), pa.int32())
     return (
-        shard.select(["host", "shard", "needed"])
-        .take(np.zeros(len(firsts), int))
-        .append_column("bucket", pa.array(found[firsts] % shards))
+        _bucket_rows(shard, found[firsts] % shards)
         .append_column("substrings", pa.ListArray.from_arrays(offsets, found))
         .append_column("pages", pa.ListArray.from_arrays(offsets, pages))
     )
@@ -190,6 +244,11 @@ class _Stream:
         self.rows = pc.list_parent_indices(lines).to_numpy()[self.lines]
         self.pages = np.unique(shard["page"].to_numpy(), return_inverse=True)[1][self.rows]
 
+    def substrings(self, length: int) -> np.ndarray:
+        """The hash of every occurrence of ``length`` tokens within a page."""
+        last_rows = self.rows[length - 1 :]
+        return self._windows(length)[np.flatnonzero(self.rows[: len(last_rows)] == last_rows)]
+
     def shared(self, length: int, min_pages: int) -> np.ndarray:
         """The hashes of the substrings of ``length`` tokens that ``min_pages`` pages have."""
         # A token that occurs nowhere else ends each page, so that no repeat runs into the next.

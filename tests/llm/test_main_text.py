@@ -16,6 +16,7 @@ from hirevault.llm.suffix_array import shared_substrings, suffix_array
 from tests.llm.corpus import prose, table
 from tests.support.builders import read_rows
 from tests.support.compare import assert_same_rows
+from tests.support.shuffles import shuffled_bytes
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 SNIPPETS = "<p> </p> <div </div> <a> <li> <!-- --> <script> </script> <main> & ='\" > < x".split()
@@ -113,6 +114,17 @@ def test_a_notice_on_a_small_share_of_a_large_host_goes(spark, pages_per_shard):
     assert_same_rows(found.select("page_id", "text").collect(), expected)
 
 
+def test_counting_across_shards_moves_less_than_a_hash_per_substring(spark):
+    rows = [(n, f"http://a.example/{n}", f"<p>{prose(2000, n)}") for n in range(100)]
+    pages = table(spark, PAGES, rows)
+
+    def moved(pages_per_shard):
+        repeats = Repeats(min_pages=5, pages_per_shard=pages_per_shard)
+        return shuffled_bytes(spark, lambda: extract_main_text(pages, repeats).collect())
+
+    assert moved(25) - moved(100) < 3 * 100 * 2000
+
+
 def test_unmarked_comments_and_teasers_go_but_an_interrupted_article_stays():
     first, second, other = prose(60, 1), prose(20, 2), prose(15, 3)
     page = (

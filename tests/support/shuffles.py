@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job, and count the rows that all its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, job))
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the bytes that all its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, job))
+
+
+def _stages(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -23,7 +32,7 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
     # Spark soon forgets the stages that it skipped.
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(scheduler.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    return [scheduler.statusStore().lastStageAttempt(n) for n in stages]
 
 
 def shuffle_keys(rows: DataFrame) -> list[str]:
