@@ -97,17 +97,28 @@ def fit_vectorizer(training: DataFrame) -> Vectorizer:
     tokens = training.selectExpr("explode(tokens) AS token").distinct().count()
     width = min(max(FEATURES_PER_TOKEN * tokens, MIN_FEATURES), MAX_FEATURES)
     hashing = HashingTF(numFeatures=width, binary=True, inputCol="tokens", outputCol="hashes")
-    commonest = (
-        _hashed(training, hashing)
-        .selectExpr("explode(hashes) AS feature", "weight")
+    commonest = _commonest(_hashed(training, hashing), COMMON_FEATURES + 1)
+    common = list(map(str, sorted(commonest[:COMMON_FEATURES]) or [0]))
+    numbering = CountVectorizerModel.from_vocabulary(common, "hashes", "features")
+    return Vectorizer(hashing, common, numbering, has_rare=len(commonest) > COMMON_FEATURES)
+
+
+def _commonest(hashed: DataFrame, limit: int) -> list[int]:
+    """The ``limit`` features of most weight, heaviest first and lowest first among equals.
+
+    Each core proposes its own, and an executor merges them into the one list that is collected.
+    ``take`` would collect the proposals of every partition, which grow with the vocabulary.
+    """
+    heaviest = (
+        hashed.selectExpr("explode(hashes) AS feature", "weight")
         .groupBy("feature")
         .agg(*named(weight="sum(CAST(weight AS DECIMAL(18, 3)))"))
+        .coalesce(hashed.sparkSession.sparkContext.defaultParallelism)
         .orderBy(F.desc("weight"), "feature")
-        .take(COMMON_FEATURES + 1)
+        .limit(limit)
     )
-    common = list(map(str, sorted(row.feature for row in commonest[:COMMON_FEATURES]) or [0]))
-    numbering = CountVectorizerModel.from_vocabulary(common, "hashes", "features")
-    return Vectorizer(hashing, common, numbering, has_rare=len(commonest) > COMMON_FEATURES)
+    ranked = "sort_array(collect_list(struct(weight, -feature AS tie, feature)), false)"
+    return heaviest.selectExpr(f"{ranked}.feature").first()[0]
 
 
 def _hashed(rows: DataFrame, hashing: HashingTF) -> DataFrame:

@@ -19,6 +19,11 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages(spark, job))
 
 
+def collected_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the bytes that all its tasks returned as results."""
+    return sum(stage.resultSize() for stage in _stages(spark, job))
+
+
 def _stages(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)

@@ -1,11 +1,14 @@
 """What the driver holds of a model does not grow with the vocabulary, yet every token counts."""
 
+from collections import Counter
+
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from hirevault.models import features, labels
 from hirevault.models.offers import estimate_offers
 from hirevault.sources.export import Export
+from tests.support.shuffles import collected_bytes
 
 
 @pytest.fixture
@@ -48,3 +51,27 @@ def test_each_of_many_title_words_is_learned_without_a_wide_model(spark, widths)
     right = "predicted_type = string(pmod(hash(vacancy_id DIV 5), 2))"
     assert labels.suggest_types(vacancies).where(f"held_out AND {right}").count() > 9_700
     assert max(widths) < 10_000
+
+
+def weighted_words(spark, count):
+    return spark.range(count, numPartitions=2).selectExpr(
+        "array('w' || id) AS tokens", "1 + id % 7 AS weight"
+    )
+
+
+def test_choosing_common_features_collects_no_more_for_more_words(spark, several_partitions):
+    def collected(count):
+        return collected_bytes(spark, lambda: features.fit_vectorizer(weighted_words(spark, count)))
+
+    assert collected(40_000) < 1.2 * collected(10_000)
+
+
+def test_common_features_are_the_heaviest_of_all_partitions(spark, several_partitions):
+    rows = weighted_words(spark, 40_000)
+    vectorizer = features.fit_vectorizer(rows)
+    weights = Counter()
+    for row in vectorizer.hashing.transform(rows).collect():
+        weights[int(row.hashes.indices[0])] += row.weight
+    ranked = sorted(weights, key=lambda feature: (-weights[feature], feature))
+    assert list(map(int, vectorizer.common)) == sorted(ranked[: features.COMMON_FEATURES])
+    assert vectorizer.has_rare
