@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from hirevault.functions.expressions import literal, named
+from hirevault.operators.condensing import CONDENSED_TABLES, condense
 from hirevault.operators.runs import of_runs
 from hirevault.schema import FLAG, STAGE_SCHEMA, optional
 
@@ -68,6 +70,12 @@ class Batches:
     def last_run(self) -> datetime:
         return self.runs[-1]
 
+    @cached_property
+    def condensed(self) -> dict[str, Batches]:
+        """By hub or small satellite, batches of fewer rows that load it alike. Computed once."""
+        rows = condense(self.rows)
+        return {name: replace(self, rows=rows[entity]) for name, entity in CONDENSED_TABLES.items()}
+
     def digests(self) -> dict[datetime, str]:
         """For each run, a fingerprint of its rows that does not depend on their order."""
         columns = [name for name in STAGE_SCHEMA.names if name in self.rows.columns]

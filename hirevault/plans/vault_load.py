@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from hirevault import schema
 from hirevault.operators.batches import CHANGE_MARKS, Batches
+from hirevault.operators.condensing import CONDENSED_TABLES
 from hirevault.operators.hubs import new_hub_rows, staged_hub_rows
 from hirevault.operators.joins import broadcast_if_small
 from hirevault.operators.links import close_absent_links, new_links, staged_pairs
@@ -100,6 +101,9 @@ class _Pass:
         self.highest = highest_ids(self.facts)
         lacking = {name: self._lacking_runs(name) for name in tables}
         self.work = {name: batches.only(runs) for name, runs in lacking.items() if runs}
+        # A key's first run among all the batches is of use only to tables that lack them all.
+        if all(len(lacking.get(name, ())) == len(batches.runs) > 1 for name in CONDENSED_TABLES):
+            self.work |= batches.condensed
         self.hubs: dict[str, DataFrame] = {}
 
     def run(self) -> list[TableCounts]:
@@ -149,8 +153,9 @@ class _Pass:
         # do need all of it, to tell whose links an absent vacancy has.
         is_shared = entity is VACANCY and len(self._due([VACANCY.satellite, *LINKS])) > 1
         if is_shared and not self.batches.rules.match_source:
+            batches = self.work[name] if self.work[name].runs == self.batches.runs else self.batches
             # It is as large as what it is joined with, so a broadcast would only load the driver.
-            hub = checkpoint(staged_hub_rows(self.batches, VACANCY, hub)).hint("merge")
+            hub = checkpoint(staged_hub_rows(batches, VACANCY, hub)).hint("merge")
         self.hubs[name] = hub
         return draft
 

@@ -24,6 +24,11 @@ def collected_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.resultSize() for stage in _stages(spark, job))
 
 
+def scanned_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that all its stages read from tables."""
+    return sum(stage.inputRecords() for stage in _stages(spark, job))
+
+
 def _stages(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
