@@ -16,11 +16,14 @@ from hirevault.plans import control
 from hirevault.plans.facts import noted_facts
 from hirevault.plans.late_pages import collect_late_pages
 from hirevault.plans.vault_load import TableCounts, load_vault
-from hirevault.schema import CORE_TABLES, HUBS
-from hirevault.session import checkpoint, run_concurrently
+from hirevault.schema import CORE_TABLES, FLAG, HUBS, optional
+from hirevault.session import run_concurrently
 from hirevault.sources.landing import Landing
+from hirevault.sources.tables import REPLACE
 from hirevault.sources.warehouse import Warehouse
 
+_FOREIGN_MARK = optional(_foreign=FLAG)
+
 
 class ReplayError(RuntimeError):
     """The vault holds rows that did not come from the kept pages, so a replay would lose them."""
@@ -42,7 +45,9 @@ def replay(
     with warehouse.transaction() as pending:
         staged = within_load_window(stage_runs(pending, pages, rules.boolean_archived), runs[0])
         batches = Batches(staged, runs, rules)
-        writes = [partial(_rewind, pending, name, batches) for name in CORE_TABLES]
+        # The hubs are dated from the same condensed rows that the load takes afterwards.
+        sources = dict.fromkeys(CORE_TABLES, batches) | batches.condensed
+        writes = [partial(_rewind, pending, name, source) for name, source in sources.items()]
         writes.append(partial(pending.stage.replace, of_runs(staged, runs[-1:])))
         run_concurrently(warehouse.spark, writes)
         return load_vault(pending, batches)
@@ -51,18 +56,20 @@ def replay(
 def _rewind(warehouse: Warehouse, name: str, batches: Batches) -> None:
     table = warehouse.core(name)
     if name in HUBS:
-        rows = _redated(table.read(), name, batches)
-        table.replace(rows, rewound=True, highest=noted_facts(table).highest)
+        draft = table.draft(_redated(table.read(), name, batches), REPLACE, extra=_FOREIGN_MARK)
+        # Parquet's statistics rule the mark out, so no row of a sound hub is read for this.
+        if not table.scan([draft], _FOREIGN_MARK).where("_foreign").isEmpty():
+            raise ReplayError(f"{name} has rows that the landed pages do not account for")
+        table.publish(draft, rewound=True, highest=noted_facts(table).highest)
     else:
         table.replace(table.scan([]), rewound=True, rows_held=0)
 
 
 def _redated(hub: DataFrame, name: str, batches: Batches) -> DataFrame:
-    """The hub's rows, each with the first run that now shows its key."""
+    """The hub's rows, each with the first run that now shows its key, or marked as foreign."""
     keys = staged_keys(batches.rows, HUBS[name]).toDF("external_id", "first_run")
-    rows = checkpoint(hub.join(keys, "external_id", "left"))
     foreign = f"""first_run IS NULL OR load_date < {literal(batches.runs[0])}
         OR record_source <> {literal(batches.rules.source)}"""
-    if not rows.where(foreign).isEmpty():
-        raise ReplayError(f"{name} has rows that the landed pages do not account for")
-    return rows.selectExpr("* EXCEPT (load_date)", "first_run AS load_date")
+    return hub.join(keys, "external_id", "left").selectExpr(
+        "* EXCEPT (load_date)", "first_run AS load_date", f"{foreign} AS _foreign"
+    )

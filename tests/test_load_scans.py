@@ -3,11 +3,16 @@
 from decimal import Decimal
 from functools import partial
 
+import pytest
+
 from hirevault.functions.expressions import literal
 from hirevault.plans.backfill import backfill
-from hirevault.schema import SNAPSHOT_SCHEMA, STAGE_SCHEMA
+from hirevault.plans.control import record_loaded_runs
+from hirevault.plans.replay import ReplayError, replay
+from hirevault.schema import CORE_SCHEMAS, SNAPSHOT_SCHEMA, STAGE_SCHEMA, VACANCY
 from hirevault.session import scratch_table
-from tests.support.builders import day, snapshots
+from hirevault.sources.landing import Landing
+from tests.support.builders import day, frame, item, pages, response, snapshots
 from tests.support.shuffles import scanned_rows
 from tests.support.vault_model import VaultModel
 
@@ -46,3 +51,25 @@ def test_condensed_runs_load_nulls_copies_and_rival_names_like_daily_ones(spark,
     kept = [{**row, "run_at": run_at} for run_at, rows in runs.items() for row in rows]
     backfill(warehouse, snapshots(spark, *kept))
     model.assert_matches(warehouse)
+
+
+def test_a_replay_dates_its_hubs_without_scans_of_their_own(spark, warehouse):
+    versions = response(*(item(1, day(1), name=str(number)) for number in range(ROWS)))
+    fetches = pages(spark, response(item(1, day(0))), {"run_at": day(1), "body": versions})
+    landing = Landing.scratch_copy(fetches)
+    record_loaded_runs(warehouse, [day(0), day(1)], "board")
+    assert scanned_rows(spark, partial(replay, landing, warehouse)) < 11 * ROWS
+
+
+@pytest.mark.parametrize(
+    "oddity",
+    [{"external_id": None}, {"external_id": "2"}, {"record_source": "b"}, {"load_date": day(-1)}],
+)
+def test_a_replay_that_meets_a_foreign_hub_row_publishes_nothing(spark, warehouse, oddity):
+    row = {"vacancy_id": 1, "record_source": "board", "load_date": day(0), "external_id": "1"}
+    hub = warehouse.core(VACANCY.hub)
+    hub.replace(frame(spark, [row, row | {"vacancy_id": 2} | oddity], CORE_SCHEMAS[VACANCY.hub]))
+    record_loaded_runs(warehouse, [day(0)], "board")
+    with pytest.raises(ReplayError, match=VACANCY.hub):
+        replay(Landing.scratch_copy(pages(spark, response(item(1, day(0))))), warehouse)
+    assert len(hub.versions()) == 1
