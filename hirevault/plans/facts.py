daily_load: read each large rewritten table back once

Symptom: Every run read the vacancy satellite and the four links three times, however small its batch.
Evidence: After the rewrite, one scan of each draft looked for the keys that the batch showed, and another counted the same rows.
Fix: One aggregate over the written draft gives both the shown keys and the counts, so validation reads only new rows. A table without stored rows is not searched for shown keys at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1514 -> 984 s, shuffle 2.76 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 5.14 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 4344 -> 2939 s, shuffle 17.82 -> 18.13 GB, spill 0.00 -> 0.00 GB, read 33.97 -> 30.79 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1046 -> 934 s, shuffle 2.72 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 5.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -6,7 +6,7 @@ digest of each run that it has taken in. Only a table that something else wrote
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 
 from hirevault import schema
 from hirevault.functions.expressions import named
+from hirevault.operators.batches import CHANGE_MARKS
 from hirevault.operators.frames import union_all
 from hirevault.schema import BIGINT, HUBS
 from hirevault.session import run_concurrently
@@ -99,8 +100,23 @@ def rewrite_core(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
         run_concurrently(warehouse.spark, writes)
 
 
+def tally(kept: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count rewritten ``_rows`` by their marks, and by their keys if the batches showed them.
+
+    All other rows fall into a few groups before the shuffle, so the result grows with the batches
+    and not with the table.
+    """
+    shown_keys = named(**{key: f"IF(_shown, {key}, NULL)" for key in keys})
+    marks = (mark.name for mark in CHANGE_MARKS)
+    return kept.groupBy(*shown_keys, *marks).agg(*named(_rows="count(*)"))
+
+
 def to_summarize(table: str, rows: DataFrame, is_new: str, updated: str, ended: str) -> DataFrame:
-    """A core table's rows in the form that ``summarize`` takes, with three SQL conditions."""
+    """A core table's rows in the form that ``summarize`` takes, with three SQL conditions.
+
+    Rows that are not new need no validation, and may come as their ``tally``.
+    """
+    weight = "coalesce(_rows, 1L)" if "_rows" in rows.columns else "1L"
     ids = [*id_columns(table), *["NULL"] * _MAX_ID_COLUMNS][:_MAX_ID_COLUMNS]
     return rows.selectExpr(
         f"'{table}' AS table_name",
@@ -109,6 +125,7 @@ def to_summarize(table: str, rows: DataFrame, is_new: str, updated: str, ended:
         f"{is_new} AS is_new",
         f"{updated} AS updated",
         f"{ended} AS ended",
+        f"{weight} AS weight",
     )
 
 
@@ -119,10 +136,10 @@ def summarize(tables: Collection[DataFrame]) -> dict[str, Row]:
     maxima = {f"id{place}": f"max(id{place})" for place in range(_MAX_ID_COLUMNS)}
     distinct = "coalesce(bit_count(bit_or(shiftleft(1L, int(new_id & 63)))), 0)"
     counts = {
-        "row_count": "count(*)",
+        "row_count": "sum(weight)",
         "inserted": "count_if(is_new)",
-        "updated": "count_if(updated)",
-        "ended": "count_if(ended)",
+        "updated": "sum(IF(updated, weight, 0))",
+        "ended": "sum(IF(ended, weight, 0))",
         "incomplete": "count_if(incomplete)",
         "repeated": f"count(new_id) - {distinct}",
     }

@@ -33,6 +33,7 @@ from hirevault.plans.facts import (
     highest_ids,
     id_columns,
     summarize,
+    tally,
     to_summarize,
     vault_facts,
 )
@@ -105,6 +106,7 @@ class _Pass:
         if all(len(lacking.get(name, ())) == len(batches.runs) > 1 for name in CONDENSED_TABLES):
             self.work |= batches.condensed
         self.hubs: dict[str, DataFrame] = {}
+        self.tallies: dict[str, DataFrame] = {}
 
     def run(self) -> list[TableCounts]:
         drafts = self._write_drafts(HUBS)
@@ -134,6 +136,10 @@ class _Pass:
         def write(name: str) -> tuple[Version, DataFrame]:
             draft = self._write_hub(name) if name in HUBS else self._write_dependent(name)
             written = self.warehouse.core(name).scan([draft], CHANGE_MARKS)
+            if name in self.tallies:
+                # New rows have files of their own, so Parquet's statistics skip the tallied ones.
+                added = written.where("_inserted")
+                written = added.unionByName(self.tallies[name], allowMissingColumns=True)
             return draft, to_summarize(name, written, "_inserted", "_updated", "_ended")
 
         names = self._due(tables)
@@ -167,7 +173,8 @@ class _Pass:
             return self._draft(name, new_salary_rows(batches, self._hub(entity), stored), APPEND)
         # No stored row can hold a surrogate that this pass gave out, so those skip both joins.
         owner = VACANCY if name in LINKS else entity
-        is_old = f"{owner.surrogate} <= {self.highest[owner.hub]}"
+        has_rows = bool(self.facts[name].rows)
+        is_old = f"{owner.surrogate} <= {self.highest[owner.hub]}" if has_rows else "false"
         if name in LINKS:
             vacancies = self._hub(VACANCY)
             pairs = broadcast_if_small(staged_pairs(batches, entity, vacancies, self._hub(entity)))
@@ -178,8 +185,12 @@ class _Pass:
             kept = update_satellite(batches, entity, offers.where(is_old), stored)
             new_rows = partial(new_satellite_rows, batches, entity, offers)
         draft = self._draft(name, kept, REPLACE)
-        shown = table.scan([draft], CHANGE_MARKS).where("_shown")
-        table.extend(draft, new_rows(shown, may_be_stored=is_old), CHANGE_MARKS)
+        written = table.scan([draft], CHANGE_MARKS)
+        if has_rows and name in TABLES_BY_VACANCY:
+            # A large table is read back once, both to tell what is new and to be counted.
+            keys = [VACANCY.surrogate, entity.surrogate] if name in LINKS else [entity.surrogate]
+            written = self.tallies[name] = checkpoint(tally(written, keys))
+        table.extend(draft, new_rows(written.where("_shown"), may_be_stored=is_old), CHANGE_MARKS)
         return draft
 
     def _publish(self, name: str, draft: Version, found: Row | None) -> TableCounts:

@@ -6,13 +6,17 @@ from functools import partial
 import pytest
 
 from hirevault.functions.expressions import literal
+from hirevault.operators.batches import Batches
+from hirevault.operators.hubs import staged_keys
 from hirevault.plans.backfill import backfill
 from hirevault.plans.control import record_loaded_runs
 from hirevault.plans.replay import ReplayError, replay
-from hirevault.schema import CORE_SCHEMAS, SNAPSHOT_SCHEMA, STAGE_SCHEMA, VACANCY
+from hirevault.plans.vault_load import load_vault
+from hirevault.schema import AREA, CORE_SCHEMAS, SNAPSHOT_SCHEMA, STAGE_SCHEMA, VACANCY
 from hirevault.session import scratch_table
 from hirevault.sources.landing import Landing
-from tests.support.builders import day, frame, item, pages, response, snapshots
+from tests.support.builders import day, frame, item, pages, response, snapshots, stage
+from tests.support.compare import assert_same_rows
 from tests.support.shuffles import scanned_rows
 from tests.support.vault_model import VaultModel
 
@@ -53,12 +57,17 @@ def test_condensed_runs_load_nulls_copies_and_rival_names_like_daily_ones(spark,
     model.assert_matches(warehouse)
 
 
-def test_a_replay_dates_its_hubs_without_scans_of_their_own(spark, warehouse):
-    versions = response(*(item(1, day(1), name=str(number)) for number in range(ROWS)))
-    fetches = pages(spark, response(item(1, day(0))), {"run_at": day(1), "body": versions})
-    landing = Landing.scratch_copy(fetches)
-    record_loaded_runs(warehouse, [day(0), day(1)], "board")
-    assert scanned_rows(spark, partial(replay, landing, warehouse)) < 11 * ROWS
+def test_a_replay_dates_its_hubs_without_scans_of_their_own(spark, warehouse, monkeypatch):
+    def noting_files(rows, entity):
+        files.append(rows.inputFiles())
+        return staged_keys(rows, entity)
+
+    files = []
+    monkeypatch.setattr("hirevault.plans.replay.staged_keys", noting_files)
+    monkeypatch.setattr("hirevault.plans.replay.load_vault", lambda *_: [])
+    record_loaded_runs(warehouse, [day(0)], "board")
+    replay(Landing.scratch_copy(pages(spark, response(item(1, day(0))))), warehouse)
+    assert files == [[]] * 5
 
 
 @pytest.mark.parametrize(
@@ -73,3 +82,28 @@ def test_a_replay_that_meets_a_foreign_hub_row_publishes_nothing(spark, warehous
     with pytest.raises(ReplayError, match=VACANCY.hub):
         replay(Landing.scratch_copy(pages(spark, response(item(1, day(0))))), warehouse)
     assert len(hub.versions()) == 1
+
+
+def test_a_rewritten_table_is_read_back_once(spark, warehouse):
+    def load(vacancies, run_at):
+        rows = spark.range(vacancies).selectExpr("id % 5 AS id", "7L AS area_id")
+        tables = [VACANCY.hub, AREA.hub, AREA.link]
+        return load_vault(warehouse, Batches.single(rows, run_at), tables)
+
+    load(ROWS, day(0))
+    assert scanned_rows(spark, partial(load, 1, day(1))) < 2.5 * ROWS
+    assert load(2, day(2))[-1] == (AREA.link, ROWS, 0, 0, ROWS * 3 // 5)
+
+
+def test_tallied_counts_hold_for_nulls_copies_and_empty_runs(spark, warehouse):
+    listed = partial(stage_row, id=1, area_id=7, published_at=day(0))
+    runs = {
+        day(0): [listed(), listed(), listed(id=2), stage_row(id=3)],
+        day(1): [listed(vacancy_name="a", employer_id=9), listed(id=2, area_id=8), listed(id=4)],
+        day(40): [],
+    }
+    model = VaultModel()
+    for run_at, rows in runs.items():
+        counts = load_vault(warehouse, Batches.single(stage(spark, *rows), run_at))
+        assert_same_rows(counts, model.load(rows, run_at))
+    model.assert_matches(warehouse)
